@@ -6,6 +6,7 @@ from cartlake import schemas
 from cartlake.jobs import layers
 from cartlake.jobs.ingest import IngestReport, source_to_landing
 from cartlake.jobs.journal import RunJournal
+from cartlake.operators.joins import join_on_id
 from cartlake.sources import catalog, files, tables
 
 
@@ -22,6 +23,16 @@ class Lakehouse:
     def table(self, name: str, run_date: int | None = None) -> DataFrame:
         return tables.read_table(self.spark, self.folder(schemas.LAYER_OF[name]), name, run_date)
 
+    def current(self, name: str) -> DataFrame:
+        """What reports take under a name: a table, bronze as of its latest run, the `catalogue` or the `reviews`."""
+        if name == "catalogue":
+            return self.current("bronze_products")
+        if name == "reviews":
+            categories = self.current("catalogue").select("product_id", "category")
+            return join_on_id(self.current("bronze_reviews"), categories, "product_id")
+        runs = tables.stored_run_dates(self.spark, files.join(self.folder("bronze"), name))
+        return self.table(name, max(runs, default=None))
+
     def journal(self, run_date: int, resume: bool = False) -> RunJournal:
         return RunJournal.open(self.spark, self.folder("_runs"), run_date, resume)
 

@@ -55,17 +55,19 @@ def bronze_to_silver(
     *,
     run_date: int | None = None,
     mode: WriteMode = "append",
+    how: silver.JoinKind = "inner",
     journal: RunJournal | None = None,
 ) -> dict[str, int]:
     """Combine bronze into user profiles, rated products and orders. Returns the rows written per table.
 
     Without `run_date` every run is read, and nothing is deduplicated: a user loaded by two runs gives
-    eight profiles. To rebuild silver from one load, pass its run date and overwrite.
+    eight profiles. To rebuild silver from one load, pass its run date and overwrite. `how="left"` keeps
+    unreviewed products and the lines of unknown products.
     """
 
     def write(table: str) -> int:
         inputs, combine = silver.TABLES[table]
-        rows = combine(*(tables.read_table(spark, bronze_root, name, run_date) for name in inputs))
+        rows = combine(*(tables.read_table(spark, bronze_root, name, run_date) for name in inputs), how)
         return _write_counted(rows, files.join(silver_root, table), mode)
 
     return _write_tables(spark, silver.TABLES, write, journal)

@@ -6,7 +6,7 @@ parts are still together, and give the same rows without joining a document to i
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +16,18 @@ from cartlake.operators.flatten import as_declared, project
 from cartlake.operators.joins import join_on_id
 from cartlake.plans import bronze
 
+# "left" keeps the rows that find no partner, with nulls.
+JoinKind = Literal["inner", "left"]
+
 _PLACE_COLUMNS = ("company_city", "company_name", "job_title", "home_city", "country", "lat", "lng")
 _CART_TOTALS = ("total", "discountedTotal", "totalProducts", "totalQuantity")
 
 
-def user_profiles(users: DataFrame, companies: DataFrame, locations: DataFrame) -> DataFrame:
+def user_profiles(users: DataFrame, companies: DataFrame, locations: DataFrame, how: JoinKind = "inner") -> DataFrame:
     """Each masked user with employer and home. Both joins share one partitioning by user."""
     profiles = users
     for part, city in ((companies, "company_city"), (locations, "home_city")):
-        profiles = profiles.join(part.withColumnRenamed("city", city), "user_id")
+        profiles = profiles.join(part.withColumnRenamed("city", city), "user_id", how)
     return profiles.select(*users.columns, *_PLACE_COLUMNS)
 
 
@@ -40,10 +43,9 @@ def review_metrics(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("product_id").agg(F.avg(rating).alias("avg_rating"), F.count(rating).alias("review_count"))
 
 
-def products(master: DataFrame, reviews: DataFrame, keep_unreviewed: bool = False) -> DataFrame:
-    """The product master with review metrics. Products without reviews drop out unless they are kept."""
-    rated = join_on_id(master, review_metrics(reviews), "product_id", "left" if keep_unreviewed else "inner")
-    return rated.fillna({"review_count": 0})
+def products(master: DataFrame, reviews: DataFrame, how: JoinKind = "inner") -> DataFrame:
+    """The product master with review metrics. An inner join drops the products without reviews."""
+    return join_on_id(master, review_metrics(reviews), "product_id", how).fillna({"review_count": 0})
 
 
 def products_from_documents(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,13 +58,13 @@ def products_from_documents(documents: DataFrame, keep: Sequence[str] = ()) -> D
     return bronze.products(rated, [*keep, "ratings"]).withColumns(metrics).drop("ratings")
 
 
-def orders(headers: DataFrame, items: DataFrame, master: DataFrame, keep_unknown_products: bool = False) -> DataFrame:
+def orders(headers: DataFrame, items: DataFrame, master: DataFrame, how: JoinKind = "inner") -> DataFrame:
     """Cart lines with their cart's totals and their product's category and brand.
 
-    Carts without a buyer drop out, and so do lines of unknown products unless they are kept.
+    Carts without a buyer drop out, and an inner join also drops the lines of unknown products.
     """
     lines = headers.join(items, list(bronze.CART_KEYS))
-    return as_orders(classify_lines(lines, master, "left" if keep_unknown_products else "inner"))
+    return as_orders(classify_lines(lines, master, how))
 
 
 def orders_from_documents(carts: DataFrame, master: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -74,7 +76,7 @@ def order_lines(carts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return bronze.cart_lines(carts.where(F.isnotnull("userId")), [*keep, *_CART_TOTALS])
 
 
-def classify_lines(lines: DataFrame, master: DataFrame, how: str = "inner") -> DataFrame:
+def classify_lines(lines: DataFrame, master: DataFrame, how: JoinKind = "inner") -> DataFrame:
     """Add each line's category and brand. Title and price stay the line's own."""
     return join_on_id(lines, master.select("product_id", "category", "brand"), "product_id", how)
 

@@ -45,7 +45,9 @@ def lines_of(carts: str = "landing_carts") -> str:
 
 
 def reviews_of(products: str = "landing_products") -> str:
-    return f"(SELECT * EXCLUDE (reviews), unnest(reviews) AS review FROM {products})"
+    return f"""(
+        SELECT * EXCLUDE (reviews), unnest(reviews) AS review, generate_subscripts(reviews, 1)::INT AS review_no
+        FROM {products})"""
 
 
 ITEM_COLUMNS = """

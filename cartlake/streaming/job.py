@@ -1,4 +1,4 @@
-"""What all streaming jobs share: the inbox, checkpoints, catching up and replaying an archive."""
+"""What all streaming jobs share: the inbox, checkpoints, running and replaying an archive."""
 
 from abc import ABC, abstractmethod
 from typing import ClassVar, Self
@@ -57,12 +57,12 @@ class StreamJob(ABC):
                 for name, sink in self.sinks(stream.parquet(inbox)).items()
             ]
 
-    def catch_up(self, inbox: str) -> None:
-        """Process everything that the inbox holds now, then stop."""
-        queries = self.start(inbox)
+    def run(self, inbox: str, interval: str | None = None) -> None:
+        """`start`, and wait until the job ends. The failure of any of its queries stops the others."""
+        queries = running = self.start(inbox, interval)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
@@ -72,7 +72,7 @@ class StreamJob(ABC):
         inbox = scratch.new_folder(self.spark, "inbox")
         for delivery in arrival_batches(archive, deliveries, self.arrival_column):
             tables.write_table(delivery, inbox, "append")
-            self.catch_up(inbox)
+            self.run(inbox)
         return self
 
 
