@@ -73,6 +73,11 @@ def _ingest(spark: SparkSession, options: Options) -> dict:
     return asdict(ingest.source_to_landing(responses, options.landing, options.strict))
 
 
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Rewrite the landing JSON folders from the documents that a stream has stored."""
+    ingest.LandingArea(spark, options.landing).publish()
+
+
 def _compact(spark: SparkSession, options: Options) -> dict:
     """Rewrite a file-per-document area as JSON Lines under a new root."""
     return {"documents": landing_files.compact(read_files(spark, options.files), options.landing).count()}
@@ -180,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     landing = command("ingest", _ingest, "responses", "landing")
+    command("publish", _publish, "landing")
     command("compact", _compact, "files", "landing")
     bronze = command("bronze", _bronze, "landing", "bronze")
     silver = command("silver", _silver, "bronze", "silver")
@@ -219,9 +225,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = start_session(f"cartlake {options.command}")
-    try:
+    with scratch.scope(spark):
         summary = options.action(spark, options)
-    finally:
-        scratch.release(spark)
     if summary is not None:
         print(json.dumps(summary))

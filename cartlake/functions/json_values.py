@@ -1,4 +1,4 @@
-"""Typed access to parsed JSON, which Spark holds as VARIANT values."""
+"""Typed access to JSON texts and to the VARIANT values parsed from them."""
 
 import math
 
@@ -9,16 +9,19 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 from cartlake.functions.columns import ColumnOrName
 
 
-def integer_at(document: ColumnOrName, path: str) -> Column:
-    """The 64-bit integer at a path. Fractions, quoted numbers and booleans give null."""
-    value = F.try_variant_get(document, path, "variant")
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(document, path, "bigint"))
+def strict_integer(value: ColumnOrName) -> Column:
+    """A VARIANT that is written as a 64-bit integer. Fractions, quoted numbers and booleans give null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
-def number_at(document: ColumnOrName, path: str) -> Column:
-    """The number at a path. Quoted numbers and booleans give null."""
-    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(document, path, "double"))
+def number_under(text: ColumnOrName, key: str) -> Column:
+    """The number under a top-level key of a JSON object. Quoted numbers and booleans give null."""
+    return F.from_json(text, f"{key} DOUBLE", {"allowNonNumericNumbers": "false"})[key]
+
+
+def on_one_line(text: ColumnOrName) -> Column:
+    """Valid JSON without its line breaks and indentation, which can only stand between tokens."""
+    return F.regexp_replace(text, r"[\r\n]\s*", "")
 
 
 def key_count(text: ColumnOrName) -> Column:
@@ -26,20 +29,14 @@ def key_count(text: ColumnOrName) -> Column:
     return F.array_size(F.json_object_keys(text))
 
 
-def conform(document: ColumnOrName, schema: str) -> Column:
-    """A document as a struct of the declared schema.
-
-    Unknown keys are ignored and absent ones are null. A quoted number counts as that number, and a
-    value that does not fit its field nulls that field alone.
-    """
+def finite_only(typed: ColumnOrName, schema: str) -> Column:
+    """Null the doubles, at any depth of a struct, that a cast has made from words such as "NaN" or "Infinity"."""
     declared = DataType.fromDDL(schema)
-    typed = F.try_variant_get(document, "$", declared.simpleString())
-    # As a lambda argument the cast is evaluated once, however many fields refer to it.
+    # As a lambda argument the struct is evaluated once, however many fields refer to it.
     return F.transform(F.array(typed), lambda value: _finite(value, declared))[0]
 
 
 def _finite(value: Column, declared: DataType) -> Column:
-    """Null the doubles that a cast has made from words such as "NaN" or "Infinity", at any depth."""
     if isinstance(declared, DoubleType):
         return F.when(F.abs(value) < math.inf, value)
     if isinstance(declared, ArrayType):

@@ -25,6 +25,10 @@ def arrival_days(feed: DataFrame) -> set[int]:
     return {row[0] for row in feed.select(run_date_of("landed_at")).distinct().collect()}
 
 
+def _daily(feed: DataFrame) -> DataFrame:
+    return tables.grouped_by_run(bronze.arrivals(feed))
+
+
 def _arrived_between(feed: DataFrame, first: int, last: int) -> DataFrame:
     """Bounds on the instant itself reach the Parquet reader, which a filter on the derived day would not."""
     arrived = F.col("landed_at")
@@ -48,7 +52,7 @@ def append_new_days(
         days = sorted(closed[entity] - tables.stored_run_dates(spark, folder))
         if days:
             fresh = _arrived_between(feeds[entity], days[0], days[-1]).where(run_date_of("landed_at").isin(days))
-            tables.write_runs(flatten(bronze.arrivals(fresh), [RUN_DATE]), folder)
+            tables.write_runs(flatten(_daily(fresh), [RUN_DATE]), folder)
             # A day whose documents gave this table no rows is loaded too.
             for day in set(days) - tables.stored_run_dates(spark, folder):
                 files.touch(spark, files.join(tables.run_folder(folder, day), tables.SUCCESS_MARKER))
@@ -75,7 +79,7 @@ def reprocess_runs(
         entity, flatten = bronze.TABLES[table]
         folder = files.join(bronze_root, table)
         archived = _arrived_between(feeds[entity], first, last)
-        rows = flatten(bronze.arrivals(archived), [RUN_DATE])
+        rows = flatten(_daily(archived), [RUN_DATE])
         tables.write_runs(rows, folder)
         stored = {day for day in tables.stored_run_dates(spark, folder) if first <= day <= last}
         for day in stored - arrival_days(flatten(archived, ["landed_at"])):
@@ -86,9 +90,7 @@ def reprocess_runs(
 
 def store_cart_history(landed: DataFrame, landed_run_date: int, feed: DataFrame, bronze_root: str) -> None:
     """Store every version of every cart as headers and items with its `fetch_seq`, null for a landed cart."""
-    versions = bronze.arrivals(feed).unionByName(
-        landed.withColumn(RUN_DATE, F.lit(landed_run_date)), allowMissingColumns=True
-    )
+    versions = _daily(feed).unionByName(landed.withColumn(RUN_DATE, F.lit(landed_run_date)), allowMissingColumns=True)
 
     def store(table: str) -> None:
         rows = bronze.TABLES[table].flatten(versions, ["fetch_seq", RUN_DATE])

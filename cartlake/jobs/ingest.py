@@ -51,13 +51,15 @@ class LandingArea:
         if self.documents.last_commit() < 0:
             self._adopt_existing_folders()
         with cached(landing.split_responses(responses)) as elements:
-            unusable = F.when(F.isnull("id"), F.coalesce("failed_body", "document"))
+            unusable = F.when(_is_rejection(), F.coalesce("document", F.lit("null"))).otherwise(F.col("failed_body"))
             receipts = elements.withColumn("unusable_text", unusable).drop("document", "failed_body").distinct()
             newer = self.documents.newer(landing.winning_documents(elements))
             run_together(self.spark, partial(self.receipts.replace, receipts), partial(self.documents.replace, newer))
 
     def publish(self) -> None:
         """Rewrite the JSON folders from the stored documents. Publishing again repairs a stopped attempt."""
+        if self.documents.last_commit() < 0:
+            raise ValueError(f"{self.root} has taken no responses, and publishing would empty its folders")
         current = self.documents.read()
         writes = [partial(write_lines, current, self.root, entity, "overwrite") for entity in schemas.ENTITIES]
         run_together(self.spark, *writes)

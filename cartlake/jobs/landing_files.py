@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake import schemas
+from cartlake.functions.json_values import on_one_line
 from cartlake.operators.picking import latest_per_key
 from cartlake.plans import landing
 from cartlake.session import run_together
@@ -31,7 +32,7 @@ def compact(landing_files: DataFrame, target_root: str) -> DataFrame:
     spark = landing_files.sparkSession
     identified = landing.identify(landing_files, "body")
     usable = identified.where(F.isnotnull("id")).select(
-        "entity", "id", "object_key", "modified_at", F.to_json("parsed").alias("document")
+        "entity", "id", "object_key", "modified_at", on_one_line("body").alias("document")
     )
     latest = latest_per_key(usable, ["entity", "id"], ["modified_at", "object_key"], F.count("*").alias("copies"))
     record = latest.select("entity", "id", "object_key", "copies", "document")

@@ -84,7 +84,7 @@ def catalog_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table, database = "bronze_cart_header", catalog.scratch_database(spark, "bronze")
     stored, empty = scratch.new_folder(spark, "headers"), scratch.new_folder(spark, "headers")
     carts = bronze.arrivals(read_raw(spark, data_dir, "cart_feed"))
-    tables.write_runs(bronze.cart_header(carts, [tables.RUN_DATE]), stored)
+    tables.write_runs(tables.grouped_by_run(bronze.cart_header(carts, [tables.RUN_DATE])), stored)
     columns = f"{schemas.BRONZE[table]}, {tables.RUN_DATE} INT"
     for folder in (stored, empty):
         catalog.register_external_table(spark, database, table, folder, columns, [tables.RUN_DATE])

@@ -1,6 +1,6 @@
 """Recommending products from each buyer's taste in categories."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import join_on_groups, join_on_id
@@ -47,19 +47,30 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     purchases = materialize(purchases)
     charted = purchases.withColumn("whole_shop", F.explode(F.lit([False, True])))
     charted = charted.withColumn("category", F.when(~F.col("whole_shop"), F.col("category")))
+    entries = _chart_entries(charted)
+    charts = entries.groupBy(*_CHART).agg(
+        F.min("place").alias("top"), F.max("place").alias("bottom"), F.sum("buyers").alias("chart_purchases")
+    )
+    places = entries.select("place", "product_id", "buyers")
+
+    buyers = F.col("buyers")
+    own_taste = F.when(F.col("whole_shop"), 0.0).otherwise(F.col("owned") * (buyers / F.col("chart_purchases")))
+    score = own_taste + PRIOR_PURCHASES * (buyers / max(purchases.count(), 1))
 
+    # The score at the last place read in any chart is a floor for all of that user's recommendations.
     owned = charted.groupBy("user_id", *_CHART).agg(F.count("*").alias("owned"))
-    depth = F.col("owned") + count
-    # Two explodes with a shuffle between them spread the places of an account that owns most of the shop.
-    places = (
-        owned.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
-        .repartition(int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id", "start")
-        .withColumn("place", F.explode(F.sequence("start", F.least(F.col("start") + (_PLACES_PER_ROW - 1), depth))))
+    last_needed = F.col("top") + F.col("owned") + (count - 1)
+    floor = F.max(F.when(last_needed <= F.col("bottom"), score).otherwise(0.0)).over(Window.partitionBy("user_id"))
+    reach = join_on_groups(owned, charts, _CHART).withColumn("place", F.least(last_needed, "bottom"))
+    reach = join_on_id(reach, places, "place").select(
+        "user_id", "whole_shop", "owned", "chart_purchases", "top", F.col("place").alias("last"), floor.alias("floor")
     )
-    own_taste = F.when(F.col("whole_shop"), 0.0).otherwise(F.col("owned") * F.col("chart_share"))
-    candidates = join_on_groups(places, _charts(charted), [*_CHART, "place"]).select(
-        "user_id", "product_id", (own_taste + PRIOR_PURCHASES * F.col("shop_share")).alias("score")
+    candidates = (
+        join_on_id(_each_place(reach), places, "place")
+        .where(score >= F.col("floor"))
+        .select("user_id", "product_id", score.alias("score"))
     )
+
     # An owned product joins its candidates as a row without a score.
     unbought = (
         candidates.unionByName(purchases.drop("category"), allowMissingColumns=True)
@@ -71,16 +82,18 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     return top_per_group(unbought, ["user_id"], [F.desc("score"), "product_id"], count)
 
 
-def _charts(charted: DataFrame) -> DataFrame:
-    """Every product's `place` in its two charts, and its share of the chart's and of the shop's purchases."""
+def _chart_entries(charted: DataFrame) -> DataFrame:
+    """All charts one after another, with their products numbered by one running `place`."""
     popularity = charted.groupBy(*_CHART, "product_id").agg(F.count("*").alias("buyers"))
-    ranked = scan_in_order(
-        popularity.withColumn("descending_buyers", F.negative("buyers")),
-        _CHART,
-        ["descending_buyers", "product_id"],
-        sums={"place": F.lit(1)},
+    order = [*_CHART, "descending_buyers", "product_id"]
+    return scan_in_order(
+        popularity.withColumn("descending_buyers", F.negative("buyers")), [], order, sums={"place": F.lit(1)}
     )
-    sizes = ranked.groupBy(*_CHART).agg(F.sum("buyers").alias("chart_purchases"))
-    shop_purchases = ranked.where("whole_shop").agg(F.sum("buyers")).scalar()
-    shares = {"chart_share": F.col("buyers") / F.col("chart_purchases"), "shop_share": F.col("buyers") / shop_purchases}
-    return join_on_groups(ranked, sizes, _CHART).withColumns(shares)
+
+
+def _each_place(reach: DataFrame) -> DataFrame:
+    """One row per `place` from `top` to `last`, dealt out in stretches for the account that owns most of the shop."""
+    tasks = int(reach.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = reach.withColumn("start", F.explode(F.sequence("top", "last", F.lit(_PLACES_PER_ROW))))
+    end = F.least(F.col("start") + (_PLACES_PER_ROW - 1), "last")
+    return stretches.repartition(tasks, "user_id", "start").withColumn("place", F.explode(F.sequence("start", end)))

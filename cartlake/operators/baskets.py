@@ -17,6 +17,8 @@ from cartlake.operators.picking import top_per_group
 from cartlake.sources.scratch import materialize
 
 TILE = 512
+# Setting fewer baskets aside than the minimum allows is still exact, and keeps each item's list short.
+_MOST_SET_ASIDE = 100
 
 
 def distinct_baskets(lines: DataFrame, basket: str, item: str) -> DataFrame:
@@ -45,7 +47,7 @@ def pair_counts(baskets: DataFrame, minimum: int, tile: int = TILE) -> DataFrame
     members = memberships(large)
     copies_so_far = F.sum("copies").over(Window.partitionBy("item").orderBy("rank"))
     set_aside = materialize(
-        _largest_baskets(members, max(minimum - 1, 0))
+        _largest_baskets(members, min(minimum - 1, _MOST_SET_ASIDE))
         .withColumn("copies_so_far", copies_so_far)
         .where(F.col("copies_so_far") < minimum)
         .select("item", "basket_id", "copies")

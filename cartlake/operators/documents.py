@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from cartlake.functions.columns import ColumnOrName, as_column
 
 
-def with_json_object(rows: DataFrame, text: ColumnOrName, name: str, as_type: str = "variant") -> DataFrame:
-    """Add the parsed text as column `name`; it is null unless the text is exactly one JSON object.
+def with_json_views(rows: DataFrame, text: ColumnOrName, **views: str) -> DataFrame:
+    """Parse a text once and add one column per view, which is the text cast to that struct or map type.
+
+    A view is null unless the text is exactly one JSON object. Within it, unknown keys are ignored, a quoted
+    number counts as that number, and a value that does not fit its field nulls that field alone.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed as
     the first element of an array whose second element, the text's own hash, proves that nothing came
@@ -16,7 +19,7 @@ def with_json_object(rows: DataFrame, text: ColumnOrName, name: str, as_type: st
     text = as_column(text)
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    complete = text.rlike(r"^\s*\{") & (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
+    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    columns = {name: F.when(is_whole, F.try_variant_get("_sealed", "$[0]", kind)) for name, kind in views.items()}
     # Filters cannot be pushed through a generator, which keeps each of them from parsing the text again.
-    parsed = rows.withColumn("_sealed", F.explode_outer(F.array(sealed)))
-    return parsed.withColumn(name, F.when(complete, F.try_variant_get("_sealed", "$[0]", as_type))).drop("_sealed")
+    return rows.withColumn("_sealed", F.explode_outer(F.array(sealed))).withColumns(columns).drop("_sealed")

@@ -1,6 +1,6 @@
 """PageRank of the items in baskets, without building the graph of their pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.baskets import memberships
@@ -22,9 +22,10 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tolerance: float
     Multiplying by W needs no pairs: an item receives its baskets' totals less its own part in them. A
     step is therefore linear in the number of basket lines.
     """
-    linked = memberships(baskets.where(F.array_size("items") > 1))
-    with cached(linked.repartition("basket_id").sortWithinPartitions("basket_id")) as members:
-        strengths = members.groupBy("item").agg(F.sum(F.col("copies") * (F.col("size") - 1)).alias("strength"))
+    with cached(baskets.where(F.array_size("items") > 1).repartition("basket_id")) as linking:
+        strengths = memberships(linking).groupBy("item").agg(
+            F.sum(F.col("copies") * (F.col("size") - 1)).alias("strength"), F.sum("copies").alias("baskets")
+        )
         items, graph = materialize_measured(strengths, count=F.count("item"), strength=F.sum("strength"))
         if not graph["count"]:
             return items.withColumn("score", F.lit(0.0))
@@ -45,9 +46,9 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tolerance: float
             if worst <= tolerance * restart:
                 return state.select("item", "strength", (strength * F.col("x")).alias("score"))
             state = state.withColumn("direction", residual / strength + direction * (norm / last_norm))
-            image = strength * direction - damping * F.col("received")
+            image = strength * direction - damping * (F.col("basket_totals") - F.col("baskets") * direction)
             state, step = materialize_measured(
-                state.join(_received(members, state), "item").withColumn("image", image).drop("received"),
+                state.join(_basket_totals(linking, state), "item").withColumn("image", image).drop("basket_totals"),
                 curvature=F.sum(direction * F.col("image")),
             )
             length, last_norm = norm / step["curvature"], norm
@@ -57,9 +58,9 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tolerance: float
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_STEP_LIMIT} steps")
 
 
-def _received(members: DataFrame, state: DataFrame) -> DataFrame:
-    """The link weights times `direction`."""
-    offered = join_on_id(members, state.select("item", "direction"), "item")
-    from_others = F.sum("direction").over(Window.partitionBy("basket_id")) - F.col("direction")
-    per_basket = offered.select("item", (F.col("copies") * from_others).alias("received"))
-    return per_basket.groupBy("item").agg(F.sum("received").alias("received"))
+def _basket_totals(baskets: DataFrame, state: DataFrame) -> DataFrame:
+    """Per item, the sum of `direction` over all members of all its baskets."""
+    offered = join_on_id(memberships(baskets), state.select("item", "direction"), "item")
+    totalled = baskets.join(offered.groupBy("basket_id").agg(F.sum("direction").alias("total")), "basket_id")
+    shares = totalled.select(F.explode("items").alias("item"), (F.col("copies") * F.col("total")).alias("share"))
+    return shares.groupBy("item").agg(F.sum("share").alias("basket_totals"))

@@ -3,51 +3,64 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake import schemas
-from cartlake.functions.json_values import conform, integer_at, number_at
-from cartlake.operators.documents import with_json_object
+from cartlake.functions.json_values import finite_only, number_under, strict_integer
+from cartlake.operators.documents import with_json_views
 from cartlake.operators.picking import latest_per_key
 
 HTTP_OK = 200
+_ID_VIEW = "STRUCT<id: VARIANT>"
 
 # The figure of each entity that is shown beside a landed document for spot checks.
 CHECK_FIELDS = {"carts": "total", "products": "price", "users": "age"}
 
 
-def split_responses(responses: DataFrame) -> DataFrame:
-    """One row per element of each response's array; a response without elements keeps one row.
+def open_responses(responses: DataFrame) -> DataFrame:
+    """Add each response's `outcome` and the `ids` of the elements in its array.
 
     `outcome` is the first that applies of `bad_status`, `bad_body` (not a complete JSON object),
-    `no_array` (none under the entity's key) and `ok`. `position` counts elements from 1 and is null where
-    there are none. `id` is null unless the element is an object with an integer id. `document` is the
-    element's JSON on one line, and `failed_body` the body of a response that is not ok.
+    `no_array` (none under the entity's key) and `ok`. `ids` is null unless it is ok, and holds a null for
+    each element that is not an object with an integer id.
     """
     served = F.col("status").eqNullSafe(HTTP_OK)
-    pages = with_json_object(responses, F.when(served, F.col("body")), "page", "map<string,variant>")
-    listed = pages.withColumn(
-        "elements", F.try_variant_get(F.try_element_at("page", "entity"), "$", "array<variant>")
-    ).withColumn(
-        "outcome",
-        F.when(~served, "bad_status")
-        .when(F.isnull("page"), "bad_body")
-        .when(F.isnull("elements"), "no_array")
-        .otherwise("ok"),
-    )
+    pages = with_json_views(responses, F.when(served, F.col("body")), page=f"MAP<STRING, ARRAY<{_ID_VIEW}>>")
+    ids = F.transform(F.try_element_at("page", "entity"), lambda element: strict_integer(element["id"]))
+    outcome = F.when(~served, "bad_status").when(F.isnull("page"), "bad_body").when(F.isnull("ids"), "no_array")
+    return pages.withColumn("ids", ids).withColumn("outcome", outcome.otherwise("ok")).drop("page")
+
+
+def split_responses(responses: DataFrame) -> DataFrame:
+    """One row per element of each response's array; a response without elements keeps one row.
+
+    `position` counts elements from 1 and is null where there are none. `document` is the element's JSON
+    on one line, and `failed_body` the body of a response that is not ok.
+    """
+    is_ok = F.col("outcome") == "ok"
     response = ["fetch_seq", "entity", "fetched_at", "status", "outcome"]
-    return listed.select(
+    opened = open_responses(responses).select(
         *response,
-        F.when(F.col("outcome") != "ok", F.col("body")).alias("failed_body"),
-        F.posexplode_outer("elements").alias("index", "element"),
-    ).select(
-        *response,
-        (F.col("index") + 1).alias("position"),
-        integer_at("element", "$.id").alias("id"),
-        F.to_json("element").alias("document"),
-        "failed_body",
+        F.when(~is_ok, F.col("body")).alias("failed_body"),
+        F.col("ids").alias("id"),
+        F.when(is_ok, _element_texts()).alias("document"),
     )
+    elements = opened.select(*response, "failed_body", F.posexplode_outer(F.arrays_zip("id", "document")))
+    return elements.select(*response, (F.col("pos") + 1).alias("position"), "col.*", "failed_body")
+
+
+def _element_texts() -> Column:
+    """The JSON of each element under the entity's key, streamed from the body with fractions as doubles.
+
+    That is several times faster than printing the parsed elements. A key known in advance saves a pass.
+    """
+    any_array = F.try_element_at(F.from_json("body", "MAP<STRING, STRING>"), "entity")
+    known = [
+        F.when(F.col("entity") == entity, F.from_json("body", f"{entity} ARRAY<STRING>")[entity])
+        for entity in schemas.ENTITIES
+    ]
+    return F.coalesce(*known, F.from_json(any_array, "ARRAY<STRING>"))
 
 
 def documents_of(elements: DataFrame) -> DataFrame:
@@ -62,22 +75,18 @@ def winning_documents(elements: DataFrame) -> DataFrame:
 
 def with_check_value(documents: DataFrame) -> DataFrame:
     """Add `check_value`: the entity's check field in the `document` text, if it is a number."""
-    values = [
-        F.when(F.col("entity") == entity, number_at("parsed", f"$.{field}")) for entity, field in CHECK_FIELDS.items()
-    ]
-    parsed = documents.withColumn("parsed", F.parse_json("document"))
-    return parsed.withColumn("check_value", F.coalesce(*values)).drop("parsed")
+    values = [F.when(F.col("entity") == entity, number_under("document", key)) for entity, key in CHECK_FIELDS.items()]
+    return documents.withColumn("check_value", F.coalesce(*values))
 
 
-def identify(texts: DataFrame, text: str) -> DataFrame:
-    """Parse texts that should each be one document, adding `parsed`, `id` and `outcome`.
+def identify(texts: DataFrame, text: str, **views: str) -> DataFrame:
+    """Add the `id` of texts that should each be one document, an `outcome` and any further JSON views.
 
     `outcome` is `malformed`, `no_id` or `ok`.
     """
-    parsed = with_json_object(texts, text, "parsed").withColumn("id", integer_at("parsed", "$.id"))
-    return parsed.withColumn(
-        "outcome", F.when(F.isnull("parsed"), "malformed").when(F.isnull("id"), "no_id").otherwise("ok")
-    )
+    parsed = with_json_views(texts, text, head=_ID_VIEW, **views).withColumn("id", strict_integer("head.id"))
+    outcome = F.when(F.isnull("head"), "malformed").when(F.isnull("id"), "no_id").otherwise("ok")
+    return parsed.withColumn("outcome", outcome).drop("head")
 
 
 def typed_files(landing_files: DataFrame) -> DataFrame:
@@ -85,12 +94,12 @@ def typed_files(landing_files: DataFrame) -> DataFrame:
 
     The column named after a readable file's entity holds all fields of that entity's declared schema.
     """
-    readable = F.col("outcome") == "ok"
+    views = {entity: f"STRUCT<{schema}>" for entity, schema in schemas.DOCUMENTS.items()}
     typed = {
-        entity: F.when(readable & (F.col("entity") == entity), conform("parsed", schema))
+        entity: F.when(F.isnotnull("id") & (F.col("entity") == entity), finite_only(entity, schema))
         for entity, schema in schemas.DOCUMENTS.items()
     }
-    return identify(landing_files, "body").withColumns(typed).drop("parsed")
+    return identify(landing_files, "body", **views).withColumns(typed)
 
 
 def unusable_files(identified: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.dates import parse_date, parse_instant, utc_midnight
 from cartlake.functions.masking import digest
 from cartlake.operators.joins import join_on_groups, join_on_id
+from cartlake.operators.picking import distinct_fetches
 from cartlake.plans import bronze, landing
 from cartlake.reports.measures import as_amounts, distinct_carts, gross_cents, net_cents, units
 from cartlake.sources.scratch import materialize
@@ -15,12 +16,14 @@ FATES_OUTSIDE_FACT = ("no_user", "no_product_id", "unknown_product")
 
 def ingest_response_audit(responses: DataFrame) -> DataFrame:
     """Per response, why it failed or how many of its elements were rejected, replaced or landed."""
-    split = landing.split_responses(responses)
-    elements = materialize(split.select("fetch_seq", "entity", "outcome", "position", "id").distinct())
-    received = elements.groupBy("fetch_seq", "entity", "outcome").agg(
-        F.count("position").alias("elements"), F.count("id").alias("documents")
+    opened = materialize(
+        distinct_fetches(landing.open_responses(responses).select("fetch_seq", "entity", "outcome", "ids"))
     )
-    winners = elements.where(F.isnotnull("id")).groupBy("entity", "id").agg(F.max("fetch_seq").alias("fetch_seq"))
+    usable = F.array_compact("ids")
+    sizes = {"elements": F.array_size("ids"), "documents": F.array_size(usable)}
+    received = opened.withColumns({name: F.zeroifnull(size).cast("bigint") for name, size in sizes.items()})
+    documents = opened.withColumn("id", F.explode(usable))
+    winners = documents.groupBy("entity", "id").agg(F.max("fetch_seq").alias("fetch_seq"))
     landed = F.zeroifnull("count")
     return received.join(winners.groupBy("fetch_seq").count(), "fetch_seq", "left").select(
         "fetch_seq",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
 from cartlake.functions.columns import total
-from cartlake.operators.documents import with_json_object
+from cartlake.plans.landing import identify
 
 # Values of different columns share these slots. Integers have their own, so 64-bit ids stay distinct.
 _VALUE_SLOTS = {"whole": "bigint", "fraction": "double", "text": "string"}
@@ -83,7 +83,7 @@ def json_path_profile(landing_files: DataFrame) -> DataFrame:
                 names = ["entity", "path", "kind", "occurrences", "files", "first_seen"]
                 yield pa.record_batch([pa.array(column) for column in columns], names=names)
 
-    readable = with_json_object(landing_files, "body", "parsed").where(F.isnotnull("parsed"))
+    readable = identify(landing_files, "body").where(F.col("outcome") != "malformed")
     tallies = readable.select("entity", F.unix_micros("modified_at"), "body").mapInArrow(
         tally, "entity STRING, path STRING, kind STRING, occurrences BIGINT, files BIGINT, first_seen BIGINT"
     )

@@ -3,15 +3,14 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.baskets import distinct_baskets, memberships, pair_counts, partner_counts
+from cartlake.operators.itemsets import frequent_sets
 from cartlake.operators.joins import join_on_id
 from cartlake.operators.pagerank import basket_pagerank
 from cartlake.sources.scratch import materialize_measured
-from cartlake.sources.tables import empty_table
 
 
 def _stored_baskets(fact_orders: DataFrame) -> tuple[DataFrame, int]:
@@ -49,19 +48,11 @@ def frequent_product_sets(
     fact_orders: DataFrame, minimum: int = 10, minimum_share: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
     """Every set of two or more products that is in at least `minimum` baskets and that share of them all."""
-    baskets, overall = materialize_measured(
-        fact_orders.groupBy("cart_id").agg(F.collect_set("product_id").alias("items")).select("items"),
-        baskets=F.count("items"),
-    )
-    count = overall["baskets"]
-    needed = max(minimum, math.ceil(count * minimum_share))
-    if needed > count:
-        return empty_table(fact_orders.sparkSession, "product_ids STRING, set_size INT, baskets BIGINT, support DOUBLE")
-    # The learner rounds its threshold up, so half a basket below the count is safe from float error.
-    found = FPGrowth(minSupport=(needed - 0.5) / count).fit(baskets).freqItemsets
+    baskets, basket_count = _stored_baskets(fact_orders)
+    found = frequent_sets(baskets, max(minimum, math.ceil(basket_count * minimum_share)))
     return found.where(F.array_size("items") > 1).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.array_size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / count).alias("support"),
+        "baskets",
+        (F.col("baskets") / basket_count).alias("support"),
     )

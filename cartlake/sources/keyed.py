@@ -1,7 +1,7 @@
 """Upserts on plain Parquet, at a cost that follows the batch rather than the table."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ _COMPACTION_INTERVAL = 16
 
 class _Folder(NamedTuple):
     commit: int
+    kind: str
     path: str
 
 
@@ -24,8 +25,7 @@ class KeyedTable:
 
     Each commit writes one new folder: a snapshot of the whole table, or a change that holds the new
     rows of some keys. Readers take each key's rows from the last finished folder that mentions it, so a
-    writer that stops midway leaves the table as it was. Folders that a snapshot supersedes stay readable
-    through `as_of` until the store's retention policy expires them.
+    writer that stops midway leaves the table as it was.
 
     There is one writer at a time. A stream passes its batch number as `commit`, and a commit that has
     already finished is not written again.
@@ -39,8 +39,7 @@ class KeyedTable:
 
     def last_commit(self) -> int:
         """The number of the last finished commit, or -1 if there is none."""
-        folders = self._folders()
-        return folders[-1].commit if folders else -1
+        return next((folder.commit for folder in self._finished()), -1)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows now, or as they were after the commit `as_of`."""
@@ -84,6 +83,10 @@ class KeyedTable:
         if len(folders) > 1:
             self._write(self._resolve(folders), self._folder(folders[-1].commit, "snapshot"))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only `as_of` still reads, for a retention job to expire. The table deletes none."""
+        return [folder.path for folder in self._finished()][len(self._folders()) :]
+
     def _changes_outweigh_snapshot(self) -> bool:
         snapshot, *changes = (files.size(self.spark, folder.path) for folder in self._folders())
         return sum(changes) > snapshot
@@ -94,21 +97,24 @@ class KeyedTable:
         return self._folder(commit, kind) if commit > last else None
 
     def _folder(self, commit: int, kind: str) -> _Folder:
-        return _Folder(commit, files.join(self.path, f"{commit:010d}-{kind}"))
+        return _Folder(commit, kind, files.join(self.path, f"{commit:010d}-{kind}"))
 
-    def _folders(self, as_of: int | None = None) -> list[_Folder]:
-        """The last finished snapshot and the finished changes after it, oldest first."""
-        found = []
+    def _finished(self, as_of: int | None = None) -> Iterator[_Folder]:
+        """The finished folders, newest first."""
         for name in reversed(files.names(self.spark, self.path)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if not match or (as_of is not None and int(match[1]) > as_of):
-                continue
-            folder = self._folder(int(match[1]), match[2])
-            if tables.is_complete(self.spark, folder.path):
-                found.append(folder)
-                if match[2] == "snapshot":
-                    break
-        return found[::-1]
+            if match := _FOLDER_NAME.fullmatch(name):
+                folder = self._folder(int(match[1]), match[2])
+                if (as_of is None or folder.commit <= as_of) and tables.is_complete(self.spark, folder.path):
+                    yield folder
+
+    def _folders(self, as_of: int | None = None) -> list[_Folder]:
+        """The last snapshot and the changes after it, oldest first."""
+        live = []
+        for folder in self._finished(as_of):
+            live.insert(0, folder)
+            if folder.kind == "snapshot":
+                break
+        return live
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:

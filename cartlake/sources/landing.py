@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import schemas
-from cartlake.functions.json_values import conform
+from cartlake.functions.json_values import finite_only
 from cartlake.sources import files
 
 _UNFIT = "_unfit_text"
@@ -15,16 +15,20 @@ def read_documents(spark: SparkSession, root: str, entity: str, multi_line: bool
 
     Files are JSON Lines unless `multi_line` is set, in which case each holds one document in any layout.
     Spark's JSON reader takes the documents that fit the schema. Only the others, such as those with a
-    quoted number, pay for a second, lenient parse. Text that is not JSON gives a row of nulls.
+    quoted number, pay for a second, lenient parse. Text that is not JSON gives a row without an id.
     """
     schema = schemas.DOCUMENTS[entity]
     read = spark.read.schema(f"{schema}, {_UNFIT} STRING").json(
         files.join(root, entity), multiLine=multi_line, columnNameOfCorruptRecord=_UNFIT, allowNonNumericNumbers=False
     )
-    repaired = F.when(F.isnotnull(_UNFIT), conform(F.try_parse_json(_UNFIT), schema))
-    return read.withColumn("_repaired", repaired).selectExpr(
-        *(f"IF({_UNFIT} IS NULL, {name}, _repaired.{name}) AS {name}" for name in read.columns if name != _UNFIT)
-    )
+    lenient = F.try_variant_get(F.try_parse_json(_UNFIT), "$", f"STRUCT<{schema}>")
+    repaired = F.when(F.isnotnull(_UNFIT), finite_only(lenient, schema))
+    # Any value fits a text field, so only the other fields have two readings.
+    columns = [
+        name if kind == "string" else f"IF({_UNFIT} IS NULL, {name}, _repaired.{name}) AS {name}"
+        for name, kind in read.drop(_UNFIT).dtypes
+    ]
+    return read.withColumn("_repaired", repaired).selectExpr(*columns)
 
 
 def infer_documents(spark: SparkSession, root: str, entity: str, multi_line: bool = False) -> DataFrame:

@@ -6,6 +6,9 @@ of any executor, and it gives the optimizer real sizes to choose joins by.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,7 +17,7 @@ from cartlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_own_folders: list[str] = []
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,14 +35,26 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder in the shared space."""
     folder = files.join(shared_folder(spark), f"cartlake-{purpose}-{uuid.uuid4().hex}")
-    _own_folders.append(folder)
+    if (own := _scope_folders.get()) is not None:
+        own.append(folder)
     return folder
 
 
-def release(spark: SparkSession) -> None:
-    """Delete the folders that this process got from `new_folder`, once no DataFrame reads them any more."""
-    while _own_folders:
-        files.remove(spark, _own_folders.pop())
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the folders that it got from `new_folder`.
+
+    Finish every action on a DataFrame from inside the block before leaving it. Folders named outside any
+    scope stay, like Spark's own checkpoints.
+    """
+    own: list[str] = []
+    outer = _scope_folders.set(own)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(outer)
+        for folder in own:
+            files.remove(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

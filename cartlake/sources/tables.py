@@ -57,11 +57,16 @@ def read_runs(spark: SparkSession, table_folder: str, schema: str) -> DataFrame:
     return spark.read.schema(columns).parquet(table_folder)
 
 
+def grouped_by_run(rows: DataFrame) -> DataFrame:
+    """Shuffle so that a small run becomes one file and a large one is spread over as many tasks as it needs."""
+    return rows.hint("rebalance", RUN_DATE)
+
+
 def write_runs(rows: DataFrame, table_folder: str) -> None:
     """Store rows under their `run_date`, replacing those runs and touching no other.
 
-    Each folder is staged and then moved into place whole. Rebalancing gives a small run one file and
-    spreads a large run over as many tasks as it needs.
+    Each folder is staged and then moved into place whole. Every task writes a file per run that it holds,
+    so pass rows of mixed runs through `grouped_by_run` first.
     """
-    writer = _writer(rows.hint("rebalance", RUN_DATE), "overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = _writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(RUN_DATE).parquet(table_folder)

@@ -10,6 +10,7 @@ from cartlake.operators.flatten import project
 from cartlake.operators.joins import join_on_groups
 from cartlake.operators.sessions import with_session_start
 from cartlake.plans.bronze import CART_KEYS
+from cartlake.sources import scratch
 from cartlake.sources.keyed import KeyedTable
 from cartlake.streaming.job import BatchLog, StreamJob, upsert_sink
 
@@ -86,9 +87,14 @@ class ShopperSessions(StreamJob):
 
         within_reach = (F.col("session_end") >= since - gap) & (F.col("session_start") <= until + gap)
         reopened = join_on_groups(self.sessions.read(), _spans(new), ["user_id"], "left_semi", within_reach)
-        affected = _spans(new.unionByName(reopened.select(*new.columns)))
-        events = join_on_groups(self.events.read(), affected, ["user_id"], "left_semi", at.between(since, until))
-        self.sessions.replace(summarize_sessions(events.distinct()), reopened.select(*self.sessions.key), batch_id)
+        with scratch.scope(self.spark):
+            affected, reach = scratch.materialize_measured(
+                _spans(new.unionByName(reopened.select(*new.columns))), earliest=F.min(F.unix_micros(since))
+            )
+            # The constant bound lets the reader skip the log's older files by their statistics.
+            recent = self.events.read().where(at >= F.timestamp_micros(F.lit(reach["earliest"] or 0)))
+            events = join_on_groups(recent, affected, ["user_id"], "left_semi", at.between(since, until))
+            self.sessions.replace(summarize_sessions(events.distinct()), reopened.select(*self.sessions.key), batch_id)
 
 
 def _spans(intervals: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake import schemas
 from cartlake.session import default_settings
-from cartlake.sources import files, scratch, tables
+from cartlake.sources import files, tables
 from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.raw import arrival_batches
 
@@ -67,9 +67,8 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def replay(self, archive: DataFrame, deliveries: int = 3) -> Self:
-        """Fill a new root from an archived feed, delivered in arrival order with a restart after each part."""
-        inbox = scratch.new_folder(self.spark, "inbox")
+    def replay(self, archive: DataFrame, inbox: str, deliveries: int = 3) -> Self:
+        """Deliver an archived feed to the job's inbox in arrival order, running the job after each part."""
         for delivery in arrival_batches(archive, deliveries, self.arrival_column):
             tables.write_table(delivery, inbox, "append")
             self.run(inbox)

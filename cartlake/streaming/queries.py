@@ -15,7 +15,10 @@ from cartlake.streaming.stock import StockAlerts
 
 def _replayed(spark: SparkSession, data_dir: str, kind: type[StreamJob], *static: DataFrame) -> DataFrame:
     job = kind(spark, scratch.new_folder(spark, "stream"), *static)
-    return job.replay(read_raw(spark, data_dir, kind.feed)).read()
+    # The inbox holds raw documents, personal fields included, so it does not outlive the replay.
+    with scratch.scope(spark):
+        job.replay(read_raw(spark, data_dir, kind.feed), scratch.new_folder(spark, "inbox"))
+    return job.read()
 
 
 def stream_responses_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.operators.joins import join_on_id
 from cartlake.operators.ordered import scan_in_order
+from cartlake.sources import scratch
 from cartlake.sources.keyed import KeyedTable
 from cartlake.streaming.job import BatchLog, StreamJob
 
@@ -50,7 +51,8 @@ class StockAlerts(StreamJob):
             .select("product_id", "reading.*")
         )
         outdated = join_on_id(self.alerts.read(), touched, "product_id").where(is_affected)
-        self.alerts.replace(zero_crossings(readings), outdated.select(*self.alerts.key), batch_id)
+        with scratch.scope(self.spark):
+            self.alerts.replace(zero_crossings(readings), outdated.select(*self.alerts.key), batch_id)
 
 
 def zero_crossings(readings: DataFrame) -> DataFrame:

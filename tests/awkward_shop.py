@@ -131,7 +131,7 @@ class _Generator:
 
     def response(self, fetch_seq):
         entity = self.pick(schemas.ENTITIES)
-        junk = self.pick([[], [], [None], [7, [{"id": 1}]], [{"id": "5"}, {"id": 1.5}, {"id": True}, {"ID": 4}]])
+        junk = self.pick([[], [], [None], [7, [{"id": 1}], '{"id": 2}'], [{"id": "5"}, {"id": 1.5}, {"id": True}, {"ID": 4}]])
         good = response(fetch_seq, entity, junk + [self.any_document(entity) for _ in range(self.pick(range(6)))])
         body = good["body"]
         faults = [{"status": None}, {"status": 206}, {"status": 500, "body": "<html>"}] + [

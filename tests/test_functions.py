@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.functions import columns, dates, json_values, masking, money, text
-from cartlake.operators.documents import with_json_object
+from cartlake.operators.documents import with_json_views
 from tests.support import frame, records
 
 
@@ -82,21 +82,23 @@ def test_only_a_whole_single_object_parses(spark):
     # The broken texts are made up for the test.
     good = ['{"id": 1}', '\n {\n"id": 1\n}\n', "{}"]
     bad = ['{"id": 1', '{"id": 1} x', '{"id": 1}]', '{"id": 1},{"id": 2}', "{'id': 1}", '{"id": NaN}', "[]", "", None]
-    parsed = with_json_object(frame(spark, "body STRING", [(body,) for body in good + bad]), "body", "parsed")
+    bodies = frame(spark, "body STRING", [(body,) for body in [*good, *bad, "null", '"{}"', "7"]])
+    parsed = with_json_views(bodies, "body", parsed="STRUCT<id: INT>")
     assert {row.body for row in parsed.where(F.isnotnull("parsed")).select("body").collect()} == set(good)
 
 
 def test_an_id_must_be_written_as_an_integer(spark):
     ids = ["9007199254740993", "-3", '"7"', "7.5", "true", "null", "99999999999999999999"]
-    found = evaluate(spark, "STRING", ids, json_values.integer_at(F.parse_json("value"), "$"))
+    found = evaluate(spark, "STRING", ids, json_values.strict_integer(F.parse_json("value")))
     assert found == [9007199254740993, -3, None, None, None, None, None]
 
 
 def test_a_value_that_does_not_fit_nulls_only_its_field(spark):
     document = '{"a": "1.5", "b": "NaN", "items": [{"n": "two", "x": "Infinity"}, null, {"n": "2", "x": 1}], "z": 0}'
-    conformed = json_values.conform(F.parse_json("value"), "a DOUBLE, b DOUBLE, items ARRAY<STRUCT<n: INT, x: DOUBLE>>")
-    items = [{"n": None, "x": None}, None, {"n": 2, "x": 1.0}]
-    assert evaluate(spark, "STRING", [document], conformed) == [{"a": 1.5, "b": None, "items": items}]
+    schema = "a DOUBLE, b DOUBLE, items ARRAY<STRUCT<n: INT, x: DOUBLE>>"
+    typed = with_json_views(frame(spark, "body STRING", [(document,)]), "body", typed=f"STRUCT<{schema}>")
+    checked = typed.select(json_values.finite_only("typed", schema).alias("typed")).select("typed.*")
+    assert records(checked) == [{"a": 1.5, "b": None, "items": [{"n": None, "x": None}, None, {"n": 2, "x": 1.0}]}]
 
 
 def test_words_and_their_pairs(spark):

@@ -84,10 +84,18 @@ def test_a_compacted_area_keeps_its_documents_when_ingest_takes_over(spark, root
     assert landed(root, "users") == [{"id": 1, "age": "31", "note": None}, {"id": 9}]
 
 
-def test_ingest_does_not_overwrite_files_that_it_cannot_take_over(root, land):
+def test_ingest_does_not_overwrite_files_that_it_cannot_take_over(spark, root, land):
     Path(root, "users").mkdir(parents=True)
     Path(root, "users/1.json").write_text(json.dumps({"id": 1}, indent=2))
     before = file_states(root)
     with pytest.raises(ValueError, match="compact it"):
         land(response(1, "users", [{"id": 9}]))
+    with pytest.raises(ValueError, match="no responses"):
+        LandingArea(spark, root).publish()
     assert file_states(root) == before
+
+
+def test_documents_of_an_unknown_entity_are_kept_but_get_no_folder(spark, root, land):
+    land(response(1, "../coupons", [{"id": 4, "code": "X"}]))
+    assert values(LandingArea(spark, root).documents.read(), "id", "document") == [(4, '{"id":4,"code":"X"}')]
+    assert not list(Path(root).parent.rglob("coupons"))

@@ -1,12 +1,13 @@
 import random
 from collections import Counter
-from itertools import groupby, pairwise
+from itertools import combinations, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartlake.operators.baskets import distinct_baskets, pair_counts, partner_counts
 from cartlake.operators.components import connected_components
+from cartlake.operators.itemsets import frequent_sets
 from cartlake.operators.joins import join_on_groups, join_on_id
 from cartlake.operators.ordered import scan_in_order
 from cartlake.operators.pagerank import basket_pagerank
@@ -133,6 +134,21 @@ def test_partner_counts_are_exact_whatever_is_set_aside(spark, tile):
     assert values(partner_counts(basket_table(spark, baskets), tile)) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("minimum", [2, 6])
+def test_frequent_sets_equal_counting_every_subset(spark, minimum):
+    chance = random.Random(minimum)
+    baskets = [sorted(chance.sample(range(9), chance.randint(1, 6))) for _ in range(50)] + [[1, 2, 3, 4, 5]] * 6
+    subsets = Counter(subset for basket in baskets for size in range(1, 7) for subset in combinations(basket, size))
+    expected = [(list(subset), count) for subset, count in sorted(subsets.items()) if count >= minimum]
+    assert values(frequent_sets(basket_table(spark, baskets), minimum)) == expected
+
+
+def test_frequent_sets_of_a_basket_with_a_thousand_frequent_items(spark):
+    baskets = [range(1000), *([item] for item in range(1000)), [7, 8, 999]]
+    found = frequent_sets(basket_table(spark, baskets), 2).where("size(items) > 1")
+    assert values(found) == [([7, 8], 2), ([7, 8, 999], 2), ([7, 999], 2), ([8, 999], 2)]
+
+
 def test_a_giant_basket_is_never_paired_with_itself(spark):
     """Its twenty billion pairs could not be listed in the time that this test takes."""
     size = 200_000

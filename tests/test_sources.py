@@ -58,6 +58,7 @@ def test_compaction_keeps_the_rows_and_the_versions_of_removed_keys(spark, table
     table.compact()
     assert values(table.read()) == before
     assert all("0000000001-snapshot" in file for file in table.read().inputFiles())
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["0000000001-change", "0000000000-snapshot"]
     candidates = frame(spark, ROWS, [("a", -1), ("b", 4), ("b", 5), ("b", 6)])
     assert values(table.newer(candidates), "key", "fetch_seq") == [("a", -1), ("b", 6)]
 
@@ -102,13 +103,14 @@ def test_an_external_table_shows_all_runs_and_is_registered_once(spark, tmp_path
     assert tables.stored_run_dates(spark, folder) == {20260101, 20260102}
 
 
-def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_released(spark):
+def test_scratch_tables_go_to_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    (shared / "someone-else").mkdir(exist_ok=True)
-    assert scratch.materialize(spark.range(3)).count() == 3
-    assert list(shared.glob("cartlake-*"))
-    scratch.release(spark)
-    assert not list(shared.glob("cartlake-*")) and (shared / "someone-else").exists()
+    outside = scratch.materialize(spark.range(2))
+    before = set(shared.iterdir())
+    with scratch.scope(spark):
+        assert scratch.materialize(spark.range(3)).count() == 3
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before and outside.count() == 2
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

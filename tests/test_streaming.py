@@ -125,3 +125,21 @@ def test_a_late_document_merges_two_sessions(spark, root, deliver):
     job = ShopperSessions(spark, root)
     assert deliver(job, fetched(1, cart(1, 7), at()), fetched(3, cart(1, 7, line(1)), at(hours=1))).count() == 2
     assert values(deliver(job, fetched(2, cart(2, 7), at(minutes=30)))) == [(7, at(), at(hours=1), 3, 2, 10.0)]
+
+
+def test_a_replayed_root_can_go_on_with_live_deliveries(spark, root, inbox, deliver):
+    archive = [fetched(number, cart(number, 7), at(minutes=number)) for number in range(3)]
+    job = HourlyCarts(spark, root).replay(frame(spark, "cart_feed", archive), inbox, deliveries=2)
+    assert values(deliver(job, archive[0], fetched(9, cart(1, 8))), "documents", "carts", "shoppers") == [(4, 3, 2)]
+
+
+def test_a_running_job_picks_up_new_deliveries(spark, root, inbox):
+    job = HourlyCarts(spark, root)
+    (query,) = job.start(inbox, interval="100 milliseconds")
+    try:
+        for number in (1, 2):
+            frame(spark, "cart_feed", [fetched(number, cart(number, 7))]).write.mode("append").parquet(inbox)
+            query.processAllAvailable()
+            assert values(job.read(), "documents") == [(number,)]
+    finally:
+        query.stop()
