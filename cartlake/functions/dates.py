@@ -70,6 +70,16 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The whole seconds from one instant to another, rounded down."""
+    return F.floor(micros_between(start, end) / MICROS_PER_SECOND)
+
+
+def is_late(fetched_at: ColumnOrName, landed_at: ColumnOrName) -> Column:
+    """Whether a document took more than an hour to arrive."""
+    return micros_between(fetched_at, landed_at) > SECONDS_PER_HOUR * MICROS_PER_SECOND
+
+
 def run_date_of(instant: ColumnOrName) -> Column:
     """The UTC day of an instant as the number yyyyMMdd, which names a run."""
     day = utc_day(instant)

@@ -26,7 +26,7 @@ def bronze_snapshot_as_of(
     spark: SparkSession, data_dir: str, run_date: int = 20260115, landed_run_date: int = 20251231
 ) -> DataFrame:
     """Store the history of all carts and read it as it stood on `run_date`."""
-    shop, root = Shop(spark, data_dir), scratch.new_folder(spark, "bronze")
+    shop, root = Shop(spark, data_dir, spread=True), scratch.new_folder(spark, "bronze")
     bronze_runs.store_cart_history(shop.carts, landed_run_date, shop.raw("cart_feed"), root)
     return bronze_runs.carts_as_of(spark, root, run_date)
 
@@ -52,14 +52,15 @@ def dim_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after the whole feed."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, data_dir, spread=True)
     table = upserts.order_fact(spark, scratch.new_folder(spark, "orders"), shop.catalogue)
     return _caught_up(table, shop.carts, shop.raw("cart_feed")).read()
 
 
 def late_product_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the first load held back, with the product arrival that released it, if any."""
-    shop, backfill = Shop(spark, data_dir), LateProductBackfill(spark, scratch.new_folder(spark, "backfill"))
+    shop = Shop(spark, data_dir, spread=True)
+    backfill = LateProductBackfill(spark, scratch.new_folder(spark, "backfill"))
     backfill.load(shop.carts, shop.catalogue)
     for batch in arrival_batches(shop.raw("product_feed")):
         backfill.release(batch)

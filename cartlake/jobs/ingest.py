@@ -1,5 +1,6 @@
 """Ingest: keep the landing area at the latest document per entity and id."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -13,6 +14,8 @@ from cartlake.sources import files
 from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.landing import read_lines, write_lines
 
+log = logging.getLogger(__name__)
+
 _DOCUMENTS = "entity STRING, id BIGINT, fetch_seq BIGINT, fetched_at TIMESTAMP, document STRING"
 _RECEIPTS = """
     fetch_seq BIGINT, entity STRING, fetched_at TIMESTAMP, status INT, outcome STRING, position INT, id BIGINT,
@@ -121,4 +124,6 @@ def source_to_landing(responses: DataFrame, landing_root: str, strict: bool = Fa
     area = LandingArea(responses.sparkSession, landing_root)
     area.take(responses)
     area.publish()
-    return area.last_report()
+    report = area.last_report()
+    log.log(logging.WARNING if report.failed_responses or report.rejected_elements else logging.INFO, "%s", report)
+    return report

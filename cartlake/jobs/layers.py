@@ -1,5 +1,6 @@
 """The bronze, silver and gold jobs. Each reads the stored layer before it and writes its tables side by side."""
 
+import logging
 from collections.abc import Callable, Iterable
 from functools import partial
 from typing import Literal
@@ -14,6 +15,8 @@ from cartlake.session import run_together
 from cartlake.sources import files, tables
 from cartlake.sources.landing import read_documents
 
+log = logging.getLogger(__name__)
+
 WriteMode = Literal["append", "overwrite"]
 
 _ONE_ROW_PER_DOCUMENT = ("bronze_cart_header", "bronze_products", "bronze_users")
@@ -89,7 +92,9 @@ def silver_to_gold(
 def _write_counted(rows: DataFrame, folder: str, mode: WriteMode) -> int:
     observation = Observation()
     tables.write_table(rows.observe(observation, F.count(F.lit(1)).alias("rows")), folder, mode)
-    return observation.get["rows"]
+    count = observation.get["rows"]
+    log.info("wrote %d rows to %s", count, folder)
+    return count
 
 
 def _write_tables(

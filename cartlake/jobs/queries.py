@@ -3,7 +3,6 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlake import schemas
 from cartlake.functions.json_values import key_count
@@ -24,7 +23,7 @@ RUN_SUMMARY = """
 
 def _landed(spark: SparkSession, data_dir: str) -> ingest.LandingArea:
     root = scratch.new_folder(spark, "landing")
-    ingest.source_to_landing(read_raw(spark, data_dir, "api_responses"), root)
+    ingest.source_to_landing(read_raw(spark, data_dir, "api_responses", spread=True), root)
     return ingest.LandingArea(spark, root)
 
 
@@ -46,7 +45,7 @@ def landing_write_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_read_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every landing file with its entity's schema, and show a few of its fields at each depth."""
     typed = landing_files.read_with_quarantine(
-        read_raw(spark, data_dir, "landing_files"), scratch.new_folder(spark, "quarantine")
+        read_raw(spark, data_dir, "landing_files", spread=True), scratch.new_folder(spark, "quarantine")
     )
     return typed.selectExpr(
         "object_key",
@@ -63,7 +62,8 @@ def landing_read_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the landing files and list the document kept for each entity and id."""
-    kept = landing_files.compact(read_raw(spark, data_dir, "landing_files"), scratch.new_folder(spark, "landing"))
+    saved = read_raw(spark, data_dir, "landing_files", spread=True)
+    kept = landing_files.compact(saved, scratch.new_folder(spark, "landing"))
     return kept.withColumn("key_count", key_count("document"))
 
 
@@ -71,7 +71,7 @@ def lakehouse_refresh(spark: SparkSession, data_dir: str, run_date: int = 202601
     """Run every layer from the saved responses, then report revenue from gold by table name."""
     database = catalog.scratch_database(spark, "gold")
     lakehouse = Lakehouse(spark, scratch.new_folder(spark, "lakehouse"))
-    lakehouse.refresh(read_raw(spark, data_dir, "api_responses"), run_date, database)
+    lakehouse.refresh(read_raw(spark, data_dir, "api_responses", spread=True), run_date, database)
     gold = {table: spark.table(catalog.quoted(database, table)) for table in schemas.GOLD}
     return revenue_by_category_and_country(**gold)
 

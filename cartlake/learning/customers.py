@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between
+from cartlake.functions.dates import SECONDS_PER_DAY, seconds_between
 from cartlake.functions.money import from_cents
 from cartlake.learning.holdout import is_held_out
 from cartlake.reports.measures import as_amounts, buyer_totals, dated_carts
@@ -92,7 +92,7 @@ def repeat_purchase_model(
     if training["rate"] in (None, 0.0, 1.0):
         return buyers.select(*reported, F.coalesce(F.lit(training["rate"]), F.lit(0.5)).alias("probability"))
 
-    days_since = [micros_between(at, cut) / (SECONDS_PER_DAY * MICROS_PER_SECOND) for at in ("last_at", "first_at")]
+    days_since = [seconds_between(at, cut) / SECONDS_PER_DAY for at in ("last_at", "first_at")]
     features = [F.log("prior_carts"), _log_scale(from_cents("prior_cents")), *days_since]
     examples = _with_features(buyers.where("NOT held_out").withColumn("label", label), features)
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)

@@ -29,11 +29,11 @@ def discount_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.review_rating_model(Shop(spark, data_dir).products)
+    return text.review_rating_model(Shop(spark, data_dir, spread=True).products)
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.product_category_model(Shop(spark, data_dir).products)
+    return text.product_category_model(Shop(spark, data_dir, spread=True).products)
 
 
 def review_themes(spark: SparkSession, data_dir: str) -> DataFrame:

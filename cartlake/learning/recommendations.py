@@ -1,19 +1,26 @@
-"""Recommending products from each buyer's taste in categories."""
+"""Recommending products from each buyer's taste in categories and from what goes with their purchases."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.operators.baskets import distinct_baskets, item_totals, pair_counts
 from cartlake.operators.joins import join_on_groups, join_on_id
 from cartlake.operators.ordered import scan_in_order
 from cartlake.operators.picking import top_per_group
+from cartlake.session import run_together, shuffle_width
 from cartlake.sources.scratch import materialize
 
 # A buyer's own purchases are blended with this many imaginary ones that follow the whole shop's taste.
 PRIOR_PURCHASES = 5
-_PLACES_PER_ROW = 1024
+# One product leads to another if they share this many baskets and the other is this share of all that is bought
+# beside it. Shares add up to 1, so no product leads to more than a hundred.
+RULE_BASKETS = 3
+RULE_SHARE = 0.01
 
 # A chart lists products by number of buyers: there is one per category and one for the whole shop.
 _CHART = ["whole_shop", "category"]
+_PLACES_PER_ROW = 1024
+_PURCHASE = ["user_id", "product_id"]
 
 
 def product_recommendations(fact_orders: DataFrame, count: int = 10) -> DataFrame:
@@ -21,30 +28,61 @@ def product_recommendations(fact_orders: DataFrame, count: int = 10) -> DataFram
 
     The latest cart of each buyer who has several is held out, so hits measure the model fairly.
     """
-    sales = fact_orders.groupBy("user_id", "product_id", "category").agg(
-        F.min("cart_id").alias("first_cart"), F.max("cart_id").alias("last_cart")
+    latest = F.when(F.min("cart_id") < F.max("cart_id"), F.max("cart_id")).alias("latest_cart")
+    sales = materialize(
+        join_on_id(fact_orders, fact_orders.groupBy("user_id").agg(latest), "user_id").select(
+            "cart_id", *_PURCHASE, "category", F.col("cart_id").eqNullSafe(F.col("latest_cart")).alias("held_out")
+        )
     )
-    sales = materialize(sales)
-    latest = F.when(F.min("first_cart") < F.max("last_cart"), F.max("last_cart"))
-    split = join_on_id(sales, sales.groupBy("user_id").agg(latest.alias("held_out_cart")), "user_id")
-    training = split.where(~F.col("first_cart").eqNullSafe(F.col("held_out_cart")))
-    held_out = split.where(F.col("last_cart") == F.col("held_out_cart"))
-
-    offers = recommend(training.select("user_id", "product_id", "category"), count)
-    hits = held_out.select("user_id", "product_id", F.lit(True).alias("hit"))
-    marked = offers.join(hits, ["user_id", "product_id"], "left").fillna({"hit": False})
+    hits = sales.where("held_out").select(*_PURCHASE, F.lit(True).alias("hit")).distinct()
+    marked = recommend(sales.where("NOT held_out"), count).join(hits, _PURCHASE, "left").fillna({"hit": False})
     return marked.select("user_id", "rank", "product_id", "score", "hit")
 
 
-def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
-    """Each user's best unbought products, from distinct rows of `user_id`, `product_id` and `category`.
+def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
+    """Each buyer's best `count` products among all those that they have not bought.
 
-    A product's score is the user's smoothed number of purchases in its category times the product's share
-    of that category's purchases. Within a chart, scores fall with popularity, so a user's best new products
-    are within the first `count` places plus one for each product they own there. Reading just that far gives
-    the exact top of all products, with work in proportion to the purchases.
+    Each purchase casts one vote in two elections: over its category's products, by their popularity, and over
+    the products that it leads to, by their share. A product's score is the higher of its two tallies.
+    """
+    purchases, rules = run_together(
+        sales.sparkSession,
+        lambda: materialize(sales.select(*_PURCHASE, "category").distinct()),
+        lambda: materialize(_rules(sales)),
+    )
+    led_to = join_on_id(purchases.select("user_id", F.col("product_id").alias("item")), rules, "item")
+    by_rules = led_to.groupBy(*_PURCHASE).agg(F.sum("share").alias("score"))
+
+    # An owned product joins the candidates as a row without a score.
+    unbought = (
+        _by_taste(purchases, count)
+        .unionByName(by_rules)
+        .unionByName(purchases.select(*_PURCHASE), allowMissingColumns=True)
+        .groupBy(*_PURCHASE)
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where("NOT is_owned")
+        .drop("is_owned")
+    )
+    return top_per_group(unbought, ["user_id"], [F.desc("score"), "product_id"], count)
+
+
+def _rules(sales: DataFrame) -> DataFrame:
+    """Each `item` with the `product_id`s that it leads to, and their `share`."""
+    baskets = materialize(distinct_baskets(sales, "cart_id", "product_id"))
+    both_ways = pair_counts(baskets, RULE_BASKETS).selectExpr(
+        "together", "stack(2, item, partner, partner, item) AS (item, product_id)"
+    )
+    share = F.col("together") / F.col("strength")
+    rules = join_on_id(both_ways, item_totals(baskets), "item").where(share >= RULE_SHARE)
+    return rules.select("item", "product_id", share.alias("share"))
+
+
+def _by_taste(purchases: DataFrame, count: int) -> DataFrame:
+    """Category scores of all products that can be among a user's best, with work in proportion to the purchases.
+
+    Within a chart, scores fall with popularity, so a user's best new products are within the first `count`
+    places plus one for each product that they own there.
     """
-    purchases = materialize(purchases)
     charted = purchases.withColumn("whole_shop", F.explode(F.lit([False, True])))
     charted = charted.withColumn("category", F.when(~F.col("whole_shop"), F.col("category")))
     entries = _chart_entries(charted)
@@ -65,21 +103,8 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     reach = join_on_id(reach, places, "place").select(
         "user_id", "whole_shop", "owned", "chart_purchases", "top", F.col("place").alias("last"), floor.alias("floor")
     )
-    candidates = (
-        join_on_id(_each_place(reach), places, "place")
-        .where(score >= F.col("floor"))
-        .select("user_id", "product_id", score.alias("score"))
-    )
-
-    # An owned product joins its candidates as a row without a score.
-    unbought = (
-        candidates.unionByName(purchases.drop("category"), allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
-        .where("NOT is_owned")
-        .drop("is_owned")
-    )
-    return top_per_group(unbought, ["user_id"], [F.desc("score"), "product_id"], count)
+    candidates = join_on_id(_each_place(reach), places, "place").where(score >= F.col("floor"))
+    return candidates.select(*_PURCHASE, score.alias("score"))
 
 
 def _chart_entries(charted: DataFrame) -> DataFrame:
@@ -93,7 +118,7 @@ def _chart_entries(charted: DataFrame) -> DataFrame:
 
 def _each_place(reach: DataFrame) -> DataFrame:
     """One row per `place` from `top` to `last`, dealt out in stretches for the account that owns most of the shop."""
-    tasks = int(reach.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretches = reach.withColumn("start", F.explode(F.sequence("top", "last", F.lit(_PLACES_PER_ROW))))
     end = F.least(F.col("start") + (_PLACES_PER_ROW - 1), "last")
-    return stretches.repartition(tasks, "user_id", "start").withColumn("place", F.explode(F.sequence("start", end)))
+    dealt = stretches.repartition(shuffle_width(reach.sparkSession), "user_id", "start")
+    return dealt.withColumn("place", F.explode(F.sequence("start", end)))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cartlake.functions.text import adjacent_pairs, words
 from cartlake.learning.holdout import is_held_out
 from cartlake.plans import bronze
+from cartlake.reports.reviews import RATING_SCALE
 from cartlake.session import cached
 
-RATING_SCALE = (1, 5)
 # The model is shipped to every task. Its vocabulary is sized so that it has at most this many weights.
 MODEL_WEIGHTS = 2**23
 SMALLEST_VOCABULARY = 2**10

@@ -1,13 +1,12 @@
 """The recurring themes of praise and complaint in review comments."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.columns import total
 from cartlake.functions.text import adjacent_pairs, clauses, words
 from cartlake.operators.joins import join_on_groups
 from cartlake.operators.picking import top_per_group
-from cartlake.reports.reviews import HIGH_RATING, LOW_RATING
+from cartlake.reports.reviews import HIGH_RATING, LOW_RATING, RATING_SCALE
 from cartlake.sources.scratch import materialize
 
 # English function words that say nothing about a product. Negations are not among them.
@@ -16,73 +15,77 @@ FILLER_WORDS = (
     "was were with"
 ).split()
 
+# A longer clause counts in full, but goes by its key words: repeating it for each pair would be quadratic.
+LONGEST_THEME_WORDS = 12
+
+_SIDE = ["category", "sentiment"]
+
 
 def review_themes(reviews: DataFrame, count: int = 5, minimum_reviews: int = 2) -> DataFrame:
-    """Per category, the phrases that most set its praise (rated 4 or 5) and its complaints (1 or 2) apart.
+    """Per category, the remarks that most set its praise (rated 4 or 5) and its complaints (1 or 2) apart.
 
-    A `theme` is two neighbouring content words of a clause, such as "delivery poor". Its `strength` is the
-    z-score of the log odds that a review on its side mentions it against one on the other side (Monroe,
-    Colaresi and Quinn, 2008), which needs it to be both frequent and one-sided. `example` is the commonest
-    clause that holds it, and of the themes with one example only the strongest is kept. `reviews` counts
-    the mentions on its side, `share` relates them to all reviews there, and `avg_rating` is their mean.
+    Clauses belong together if they share `key_words`: two neighbouring content words, such as "delivery
+    poor". The commonest of those clauses names the `theme`. `reviews` counts the reviews on its side that
+    mention it, `share` relates them to all reviews there, and `avg_rating` is their mean. Themes are ranked
+    by `strength`, the log-likelihood ratio between the two sides (Dunning, 1993), which is high only for
+    what is both frequent and one-sided.
     """
+    lowest, highest = RATING_SCALE
     rating = F.col("product_rating")
-    side = F.when(rating.between(HIGH_RATING, 5), "praise").when(rating.between(1, LOW_RATING), "complaint")
+    side = F.when(rating.between(HIGH_RATING, highest), "praise").when(rating.between(lowest, LOW_RATING), "complaint")
     comments = materialize(
         reviews.where(side.isNotNull() & (F.col("comment") != ""))
         .groupBy("category", side.alias("sentiment"), "comment")
         .agg(F.count("*").alias("reviews"), F.sum(rating).alias("points"))
     )
-    audiences = comments.groupBy("category").agg(*_per_side("all"))
-    mentions = _mentions(comments)
-    contrasts = mentions.groupBy("category", "theme").agg(*_per_side("mentioning"))
 
-    own, other = _own_and_other("mentioning")
-    own_total, other_total = _own_and_other("all")
-    cells = [cell + 0.5 for cell in (own, own_total - own, other, other_total - other)]
-    strength = F.log(cells[0] * cells[3] / (cells[1] * cells[2])) / F.sqrt(sum(1 / cell for cell in cells))
+    # Both windows have two rows to a group, one per side.
+    sides = comments.groupBy(*_SIDE).agg(F.sum("reviews").alias("on_side"))
+    sides = sides.withColumn("on_both_sides", F.sum("on_side").over(Window.partitionBy("category")))
+    mentions = _mentions(comments).withColumn(
+        "mentions", F.sum("reviews").over(Window.partitionBy("category", "key_words"))
+    )
+    own, on_side, overall, on_both_sides = map(F.col, ("reviews", "on_side", "mentions", "on_both_sides"))
+    strength = 2 * (
+        _log_likelihood(own, on_side)
+        + _log_likelihood(overall - own, on_both_sides - on_side)
+        - _log_likelihood(overall, on_both_sides)
+    )
     scored = (
-        join_on_groups(join_on_groups(mentions, contrasts, ["category", "theme"]), audiences, ["category"])
-        .withColumns({"strength": strength, "share": own / own_total, "avg_rating": F.col("points") / own})
-        .where((own >= minimum_reviews) & (own * other_total >= other * own_total))
+        join_on_groups(mentions, sides, _SIDE)
+        .withColumns({"strength": strength, "share": own / on_side, "avg_rating": F.col("points") / own})
+        .where((own >= minimum_reviews) & (F.col("share") >= overall / on_both_sides))
     )
-    order = [F.desc("strength"), "theme"]
-    distinct = top_per_group(scored, ["category", "sentiment", "example"], order, 1)
-    return top_per_group(distinct, ["category", "sentiment"], order, count).select(
-        "category", "sentiment", "rank", "theme", "example", "reviews", "share", "avg_rating", "strength"
+    order = [F.desc("strength"), F.desc("reviews"), "key_words"]
+    distinct = top_per_group(scored, [*_SIDE, "theme"], order, 1)
+    return top_per_group(distinct, _SIDE, order, count).select(
+        *_SIDE, "rank", "theme", "key_words", "reviews", "share", "avg_rating", "strength"
     )
 
 
 def _mentions(comments: DataFrame) -> DataFrame:
-    """Per category, sentiment and theme: the reviews that mention it, their rating points, and an example."""
+    """Per side and pair of key words: the reviews that mention it, their rating points, and its usual clause."""
 
-    def themes_of(clause: Column) -> Column:
+    def described(clause: Column) -> Column:
         content = F.filter(clause, lambda word: ~word.isin(FILLER_WORDS))
-        return F.struct(F.array_join(clause, " ").alias("example"), content.alias("content"))
+        name = F.when(F.array_size(clause) <= LONGEST_THEME_WORDS, F.array_join(clause, " "))
+        return F.struct(name.alias("clause"), content.alias("content"))
 
-    parts = F.transform(F.array_distinct(F.transform(clauses("comment"), lambda clause: words(clause))), themes_of)
-    theme = ["category", "sentiment", "theme"]
-    # A comment that repeats a theme mentions it once. Its digest stands in for its text in the shuffle.
+    parts = F.transform(F.array_distinct(F.transform(clauses("comment"), words)), described)
+    mention = [*_SIDE, "key_words"]
+    # A comment that repeats itself mentions a pair once. Its digest stands in for its text in the shuffle.
     per_comment = (
         comments.withColumn("comment_key", F.unhex(F.md5("comment")))
         .select("*", F.inline(parts))
-        .withColumn("theme", F.explode(adjacent_pairs("content")))
-        .groupBy(*theme, "comment_key", "reviews", "points")
-        .agg(F.min("example").alias("example"))
+        .withColumn("key_words", F.explode(adjacent_pairs("content")))
+        .groupBy(*mention, "comment_key", "reviews", "points")
+        .agg(F.min(F.coalesce("clause", "key_words")).alias("clause"))
     )
     sums = [F.sum(name).alias(name) for name in ("reviews", "points")]
-    commonest = F.min_by("example", F.struct(F.negative("reviews"), "example")).alias("example")
-    return per_comment.groupBy(*theme, "example").agg(*sums).groupBy(*theme).agg(commonest, *sums)
-
-
-def _per_side(prefix: str) -> list[Column]:
-    return [
-        total(F.when(F.col("sentiment") == side, F.col("reviews"))).alias(f"{prefix}_{side}")
-        for side in ("praise", "complaint")
-    ]
+    commonest = F.min_by("clause", F.struct(F.negative("reviews"), "clause")).alias("theme")
+    return per_comment.groupBy(*mention, "clause").agg(*sums).groupBy(*mention).agg(commonest, *sums)
 
 
-def _own_and_other(prefix: str) -> tuple[Column, Column]:
-    praise, complaint = (F.col(f"{prefix}_{side}").cast("double") for side in ("praise", "complaint"))
-    own = F.when(F.col("sentiment") == "praise", praise).otherwise(complaint)
-    return own, praise + complaint - own
+def _log_likelihood(hits: Column, trials: Column) -> Column:
+    """Of a run of yes-or-no trials under its own rate."""
+    return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0.0) for part in (hits, trials - hits))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.joins import join_on_id
 from cartlake.operators.picking import top_per_group
+from cartlake.session import shuffle_width
 from cartlake.sources.scratch import materialize
 
 TILE = 512
@@ -33,6 +34,12 @@ def memberships(baskets: DataFrame) -> DataFrame:
     return sized.select("basket_id", "size", "copies", F.explode("items").alias("item"))
 
 
+def item_totals(baskets: DataFrame) -> DataFrame:
+    """Per item, its number of `baskets` and its `strength`: the number of other items in all of them."""
+    strength = F.sum(F.col("copies") * (F.col("size") - 1))
+    return memberships(baskets).groupBy("item").agg(F.sum("copies").alias("baskets"), strength.alias("strength"))
+
+
 def pair_counts(baskets: DataFrame, minimum: int, tile: int = TILE) -> DataFrame:
     """The pairs `item < partner` that are `together` in at least `minimum` baskets.
 
@@ -107,7 +114,7 @@ def _tiles(items: DataFrame, partners: DataFrame, tile: int) -> DataFrame:
         partners.select("basket_id", block.alias("partners")), "basket_id"
     )
     # A tile is small to store and long to process, so the number of tasks must not be chosen by size.
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(items.sparkSession)
     return tiles.repartition(tasks, "basket_id", F.get("items", 0), F.get("partners", 0)).drop("basket_id")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.baskets import memberships
+from cartlake.operators.baskets import item_totals, memberships
 from cartlake.operators.joins import join_on_id
 from cartlake.session import cached
 from cartlake.sources.scratch import materialize_measured
@@ -23,12 +23,9 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tolerance: float
     step is therefore linear in the number of basket lines.
     """
     with cached(baskets.where(F.array_size("items") > 1).repartition("basket_id")) as linking:
-        strengths = memberships(linking).groupBy("item").agg(
-            F.sum(F.col("copies") * (F.col("size") - 1)).alias("strength"), F.sum("copies").alias("baskets")
-        )
-        items, graph = materialize_measured(strengths, count=F.count("item"), strength=F.sum("strength"))
+        items, graph = materialize_measured(item_totals(linking), count=F.count("item"), strength=F.sum("strength"))
         if not graph["count"]:
-            return items.withColumn("score", F.lit(0.0))
+            return items.select("item", "strength", F.lit(0.0).alias("score"))
 
         # Scores in proportion to strength are the undamped solution, and a start whose residual is known.
         restart = (1 - damping) / graph["count"]

@@ -41,16 +41,16 @@ HOME_FIELDS = {
     "lat": "address.coordinates.lat",
     "lng": "address.coordinates.lng",
 }
-IDENTIFYING_FIELDS = {
-    "email_address": "email",
-    "phone_number": "phone",
-    "ip_address": "ip",
-    "mac_address": "macAddress",
-    "ssn": "ssn",
-    "ein": "ein",
-    "user_agent": "userAgent",
-}
-MASKED_COLUMNS = (*IDENTIFYING_FIELDS, "crypto_wallet_hash")
+MASKED_COLUMNS = (
+    "email_address",
+    "phone_number",
+    "ip_address",
+    "mac_address",
+    "ssn",
+    "ein",
+    "user_agent",
+    "crypto_wallet_hash",
+)
 
 # Stored beside masked reviews, so that a digest is never mistaken for an address and hashed again.
 EMAIL_MASKED = "email_masked"
@@ -63,9 +63,13 @@ def arrivals(feed: DataFrame) -> DataFrame:
 
 def cart_header(carts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per cart, with the totals that the cart itself states."""
-    amounts = {name: name for name in ("total", "discountedTotal")}
-    counts = {name: to_int(name) for name in ("totalProducts", "totalQuantity")}
-    return project(carts, CART_KEYS | amounts | counts, keep)
+    totals = {
+        "total": "total",
+        "discountedTotal": "discountedTotal",
+        "totalProducts": to_int("totalProducts"),
+        "totalQuantity": to_int("totalQuantity"),
+    }
+    return project(carts, CART_KEYS | totals, keep)
 
 
 def cart_lines(carts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -93,11 +97,14 @@ def products(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "discount_percentage": "discountPercentage",
         "product_rating": "rating",
         "quantity_in_stock": to_int("stock"),
-        **{f"tag_{index + 1}": element("tags", index) for index in range(2)},
+        "tag_1": element("tags", 0),
+        "tag_2": element("tags", 1),
         "brand": "brand",
         "product_sku": "sku",
         "weight": "weight",
-        **{f"product_{side}": f"dimensions.{side}" for side in ("width", "height", "depth")},
+        "product_width": "dimensions.width",
+        "product_height": "dimensions.height",
+        "product_depth": "dimensions.depth",
         "warranty_information": "warrantyInformation",
         "shipping_information": "shippingInformation",
         "availability_status": "availabilityStatus",
@@ -135,14 +142,22 @@ def mask_review_emails(bronze_reviews: DataFrame) -> DataFrame:
 def user_fields() -> dict[str, ColumnOrName]:
     return {
         "user_id": "id",
-        **{f"{kind}_name": f"{kind}Name" for kind in ("first", "last", "maiden")},
+        "first_name": "firstName",
+        "last_name": "lastName",
+        "maiden_name": "maidenName",
         "age": to_int("age"),
         "gender": "gender",
         "user_name": "username",
         "role": "role",
         "birth_date": parse_date("birthDate"),
         "image": "image",
-        **{name: digest(source) for name, source in IDENTIFYING_FIELDS.items()},
+        "email_address": digest("email"),
+        "phone_number": digest("phone"),
+        "ip_address": digest("ip"),
+        "mac_address": digest("macAddress"),
+        "ssn": digest("ssn"),
+        "ein": digest("ein"),
+        "user_agent": digest("userAgent"),
         "blood_group": "bloodGroup",
         "height": "height",
         "weight": "weight",

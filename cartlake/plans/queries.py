@@ -18,9 +18,8 @@ def landing_split_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of landed documents per entity."""
-    return landing.document_counts(
-        {entity: read_raw(spark, data_dir, f"landing_{entity}") for entity in schemas.ENTITIES}
-    )
+    shop = Shop(spark, data_dir)
+    return landing.document_counts({entity: shop.landed(entity) for entity in schemas.ENTITIES})
 
 
 def bronze_cart_header(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,26 +10,33 @@ from cartlake.sources.raw import read_raw
 
 
 class Shop:
-    """Answers questions straight from a folder of raw tables, reading only the fields that they need."""
+    """Answers questions straight from a folder of raw tables, reading only the fields that they need.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    `spread` applies to the landed documents; see `read_raw`.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, spread: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.spread = spread
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, table)
 
+    def landed(self, entity: str) -> DataFrame:
+        return read_raw(self.spark, self.data_dir, f"landing_{entity}", self.spread)
+
     @cached_property
     def carts(self) -> DataFrame:
-        return self.raw("landing_carts")
+        return self.landed("carts")
 
     @cached_property
     def products(self) -> DataFrame:
-        return self.raw("landing_products")
+        return self.landed("products")
 
     @cached_property
     def users(self) -> DataFrame:
-        return self.raw("landing_users")
+        return self.landed("users")
 
     @cached_property
     def cart_dates(self) -> DataFrame:
@@ -39,7 +46,7 @@ class Shop:
     def catalogue(self) -> DataFrame:
         """What reports look up about a product, reviewed or not, under its bronze names."""
         described = {name: name for name in ("title", "category", "brand")}
-        return project(self.products, {"product_id": "id", **described, "quantity_in_stock": "stock"})
+        return project(self.raw("landing_products"), {"product_id": "id", **described, "quantity_in_stock": "stock"})
 
     @cached_property
     def reviews(self) -> DataFrame:

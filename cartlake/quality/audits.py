@@ -1,9 +1,12 @@
 """Audits that account for what the layers drop, null or leave exposed."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import parse_date, parse_instant, utc_midnight
+from cartlake.functions.dates import is_late, parse_date, parse_instant, run_date_of, seconds_between, utc_midnight
 from cartlake.functions.masking import digest
 from cartlake.operators.joins import join_on_groups, join_on_id
 from cartlake.operators.picking import distinct_fetches
@@ -80,3 +83,37 @@ def pii_exposure_audit(bronze_users: DataFrame, reviews: DataFrame) -> DataFrame
     users = bronze_users.select("user_id", "email_address")
     exposed = exposures.join(users.groupBy("email_address").agg(F.count("*").alias("accounts")), "email_address")
     return join_on_groups(users, exposed, ["email_address"])
+
+
+def label_variants(catalogue: DataFrame) -> DataFrame:
+    """Categories and brands that differ from a commoner spelling only by case or blanks.
+
+    Reports compare text exactly, so each variant splits off a group of its own until it is corrected.
+    """
+    label = ["field", "folded"]
+    spellings = (
+        catalogue.unpivot([], ["category", "brand"], "field", "spelling")
+        .where(F.isnotnull("spelling"))
+        .groupBy("field", "spelling")
+        .agg(F.count("*").alias("products"))
+        .withColumn("folded", F.lower(F.trim(F.regexp_replace("spelling", r"\s+", " "))))
+    )
+    commonest = F.min_by("spelling", F.struct(F.negative("products"), "spelling"))
+    compared = join_on_groups(spellings, spellings.groupBy(*label).agg(commonest.alias("usual_spelling")), label)
+    return compared.where("spelling != usual_spelling").select("field", "spelling", "usual_spelling", "products")
+
+
+def feed_delivery_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per entity and run date: distinct `documents`, `repeats` of them, the late ones and the longest delay."""
+    deliveries = (
+        feed.select(F.lit(entity).alias("entity"), "fetch_seq", "fetched_at", "landed_at")
+        for entity, feed in feeds.items()
+    )
+    received = reduce(DataFrame.unionByName, deliveries)
+    fetches = received.groupBy(*received.columns).count()
+    return fetches.groupBy("entity", run_date_of("landed_at").alias("run_date")).agg(
+        F.count("*").alias("documents"),
+        F.sum(F.col("count") - 1).alias("repeats"),
+        F.count_if(is_late("fetched_at", "landed_at")).alias("late_documents"),
+        F.max(seconds_between("fetched_at", "landed_at")).alias("longest_delay_seconds"),
+    )

@@ -54,11 +54,12 @@ def with_broken_rules(carts: DataFrame) -> DataFrame:
 def separate_carts(carts: DataFrame, sound_folder: str, quarantine_folder: str) -> DataFrame:
     """Write sound carts unchanged and all others with their rules, to two new folders. Returns the quarantine."""
     spark = carts.sparkSession
-    checked = with_broken_rules(carts)
     is_sound = F.array_size("broken_rules") == 0
+    # Each write gets its own copy of the rules, because Spark's lambda variables are not safe across threads.
+    sound, broken = (with_broken_rules(carts).where(condition) for condition in (is_sound, ~is_sound))
     run_together(
         spark,
-        partial(tables.write_table, checked.where(is_sound).drop("broken_rules"), sound_folder),
-        partial(tables.write_table, checked.where(~is_sound), quarantine_folder),
+        partial(tables.write_table, sound.drop("broken_rules"), sound_folder),
+        partial(tables.write_table, broken, quarantine_folder),
     )
-    return spark.read.schema(checked.schema).parquet(quarantine_folder)
+    return spark.read.schema(broken.schema).parquet(quarantine_folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.plans.shop import Shop
 from cartlake.quality import audits, carts, checks, profiles
 from cartlake.sources import files, scratch
-from cartlake.sources.raw import read_raw
+from cartlake.sources.raw import read_feeds, read_raw
 
 DeclaredColumns = Mapping[str, Sequence[str]]
 
@@ -54,12 +54,12 @@ def validate_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate sound carts from broken ones, and list each quarantined cart's rules."""
     root = scratch.new_folder(spark, "carts")
     sound, quarantine = files.join(root, "sound"), files.join(root, "quarantine")
-    broken = carts.separate_carts(Shop(spark, data_dir).carts, sound, quarantine)
+    broken = carts.separate_carts(Shop(spark, data_dir, spread=True).carts, sound, quarantine)
     return broken.select(F.col("id").alias("cart_id"), F.explode("broken_rules").alias("rule"))
 
 
 def ingest_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.ingest_response_audit(read_raw(spark, data_dir, "api_responses"))
+    return audits.ingest_response_audit(read_raw(spark, data_dir, "api_responses", spread=True))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +77,17 @@ def pii_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.pii_exposure_audit(shop.bronze_users, shop.reviews)
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.label_variants(Shop(spark, data_dir).catalogue)
+
+
+def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.feed_delivery_audit(read_feeds(spark, data_dir))
+
+
 def fact_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.column_profile(Shop(spark, data_dir).fact_orders)
+    return profiles.column_profile(Shop(spark, data_dir, spread=True).fact_orders)
 
 
 def landing_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.json_path_profile(read_raw(spark, data_dir, "landing_files"))
+    return profiles.json_path_profile(read_raw(spark, data_dir, "landing_files", spread=True))

@@ -6,6 +6,7 @@ from cartlake.plans.sql import (
     LANDED_DOCUMENTS,
     RESPONSE_DOCUMENTS,
     RESPONSES,
+    RUN_DATE,
     iso_instant,
     lines_of,
     money,
@@ -111,6 +112,23 @@ PII_EXPOSURE_AUDIT = f"""
     FROM (SELECT id, email, count(*) OVER (PARTITION BY email) AS accounts FROM landing_users WHERE email <> '') u
     JOIN {reviews_of()} r ON review.reviewerEmail = email GROUP BY u.id, email, accounts"""
 
+LABEL_VARIANTS = r"""
+    SELECT name AS field, value AS spelling,
+           first_value(value) OVER (PARTITION BY name, lower(trim(regexp_replace(value, '\s+', ' ', 'g')))
+                                    ORDER BY count(*) DESC, value) AS usual_spelling,
+           count(*) AS products
+    FROM (UNPIVOT (SELECT category, brand FROM landing_products) ON category, brand)
+    GROUP BY name, value QUALIFY spelling <> usual_spelling"""
+
+FEED_DELIVERY_AUDIT = " UNION ALL ".join(
+    f"""SELECT '{kind}s' AS entity, {RUN_DATE} AS run_date, count(DISTINCT fetch_seq) AS documents,
+               count(*) - documents AS repeats,
+               count(DISTINCT fetch_seq) FILTER (landed_at > fetched_at + INTERVAL 1 HOUR) AS late_documents,
+               floor(max(epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000)::BIGINT AS longest_delay_seconds
+        FROM {kind}_feed GROUP BY run_date"""
+    for kind in ("cart", "product", "user")
+)
+
 _NUMBER_FIGURES = "min({0})::DOUBLE AS min_value, max({0})::DOUBLE AS max_value, avg({0}) AS mean_value, NULL::INT"
 _TEXT_FIGURES = "NULL, NULL, NULL, max(length({0}))::INT"
 

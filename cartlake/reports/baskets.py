@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.baskets import distinct_baskets, memberships, pair_counts, partner_counts
+from cartlake.operators.baskets import distinct_baskets, item_totals, pair_counts, partner_counts
 from cartlake.operators.itemsets import frequent_sets
 from cartlake.operators.joins import join_on_id
 from cartlake.operators.pagerank import basket_pagerank
@@ -23,7 +23,7 @@ def _stored_baskets(fact_orders: DataFrame) -> tuple[DataFrame, int]:
 def products_bought_together(fact_orders: DataFrame, minimum: int = 3) -> DataFrame:
     """The product pairs that share at least `minimum` baskets, with confidence both ways and lift."""
     baskets, basket_count = _stored_baskets(fact_orders)
-    popularity = memberships(baskets).groupBy("item").agg(F.sum("copies"))
+    popularity = item_totals(baskets).select("item", "baskets")
     pairs = pair_counts(baskets, minimum).toDF("product_a", "product_b", "together")
     for side in "ab":
         pairs = join_on_id(pairs, popularity.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")

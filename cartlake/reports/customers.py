@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import MICROS_PER_SECOND, micros_between
+from cartlake.functions.dates import seconds_between
 from cartlake.functions.masking import is_filled
 from cartlake.operators.components import connected_components
 from cartlake.operators.joins import join_on_groups
@@ -36,12 +36,9 @@ def customer_order_history(fact_orders: DataFrame, cart_dates: DataFrame) -> Dat
         sums={"order_no": F.lit(1), "lifetime_net_cents": "net_cents"},
         previous={"previous_at": "ordered_at"},
     )
-    gap = F.floor(micros_between("previous_at", "ordered_at") / MICROS_PER_SECOND)
-    return as_amounts(
-        history.select(
-            "cart_id", "user_id", "ordered_at", "order_no", gap.alias("gap_seconds"), "net_cents", "lifetime_net_cents"
-        )
-    )
+    gap = seconds_between("previous_at", "ordered_at").alias("gap_seconds")
+    spend = ["net_cents", "lifetime_net_cents"]
+    return as_amounts(history.select("cart_id", "user_id", "ordered_at", "order_no", gap, *spend))
 
 
 def customer_rfm_scores(fact_orders: DataFrame, cart_dates: DataFrame) -> DataFrame:

@@ -29,6 +29,11 @@ def daily_sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_sales_dashboard(shop.fact_orders, shop.cart_dates)
 
 
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return sales.unusual_sales_days(shop.fact_orders, shop.cart_dates)
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     return sales.sales_cube(shop.fact_orders, shop.dim_users, shop.cart_dates)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import from_cents
@@ -20,6 +20,7 @@ from cartlake.reports.measures import (
 
 GRAINS = ("day", "week", "month", "quarter", "year")
 DISCOUNT_BAND_WIDTH = 5
+COMPARED_WEEKS_EACH_SIDE = 3
 
 
 def sales_by_product(fact_orders: DataFrame) -> DataFrame:
@@ -107,12 +108,7 @@ def daily_sales_dashboard(fact_orders: DataFrame, cart_dates: DataFrame) -> Data
     # Each day with entries also stands for the quiet days after it, up to the last day with a sale.
     last_sale = F.max(F.when(F.col("carts") > 0, F.col("day"))).over(Window.partitionBy())
     quiet_until = F.least(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), last_sale)
-    calendar = (
-        eventful.withColumn("quiet_until", quiet_until)
-        .where(F.col("day") <= F.col("quiet_until"))
-        .withColumn("order_day", F.explode(F.sequence("day", "quiet_until")))
-        .withColumns({name: F.when(F.col("order_day") == F.col("day"), F.col(name)).otherwise(0) for name in figures})
-    )
+    calendar = _with_quiet_days(eventful, quiet_until, figures)
     by_day = Window.orderBy("order_day")
     return as_amounts(
         calendar.select(
@@ -128,6 +124,39 @@ def daily_sales_dashboard(fact_orders: DataFrame, cart_dates: DataFrame) -> Data
     )
 
 
+def unusual_sales_days(fact_orders: DataFrame, cart_dates: DataFrame, factor: float = 2.0) -> DataFrame:
+    """The days with a `surge` or a `slump` in carts, such as a sale or an outage.
+
+    A day is compared with the median of its weekday over seven weeks around it, which follows growth and
+    the weekly rhythm and is not moved by the day itself. It must differ by `factor`, and by more than four
+    standard deviations of a count. The windows have at most one row per calendar day.
+    """
+    selling = dated_carts(fact_orders, cart_dates).groupBy(F.col("order_day").alias("day")).count()
+    quiet_until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
+    calendar = _with_quiet_days(selling.withColumnRenamed("count", "carts"), quiet_until, ["carts"])
+
+    same_weekday = Window.partitionBy(F.dayofweek("order_day")).orderBy("order_day")
+    nearby = same_weekday.rowsBetween(-COMPARED_WEEKS_EACH_SIDE, COMPARED_WEEKS_EACH_SIDE)
+    carts, usual = F.col("carts"), F.col("usual_carts")
+    kind = F.when(carts >= usual * factor, "surge").when(carts * factor <= usual, "slump")
+    return (
+        calendar.select("order_day", "carts", F.percentile("carts", 0.5).over(nearby).alias("usual_carts"))
+        .withColumn("kind", kind)
+        .where(F.isnotnull("kind") & (F.abs(carts - usual) > 4 * F.sqrt(usual + 1)))
+    )
+
+
+def _with_quiet_days(days: DataFrame, quiet_until: Column, figures: Sequence[str]) -> DataFrame:
+    """One row per `order_day` from each `day` to its `quiet_until`, with zero figures after the day itself."""
+    own_day = F.col("order_day") == F.col("day")
+    return (
+        days.withColumn("quiet_until", quiet_until)
+        .where(F.col("day") <= F.col("quiet_until"))
+        .withColumn("order_day", F.explode(F.sequence("day", "quiet_until")))
+        .withColumns({name: F.when(own_day, F.col(name)).otherwise(0) for name in figures})
+    )
+
+
 def sales_cube(fact_orders: DataFrame, dim_users: DataFrame, cart_dates: DataFrame) -> DataFrame:
     """Sales for every subset of category, buyer country and month, with exact distinct carts and buyers.
 

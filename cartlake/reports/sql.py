@@ -44,10 +44,23 @@ SALES_TREND = f"""
     FROM dated, (VALUES ('day'), ('week'), ('month')) grains(grain)
     GROUP BY grain, period_start"""
 
-DAILY_SALES_DASHBOARD = f"""
-    WITH {DATED_SALES},
+_CALENDAR = """
     calendar AS (
-        SELECT unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE AS today FROM dated),
+        SELECT unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE AS today FROM dated)"""
+
+UNUSUAL_SALES_DAYS = f"""
+    WITH {DATED_SALES}, {_CALENDAR},
+    days AS (
+        SELECT today, count(DISTINCT cart_id) AS n FROM calendar LEFT JOIN dated ON order_day = today GROUP BY today),
+    compared AS (
+        SELECT own.today AS order_day, own.n AS carts, median(near.n) AS usual_carts
+        FROM days own JOIN days near ON abs(own.today - near.today) IN (0, 7, 14, 21) GROUP BY own.today, own.n)
+    SELECT *, CASE WHEN carts > usual_carts THEN 'surge' ELSE 'slump' END AS kind FROM compared
+    WHERE greatest(carts, usual_carts) >= 2 * least(carts, usual_carts)
+      AND abs(carts - usual_carts) > 4 * sqrt(usual_carts + 1)"""
+
+DAILY_SALES_DASHBOARD = f"""
+    WITH {DATED_SALES}, {_CALENDAR},
     recent AS (
         SELECT *, today - order_day AS age
         FROM calendar
@@ -187,14 +200,14 @@ REVIEW_RATING_TREND = f"""
 VERIFIED_PURCHASE_RATINGS = f"""
     WITH members AS (SELECT id, email FROM landing_users WHERE email <> ''),
     purchases AS (SELECT email, line.id AS bought FROM {lines_of()} c JOIN members ON members.id = c.userId),
-    judged AS (
+    sorted_reviews AS (
         SELECT r.id AS product_id, try_cast(review.rating AS INT) AS stars,
                CASE WHEN EXISTS (FROM purchases WHERE email = review.reviewerEmail AND bought = r.id) THEN 'buyer'
                     WHEN review.reviewerEmail IN (SELECT email FROM members) THEN 'member'
                     ELSE 'visitor' END AS reviewer_kind
         FROM {reviews_of()} r)
     SELECT product_id, reviewer_kind, count(*) AS reviews, avg(stars) AS avg_rating
-    FROM judged GROUP BY product_id, reviewer_kind"""
+    FROM sorted_reviews GROUP BY product_id, reviewer_kind"""
 
 _BASKETS = f"""
     {SALES}, members AS (SELECT DISTINCT cart_id, product_id FROM sales),

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -27,6 +28,16 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on one machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it in `repartition` stops small ones being merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _set_where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
@@ -61,5 +72,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     Every action runs to its end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

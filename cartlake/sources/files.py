@@ -38,6 +38,13 @@ def size(spark: SparkSession, folder: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
+def single_file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file, or 0 for a folder, which is not listed."""
+    store, location = _locate(spark, path)
+    status = store.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
     store, location = _locate(spark, path)

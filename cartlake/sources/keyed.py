@@ -94,6 +94,8 @@ class KeyedTable:
     def _open_commit(self, commit: int | None, kind: str) -> _Folder | None:
         last = self.last_commit()
         commit = last + 1 if commit is None else commit
+        if commit < last:
+            raise ValueError(f"{self.path} is at commit {last}; commit {commit} comes from another checkpoint")
         return self._folder(commit, kind) if commit > last else None
 
     def _folder(self, commit: int, kind: str) -> _Folder:

@@ -9,9 +9,24 @@ from cartlake.sources import files
 FEED_OF = {"carts": "cart_feed", "products": "product_feed", "users": "user_feed"}
 
 
-def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `<data_dir>/<table>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(schemas.RAW[table]).parquet(files.join(data_dir, f"{table}.parquet"))
+# Below the first size a shuffle costs more than it saves; above the second, per core, every core gets a row group.
+_WORTH_SPREADING_BYTES = 2**19
+_ROW_GROUP_BYTES = 2**27
+
+
+def read_raw(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
+    """Read `<data_dir>/<table>.parquet`, a file or a folder, with its declared schema.
+
+    One task reads a whole row group, and a table that is one modest file may have no more than one. Jobs
+    that do heavy work per row pass `spread` to deal such a file out to all cores. Nothing larger is shuffled.
+    """
+    path = files.join(data_dir, f"{table}.parquet")
+    rows = spark.read.schema(schemas.RAW[table]).parquet(path)
+    if spread:
+        enough_row_groups = spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES
+        if _WORTH_SPREADING_BYTES < files.single_file_size(spark, path) < enough_row_groups:
+            return rows.hint("rebalance", rows.columns[0])
+    return rows
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartlake.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, utc_hour
+from cartlake.functions.dates import is_late, utc_hour
 from cartlake.functions.money import total_amount
 from cartlake.operators.flatten import project
 from cartlake.operators.joins import join_on_groups
@@ -14,7 +14,6 @@ from cartlake.sources import scratch
 from cartlake.sources.keyed import KeyedTable
 from cartlake.streaming.job import BatchLog, StreamJob, upsert_sink
 
-LATE_AFTER_SECONDS = SECONDS_PER_HOUR
 SESSION_GAP_SECONDS = 30 * 60
 
 _HOURS = """
@@ -41,7 +40,7 @@ class HourlyCarts(StreamJob):
         sightings = stream.select(
             utc_hour("fetched_at").alias("hour_start"),
             "discountedTotal",
-            (micros_between("fetched_at", "landed_at") > LATE_AFTER_SECONDS * MICROS_PER_SECOND).alias("late"),
+            is_late("fetched_at", "landed_at").alias("late"),
             F.expr("stack(3, 'document', fetch_seq, 'cart', id, 'shopper', userId) AS (kind, sighted)"),
         )
         first = sightings.where(F.isnotnull("sighted")).dropDuplicates(["hour_start", "kind", "sighted"])

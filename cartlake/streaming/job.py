@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake import schemas
-from cartlake.session import default_settings
+from cartlake.session import default_settings, is_local
 from cartlake.sources import files, tables
 from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.raw import arrival_batches
@@ -51,7 +51,11 @@ class StreamJob(ABC):
         """
         stream = self.spark.readStream.schema(schemas.RAW[self.feed]).option("maxBytesPerTrigger", batch_bytes)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with default_settings(self.spark, STATE_STORE_DEFAULTS):
+        defaults = dict(STATE_STORE_DEFAULTS)
+        if is_local(self.spark):
+            # State partitions are never coalesced, and one machine gains nothing from Spark's default of 200.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, defaults):
             return [
                 sink.trigger(**trigger).start(checkpointLocation=files.join(self.root, "_checkpoints", name))
                 for name, sink in self.sinks(stream.parquet(inbox)).items()

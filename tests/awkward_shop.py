@@ -16,6 +16,8 @@ BEYOND_32_BITS = 2**31 + 5
 BEYOND_DOUBLES = 2**53
 
 AMOUNTS = [0.0, 1.005, 2.675, -0.125, 0.1 + 0.2, 19.99, 19.99, -40.0, 1234.565]
+DISCOUNTS = [0.0, 4.99, 5.0, -1.0]
+NOT_DOCUMENTS = [[None], [7, [{"id": 1}], '{"id": 2}'], [{"id": "5"}, {"id": 1.5}, {"id": True}, {"ID": 4}]]
 CATEGORIES = ["tea", "tea", "Tea", "tea ", "", "\U0001d4c9ools", "\uff54ools"]
 EMAILS = ["", "shared@example.test", "Shared@example.test", *(f"user{n}@example.test" for n in range(25))]
 INSTANTS = [
@@ -54,7 +56,7 @@ class _Generator:
 
     def cart(self, number):
         lines = [
-            line(self.skewed_id(48), self.pick([1, 1, 2, 3, 0, -1]), self.pick(AMOUNTS), self.pick([0.0, 4.99, 5.0, -1.0]))
+            line(self.skewed_id(48), self.pick([1, 1, 2, 3, 0, -1]), self.pick(AMOUNTS), self.pick(DISCOUNTS))
             for _ in range(self.pick([0, 1, 2, 3, 4, 6]))
         ]
         lines += lines[: self.pick([0, 0, 1])]
@@ -131,7 +133,7 @@ class _Generator:
 
     def response(self, fetch_seq):
         entity = self.pick(schemas.ENTITIES)
-        junk = self.pick([[], [], [None], [7, [{"id": 1}], '{"id": 2}'], [{"id": "5"}, {"id": 1.5}, {"id": True}, {"ID": 4}]])
+        junk = self.pick([[], [], *NOT_DOCUMENTS])
         good = response(fetch_seq, entity, junk + [self.any_document(entity) for _ in range(self.pick(range(6)))])
         body = good["body"]
         faults = [{"status": None}, {"status": 206}, {"status": 500, "body": "<html>"}] + [
@@ -142,7 +144,8 @@ class _Generator:
     def file(self, number):
         entity = self.pick(schemas.ENTITIES)
         figure = {"carts": "total", "products": "price", "users": "age"}[entity]
-        change = self.pick([{}, {}, {figure: "29"}, {figure: "ask us"}, {"id": None}, {"extra": {"deep": [[True], {}]}}])
+        undeclared = {"extra": {"deep": [[True], {}]}}
+        change = self.pick([{}, {}, {figure: "29"}, {figure: "ask us"}, {"id": None}, undeclared])
         body = json.dumps(self.any_document(entity) | change, indent=self.pick([None, 2]))
         body = self.pick([body] * 12 + [f"\n{body}\n", body[:-1], body + " x", "", "<html>", "[]"])
         return (f"{entity}/{self.pick('aZ')}{number}.json", entity, self.instant([0]), body)

@@ -24,7 +24,8 @@ def at(**since_new_year):
 def arrow_table(schema, rows):
     """Rows are tuples, or dicts in which every absent field is null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark, schema, rows):
@@ -62,9 +63,8 @@ def fetched(fetch_seq, document, fetched_at=NEW_YEAR, landed_at=None):
 
 
 def response(fetch_seq, entity, documents=(), **overrides):
-    body = json.dumps({entity: list(documents)})
-    served = {"fetch_seq": fetch_seq, "entity": entity, "fetched_at": at(minutes=fetch_seq), "status": 200, "body": body}
-    return served | overrides
+    request = {"fetch_seq": fetch_seq, "entity": entity, "fetched_at": at(minutes=fetch_seq)}
+    return request | {"status": 200, "body": json.dumps({entity: list(documents)})} | overrides
 
 
 def records(rows):

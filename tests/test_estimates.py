@@ -77,4 +77,6 @@ def test_product_centrality(spark, data_dir):
         (product, neighbours, strength, pytest.approx(score, rel=1e-3))
         for product, (neighbours, strength, score) in brute_force.centrality(items for (items,) in carts).items()
     ]
-    assert values(queries.product_centrality(spark, data_dir)) == expected
+    found = queries.product_centrality(spark, data_dir)
+    assert found.columns == ["product_id", "neighbours", "strength", "score"]
+    assert values(found) == expected

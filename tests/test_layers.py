@@ -46,7 +46,7 @@ def test_every_cart_has_a_header_and_every_element_a_line(carts):
 
 
 def test_no_secret_reaches_bronze(spark):
-    hashed = {field: f"secret {field}" for field in bronze.IDENTIFYING_FIELDS.values()}
+    hashed = {field: f"secret {field}" for field in ("email", "phone", "ip", "macAddress", "ssn", "ein", "userAgent")}
     dropped = {"password": "secret", "bank": {"iban": "secret"}, "address": {"address": "secret street"}}
     users = frame(spark, "landing_users", [{"id": 1, "crypto": {"wallet": "secret"}} | hashed | dropped])
     for flatten in (bronze.users, bronze.user_companies, bronze.user_locations):

@@ -11,6 +11,7 @@ from cartlake.learning import customers, demand, queries, recommendations, text,
 from cartlake.plans.shop import Shop
 from cartlake.plans.sql import GOLD_FACT_ORDERS, reviews_of
 from cartlake.reports.sql import DATED_SALES, NET, SALES, UNITS
+from tests import brute_force
 from tests.support import assert_matches_sql, at, frame, records, run_sql, values
 
 
@@ -61,23 +62,34 @@ def test_recommendations_beat_the_best_sellers(spark, sample_dir):
 def test_recommendations_equal_scoring_every_product(spark):
     chance = random.Random(4)
     category = {product: chance.choice(["a", "a", "b", "c", None]) for product in range(1200)}
-    owned = {user: {int(chance.paretovariate(0.4)) % 1200 for _ in range(chance.randint(1, 30))} for user in range(40)}
-    owned[40] = set(range(1200)) - {3, 5, 8, 13, 21, 34}
-    purchases = [(user, product, category[product]) for user, products in owned.items() for product in products]
-    buyers, sizes = Counter(row[1] for row in purchases), Counter(row[2] for row in purchases)
+    carts = [(n // 4, {int(chance.paretovariate(0.4)) % 1200 for _ in range(chance.randint(1, 8))}) for n in range(160)]
+    carts += [(40, {product}) for product in range(1200) if product not in (3, 5, 8, 13, 21, 34)]
+    owned = defaultdict(set)
+    for user, products in carts:
+        owned[user] |= products
+    buyers = Counter(product for products in owned.values() for product in products)
+    sizes = Counter(category[product] for product in buyers.elements())
+    partners = defaultdict(Counter)
+    for (a, b), together in brute_force.pair_weights(products for _, products in carts).items():
+        partners[a][b] = partners[b][a] = together
+
     expected = []
     for user, products in owned.items():
-        taste = Counter(category[product] for product in products)
+        taste, led_to = Counter(category[product] for product in products), Counter()
+        for own in (partners[product] for product in products):
+            led_to.update({other: n / own.total() for other, n in own.items() if n >= 3 and n / own.total() >= 0.01})
+        per_buyer = {name: taste[name] / size + 5 / sizes.total() for name, size in sizes.items()}
         scores = {
-            product: taste[category[product]] * (count / sizes[category[product]])
-            + recommendations.PRIOR_PURCHASES * (count / len(purchases))
+            product: max(count * per_buyer[category[product]], led_to[product])
             for product, count in buyers.items()
             if product not in products
         }
         best = sorted(scores, key=lambda product: (-scores[product], product))[:4]
-        expected += [(user, rank, product) for rank, product in enumerate(best, 1)]
-    found = recommendations.recommend(frame(spark, "user_id BIGINT, product_id BIGINT, category STRING", purchases), 4)
-    assert values(found, "user_id", "rank", "product_id") == expected
+        expected += [(user, rank, product, pytest.approx(scores[product])) for rank, product in enumerate(best, 1)]
+
+    sales = [(n, user, product, category[product]) for n, (user, products) in enumerate(carts) for product in products]
+    lines = frame(spark, "cart_id BIGINT, user_id BIGINT, product_id BIGINT, category STRING", sales)
+    assert values(recommendations.recommend(lines, 4), "user_id", "rank", "product_id", "score") == expected
 
 
 def test_every_buyer_is_in_a_segment_numbered_by_spend(spark, data_dir):
@@ -246,13 +258,20 @@ def test_themes_are_what_sets_praise_and_complaints_apart(spark):
         *[("tea", 3, "quite ordinary"), ("tea", None, "quite ordinary"), ("tea", 5, None)] * 9,
     ]
     reviews = frame(spark, "category STRING, product_rating INT, comment STRING", comments)
-    assert values(themes.review_themes(reviews, count=1), "category", "sentiment", "theme", "example", "reviews") == [
+    assert values(themes.review_themes(reviews, count=1), "category", "sentiment", "key_words", "theme", "reviews") == [
         (None, "complaint", "handle loose", "the handle is loose", 3),
         ("tea", "complaint", "tin dented", "the tin was dented", 4),
         ("tea", "praise", "aroma wonderful", "the aroma is wonderful", 6),
     ]
 
 
+def test_a_theme_is_found_at_the_end_of_one_endless_clause(spark):
+    # The rambling comments are made up for the test.
+    comments = [("tea", 1, " ".join(f"{letter}{n}" for n in range(30_000)) + " lid leaks") for letter in "xy"]
+    reviews = frame(spark, "category STRING, product_rating INT, comment STRING", comments)
+    assert values(themes.review_themes(reviews), "theme", "reviews") == [("lid leaks", 2)]
+
+
 def test_themes_are_ranked_within_each_category_and_side(spark, data_dir):
     groups = defaultdict(list)
     for theme in records(queries.review_themes(spark, data_dir).orderBy("rank")):

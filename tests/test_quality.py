@@ -16,7 +16,8 @@ def test_each_rule_catches_its_own_fault(spark):
         "cart_quantity": cart(8, 7, line(1), totalQuantity=2),
         "cart_count": cart(9, 7, line(1), totalProducts=2),
     }
-    checked = carts.with_broken_rules(frame(spark, "landing_carts", [*faulty.values(), cart(10, 7, line(1), total=10.01)]))
+    within_tolerance = cart(10, 7, line(1), total=10.01)
+    checked = carts.with_broken_rules(frame(spark, "landing_carts", [*faulty.values(), within_tolerance]))
     assert [rules for _, rules in values(checked, "id", "broken_rules")] == [*([rule] for rule in faulty), []]
 
 

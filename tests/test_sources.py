@@ -50,6 +50,8 @@ def test_a_numbered_commit_is_written_once(spark, table):
     for note in ("first", "retry"):
         table.replace(frame(spark, ROWS, [("b", 2, note)]), commit=1)
     assert values(table.read().where("key = 'b'")) == [("b", 2, "first")]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.replace(frame(spark, ROWS, []), commit=0)
 
 
 def test_compaction_keeps_the_rows_and_the_versions_of_removed_keys(spark, table):
@@ -109,7 +111,8 @@ def test_scratch_tables_go_to_the_shared_folder_and_a_scope_removes_only_its_own
     before = set(shared.iterdir())
     with scratch.scope(spark):
         assert scratch.materialize(spark.range(3)).count() == 3
-        assert len(set(shared.iterdir()) - before) == 1
+        run_together(spark, lambda: scratch.materialize(spark.range(1)))
+        assert len(set(shared.iterdir()) - before) == 2
     assert set(shared.iterdir()) == before and outside.count() == 2
 
 
