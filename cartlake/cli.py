@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake import schemas
 from cartlake.functions.dates import run_date_start
-from cartlake.incremental import bronze_runs, review_masking
+from cartlake.incremental import bronze_runs, review_masking, upserts
+from cartlake.incremental.backfill import LateProductBackfill
 from cartlake.jobs import ingest, landing_files, layers
 from cartlake.jobs.lakehouse import Lakehouse
+from cartlake.plans.shop import Shop
+from cartlake.quality.carts import separate_carts
 from cartlake.session import start_session
 from cartlake.sources import scratch, tables
 from cartlake.sources.landing import read_files
-from cartlake.sources.raw import read_feeds
+from cartlake.sources.raw import FEED_OF, read_feeds
 from cartlake.streaming.activity import HourlyCarts, ShopperSessions
 from cartlake.streaming.layers import CartsToBronze, MaskedProfiles, ResponsesToLanding
 from cartlake.streaming.revenue import CategoryRevenue
@@ -135,6 +138,34 @@ def _mask_reviews(spark: SparkSession, options: Options) -> dict:
     return {"rewritten_runs": review_masking.mask_stored_reviews(spark, options.bronze)}
 
 
+def _merge(spark: SparkSession, options: Options) -> dict:
+    """Merge an entity's feed into its gold table, which starts from the landed documents."""
+    shop = Shop(spark, options.data)
+    table = {
+        "users": upserts.user_dimension(spark, options.table),
+        "products": upserts.product_dimension(spark, options.table),
+        "carts": upserts.order_fact(spark, options.table, shop.catalogue),
+    }[options.name]
+    if table.stored.last_commit() < 0:
+        table.load(shop.landed(options.name))
+    table.apply(shop.raw(FEED_OF[options.name]))
+    return {"rows_written": table.stored.read_change(table.stored.last_commit()).count()}
+
+
+def _backfill(spark: SparkSession, options: Options) -> dict:
+    """Release the cart lines whose product has arrived in the feed."""
+    shop, backfill = Shop(spark, options.data), LateProductBackfill(spark, options.root)
+    if min(backfill.fact.last_commit(), backfill.held.last_commit()) < 0:
+        backfill.load(shop.carts, shop.catalogue)
+    backfill.release(shop.raw("product_feed"))
+    return {"lines_waiting": backfill.held.read().where("released_at IS NULL").count()}
+
+
+def _validate(spark: SparkSession, options: Options) -> dict:
+    """Separate sound carts from those with missing fields or wrong arithmetic."""
+    return {"broken_carts": separate_carts(Shop(spark, options.data).carts, options.sound, options.quarantine).count()}
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Follow an inbox of Parquet deliveries."""
     if options.name in STREAMS:
@@ -174,10 +205,12 @@ def run_date(text: str) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartlake", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
 
     def command(name: str, action: Callable, *paths: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added = commands.add_parser(
+            name, help=action.__doc__, description=action.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         added.set_defaults(action=action)
         if names:
             added.add_argument("name", choices=names, metavar="name", help=", ".join(names))
@@ -196,9 +229,14 @@ def _parser() -> argparse.ArgumentParser:
     append = command("append", _append, "data", "bronze")
     reprocess = command("reprocess", _reprocess, "data", "bronze")
     command("mask-reviews", _mask_reviews, "bronze")
+    command("merge", _merge, "data", "table", names=schemas.ENTITIES)
+    command("backfill", _backfill, "data", "root")
+    command("validate", _validate, "data", "sound", "quarantine")
     stream = command("stream", _stream, "inbox", "root", names=[*STREAMS, *STREAMS_WITH_CATALOGUE])
     report = command("report", _report, "root", names=sorted(REPORTS))
     query = command("query", _query, "data", names=sorted(QUERIES))
+    for each, offered in ((report, REPORTS), (query, QUERIES)):
+        each.epilog = "\n".join(f"{name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in offered.items())
 
     day = {"type": run_date, "metavar": "YYYYMMDD"}
     for each in (landing, refresh):

@@ -69,10 +69,12 @@ def late_product_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's validity periods, one per change of price, category or brand."""
     shop = Shop(spark, data_dir)
     return history.product_change_history(shop.products, shop.raw("product_feed"))
 
 
 def cart_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetched cart line's price against the list price in force at that moment."""
     shop = Shop(spark, data_dir)
     return history.cart_price_as_of(shop.raw("cart_feed"), shop.products, shop.raw("product_feed"))

@@ -1,4 +1,4 @@
-"""Each model learnt from a folder of raw tables. The function that a query calls says what it returns."""
+"""Each model learnt from a folder of raw tables. The function that a query calls defines its result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,34 +7,42 @@ from cartlake.plans.shop import Shop
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new products for every buyer, checked against the buyer's held-out latest cart."""
     return recommendations.product_recommendations(Shop(spark, data_dir).fact_orders)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of buyers, by how often and how much they buy."""
     return customers.customer_segments(Shop(spark, data_dir).fact_orders)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each earlier buyer's probability of buying again after the cut-off."""
     shop = Shop(spark, data_dir)
     return customers.repeat_purchase_model(shop.fact_orders, shop.cart_dates)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units per category four weeks ahead, with a backtest on the last four weeks."""
     shop = Shop(spark, data_dir)
     return demand.category_demand_forecast(shop.fact_orders, shop.cart_dates)
 
 
 def discount_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how many more units a line sells for each point of discount."""
     return demand.discount_response_model(Shop(spark, data_dir).fact_orders)
 
 
 def review_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating that each comment suggests, to fill missing ratings and spot contradictory ones."""
     return text.review_rating_model(Shop(spark, data_dir, spread=True).products)
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category that each product's text suggests, to fill gaps and flag misfiled products."""
     return text.product_category_model(Shop(spark, data_dir, spread=True).products)
 
 
 def review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recurring themes of praise and complaint in each category's comments."""
     return themes.review_themes(Shop(spark, data_dir).reviews)

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from cartlake import schemas
-from cartlake.functions.columns import full_name
-from cartlake.functions.money import cents, from_cents
+from cartlake.functions.columns import full_name, total
+from cartlake.functions.money import cents, from_cents, total_amount
 from cartlake.operators.flatten import as_declared, project
 
 
@@ -31,6 +31,17 @@ def fact_orders(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return as_declared(orders, schemas.GOLD["fact_orders"], keep)
 
 
+def fact_by_product(order_lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The order fact's additive measures, summed per product under their own names.
+
+    It stands in for a fact that is not stored, in reports that only add up by product, category or brand.
+    Lines are summed before they meet the catalogue, so a best seller crosses the network once per task.
+    """
+    amounts = [total_amount(name).alias(name) for name in ("line_total", "discounted_total")]
+    sold = order_lines.groupBy("product_id").agg(total("quantity").alias("quantity"), *amounts)
+    return sold.join(catalogue.select("product_id", "category", "brand"), "product_id")
+
+
 def fact_sales(fact: DataFrame) -> DataFrame:
     """The order fact in sales terms: what each line earned and what its discount gave away, to the cent."""
     net = cents("discounted_total")

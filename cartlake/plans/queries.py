@@ -23,62 +23,77 @@ def landing_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_cart_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per cart, with the totals that the cart itself states."""
     return Shop(spark, data_dir).bronze_cart_header
 
 
 def bronze_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per cart line, repeats included."""
     return Shop(spark, data_dir).bronze_cart_items
 
 
 def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product master, flattened and typed."""
     return bronze.products(Shop(spark, data_dir).products)
 
 
 def bronze_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product review, with its date parsed."""
     return bronze.reviews(Shop(spark, data_dir).products)
 
 
 def bronze_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user, with personal fields hashed and without password or bank details."""
     return Shop(spark, data_dir).bronze_users
 
 
 def bronze_user_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's employer, job title and place of work."""
     return bronze.user_companies(Shop(spark, data_dir).users)
 
 
 def bronze_user_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's home city, country and coordinates."""
     return bronze.user_locations(Shop(spark, data_dir).users)
 
 
 def silver_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each masked user together with employer and home."""
     return silver.user_profiles_from_documents(Shop(spark, data_dir).users)
 
 
 def silver_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and the number of each reviewed product's ratings."""
     return silver.review_metrics(bronze_reviews(spark, data_dir))
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviewed products with their review metrics."""
     return silver.products_from_documents(Shop(spark, data_dir).products)
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of known products in carts with a buyer, with cart totals, category and brand."""
     return Shop(spark, data_dir).silver_orders
 
 
 def gold_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension: name, demographics, employer and home."""
     return Shop(spark, data_dir).dim_users
 
 
 def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension: category, brand, price, stock and review metrics."""
     return Shop(spark, data_dir).dim_products
 
 
 def gold_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact, one row per cart line."""
     return Shop(spark, data_dir).fact_orders
 
 
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact: what each line earned and what its discount gave away."""
     return gold.fact_sales(Shop(spark, data_dir).fact_orders)
 
 

@@ -65,6 +65,11 @@ class Shop:
     def bronze_users(self) -> DataFrame:
         return bronze.users(self.users)
 
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        """The lines of carts with a buyer, before those of unknown products drop out."""
+        return self.bronze_cart_items.where("user_id IS NOT NULL")
+
     @cached_property
     def silver_orders(self) -> DataFrame:
         return silver.orders_from_documents(self.carts, self.catalogue)
@@ -80,3 +85,7 @@ class Shop:
     @cached_property
     def fact_orders(self) -> DataFrame:
         return gold.fact_orders(self.silver_orders)
+
+    @cached_property
+    def fact_by_product(self) -> DataFrame:
+        return gold.fact_by_product(self.order_lines, self.catalogue)

@@ -11,10 +11,11 @@ from cartlake.functions.columns import total
 
 
 class Relationship(NamedTuple):
-    """Every non-null value of the single column of `keys` must occur in that of `targets`."""
+    """Every non-null key, or every key that is `among` some ids, must be a target. Each has a single column."""
 
     keys: DataFrame
     targets: DataFrame
+    among: DataFrame | None = None
 
 
 def _stacked(results: Iterable[DataFrame]) -> DataFrame:
@@ -59,15 +60,16 @@ def missing_values(
 
 def dangling_keys(rules: Mapping[str, Relationship]) -> DataFrame:
     """Every key that points to nothing, with its number of rows. Keys are counted before they are looked up."""
-    return _stacked(
-        keys.toDF("missing_id")
-        .where(F.isnotnull("missing_id"))
-        .groupBy("missing_id")
-        .agg(F.count("*").alias("occurrences"))
-        .join(targets.toDF("missing_id"), "missing_id", "left_anti")
-        .select(F.lit(rule).alias("rule"), "missing_id", "occurrences")
-        for rule, (keys, targets) in rules.items()
-    )
+
+    def broken(name: str, rule: Relationship) -> DataFrame:
+        keys = rule.keys.toDF("missing_id").where(F.isnotnull("missing_id"))
+        counted = keys.groupBy("missing_id").agg(F.count("*").alias("occurrences"))
+        missing = counted.join(rule.targets.toDF("missing_id"), "missing_id", "left_anti")
+        if rule.among is not None:
+            missing = missing.join(rule.among.toDF("missing_id"), "missing_id", "left_semi")
+        return missing.select(F.lit(name).alias("rule"), "missing_id", "occurrences")
+
+    return _stacked(broken(name, rule) for name, rule in rules.items())
 
 
 def count_failures(rows: DataFrame, column: str, tests: Sequence[str]) -> DataFrame:

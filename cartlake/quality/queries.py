@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.plans.shop import Shop
 from cartlake.quality import audits, carts, checks, profiles
+from cartlake.quality.checks import Relationship
 from cartlake.sources import files, scratch
 from cartlake.sources.raw import read_feeds, read_raw
 
@@ -28,11 +29,12 @@ REQUIRED_COLUMNS = {
 
 
 def check_unique(spark: SparkSession, data_dir: str, columns: DeclaredColumns = UNIQUE_COLUMNS) -> DataFrame:
+    """Every value that occurs more than once in a column that is declared unique."""
     return checks.repeated_values({table: read_raw(spark, data_dir, table) for table in columns}, columns)
 
 
 def check_not_null(spark: SparkSession, data_dir: str, columns: DeclaredColumns = REQUIRED_COLUMNS) -> DataFrame:
-    """Records are named by their `id`, or else by their table's first column."""
+    """Every record that lacks a required value, named by its `id` or else by its table's first column."""
     tables = {table: read_raw(spark, data_dir, table) for table in columns}
     record_ids = {table: "id" if "id" in rows.columns else rows.columns[0] for table, rows in tables.items()}
     return checks.missing_values(tables, columns, record_ids)
@@ -41,13 +43,14 @@ def check_not_null(spark: SparkSession, data_dir: str, columns: DeclaredColumns
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that point to a user, product, dimension row or cart that is not there."""
     shop = Shop(spark, data_dir)
+    landed, in_dimension = shop.products.select("id"), shop.dim_products.select("product_id")
     rules = {
-        "cart_user": (shop.carts.select("userId"), shop.users.select("id")),
-        "line_product": (shop.bronze_cart_items.select("product_id"), shop.products.select("id")),
-        "fact_dim_product": (shop.fact_orders.select("product_id"), shop.dim_products.select("product_id")),
-        "date_cart": (shop.cart_dates.select("cart_id"), shop.carts.select("id")),
+        "cart_user": Relationship(shop.carts.select("userId"), shop.users.select("id")),
+        "line_product": Relationship(shop.bronze_cart_items.select("product_id"), landed),
+        "fact_dim_product": Relationship(shop.order_lines.select("product_id"), in_dimension, among=landed),
+        "date_cart": Relationship(shop.cart_dates.select("cart_id"), shop.carts.select("id")),
     }
-    return checks.dangling_keys({rule: checks.Relationship(*sides) for rule, sides in rules.items()})
+    return checks.dangling_keys(rules)
 
 
 def validate_carts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,35 +62,43 @@ def validate_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every saved response and of the documents in it."""
     return audits.ingest_response_audit(read_raw(spark, data_dir, "api_responses", spread=True))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines and how much revenue are lost between landing and the star schema, and why."""
     shop = Shop(spark, data_dir)
     return audits.layer_reconciliation(shop.carts, shop.products, shop.users)
 
 
 def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date texts that bronze silently turns into nulls, and the range of those that it reads."""
     shop = Shop(spark, data_dir)
     return audits.date_parse_audit(shop.products, shop.users)
 
 
 def pii_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whose hashed e-mail address also stands in clear text on a review."""
     shop = Shop(spark, data_dir)
     return audits.pii_exposure_audit(shop.bronze_users, shop.reviews)
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories and brands that differ from a commoner spelling only by case or blanks."""
     return audits.label_variants(Shop(spark, data_dir).catalogue)
 
 
 def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents each feed brought per day, and how many were repeated or late."""
     return audits.feed_delivery_audit(read_feeds(spark, data_dir))
 
 
 def fact_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, range and length of every column of the order fact."""
     return profiles.column_profile(Shop(spark, data_dir, spread=True).fact_orders)
 
 
 def landing_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path in the raw landing files, showing optional, new and mixed-type fields."""
     return profiles.json_path_profile(read_raw(spark, data_dir, "landing_files", spread=True))

@@ -1,4 +1,4 @@
-"""Each report on a folder of raw tables. The function that a query calls says what it returns."""
+"""Each report on a folder of raw tables. The function that a query calls defines its result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,116 +8,142 @@ from cartlake.sources.scratch import materialize
 
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.sales_by_product(Shop(spark, data_dir).fact_orders)
+    """Units, gross, net and carts per product. Unknown products are dropped after summing, which is cheaper."""
+    shop = Shop(spark, data_dir)
+    return sales.sales_by_product(shop.order_lines).join(shop.catalogue, "product_id", "left_semi")
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.revenue_by_category(Shop(spark, data_dir).fact_orders)
+    """Units, gross, discount and net per category."""
+    return sales.revenue_by_category(Shop(spark, data_dir).fact_by_product)
 
 
 def discount_band_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each category sells and gives away at each depth of discount."""
     return sales.discount_band_analysis(Shop(spark, data_dir).fact_orders)
 
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carts and net per day, week and month, with the change from the period before."""
     shop = Shop(spark, data_dir)
     return sales.sales_trend(shop.fact_orders, shop.cart_dates)
 
 
 def daily_sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily carts, buyers, new buyers and net, with rolling net and rolling active buyers."""
     shop = Shop(spark, data_dir)
     return sales.daily_sales_dashboard(shop.fact_orders, shop.cart_dates)
 
 
 def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days with far more or far fewer carts than their weekday usually has."""
     shop = Shop(spark, data_dir)
     return sales.unusual_sales_days(shop.fact_orders, shop.cart_dates)
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales for every combination of category, buyer country and month, for ad-hoc slicing."""
     shop = Shop(spark, data_dir)
     return sales.sales_cube(shop.fact_orders, shop.dim_users, shop.cart_dates)
 
 
 def sales_by_map_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, buyers, net and the leading category on a one-degree map grid."""
     shop = Shop(spark, data_dir)
     return sales.sales_by_map_cell(shop.fact_orders, shop.dim_users)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 known users with the highest net spend."""
     shop = Shop(spark, data_dir)
     return customers.top_customers(shop.fact_orders, shop.dim_users)
 
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's carts in order, with the pause before each and the spend so far."""
     shop = Shop(spark, data_dir)
     return customers.customer_order_history(shop.fact_orders, shop.cart_dates)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 on recency, frequency and spend."""
     shop = Shop(spark, data_dir)
     return customers.customer_rfm_scores(shop.fact_orders, shop.cart_dates)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers of each first-purchase month came back in each later month."""
     shop = Shop(spark, data_dir)
     return customers.cohort_retention(shop.fact_orders, shop.cart_dates)
 
 
 def sales_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, buyers and typical spend by gender and decade of age."""
     shop = Shop(spark, data_dir)
     return customers.sales_by_demographics(shop.fact_orders, shop.dim_users)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts grouped by shared e-mail, phone or device, to count real customers."""
     return customers.linked_accounts(Shop(spark, data_dir).bronze_users)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's five best sellers and their share of its net."""
     shop = Shop(spark, data_dir)
-    return products.top_products_per_category(shop.fact_orders, shop.catalogue)
+    return products.top_products_per_category(shop.fact_by_product, shop.catalogue)
 
 
 def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.product_revenue_pareto(Shop(spark, data_dir).fact_orders)
+    """All earning products ranked by net and classed A, B or C."""
+    return products.product_revenue_pareto(Shop(spark, data_dir).fact_by_product)
 
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of stock left per product, showing what is sold out and what lies idle."""
     shop = Shop(spark, data_dir)
     return products.stock_cover(shop.fact_orders, shop.cart_dates, shop.catalogue)
 
 
 def product_rating_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review counts and ratings by category and brand."""
     return reviews.product_rating_analysis(Shop(spark, data_dir).dim_products)
 
 
 def review_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly review volume and rating per category, with the running mean."""
     return reviews.review_rating_trend(Shop(spark, data_dir).reviews)
 
 
 def verified_purchase_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's ratings from its buyers beside those from other members and visitors."""
     shop = Shop(spark, data_dir)
     return reviews.verified_purchase_ratings(shop.reviews, shop.bronze_users, shop.bronze_cart_items)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs that share three or more carts, with confidence and lift, for cross-selling."""
     return baskets.products_bought_together(Shop(spark, data_dir).fact_orders)
 
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each product is in the network of products bought together."""
     return baskets.product_centrality(Shop(spark, data_dir).fact_orders)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sets of products that often share a cart, as candidates for bundles."""
     return baskets.frequent_product_sets(Shop(spark, data_dir).fact_orders)
 
 
 def approx_cart_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and high cart values per buyer country."""
     shop = Shop(spark, data_dir)
     return estimates.approx_cart_value_quantiles(shop.bronze_cart_header, shop.dim_users)
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that dominate cart lines, estimated in one pass with bounded memory."""
     return estimates.approx_best_sellers(Shop(spark, data_dir).bronze_cart_items)
 
 

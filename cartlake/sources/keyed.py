@@ -115,7 +115,9 @@ class KeyedTable:
         for folder in self._finished(as_of):
             live.insert(0, folder)
             if folder.kind == "snapshot":
-                break
+                return live
+        if (live and live[0].commit > 0) or (not live and as_of is not None and as_of >= 0):
+            raise LookupError(f"{self.path} no longer has the folders that this state is built from")
         return live
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:

@@ -22,31 +22,38 @@ def _replayed(spark: SparkSession, data_dir: str, kind: type[StreamJob], *static
 
 
 def stream_responses_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest document per entity and id, and how many versions of it were received."""
     documents = with_check_value(_replayed(spark, data_dir, ResponsesToLanding))
     return documents.select("entity", "id", "fetch_seq", "fetched_at", "check_value", "versions")
 
 
 def stream_carts_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lines of every version of every cart, each delivery once."""
     return _replayed(spark, data_dir, CartsToBronze)
 
 
 def stream_masked_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main columns of each user's current, masked profile."""
     contact = ["first_name", "last_name", "email_address", "phone_number", "ip_address"]
     places = ["company_name", "job_title", "home_city", "country"]
     return _replayed(spark, data_dir, MaskedProfiles).select("user_id", "fetch_seq", "versions", *contact, *places)
 
 
 def stream_hourly_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart activity per hour of fetching, corrected for late documents."""
     return _replayed(spark, data_dir, HourlyCarts)
 
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by category over the latest version of each cart."""
     return _replayed(spark, data_dir, CategoryRevenue, Shop(spark, data_dir).catalogue)
 
 
 def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a product sold out or came back into stock."""
     return _replayed(spark, data_dir, StockAlerts, Shop(spark, data_dir).catalogue)
 
 
 def stream_shopper_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's runs of cart activity without a pause of more than 30 minutes."""
     return _replayed(spark, data_dir, ShopperSessions)

@@ -1,12 +1,16 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from cartlake.session import start_session
+from cartlake.session import run_together, start_session
 from tests import awkward_shop
 from tests.support import settings
 
+# Small inputs are then planned the way large ones are: many partitions, and no side small enough to broadcast.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -30,9 +34,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small inputs the way large ones are planned: many partitions, and no side small enough to broadcast."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -62,3 +64,12 @@ def data_dir(request):
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def on_every_data_dir(spark, sample_dir, awkward_dir, empty_dir):
+    """Like `data_dir`, but calls `check(session, folder)` for the three folders at once, which is faster."""
+    sessions = {folder: spark.newSession() for folder in (sample_dir, awkward_dir, empty_dir)}
+    for key, value in AS_IF_LARGE.items():
+        sessions[awkward_dir].conf.set(key, value)
+    return lambda check: run_together(spark, *(partial(check, own, folder) for folder, own in sessions.items()))

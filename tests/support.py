@@ -124,9 +124,9 @@ def assert_matches_sql(rows, data_dir, sql):
     """The same columns, types and rows. JSON in a `document` column is compared by value."""
     actual, expected = rows.toArrow(), run_sql(data_dir, sql)
     assert _column_types(actual) == _column_types(expected)
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"on {data_dir}"
     for got, wanted in zip(_comparable_rows(actual), _comparable_rows(expected)):
-        assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+        assert all(map(_same, got, wanted)), f"{got} != {wanted} on {data_dir}"
 
 
 def _column_types(table):

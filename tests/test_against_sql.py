@@ -4,6 +4,8 @@ from importlib import import_module
 
 import pytest
 
+from cartlake.reports.queries import revenue_by_category
+from cartlake.reports.sql import REVENUE_BY_CATEGORY
 from tests.support import assert_matches_sql, queries_with_sql
 
 PACKAGES = ("plans", "jobs", "reports", "quality", "incremental", "streaming", "learning")
@@ -17,5 +19,12 @@ def cases():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(cases()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_matches_its_sql(on_every_data_dir, query, sql):
+    on_every_data_dir(lambda spark, data_dir: assert_matches_sql(query(spark, data_dir), data_dir, sql))
+
+
+@pytest.mark.parametrize("wrong", ["net + 0.01 AS net", "net::FLOAT AS net", "nullif(category, 'tea') AS category"])
+def test_the_comparison_notices_a_cent_a_type_or_a_null(spark, awkward_dir, wrong):
+    altered = f"SELECT * REPLACE ({wrong}) FROM ({REVENUE_BY_CATEGORY})"
+    with pytest.raises(AssertionError):
+        assert_matches_sql(revenue_by_category(spark, awkward_dir), awkward_dir, altered)

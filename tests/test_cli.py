@@ -5,6 +5,7 @@ import pytest
 
 from cartlake import cli, schemas
 from cartlake.streaming.activity import HourlyCarts
+from cartlake.streaming.revenue import CategoryRevenue
 from tests.support import at, cart, fetched, frame, line, response, values
 
 
@@ -43,6 +44,33 @@ def test_the_jobs_chain_from_responses_to_reports(spark, tmp_path, run, response
     assert "2025-12-29" in run("report", "sales_trend", tmp_path, "--cart-dates", tmp_path / "dates")
 
 
+def test_a_refreshed_lakehouse_can_be_resumed_masked_and_streamed_against(spark, tmp_path, run, responses):
+    lake = tmp_path / "lake"
+    run("refresh", responses, lake, "--run-date", 20260101, "--database", "from_the_command_line")
+    run("resume", lake, "--run-date", 20260101)
+    run("publish", lake / "landing")
+    assert json.loads(run("compact", lake / "landing", tmp_path / "compacted")) == {"documents": 2}
+    assert json.loads(run("mask-reviews", lake / "bronze")) == {"rewritten_runs": [20260101]}
+
+    frame(spark, "cart_feed", [fetched(1, cart(1, 7, line(1)))]).write.parquet(str(tmp_path / "inbox"))
+    run("stream", "category-revenue", tmp_path / "inbox", tmp_path / "job", "--lakehouse", lake)
+    assert values(CategoryRevenue(spark, str(tmp_path / "job"), None).read(), "category", "net") == [("tea", 10.0)]
+
+
+def test_feed_commands_do_nothing_the_second_time(tmp_path, run, awkward_dir):
+    merges = [json.loads(run("merge", "users", awkward_dir, tmp_path / "users"))["rows_written"] for _ in range(2)]
+    assert merges[0] > 0 == merges[1]
+    assert len({run("backfill", awkward_dir, tmp_path / "backfill") for _ in range(2)}) == 1
+    loads = [json.loads(run("append", awkward_dir, tmp_path / "bronze", "--through", 20260101)) for _ in range(2)]
+    assert [load["bronze_users"] for load in loads] == [[20260101], []]
+    run("reprocess", awkward_dir, tmp_path / "bronze", "--first", 20260101, "--last", 20260101)
+
+
+def test_validation_reports_its_quarantine(spark, tmp_path, run, awkward_dir):
+    broken = json.loads(run("validate", awkward_dir, tmp_path / "sound", tmp_path / "broken"))["broken_carts"]
+    assert broken + spark.read.parquet(str(tmp_path / "sound")).count() == 200
+
+
 def test_a_stream_drains_its_inbox_and_stops(spark, tmp_path, run):
     frame(spark, "cart_feed", [fetched(1, cart(1, 7, line(1)))]).write.parquet(str(tmp_path / "inbox"))
     run("stream", "hourly-carts", tmp_path / "inbox", tmp_path / "job")

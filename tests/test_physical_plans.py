@@ -66,3 +66,10 @@ def test_arrays_are_exploded_and_indexed_in_one_generated_loop(spark, sample_dir
 @pytest.mark.parametrize("query", [reports.sales_cube, reports.top_customers, reports.verified_purchase_ratings])
 def test_no_growing_table_is_broadcast_by_force(spark, sample_dir, query):
     assert "Broadcast" not in planned(query(spark, sample_dir))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("query", [reports.revenue_by_category, reports.sales_by_product])
+def test_product_reports_sum_lines_before_any_shuffle(spark, sample_dir, query):
+    above_the_lines = planned(query(spark, sample_dir)).split("Generate")[0]
+    assert "partial_sum" in above_the_lines.rpartition("Exchange")[2]

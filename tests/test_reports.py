@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
-from cartlake.reports import customers, products, sales
-from tests.support import at, frame, values
+from cartlake.plans.shop import Shop
+from cartlake.reports import customers, products, sales, sql
+from tests.support import assert_matches_sql, at, frame, values
 
 
 def shop_of(spark, *carts):
@@ -60,3 +61,14 @@ def test_unknown_buyers_take_no_place_among_the_top_customers(spark):
     fact, _ = shop_of(spark, (9, 0, 99.0), (3, 0, 5.0), (2, 0, 5.0), (1, 0, 1.0))
     known = frame(spark, "dim_users", [(1,), (2,), (3,)])
     assert values(customers.top_customers(fact, known, count=2), "rank", "user_id") == [(1, 2), (2, 3)]
+
+
+def test_product_reports_give_the_same_from_the_fact_at_line_grain(spark, awkward_dir):
+    shop = Shop(spark, awkward_dir)
+    for report, expected in (
+        (sales.sales_by_product(shop.fact_orders), sql.SALES_BY_PRODUCT),
+        (sales.revenue_by_category(shop.fact_orders), sql.REVENUE_BY_CATEGORY),
+        (products.product_revenue_pareto(shop.fact_orders), sql.PRODUCT_REVENUE_PARETO),
+        (products.top_products_per_category(shop.fact_orders, shop.catalogue), sql.TOP_PRODUCTS_PER_CATEGORY),
+    ):
+        assert_matches_sql(report, awkward_dir, expected)

@@ -65,6 +65,14 @@ def test_compaction_keeps_the_rows_and_the_versions_of_removed_keys(spark, table
     assert values(table.newer(candidates), "key", "fetch_seq") == [("a", -1), ("b", 6)]
 
 
+def test_a_state_whose_folders_have_expired_is_not_read_in_part(spark, table):
+    table.replace(frame(spark, ROWS, [("c", 2, "added")]))
+    Path(table.path, "0000000000-snapshot", tables.SUCCESS_MARKER).unlink()
+    for as_of in (None, 0):
+        with pytest.raises(LookupError):
+            table.read(as_of)
+
+
 def test_a_long_run_of_changes_is_compacted_by_itself(spark, table):
     for version in range(17):
         table.replace(frame(spark, ROWS, [("b", version, "again")]))
