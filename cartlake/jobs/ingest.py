@@ -63,6 +63,7 @@ class LandingArea:
         """Rewrite the JSON folders from the stored documents. Publishing again repairs a stopped attempt."""
         if self.documents.last_commit() < 0:
             raise ValueError(f"{self.root} has taken no responses, and publishing would empty its folders")
+        self._refuse_foreign_files()
         current = self.documents.read()
         writes = [partial(write_lines, current, self.root, entity, "overwrite") for entity in schemas.ENTITIES]
         run_together(self.spark, *writes)
@@ -91,11 +92,19 @@ class LandingArea:
         )
         return IngestReport(landed.asDict(), *problems)
 
+    def _refuse_foreign_files(self) -> None:
+        """Publishing replaces whole folders, so they must hold nothing but the parts that Spark wrote."""
+        for entity in schemas.ENTITIES:
+            for name in files.names(self.spark, files.join(self.root, entity)):
+                if not name.startswith(("part-", "_", ".")):
+                    raise ValueError(f"{self.root} holds the foreign file {entity}/{name}; compact it into a new root")
+
     def _adopt_existing_folders(self) -> None:
-        """Take over documents that were landed by other means, which publishing would otherwise discard."""
+        """Take over the documents of a compacted area, which publishing would otherwise discard."""
         present = [entity for entity in files.names(self.spark, self.root) if entity in schemas.ENTITIES]
         if not present:
             return
+        self._refuse_foreign_files()
         lines = reduce(DataFrame.unionByName, (read_lines(self.spark, self.root, entity) for entity in present))
         found = landing.identify(lines.where(F.col("document").rlike(r"\S")), "document")
         keys = found.groupBy("entity", "id").count()

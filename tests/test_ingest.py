@@ -99,3 +99,18 @@ def test_documents_of_an_unknown_entity_are_kept_but_get_no_folder(spark, root,
     land(response(1, "../coupons", [{"id": 4, "code": "X"}]))
     assert values(LandingArea(spark, root).documents.read(), "id", "document") == [(4, '{"id":4,"code":"X"}')]
     assert not list(Path(root).parent.rglob("coupons"))
+
+
+def test_a_file_added_by_hand_is_never_published_over(root, land):
+    land(response(1, "users", [{"id": 1}]))
+    Path(root, "users/by hand.json").write_text('{"id": 2}')
+    with pytest.raises(ValueError, match="by hand.json"):
+        land(response(2, "users", [{"id": 3}]))
+    assert Path(root, "users/by hand.json").exists()
+
+
+def test_parts_with_a_repeated_id_are_not_taken_over(root, land):
+    Path(root, "users").mkdir(parents=True)
+    Path(root, "users/part-0.json").write_text('{"id": 1, "age": 1}\n{"id": 1, "age": 2}')
+    with pytest.raises(ValueError, match="one document per id"):
+        land(response(1, "users", [{"id": 9}]))
