@@ -115,12 +115,15 @@ def _gold(spark: SparkSession, options: Options) -> dict:
 def _refresh(spark: SparkSession, options: Options) -> dict:
     """Run every layer from saved API responses and register gold."""
     responses = _read(spark, "api_responses", options.responses)
-    return asdict(Lakehouse(spark, options.root).refresh(responses, options.run_date, options.database, options.strict))
+    lakehouse = Lakehouse(spark, options.root, options.mask_review_emails)
+    return asdict(lakehouse.refresh(responses, options.run_date, options.database, options.strict))
 
 
 def _resume(spark: SparkSession, options: Options) -> None:
     """Finish a stopped run without rebuilding its completed tables."""
-    Lakehouse(spark, options.root).resume(options.run_date)
+    lakehouse = Lakehouse(spark, options.root, options.mask_review_emails)
+    lakehouse.resume(options.run_date)
+    lakehouse.register_gold(options.database)
 
 
 def _append(spark: SparkSession, options: Options) -> dict:
@@ -245,16 +248,18 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--run-date", default=f"{datetime.now(timezone.utc):%Y%m%d}", help="default: today", **day)
     for each in (bronze, silver):
         each.add_argument("--mode", choices=["append", "overwrite"], default="append")
+    for each in (bronze, refresh, resume):
+        each.add_argument("--mask-review-emails", action="store_true", help="also hash the addresses on reviews")
+    for each in (refresh, resume):
+        each.add_argument("--database", default="gold", help="where to register the gold tables")
     for each in (report, query):
         each.add_argument("--output", help="write the whole result to this new Parquet folder")
         each.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     for each, flag in ((resume, "--run-date"), (append, "--through"), (reprocess, "--first"), (reprocess, "--last")):
         each.add_argument(flag, required=True, **day)
     bronze.add_argument("--multi-line", action="store_true", help="each file is one, possibly pretty-printed, document")
-    bronze.add_argument("--mask-review-emails", action="store_true", help="also hash the addresses on reviews")
     silver.add_argument("--run-date", help="read this bronze run only", **day)
     silver.add_argument("--join", choices=["inner", "left"], default="inner", help="left keeps unmatched rows")
-    refresh.add_argument("--database", default="gold", help="where to register the gold tables")
     stream.add_argument("--interval", help="keep running, such as '1 minute'; default: drain the inbox and stop")
     stream.add_argument("--lakehouse", help="root of the lakehouse whose products are the catalogue")
     report.add_argument("--cart-dates", help="the checkout log, for reports over time")

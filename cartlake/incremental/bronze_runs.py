@@ -72,7 +72,8 @@ def reprocess_runs(
 ) -> None:
     """Rebuild the run dates from `first` to `last` of the named tables from the archived feeds.
 
-    A stored run in the range for which the archive gives no rows is emptied. Other runs are not touched.
+    A run whose archived documents give a table no rows is emptied. A run that the archive does not hold at all
+    is kept, since it could not be rebuilt, and so is every run outside the range.
     """
 
     def rebuild(table: str) -> None:
@@ -82,8 +83,9 @@ def reprocess_runs(
         rows = flatten(_daily(archived), [RUN_DATE])
         tables.write_runs(rows, folder)
         stored = {day for day in tables.stored_run_dates(spark, folder) if first <= day <= last}
-        for day in stored - arrival_days(flatten(archived, ["landed_at"])):
-            tables.write_table(rows.drop(RUN_DATE).limit(0), tables.run_folder(folder, day), "overwrite")
+        if not_rewritten := stored - arrival_days(flatten(archived, ["landed_at"])):
+            for day in not_rewritten & arrival_days(archived):
+                tables.write_table(rows.drop(RUN_DATE).limit(0), tables.run_folder(folder, day), "overwrite")
 
     run_together(spark, *(partial(rebuild, table) for table in names))
 

@@ -5,12 +5,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake import schemas
-from cartlake.plans.bronze import EMAIL_MASKED, mask_review_emails
+from cartlake.plans.bronze import mask_review_emails
+from cartlake.schemas import EMAIL_MASKED, FLAGGED_REVIEWS
 from cartlake.sources import files, tables
 from cartlake.sources.tables import RUN_DATE
 
-_COLUMNS = f"{schemas.BRONZE['bronze_reviews']}, {EMAIL_MASKED} BOOLEAN"
 _COPIES = "_masked_review_copies"
 _SETTLED = "_SETTLED"
 
@@ -26,7 +25,7 @@ def mask_stored_reviews(spark: SparkSession, bronze_root: str) -> list[int]:
     for name in files.names(spark, copies):
         _restore_lost_runs(spark, files.join(copies, name), table)
 
-    stored = tables.read_runs(spark, table, _COLUMNS)
+    stored = tables.read_runs(spark, table, FLAGGED_REVIEWS)
     exposed = sorted(_rows_per_run(stored.where(F.isnull(EMAIL_MASKED))))
     if exposed:
         copy = files.join(copies, uuid.uuid4().hex)
@@ -41,7 +40,7 @@ def _restore_lost_runs(spark: SparkSession, copy: str, table: str) -> None:
     if not tables.is_complete(spark, copy) or files.exists(spark, files.join(copy, _SETTLED)):
         return
     saved = _read_copy(spark, copy)
-    present = _rows_per_run(tables.read_runs(spark, table, _COLUMNS))
+    present = _rows_per_run(tables.read_runs(spark, table, FLAGGED_REVIEWS))
     lost = [run_date for run_date, rows in _rows_per_run(saved).items() if present.get(run_date, 0) < rows]
     if lost:
         tables.write_runs(saved.where(F.col(RUN_DATE).isin(lost)), table)
@@ -49,7 +48,7 @@ def _restore_lost_runs(spark: SparkSession, copy: str, table: str) -> None:
 
 
 def _read_copy(spark: SparkSession, copy: str) -> DataFrame:
-    return spark.read.schema(f"{_COLUMNS}, {RUN_DATE} INT").parquet(copy)
+    return spark.read.schema(f"{FLAGGED_REVIEWS}, {RUN_DATE} INT").parquet(copy)
 
 
 def _rows_per_run(rows: DataFrame) -> dict[int, int]:

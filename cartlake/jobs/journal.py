@@ -1,12 +1,16 @@
 """The record of which tables a run has finished."""
 
 from collections.abc import Callable
-from typing import Self
+from typing import Self, TypeVar
 
 from pyspark.sql import SparkSession
 
 from cartlake.sources import files
 
+Result = TypeVar("Result")
+
+_BEGUN = "_begun_"
+
 
 class RunJournal:
     """A folder with one marker per finished table. A marker is set only after the table's write has ended."""
@@ -26,14 +30,20 @@ class RunJournal:
         if not (resume and latest_date == run_date):
             number += 1
         journal = cls(spark, files.join(root, f"{number:06d}-{run_date}"))
-        files.touch(spark, files.join(journal.folder, "_started"))
+        files.touch(spark, files.join(journal.folder, "_opened"))
         return journal
 
     def finished(self) -> set[str]:
-        return set(files.names(self.spark, self.folder)) - {"_started"}
+        return {name for name in files.names(self.spark, self.folder) if not name.startswith("_")}
+
+    def interrupted(self) -> set[str]:
+        """The tables whose write began and did not end."""
+        begun = {name.removeprefix(_BEGUN) for name in files.names(self.spark, self.folder) if name.startswith(_BEGUN)}
+        return begun - self.finished()
 
-    def build(self, table: str, write: Callable[[], int]) -> int:
+    def build(self, table: str, write: Callable[[], Result]) -> Result:
         """Run a table's write and record that it has finished."""
-        rows = write()
+        files.touch(self.spark, files.join(self.folder, _BEGUN + table))
+        result = write()
         files.touch(self.spark, files.join(self.folder, table))
-        return rows
+        return result

@@ -13,9 +13,10 @@ from cartlake.sources import catalog, files, tables
 class Lakehouse:
     """The folders `landing`, `bronze`, `silver` and `gold`, and the journals of the runs that wrote them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, mask_review_emails: bool = False):
         self.spark = spark
         self.root = root
+        self.mask_review_emails = mask_review_emails
 
     def folder(self, layer: str) -> str:
         return files.join(self.root, layer)
@@ -30,8 +31,14 @@ class Lakehouse:
         if name == "reviews":
             categories = self.current("catalogue").select("product_id", "category")
             return join_on_id(self.current("bronze_reviews"), categories, "product_id")
-        runs = tables.stored_run_dates(self.spark, files.join(self.folder("bronze"), name))
-        return self.table(name, max(runs, default=None))
+        if name not in schemas.BRONZE:
+            return self.table(name)
+        folder = files.join(self.folder("bronze"), name)
+        columns = schemas.FLAGGED_REVIEWS if name == "bronze_reviews" else schemas.BRONZE[name]
+        runs = tables.stored_run_dates(self.spark, folder)
+        if not runs:
+            raise LookupError(f"{folder} holds no run")
+        return self.spark.read.schema(columns).parquet(tables.run_folder(folder, max(runs)))
 
     def journal(self, run_date: int, resume: bool = False) -> RunJournal:
         return RunJournal.open(self.spark, self.folder("_runs"), run_date, resume)
@@ -39,7 +46,7 @@ class Lakehouse:
     def refresh(self, responses: DataFrame, run_date: int, database: str, strict: bool = False) -> IngestReport:
         """Land saved responses, rebuild every layer, and make gold queryable as `<database>.<table>`."""
         journal = self.journal(run_date)
-        report = source_to_landing(responses, self.folder("landing"), strict)
+        report = journal.build("landing", lambda: source_to_landing(responses, self.folder("landing"), strict))
         self.build(run_date, journal)
         self.register_gold(database)
         return report
@@ -52,15 +59,20 @@ class Lakehouse:
         """
         journal = journal or self.journal(run_date)
         landing, bronze, silver, gold = map(self.folder, ("landing", "bronze", "silver", "gold"))
-        layers.landing_to_bronze(self.spark, landing, bronze, run_date, mode="overwrite", journal=journal)
-        layers.bronze_to_silver(self.spark, bronze, silver, run_date=run_date, mode="overwrite", journal=journal)
+        this_run = {"run_date": run_date, "mode": "overwrite", "journal": journal}
+        layers.landing_to_bronze(self.spark, landing, bronze, mask_review_emails=self.mask_review_emails, **this_run)
+        layers.bronze_to_silver(self.spark, bronze, silver, **this_run)
         layers.silver_to_gold(self.spark, silver, gold, journal=journal)
 
     def resume(self, run_date: int) -> None:
-        """Finish a stopped `build`, writing only the tables that it had not completed."""
-        self.build(run_date, self.journal(run_date, resume=True))
+        """Finish a stopped run, writing only the tables that it had not completed."""
+        journal = self.journal(run_date, resume=True)
+        if "landing" in journal.interrupted():
+            raise RuntimeError(f"run {run_date} stopped before its responses had landed; refresh with them again")
+        self.build(run_date, journal)
 
     def register_gold(self, database: str) -> None:
+        """Register the gold tables, or let those already registered see their new files."""
         for table, columns in schemas.GOLD.items():
             folder = files.join(self.folder("gold"), table)
             if not catalog.register_external_table(self.spark, database, table, folder, columns):

@@ -9,8 +9,8 @@ from cartlake.functions.columns import ColumnOrName, as_column
 def with_json_views(rows: DataFrame, text: ColumnOrName, **views: str) -> DataFrame:
     """Parse a text once and add one column per view, which is the text cast to that struct or map type.
 
-    A view is null unless the text is exactly one JSON object. Within it, unknown keys are ignored, a quoted
-    number counts as that number, and a value that does not fit its field nulls that field alone.
+    A view is null unless the text is exactly one JSON object. Within it, unknown keys are ignored and each
+    value is cast to its field, so a quoted number counts as that number. A failed cast nulls that field alone.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed as
     the first element of an array whose second element, the text's own hash, proves that nothing came

@@ -15,6 +15,7 @@ from cartlake.functions.dates import parse_date, parse_instant, run_date_of
 from cartlake.functions.masking import digest
 from cartlake.operators.flatten import explode_fields, project
 from cartlake.operators.picking import distinct_fetches
+from cartlake.schemas import EMAIL_MASKED
 
 # The mappings in this module go from a bronze column to the source field that fills it.
 CART_KEYS = {"cart_id": "id", "user_id": "userId"}
@@ -52,9 +53,6 @@ MASKED_COLUMNS = (
     "crypto_wallet_hash",
 )
 
-# Stored beside masked reviews, so that a digest is never mistaken for an address and hashed again.
-EMAIL_MASKED = "email_masked"
-
 
 def arrivals(feed: DataFrame) -> DataFrame:
     """Each fetched document once, with the `run_date` of the day it arrived, however late that was."""

@@ -81,6 +81,10 @@ BRONZE = {
     "bronze_user_locations": "user_id BIGINT, city STRING, country STRING, lat DOUBLE, lng DOUBLE",
 }
 
+# Masked reviews are stored with this flag, so that a digest is never mistaken for an address and hashed again.
+EMAIL_MASKED = "email_masked"
+FLAGGED_REVIEWS = f"{BRONZE['bronze_reviews']}, {EMAIL_MASKED} BOOLEAN"
+
 SILVER = {
     "silver_user_profiles": f"""{BRONZE["bronze_users"]},
         company_city STRING, company_name STRING, job_title STRING, home_city STRING, country STRING,

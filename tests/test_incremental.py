@@ -63,6 +63,13 @@ def test_reprocessing_replaces_exactly_its_range(spark, tmp_path):
     assert list(map(file_states, outside)) == before
 
 
+def test_reprocessing_keeps_a_run_that_the_archive_no_longer_holds(spark, tmp_path):
+    root, table = str(tmp_path), "bronze_cart_header"
+    bronze_runs.append_new_days(spark, cart_feed(spark, (0, cart(1, 7))), root, 20260101)
+    bronze_runs.reprocess_runs(spark, cart_feed(spark, (1, cart(2, 7))), root, 20260101, 20260102, [table])
+    assert values(stored_runs(spark, root, table), "run_date", "cart_id") == [(20260101, 1), (20260102, 2)]
+
+
 def test_a_snapshot_takes_the_newest_visible_version_and_reads_no_later_run(spark, tmp_path):
     feed = [
         fetched(5, cart(1, 8), at(days=1)),

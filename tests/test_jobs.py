@@ -7,16 +7,17 @@ import pytest
 
 from cartlake import schemas
 from cartlake.jobs import layers
-from cartlake.jobs.ingest import source_to_landing
+from cartlake.jobs.ingest import FailedResponseError, source_to_landing
 from cartlake.jobs.journal import RunJournal
 from cartlake.jobs.lakehouse import Lakehouse
 from cartlake.jobs.models import Model, build_models, check_models
 from cartlake.quality.census import table_census
+from cartlake.reports.reviews import verified_purchase_ratings
 from cartlake.sources import catalog
 from tests.support import cart, file_states, frame, line, response, values
 
 RESPONSES = [
-    response(1, "users", [{"id": 7, "firstName": "Ann", "lastName": "Lee", "age": 30}]),
+    response(1, "users", [{"id": 7, "firstName": "Ann", "lastName": "Lee", "age": 30, "email": "ann@example.test"}]),
     response(2, "products", [{"id": 1, "reviews": [{"rating": 4, "reviewerEmail": "ann@example.test"}]}, {"id": 2}]),
     response(3, "carts", [cart(100, 7, line(1), line(2), line(3))]),
 ]
@@ -86,6 +87,20 @@ def test_a_stopped_run_resumes_without_rebuilding_or_doubling(spark, lakehouse,
     assert {table: file_states(folders[table]) for table in finished} == finished
 
 
+def test_a_refresh_that_stopped_while_landing_is_not_resumed_from_that_landing(spark, lakehouse):
+    with pytest.raises(FailedResponseError):
+        lakehouse.refresh(frame(spark, "api_responses", [response(9, "carts", status=500)]), 20260101, "unused", True)
+    with pytest.raises(RuntimeError, match="refresh"):
+        lakehouse.resume(20260101)
+
+
+def test_reviews_masked_from_the_start_still_meet_their_authors(spark, lakehouse):
+    Lakehouse(spark, lakehouse.root, mask_review_emails=True).build(20260101)
+    assert [len(email) for (email,) in values(lakehouse.table("bronze_reviews"), "reviewer_email")] == [64]
+    ratings = verified_purchase_ratings(*map(lakehouse.current, ("reviews", "bronze_users", "bronze_cart_items")))
+    assert values(ratings) == [(1, "buyer", 1, 4.0)]
+
+
 def test_a_journal_is_not_resumed_once_another_run_has_started(spark, tmp_path):
     lakehouse = Lakehouse(spark, str(tmp_path))
     lakehouse.journal(20260101).build("silver_orders", lambda: 0)
