@@ -96,6 +96,7 @@ def _by_taste(purchases: DataFrame, count: int) -> DataFrame:
     score = own_taste + PRIOR_PURCHASES * (buyers / max(purchases.count(), 1))
 
     # The score at the last place read in any chart is a floor for all of that user's recommendations.
+    # The window that finds it has one row per chart.
     owned = charted.groupBy("user_id", *_CHART).agg(F.count("*").alias("owned"))
     last_needed = F.col("top") + F.col("owned") + (count - 1)
     floor = F.max(F.when(last_needed <= F.col("bottom"), score).otherwise(0.0)).over(Window.partitionBy("user_id"))
