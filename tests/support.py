@@ -106,11 +106,10 @@ def final_plan(rows):
 
 
 def run_sql(data_dir, sql):
-    """Run DuckDB SQL over a folder of raw tables."""
+    """Run DuckDB SQL over all tables of a folder."""
     with duckdb.connect() as connection:
-        for table in schemas.RAW:
-            path = Path(data_dir) / f"{table}.parquet"
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql))
 
 
