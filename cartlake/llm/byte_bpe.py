@@ -100,7 +100,7 @@ class ByteBpe(TextEncoder):
         return pa.array([piece.translate(_BYTE_OF).encode("latin-1") for piece in self._pieces])
 
     def tokenize(self, texts: list[str]) -> pa.ListArray:
-        matches = [self._pattern.findall(text) for text in texts]
+        matches = [[match[0] for match in self._pattern.finditer(text)] for text in texts]
         spelled = [_spelled(match.encode()) for found in matches for match in found]
         merged = self._processor.encode(spelled, num_threads=1) if spelled else []
         ids = pa.array(map(self._unreachable.get, spelled, merged), pa.list_(pa.int32()))

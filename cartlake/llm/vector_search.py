@@ -64,7 +64,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, block_bytes: int
 
     def search(block: Broadcast) -> DataFrame:
         def scan(batches: Batches) -> Batches:
-            best = _BestSoFar(block.value, k, np.int64 if is_whole else np.float64)
+            best = BestSoFar(block.value, k, np.int64 if is_whole else np.float64)
             for batch in batches:
                 for page in batch.to_struct_array():
                     best.visit(page)
@@ -110,7 +110,7 @@ def _page(rows: pa.RecordBatch, bits: int) -> pa.RecordBatch:
     )
 
 
-class _BestSoFar:
+class BestSoFar:
     """The best `k` of each query among the pages that one task has visited. They prune its later pages."""
 
     def __init__(self, queries: pa.Table, k: int, number: type):
