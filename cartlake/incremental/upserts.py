@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlake import schemas
 from cartlake.operators.picking import latest_documents
 from cartlake.plans import gold, silver
+from cartlake.sources import scratch
 from cartlake.sources.keyed import KeyedTable
 
 _VERSION = ["fetch_seq"]
@@ -33,8 +34,9 @@ class MergedTable:
 
     def apply(self, batch: DataFrame) -> None:
         """Merge a batch of fetched documents. Only the rows of changed ids are written."""
-        changed = self.stored.newer(latest_documents(batch).withColumn(self._key, F.col("id")))
-        self.stored.replace(self._rows_of(changed), cleared=changed.select(self._key, "fetch_seq"))
+        with scratch.scope(batch.sparkSession):
+            changed = self.stored.newer(latest_documents(batch).withColumn(self._key, F.col("id")))
+            self.stored.replace(self._rows_of(changed), cleared=changed.select(self._key, "fetch_seq"))
 
     def read(self) -> DataFrame:
         return self.stored.read()

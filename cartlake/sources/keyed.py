@@ -1,23 +1,28 @@
-"""Upserts on plain Parquet, at a cost that follows the batch rather than the table."""
+"""Upserts on plain Parquet. A batch shuffles and writes only its own keys, and skips the files outside their range."""
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cartlake.operators.joins import join_on_groups
-from cartlake.sources import files, tables
+from cartlake.sources import files, scratch, tables
 
-_FOLDER_NAME = re.compile(r"(\d+)-(change|snapshot)")
-_COMPACTION_INTERVAL = 16
+_FOLDER_NAME = re.compile(r"(\d+)-(change|snapshot|fold-of-(\d+))")
+_FOLD_SIZE = 8
+_LOOKUP_RANGES = 16
 
 
 class _Folder(NamedTuple):
     commit: int
     kind: str
     path: str
+    commits_covered: int = 1
 
 
 class KeyedTable:
@@ -27,6 +32,9 @@ class KeyedTable:
     rows of some keys. Readers take each key's rows from the last finished folder that mentions it, so a
     writer that stops midway leaves the table as it was.
 
+    Every eight changes are folded into one folder, every eight folds into a larger one, and so on, until they
+    outweigh the snapshot and replace it. A read therefore opens at most seven folders of each size.
+
     There is one writer at a time. A stream passes its batch number as `commit`, and a commit that has
     already finished is not written again.
     """
@@ -39,12 +47,17 @@ class KeyedTable:
 
     def last_commit(self) -> int:
         """The number of the last finished commit, or -1 if there is none."""
-        return next((folder.commit for folder in self._finished()), -1)
+        return next((folder.commit for folder in self._listed() if tables.is_complete(self.spark, folder.path)), -1)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows now, or as they were after the commit `as_of`."""
         return self._visible(self._resolve(self._folders(as_of)))
 
+    def read_keys(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """`read`, for the keys that occur in `keys` only. It makes a working table of them."""
+        found = self._versions_of(keys, self._folders(as_of))
+        return self._visible(self._not_replaced(found, found))
+
     def read_change(self, commit: int) -> DataFrame:
         """The rows that one call of `replace` wrote."""
         return self._visible(self._scan([self._folder(commit, "change")]))
@@ -53,6 +66,11 @@ class KeyedTable:
         """The keys, with repeats, that one call of `replace` wrote or cleared."""
         return self._scan([self._folder(commit, "change")]).select(*self.key)
 
+    def keys_changed_after(self, commit: int) -> DataFrame:
+        """The keys, with repeats, that later commits wrote or cleared."""
+        later = self._scan([folder for folder in self._folders() if folder.commit > commit])
+        return later.where(F.col("_commit") > commit).select(*self.key)
+
     def overwrite(self, rows: DataFrame, commit: int | None = None) -> None:
         """Make `rows` the whole table."""
         if folder := self._open_commit(commit, "snapshot"):
@@ -69,27 +87,42 @@ class KeyedTable:
         if cleared is not None:
             rows = rows.unionByName(cleared.withColumn("_marker", F.lit(True)), allowMissingColumns=True)
         self._write(rows, folder)
-        if (folder.commit + 1) % _COMPACTION_INTERVAL == 0 and self._changes_outweigh_snapshot():
-            self.compact()
+        if folder.commit and folder.commit % _FOLD_SIZE == 0:
+            self._fold(folder.commit)
 
     def newer(self, candidates: DataFrame, version: str = "fetch_seq") -> DataFrame:
-        """The candidates whose version is above any that their key has had, even if it was removed since."""
-        known = self._scan(self._folders()).select(*self.key, F.col(version).alias("_known"))
+        """The candidates whose version is above any that their key has had, even if it was removed since.
+
+        It makes a working table of their keys.
+        """
+        known = self._versions_of(candidates, self._folders()).groupBy(*self.key).agg(F.max(version).alias("_known"))
         return join_on_groups(candidates, known, self.key, "left_anti", F.col("_known") >= F.col(version))
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, after which a read is a plain scan."""
+        """Fold the changes into a new snapshot, laid out by key range, after which a read is a plain scan."""
         folders = self._folders()
         if len(folders) > 1:
-            self._write(self._resolve(folders), self._folder(folders[-1].commit, "snapshot"))
+            self._merge(folders, "snapshot")
 
     def superseded_folders(self) -> list[str]:
         """The folders that only `as_of` still reads, for a retention job to expire. The table deletes none."""
-        return [folder.path for folder in self._finished()][len(self._folders()) :]
-
-    def _changes_outweigh_snapshot(self) -> bool:
-        snapshot, *changes = (files.size(self.spark, folder.path) for folder in self._folders())
-        return sum(changes) > snapshot
+        live, last = self._folders(), self.last_commit()
+        return [folder.path for folder in self._listed() if folder.commit <= last and folder not in live]
+
+    def _fold(self, commit: int) -> None:
+        base, *changes = self._folders()
+        if sum(files.size(self.spark, folder.path) for folder in changes) > files.size(self.spark, base.path):
+            return self.compact()
+        covered = _FOLD_SIZE
+        while commit % (covered * _FOLD_SIZE) == 0:
+            covered *= _FOLD_SIZE
+        covered = min(covered, commit - base.commit)
+        self._merge([folder for folder in changes if folder.commit > commit - covered], f"fold-of-{covered}")
+
+    def _merge(self, folders: Sequence[_Folder], kind: str) -> None:
+        """Rows keep the number of the commit that wrote them."""
+        by_range = self._resolve(folders).repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+        tables.write_table(by_range, self._folder(folders[-1].commit, kind).path, "overwrite")
 
     def _open_commit(self, commit: int | None, kind: str) -> _Folder | None:
         last = self.last_commit()
@@ -101,22 +134,22 @@ class KeyedTable:
     def _folder(self, commit: int, kind: str) -> _Folder:
         return _Folder(commit, kind, files.join(self.path, f"{commit:010d}-{kind}"))
 
-    def _finished(self, as_of: int | None = None) -> Iterator[_Folder]:
-        """The finished folders, newest first."""
+    def _listed(self) -> Iterator[_Folder]:
+        """All folders, finished or not: the newest first, and of one commit the one that covers most."""
         for name in reversed(files.names(self.spark, self.path)):
             if match := _FOLDER_NAME.fullmatch(name):
-                folder = self._folder(int(match[1]), match[2])
-                if (as_of is None or folder.commit <= as_of) and tables.is_complete(self.spark, folder.path):
-                    yield folder
+                yield self._folder(int(match[1]), match[2])._replace(commits_covered=int(match[3] or 1))
 
     def _folders(self, as_of: int | None = None) -> list[_Folder]:
-        """The last snapshot and the changes after it, oldest first."""
-        live = []
-        for folder in self._finished(as_of):
-            live.insert(0, folder)
-            if folder.kind == "snapshot":
-                return live
-        if (live and live[0].commit > 0) or (not live and as_of is not None and as_of >= 0):
+        """The last snapshot and the fewest folders that hold the changes after it, oldest first."""
+        live, needed = [], as_of
+        for folder in self._listed():
+            if (needed is None or folder.commit <= needed) and tables.is_complete(self.spark, folder.path):
+                live.insert(0, folder)
+                if folder.kind == "snapshot":
+                    return live
+                needed = folder.commit - folder.commits_covered
+        if needed is not None and needed >= 0:
             raise LookupError(f"{self.path} no longer has the folders that this state is built from")
         return live
 
@@ -125,11 +158,15 @@ class KeyedTable:
             return tables.empty_table(self.spark, self._stored_schema)
         return self.spark.read.schema(self._stored_schema).parquet(*(folder.path for folder in folders))
 
+    def _versions_of(self, keys: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
+        return rows_with_keys(self._scan(folders), keys.select(*self.key)) if folders else self._scan([])
+
     def _resolve(self, folders: Sequence[_Folder]) -> DataFrame:
         stored = self._scan(folders)
-        if len(folders) < 2:
-            return stored
-        changed = self._scan(folders[1:]).groupBy(*self.key).agg(F.max("_commit").alias("_last_commit"))
+        return self._not_replaced(stored, self._scan(folders[1:])) if len(folders) > 1 else stored
+
+    def _not_replaced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        changed = changes.groupBy(*self.key).agg(F.max("_commit").alias("_last_commit"))
         return join_on_groups(stored, changed, self.key, "left_anti", F.col("_commit") < F.col("_last_commit"))
 
     @staticmethod
@@ -138,4 +175,24 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, folder: _Folder) -> None:
         stored = rows.withColumn("_commit", F.lit(folder.commit)).to(self._scan([]).schema)
-        tables.write_table(stored, folder.path, "overwrite")
+        tables.write_table(stored.sortWithinPartitions(*self.key), folder.path, "overwrite")
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large Parquet table that match a row of `keys` in all its columns.
+
+    The keys are stored first. Spark then knows their size, and broadcasts them if they are under its threshold,
+    so that `stored` is not shuffled. The ranges in which their first integer column lies reach the Parquet reader.
+    """
+    ranged = next((field.name for field in keys.schema if isinstance(field.dataType, IntegralType)), None)
+    if ranged is None:
+        return join_on_groups(stored, scratch.materialize(keys.distinct()), keys.columns, "left_semi")
+    keys, extent = scratch.materialize_measured(keys.distinct(), low=F.min(ranged), high=F.max(ranged))
+    width = ((extent["high"] or 0) - (extent["low"] or 0)) // _LOOKUP_RANGES + 1
+    ranges = keys.groupBy(F.floor(F.col(ranged) / width)).agg(F.min(ranged), F.max(ranged)).collect()
+
+    def inside(low: int | None, high: int | None) -> Column:
+        return F.isnull(ranged) if low is None else F.col(ranged).between(low, high)
+
+    nearby = stored.where(reduce(or_, (inside(low, high) for _, low, high in ranges), F.lit(False)))
+    return join_on_groups(nearby, keys, keys.columns, "left_semi")
