@@ -1,18 +1,18 @@
 """Live views of shopping activity: hourly figures and sessions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartlake.functions.dates import is_late, utc_hour
+from cartlake.functions.dates import SECONDS_PER_DAY, is_late, period_number, utc_hour
 from cartlake.functions.money import total_amount
 from cartlake.operators.flatten import project
 from cartlake.operators.joins import join_on_groups
 from cartlake.operators.sessions import with_session_start
 from cartlake.plans.bronze import CART_KEYS
-from cartlake.sources import scratch
+from cartlake.sources import files, scratch
 from cartlake.sources.keyed import KeyedTable
-from cartlake.streaming.job import BatchLog, StreamJob, upsert_sink
+from cartlake.streaming.job import StreamJob, each_batch, upsert_sink
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -61,43 +61,62 @@ class HourlyCarts(StreamJob):
 class ShopperSessions(StreamJob):
     """Each shopper's runs of cart activity without a pause of more than 30 minutes.
 
-    A batch recomputes only the sessions within reach of its documents, which a late document may extend
-    or merge. Spark's `session_window` would need a watermark for that, and so would drop late rows.
+    A batch recomputes only the sessions within 30 minutes of one of its documents, which a late document may
+    extend or merge, and opens only the days of the event log that those sessions span. Spark's `session_window`
+    would need a watermark for that, and so would drop late rows.
     """
 
     feed = "cart_feed"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.events = BatchLog(spark, self.folder("events"), _EVENTS)
-        self.sessions = KeyedTable(spark, self.folder("sessions"), _SESSIONS, ["user_id", "session_start"])
+        # Time leads the key, so that files are ordered by it and a batch skips those of other days.
+        self.sessions = KeyedTable(spark, self.folder("sessions"), _SESSIONS, ["session_start", "user_id"])
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         events = project(stream, CART_KEYS | {"cart_value": "discountedTotal"}, ["fetch_seq", "fetched_at"])
-        return {"sessions": events.where(F.isnotnull("user_id")).writeStream.foreachBatch(self._update)}
+        return {"sessions": each_batch(events.where(F.isnotnull("user_id")), self._update)}
 
     def read(self) -> DataFrame:
         return self.sessions.read()
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
+        at, log = F.col("fetched_at"), self.folder("events")
+        events, span = scratch.materialize_measured(batch, low=F.min(F.unix_micros(at)), high=F.max(F.unix_micros(at)))
+        by_day = events.withColumns({"day": period_number(at, SECONDS_PER_DAY), "batch": F.lit(batch_id)})
+        writer = by_day.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(log, mode="overwrite", partitionBy=["day", "batch"])
+
+        reopened = scratch.materialize(self._sessions_beside(events, span["low"] or 0, span["high"] or 0))
+        start, end = F.col("session_start"), F.col("session_end")
+        if days := reopened.select(_each_period(start, end, SECONDS_PER_DAY)).distinct().collect():
+            reader = self.spark.read.schema(_EVENTS).option("recursiveFileLookup", True)
+            logged = reader.parquet(*(files.join(log, f"day={day}") for (day,) in days))
+            slotted = logged.withColumn("slot", period_number(at, SESSION_GAP_SECONDS))
+            slots = reopened.withColumn("slot", _each_period(start, end, SESSION_GAP_SECONDS))
+            earlier = join_on_groups(slotted, slots, ["user_id", "slot"], "left_semi", at.between(start, end))
+            events = events.unionByName(earlier.drop("slot"))
+        self.sessions.replace(summarize_sessions(events.distinct()), reopened.select(*self.sessions.key), batch_id)
+
+    def _sessions_beside(self, events: DataFrame, earliest_micros: int, latest_micros: int) -> DataFrame:
+        """The stored sessions that one of the events falls into or extends."""
         gap = F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
-        at, since, until = F.col("fetched_at"), F.col("since"), F.col("until")
-        new = self.events.append(batch, batch_id).select("user_id", at.alias("session_start"), at.alias("session_end"))
-
-        within_reach = (F.col("session_end") >= since - gap) & (F.col("session_start") <= until + gap)
-        reopened = join_on_groups(self.sessions.read(), _spans(new), ["user_id"], "left_semi", within_reach)
-        with scratch.scope(self.spark):
-            affected, reach = scratch.materialize_measured(
-                _spans(new.unionByName(reopened.select(*new.columns))), earliest=F.min(F.unix_micros(since))
-            )
-            # The constant bound lets the reader skip the log's older files by their statistics.
-            recent = self.events.read().where(at >= F.timestamp_micros(F.lit(reach["earliest"] or 0)))
-            events = join_on_groups(recent, affected, ["user_id"], "left_semi", at.between(since, until))
-            self.sessions.replace(summarize_sessions(events.distinct()), reopened.select(*self.sessions.key), batch_id)
-
-
-def _spans(intervals: DataFrame) -> DataFrame:
-    return intervals.groupBy("user_id").agg(F.min("session_start").alias("since"), F.max("session_end").alias("until"))
+        start, end = F.col("session_start"), F.col("session_end")
+
+        def reaches(first: Column, last: Column) -> Column:
+            return (end >= first - gap) & (start <= last + gap)
+
+        span = (F.timestamp_micros(F.lit(micros)) for micros in (earliest_micros, latest_micros))
+        nearby = self.sessions.read().where(reaches(*span)).select("user_id", start, end)
+        slots = nearby.withColumn("slot", _each_period(start - gap, end + gap, SESSION_GAP_SECONDS))
+        busy = events.groupBy("user_id", period_number("fetched_at", SESSION_GAP_SECONDS).alias("slot"))
+        busy = busy.agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+        beside = join_on_groups(slots, busy, ["user_id", "slot"], "left_semi", reaches(F.col("first"), F.col("last")))
+        return beside.drop("slot").distinct()
+
+
+def _each_period(first: Column, last: Column, seconds: int) -> Column:
+    return F.explode(F.sequence(period_number(first, seconds), period_number(last, seconds)))
 
 
 def summarize_sessions(events: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: the inbox, checkpoints, running and replaying an archive."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake import schemas
 from cartlake.session import default_settings, is_local
-from cartlake.sources import files, tables
+from cartlake.sources import files, scratch, tables
 from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.raw import arrival_batches
 
@@ -92,19 +93,11 @@ def upsert_sink(aggregated: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return aggregated.writeStream.outputMode("update").foreachBatch(upsert)
 
 
-class BatchLog:
-    """A job's own record of what it has received, one folder per batch. A retried batch rewrites its folder."""
+def each_batch(stream: DataFrame, update: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Call `update` with each batch and its number, and delete the working tables that it made."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return the stored rows, whose size the optimizer then knows."""
-        folder = files.join(self.folder, f"batch={batch_id}")
-        tables.write_table(rows, folder, "overwrite")
-        return self.spark.read.schema(self.schema).parquet(folder)
+    def in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope(batch.sparkSession):
+            update(batch, batch_id)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.folder).drop("batch")
+    return stream.writeStream.foreachBatch(in_scope)

@@ -17,8 +17,7 @@ from cartlake.streaming.job import StreamJob, upsert_sink
 class ResponsesToLanding(StreamJob):
     """Continuous ingest. Taking a response is idempotent, so the stream needs no state of its own.
 
-    Each batch upserts documents and receipts. The JSON folders, which cost a full rewrite, are published
-    on demand with `area.publish()`.
+    Each batch upserts documents and receipts. `area.publish()` brings the JSON folders up to date.
     """
 
     feed = "api_responses"

@@ -6,11 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.functions.columns import total
 from cartlake.functions.money import from_cents, total_cents
-from cartlake.operators.joins import join_on_id
 from cartlake.operators.picking import latest_documents
 from cartlake.plans import silver
 from cartlake.sources.keyed import KeyedTable
-from cartlake.streaming.job import StreamJob
+from cartlake.streaming.job import StreamJob, each_batch
 
 _MEASURES = ("lines", "carts", "units", "gross_cents", "net_cents")
 _TOTALS = "category STRING, " + ", ".join(f"{name} BIGINT" for name in _MEASURES)
@@ -34,7 +33,7 @@ class CategoryRevenue(StreamJob):
         self.totals = KeyedTable(spark, self.folder("category_totals"), _TOTALS, ["category"])
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"totals": stream.writeStream.foreachBatch(self._update)}
+        return {"totals": each_batch(stream, self._update)}
 
     def read(self) -> DataFrame:
         amounts = [from_cents(f"{name}_cents").alias(name) for name in ("gross", "net")]
@@ -45,8 +44,7 @@ class CategoryRevenue(StreamJob):
         self.shares.replace(self._shares_of(changed), changed.select("cart_id", "fetch_seq"), batch_id)
 
         # The difference is read from the stored commits, so it is the same if the job stopped just above.
-        before = self.shares.read(as_of=batch_id - 1)
-        taken_back = join_on_id(before, self.shares.changed_keys(batch_id), "cart_id", "left_semi")
+        taken_back = self.shares.read_keys(self.shares.changed_keys(batch_id), as_of=batch_id - 1)
         entries = (
             self.totals.read()
             .unionByName(self.shares.read_change(batch_id).select("category", *_MEASURES))

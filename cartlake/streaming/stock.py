@@ -1,14 +1,14 @@
 """Alerts for products that sell out or come back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.operators.joins import join_on_id
 from cartlake.operators.ordered import scan_in_order
-from cartlake.sources import scratch
-from cartlake.sources.keyed import KeyedTable
-from cartlake.streaming.job import BatchLog, StreamJob
+from cartlake.sources import files, scratch, tables
+from cartlake.sources.keyed import KeyedTable, rows_with_keys
+from cartlake.streaming.job import StreamJob, each_batch
 
 _READINGS = "product_id BIGINT, fetch_seq BIGINT, fetched_at TIMESTAMP, stock BIGINT"
 _ALERTS = "product_id BIGINT, fetch_seq BIGINT, fetched_at TIMESTAMP, alert STRING, previous_stock BIGINT, stock BIGINT"
@@ -17,9 +17,9 @@ _ALERTS = "product_id BIGINT, fetch_seq BIGINT, fetched_at TIMESTAMP, alert STRI
 class StockAlerts(StreamJob):
     """One alert per fetched version whose stock crosses zero against the version before it.
 
-    The catalogue's stock is each product's first reading. A late version changes what precedes the later
-    ones, so a batch recomputes each product's alerts from its oldest new version onwards, which may also
-    withdraw some.
+    The catalogue's stock when the job first runs is each product's first reading. Versions that come in order need
+    only the product's last reading. A late one changes what precedes the later ones, so for its product alone the
+    log of all readings is opened, and the alerts from that version onwards are recomputed or withdrawn.
     """
 
     feed = "product_feed"
@@ -27,32 +27,42 @@ class StockAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, catalogue: DataFrame):
         super().__init__(spark, root)
         self.opening_stock = catalogue.select("product_id", F.col("quantity_in_stock").alias("stock")).dropna()
-        self.readings = BatchLog(spark, self.folder("readings"), _READINGS)
+        self.last_readings = KeyedTable(spark, self.folder("last_readings"), _READINGS, ["product_id"])
         self.alerts = KeyedTable(spark, self.folder("alerts"), _ALERTS, ["product_id", "fetch_seq"])
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         readings = stream.select(F.col("id").alias("product_id"), "fetch_seq", "fetched_at", "stock")
-        return {"alerts": readings.where(F.isnotnull("stock")).writeStream.foreachBatch(self._update)}
+        return {"alerts": each_batch(readings.where(F.isnotnull("stock")), self._update)}
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.readings.append(batch, batch_id)
+        if batch_id == 0:
+            batch = batch.unionByName(self.opening_stock, allowMissingColumns=True)
+        log, reader = self.folder("readings"), self.spark.read.schema(_READINGS)
+        own_folder = files.join(log, f"batch={batch_id}")
+        tables.write_table(batch.sortWithinPartitions("product_id"), own_folder, "overwrite")
+        new = reader.parquet(own_folder)
+
         touched = new.groupBy("product_id").agg(F.min("fetch_seq").alias("oldest_new"))
         is_affected = F.col("fetch_seq") >= F.col("oldest_new")
+        known = self.last_readings.read_keys(new, as_of=batch_id - 1).join(touched, "product_id")
+        known, late = scratch.materialize_measured(known, products=F.count_if(is_affected))
+        readings = current = new.unionByName(known.drop("oldest_new"))
+        outdated = None
+        if late["products"]:
+            logged = rows_with_keys(reader.parquet(log).drop("batch"), known.where(is_affected).select("product_id"))
+            history = join_on_id(current.unionByName(logged), touched, "product_id")
+            readings = _newest(history, F.when(is_affected, F.col("fetch_seq")))
+            outdated = join_on_id(logged, touched, "product_id").where(is_affected).select(*self.alerts.key)
+        self.alerts.replace(zero_crossings(readings.distinct()), outdated, batch_id)
+        self.last_readings.replace(_newest(current), commit=batch_id)
+
 
-        # Repeated readings fall together, and all unaffected ones fall together into the last of them.
-        history = self.readings.read().unionByName(self.opening_stock, allowMissingColumns=True)
-        readings = (
-            join_on_id(history, touched, "product_id")
-            .groupBy("product_id", F.when(is_affected, F.col("fetch_seq")))
-            .agg(F.max(F.struct("fetch_seq", "fetched_at", "stock")).alias("reading"))
-            .select("product_id", "reading.*")
-        )
-        outdated = join_on_id(self.alerts.read(), touched, "product_id").where(is_affected)
-        with scratch.scope(self.spark):
-            self.alerts.replace(zero_crossings(readings), outdated.select(*self.alerts.key), batch_id)
+def _newest(readings: DataFrame, *kept_apart_by: Column) -> DataFrame:
+    reading = F.max(F.struct("fetch_seq", "fetched_at", "stock")).alias("reading")
+    return readings.groupBy("product_id", *kept_apart_by).agg(reading).select("product_id", "reading.*")
 
 
 def zero_crossings(readings: DataFrame) -> DataFrame:

@@ -121,6 +121,24 @@ def test_a_late_version_moves_an_alert(spark, root, deliver, catalogue):
     assert values(deliver(job, fetched(10, {"id": 1, "stock": -1})), *shown) == [(10, "sold_out", 5)]
 
 
+def test_versions_in_order_open_no_earlier_log(spark, root, deliver, catalogue):
+    job = StockAlerts(spark, root, catalogue)
+    deliver(job, fetched(1, {"id": 1, "stock": 0}))
+    # Made-up damage, which would fail any batch that read this folder.
+    Path(root, "readings/batch=0/part-damaged.parquet").write_bytes(b"not parquet")
+    assert values(deliver(job, fetched(2, {"id": 1, "stock": 3})), "alert") == [("restocked",), ("sold_out",)]
+
+
+def test_a_late_document_reopens_only_the_sessions_beside_it(spark, root, deliver):
+    job = ShopperSessions(spark, root)
+    deliver(job, *(fetched(day, cart(day, 1), at(days=day, hours=12)) for day in range(5)))
+    # Made-up damage to a day in between, which would fail any batch that read it.
+    (sorted(Path(root, "events").glob("day=*/*"))[2] / "part-damaged.parquet").write_bytes(b"not parquet")
+    late, current = fetched(8, cart(8, 1), at(hours=12, minutes=30)), fetched(9, cart(9, 1), at(days=9))
+    assert values(deliver(job, late, current), "documents") == [(1,)] * 5 + [(2,)]
+    assert values(job.sessions.changed_keys(1).distinct(), "session_start") == [(at(hours=12),), (at(days=9),)]
+
+
 def test_a_late_document_merges_two_sessions(spark, root, deliver):
     job = ShopperSessions(spark, root)
     assert deliver(job, fetched(1, cart(1, 7), at()), fetched(3, cart(1, 7, line(1)), at(hours=1))).count() == 2
