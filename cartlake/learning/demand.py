@@ -1,5 +1,6 @@
 """How many units each category will sell, and how discounts move them."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +10,15 @@ from cartlake.reports.measures import dated_lines, units
 from cartlake.sources.scratch import materialize_measured
 
 WEEK = 7
-# With less history than this, a trend or a weekly rhythm would be noise and the plain mean is used.
-WEEKS_FOR_A_PATTERN = 3
+# A ridge penalty on the slope, in squared days: a week of history keeps 58% of its trend, and a month 99%.
+TREND_PENALTY = 20
 
 
 def category_demand_forecast(fact_orders: DataFrame, cart_dates: DataFrame, horizon: int = 28) -> DataFrame:
     """Daily units per category for `horizon` days after the last sale, and a backtest on the days up to it.
 
-    A forecast is the category's own linear trend times the whole shop's factor for that weekday. The
-    backtest is fitted separately, on earlier days only.
+    A forecast is the category's own linear trend times the whole shop's factor for that weekday. Both fade
+    smoothly into the plain mean as history gets short. The backtest is fitted separately, on earlier days only.
     """
     lines = dated_lines(fact_orders, cart_dates)
     daily, span = materialize_measured(
@@ -39,30 +40,39 @@ def category_demand_forecast(fact_orders: DataFrame, cart_dates: DataFrame, hori
 
 def _forecast(daily: DataFrame, first: int, start: int, horizon: int) -> DataFrame:
     """Forecast from day `start` on, knowing only earlier days. Days absent from `daily` sold nothing."""
-    day = F.col("day")
-    days_ahead = F.explode(F.sequence(F.lit(start), F.lit(start + horizon - 1)))
-    weeks = (start - first) // WEEK
-    if weeks < WEEKS_FOR_A_PATTERN:
-        mean = total(F.when(day < start, F.col("units"))) / max(start - first, 1)
-        flat = daily.groupBy("category").agg(F.greatest(mean, F.lit(0.0)).alias("forecast_units"))
-        return flat.withColumn("day", days_ahead)
+    day, past = F.col("day"), np.arange(min(first, start - 1), start)
+    known, weekday = F.when(day < start, F.col("units")), F.pmod(day, F.lit(WEEK))
+    sold, moments = np.zeros(WEEK), np.zeros(WEEK)
+    for number, *sums in daily.groupBy(weekday).agg(total(known), total(known * (day - past.mean()))).collect():
+        sold[number], moments[number] = sums
+    factors = _weekday_factors(past, sold, moments)
 
-    # Regressing whole weeks on their number keeps the weekly rhythm out of the trend.
-    known = F.when(day.between(start - weeks * WEEK, start - 1), F.col("units"))
-    week = F.floor((day - start) / WEEK) + (weeks + 1) / 2
-    week_variation = WEEK * weeks * (weeks**2 - 1) / 12
+    # Weighing each day by its factor keeps the weekly rhythm out of the trend.
+    weights = factors[past % WEEK]
+    centre = np.average(past, weights=weights)
     trends = daily.groupBy("category").agg(
-        (total(known) / (weeks * WEEK)).alias("mean"), (total(known * week) / week_variation).alias("slope")
+        (total(known) / weights.sum()).alias("level"),
+        (total(known * (day - centre)) / (weights @ (past - centre) ** 2 + TREND_PENALTY)).alias("slope"),
     )
-    weekday = F.pmod(day, F.lit(WEEK))
-    by_weekday = dict(daily.groupBy(weekday).agg(total(known)).collect())
-    sold = [max(by_weekday.get(number, 0), 0) for number in range(WEEK)]
-    factors = [WEEK * count / sum(sold) if any(sold) else 1.0 for count in sold]
-    expected = (F.col("mean") + F.col("slope") * week) * F.get(F.lit(factors), weekday)
-    ahead = trends.withColumn("day", days_ahead)
+    expected = (F.col("level") + F.col("slope") * (day - centre)) * F.get(F.lit(factors.tolist()), weekday)
+    ahead = trends.withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(start + horizon - 1))))
     return ahead.select("category", "day", F.greatest(expected, F.lit(0.0)).alias("forecast_units"))
 
 
+def _weekday_factors(past: np.ndarray, sold: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """Each weekday's sales against the shop's trend. `moments` sums units times their days from the middle."""
+    time = past - past.mean()
+    days, times, squares = (np.bincount(past % WEEK, time**power, WEEK) for power in range(3))
+    mean_time = times / np.maximum(days, 1)
+    # The trend comes from comparing days of the same weekday, so the rhythm cannot pass for growth.
+    slope = (moments - sold * mean_time).sum() / ((squares - times * mean_time).sum() + TREND_PENALTY)
+    expected = days * sold.sum() / len(past) + slope * times
+    ratios = np.divide(np.maximum(sold, 0), expected, out=np.ones(WEEK), where=expected > 0)
+    # A rhythm shows only as weekdays recur: not at all in one week, 63% after two and 98% after three.
+    trust = 1 - np.exp(-(np.maximum(days - 1, 0).mean() ** 2))
+    return 1 + trust * (ratios - 1)
+
+
 def discount_response_model(fact_orders: DataFrame) -> DataFrame:
     """Per category, the least-squares line of a sale's quantity on its discount percentage."""
     sales = fact_orders.where(F.isnotnull("quantity") & F.isnotnull("discount_pct"))

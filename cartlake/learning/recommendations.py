@@ -12,10 +12,8 @@ from cartlake.sources.scratch import materialize
 
 # A buyer's own purchases are blended with this many imaginary ones that follow the whole shop's taste.
 PRIOR_PURCHASES = 5
-# One product leads to another if they share this many baskets and the other is this share of all that is bought
-# beside it. Shares add up to 1, so no product leads to more than a hundred.
+# One product leads to another if they share this many baskets.
 RULE_BASKETS = 3
-RULE_SHARE = 0.01
 
 # A chart lists products by number of buyers: there is one per category and one for the whole shop.
 _CHART = ["whole_shop", "category"]
@@ -42,21 +40,20 @@ def product_recommendations(fact_orders: DataFrame, count: int = 10) -> DataFram
 def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
     """Each buyer's best `count` products among all those that they have not bought.
 
-    Each purchase casts one vote in two elections: over its category's products, by their popularity, and over
-    the products that it leads to, by their share. A product's score is the higher of its two tallies.
+    Each purchase shares out one vote over its category's products, by their popularity. It also leads to the
+    products that are bought beside it, each by its share of them. A product's score is the higher of its votes and
+    its strongest lead. No rule is dropped: only candidates that cannot be among a buyer's best are skipped.
     """
     purchases, rules = run_together(
         sales.sparkSession,
         lambda: materialize(sales.select(*_PURCHASE, "category").distinct()),
         lambda: materialize(_rules(sales)),
     )
-    led_to = join_on_id(purchases.select("user_id", F.col("product_id").alias("item")), rules, "item")
-    by_rules = led_to.groupBy(*_PURCHASE).agg(F.sum("share").alias("score"))
 
     # An owned product joins the candidates as a row without a score.
     unbought = (
         _by_taste(purchases, count)
-        .unionByName(by_rules)
+        .unionByName(_by_rules(purchases, rules, count))
         .unionByName(purchases.select(*_PURCHASE), allowMissingColumns=True)
         .groupBy(*_PURCHASE)
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
@@ -67,14 +64,23 @@ def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
 
 
 def _rules(sales: DataFrame) -> DataFrame:
-    """Each `item` with the `product_id`s that it leads to, and their `share`."""
+    """Each `item` with the `product_id`s that it leads to and their `share`, by one running `place`."""
     baskets = materialize(distinct_baskets(sales, "cart_id", "product_id"))
     both_ways = pair_counts(baskets, RULE_BASKETS).selectExpr(
         "together", "stack(2, item, partner, partner, item) AS (item, product_id)"
     )
-    share = F.col("together") / F.col("strength")
-    rules = join_on_id(both_ways, item_totals(baskets), "item").where(share >= RULE_SHARE)
-    return rules.select("item", "product_id", share.alias("share"))
+    rules = join_on_id(both_ways, item_totals(baskets), "item").selectExpr(
+        "item", "product_id", "together / strength AS share", "-together AS descending"
+    )
+    return scan_in_order(rules, [], ["item", "descending", "product_id"], sums={"place": F.lit(1)})
+
+
+def _by_rules(purchases: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """The leads that can be among a user's best: of each purchase the first `count`, and one per other purchase."""
+    lists = rules.groupBy("item").agg(F.min("place"), F.max("place")).toDF("product_id", "top", "end")
+    reach = join_on_id(join_on_id(purchases, lists, "product_id"), purchases.groupBy("user_id").count(), "user_id")
+    reach = reach.select("user_id", "top", F.least(F.col("top") + F.col("count") + (count - 2), "end").alias("last"))
+    return join_on_id(_each_place(reach), rules, "place").select(*_PURCHASE, F.col("share").alias("score"))
 
 
 def _by_taste(purchases: DataFrame, count: int) -> DataFrame:

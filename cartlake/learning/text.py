@@ -1,25 +1,27 @@
-"""Learning ratings and categories from whole texts with naive Bayes."""
+"""Learning ratings and categories from whole texts. No term and no class is left out, however many there are."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.text import adjacent_pairs, words
 from cartlake.learning.holdout import is_held_out
+from cartlake.operators.joins import join_on_groups
+from cartlake.operators.picking import top_per_group
 from cartlake.plans import bronze
 from cartlake.reports.reviews import RATING_SCALE
-from cartlake.session import cached
+from cartlake.sources.scratch import materialize, materialize_measured
 
-# The model is shipped to every task. Its vocabulary is sized so that it has at most this many weights.
-MODEL_WEIGHTS = 2**23
-SMALLEST_VOCABULARY = 2**10
+# Terms are hashed into this many features, which fixes the size of the rating model.
+HASHED_TERMS = 2**18
+# A term's own products are blended with this many imaginary ones that are filed like all the others.
+PRIOR_PRODUCTS = 3
 
 
 def review_rating_model(products: DataFrame) -> DataFrame:
-    """The rating that each non-empty comment suggests: its expected value given the words and word pairs."""
+    """The rating that each non-empty comment suggests: its expected value under naive Bayes on words and pairs."""
     commented = bronze.review_entries(products).where(F.col("comment") != "")
     reviews = commented.select(
         "product_id",
@@ -28,50 +30,51 @@ def review_rating_model(products: DataFrame) -> DataFrame:
         is_held_out("product_id").alias("held_out"),
         words("comment").alias("terms"),
     ).withColumn("terms", F.concat("terms", adjacent_pairs("terms")))
-    examples = reviews.where(~F.col("held_out") & F.col("rating").between(*RATING_SCALE))
-    scored, labels = _classify(reviews, examples, "rating")
+    scored = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True).transform(reviews)
+    examples = scored.where(~F.col("held_out") & F.col("rating").between(*RATING_SCALE))
 
     lowest, highest = RATING_SCALE
     expected = F.lit((lowest + highest) / 2)
-    if labels:
-        scored = scored.withColumn("chances", vector_to_array("probability"))
-        expected = sum(F.col("chances")[index] * int(label) for index, label in enumerate(labels))
+    if ratings := sorted(rating for (rating,) in examples.select("rating").distinct().collect()):
+        model = NaiveBayes(labelCol="rating", smoothing=0.05).fit(examples)
+        scored = model.transform(scored).withColumn("chances", vector_to_array("probability"))
+        expected = sum(F.col("chances")[index] * rating for index, rating in enumerate(ratings))
     predicted = F.least(F.greatest(expected, F.lit(lowest)), F.lit(highest))
     return scored.select("product_id", "review_no", "rating", "held_out", predicted.alias("predicted_rating"))
 
 
 def product_category_model(products: DataFrame) -> DataFrame:
-    """The category that each product's title, description and tags suggest, beside the one that it has."""
+    """The category that each product's title, description and tags suggest, beside the one that it has.
+
+    Each distinct word votes for the category that it says most about. The model is a table with a row per word, and
+    is applied by a join, so its cost does not grow with the number of categories. A product without a telling
+    word gets the commonest category.
+    """
     described = products.select(
         F.col("id").alias("product_id"),
         "category",
         is_held_out("id").alias("held_out"),
-        words(F.concat_ws(" ", "title", "description", "tags")).alias("terms"),
+        F.array_distinct(words(F.concat_ws(" ", "title", "description", "tags"))).alias("terms"),
     )
-    scored, labels = _classify(described, described.where(~F.col("held_out") & F.isnotnull("category")), "category")
-    predicted = F.get(F.lit(labels), F.col("prediction").cast("int")) if labels else F.lit(None).cast("string")
-    return scored.select("product_id", "category", "held_out", predicted.alias("predicted_category"))
-
+    described = materialize(described)
+    examples = described.where(~F.col("held_out") & F.isnotnull("category"))
+    commonest = examples.groupBy("category").count().orderBy(F.desc("count"), "category").first()
 
-def _classify(texts: DataFrame, examples: DataFrame, target: str) -> tuple[DataFrame, list[str]]:
-    """Learn `target` from the `terms` of the examples, and add `probability` and `prediction` to all texts.
-
-    Also returns the labels that those columns index. Without examples there are none, and nothing is added.
-    """
-    with cached(examples.select("terms", F.col(target).cast("string").alias("target"))) as training:
-        label_count = training.agg(F.countDistinct("target")).first()[0]
-        if not label_count:
-            return texts, []
-        if MODEL_WEIGHTS // label_count < SMALLEST_VOCABULARY:
-            raise ValueError(f"{target} has {label_count} values, too many to be learnt as classes")
-        indexer = StringIndexer(inputCol="target", outputCol="label").fit(training)
-        counter = CountVectorizer(
-            inputCol="terms", outputCol="features", binary=True, vocabSize=MODEL_WEIGHTS // label_count
-        )
-        model = Pipeline(stages=[counter, NaiveBayes(smoothing=0.5)]).fit(_never_empty(indexer.transform(training)))
-    return model.transform(_never_empty(texts)), list(indexer.labelsArray[0])
+    terms = described.select("product_id", F.explode("terms").alias("term"))
+    tallies = join_on_groups(terms, _votes(examples), ["term"]).groupBy("product_id", F.col("category").alias("choice"))
+    winners = top_per_group(tallies.agg(F.sum("vote").alias("votes")), ["product_id"], [F.desc("votes"), "choice"], 1)
+    predicted = F.coalesce("choice", F.lit(commonest and commonest.category)).alias("predicted_category")
+    return described.join(winners, "product_id", "left").select("product_id", "category", "held_out", predicted)
 
 
-def _never_empty(texts: DataFrame) -> DataFrame:
-    """Give every text one common term, so that there is a vocabulary even if no text has a word."""
-    return texts.withColumn("terms", F.array_append("terms", "*"))
+def _votes(examples: DataFrame) -> DataFrame:
+    """Per `term`, the `category` that adds most to its information about all categories, and that amount as `vote`."""
+    uses = examples.select("category", F.explode("terms").alias("term")).groupBy("term", "category").count()
+    uses, measured = materialize_measured(uses, overall=F.sum("count"))
+    terms, categories = (uses.groupBy(name).agg(F.sum("count").alias(f"of_{name}")) for name in ("term", "category"))
+    uses = join_on_groups(join_on_groups(uses, terms, ["term"]), categories, ["category"])
+    usual = F.col("of_category") / (measured["overall"] or 1)
+    given_term = (F.col("count") + PRIOR_PRODUCTS * usual) / (F.col("of_term") + PRIOR_PRODUCTS)
+    # Whole millionths add up to the same tally in any order.
+    votes = uses.select("term", "category", F.floor(1e6 * given_term * F.log(given_term / usual)).alias("vote"))
+    return top_per_group(votes.where("vote > 0"), ["term"], [F.desc("vote"), "category"], 1).drop("rank")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.text import adjacent_pairs, clauses, words
+from cartlake.functions.text import clauses, words
 from cartlake.operators.joins import join_on_groups
 from cartlake.operators.picking import top_per_group
 from cartlake.reports.reviews import HIGH_RATING, LOW_RATING, RATING_SCALE
@@ -15,8 +15,8 @@ FILLER_WORDS = (
     "was were with"
 ).split()
 
-# A longer clause counts in full, but goes by its key words: repeating it for each pair would be quadratic.
-LONGEST_THEME_WORDS = 12
+# How many neighbouring content words may form a theme's key.
+KEY_LENGTHS = (1, 2, 3)
 
 _SIDE = ["category", "sentiment"]
 
@@ -24,11 +24,13 @@ _SIDE = ["category", "sentiment"]
 def review_themes(reviews: DataFrame, count: int = 5, minimum_reviews: int = 2) -> DataFrame:
     """Per category, the remarks that most set its praise (rated 4 or 5) and its complaints (1 or 2) apart.
 
-    Clauses belong together if they share `key_words`: two neighbouring content words, such as "delivery
-    poor". The commonest of those clauses names the `theme`. `reviews` counts the reviews on its side that
-    mention it, `share` relates them to all reviews there, and `avg_rating` is their mean. Themes are ranked
-    by `strength`, the log-likelihood ratio between the two sides (Dunning, 1993), which is high only for
-    what is both frequent and one-sided.
+    Clauses of any length belong together if they share `key_words`: one to three neighbouring content words, such
+    as "disappointed" or "delivery poor". Their commonest wording is the `theme`. `reviews` counts the reviews on its
+    side that mention it, `share` relates them to all reviews there, and `avg_rating` is their mean.
+
+    `strength` is the log-likelihood ratio between the two sides (Dunning, 1993), which is high only for what is both
+    frequent and one-sided. For the ranking it is discounted steeply by how little of its clauses a key covers, so
+    that a whole remark beats its fragments.
     """
     lowest, highest = RATING_SCALE
     rating = F.col("product_rating")
@@ -56,34 +58,47 @@ def review_themes(reviews: DataFrame, count: int = 5, minimum_reviews: int = 2)
         .withColumns({"strength": strength, "share": own / on_side, "avg_rating": F.col("points") / own})
         .where((own >= minimum_reviews) & (F.col("share") >= overall / on_both_sides))
     )
-    order = [F.desc("strength"), F.desc("reviews"), "key_words"]
-    distinct = top_per_group(scored, [*_SIDE, "theme"], order, 1)
+    order = [F.desc(F.col("strength") * F.col("coverage") ** 4), F.desc("reviews"), F.desc("coverage"), "key_words"]
+    distinct = top_per_group(scored, [*_SIDE, "usual_clause"], order, 1)
     return top_per_group(distinct, _SIDE, order, count).select(
         *_SIDE, "rank", "theme", "key_words", "reviews", "share", "avg_rating", "strength"
     )
 
 
 def _mentions(comments: DataFrame) -> DataFrame:
-    """Per side and pair of key words: the reviews that mention it, their rating points, and its usual clause."""
+    """Per side and key: the reviews that mention it, their rating points, its usual wording and its coverage."""
+    fillers = f"(?:(?:{'|'.join(FILLER_WORDS)}) )*+"
 
     def described(clause: Column) -> Column:
-        content = F.filter(clause, lambda word: ~word.isin(FILLER_WORDS))
-        name = F.when(F.array_size(clause) <= LONGEST_THEME_WORDS, F.array_join(clause, " "))
-        return F.struct(name.alias("clause"), content.alias("content"))
+        """A phrase is a content word with the fillers before it."""
+        parts = (F.regexp_extract_all(clause, F.lit(rf"\G{fillers}(\S+) "), group) for group in (0, 1))
+        return F.struct(F.xxhash64(clause).alias("clause"), next(parts).alias("phrases"), next(parts).alias("content"))
+
+    def keys_of(length: int) -> Column:
+        def key(_: Column, place: Column) -> Column:
+            return F.struct(
+                F.array_join(F.slice("content", place + 1, length), " ").alias("key_words"),
+                F.trim(F.array_join(F.slice("phrases", place + 1, length), "")).alias("theme"),
+                F.ceil(1e6 * length / F.size("content")).alias("covered"),
+            )
+
+        return F.transform(F.slice("content", length, F.size("content")), key)
 
-    parts = F.transform(F.array_distinct(F.transform(clauses("comment"), words)), described)
-    mention = [*_SIDE, "key_words"]
-    # A comment that repeats itself mentions a pair once. Its digest stands in for its text in the shuffle.
+    spaced = F.transform(clauses("comment"), lambda clause: F.concat(F.array_join(words(clause), " "), F.lit(" ")))
+    mention, comment = [*_SIDE, "key_words"], ["comment_key", "reviews", "points"]
+    # A comment that repeats itself mentions a key once. Its digest stands in for its text in the shuffle.
     per_comment = (
         comments.withColumn("comment_key", F.unhex(F.md5("comment")))
-        .select("*", F.inline(parts))
-        .withColumn("key_words", F.explode(adjacent_pairs("content")))
-        .groupBy(*mention, "comment_key", "reviews", "points")
-        .agg(F.min(F.coalesce("clause", "key_words")).alias("clause"))
+        .select(*_SIDE, *comment, F.inline(F.transform(F.array_distinct(spaced), described)))
+        .select(*_SIDE, *comment, "clause", F.inline(F.concat(*map(keys_of, KEY_LENGTHS))))
+        .groupBy(*mention, *comment)
+        .agg(F.max(F.struct("covered", "theme", "clause")).alias("use"))
+        .withColumn("millionths", F.col("use.covered") * F.col("reviews"))
     )
-    sums = [F.sum(name).alias(name) for name in ("reviews", "points")]
-    commonest = F.min_by("clause", F.struct(F.negative("reviews"), "clause")).alias("theme")
-    return per_comment.groupBy(*mention, "clause").agg(*sums).groupBy(*mention).agg(commonest, *sums)
+    sums = [F.sum(name).alias(name) for name in ("reviews", "points", "millionths")]
+    commonest = F.max_by("use", F.struct("reviews", "use")).alias("use")
+    totals = per_comment.groupBy(*mention, "use").agg(*sums).groupBy(*mention).agg(commonest, *sums)
+    return totals.selectExpr("*", "use.theme", "use.clause AS usual_clause", "millionths / 1e6 / reviews AS coverage")
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:

@@ -49,7 +49,7 @@ def pair_counts(baskets: DataFrame, minimum: int, tile: int = TILE) -> DataFrame
     """
     ordinary, large = _by_size(baskets, tile)
     if large.isEmpty():
-        return _count_pairs(_pairs(ordinary)).where(F.col("together") >= minimum)
+        return _count_pairs(_ascending_pairs(ordinary)).where(F.col("together") >= minimum)
 
     members = memberships(large)
     copies_so_far = F.sum("copies").over(Window.partitionBy("item").orderBy("rank"))
@@ -60,7 +60,7 @@ def pair_counts(baskets: DataFrame, minimum: int, tile: int = TILE) -> DataFrame
         .select("item", "basket_id", "copies")
     )
     remainder = _without(members, set_aside)
-    found = materialize(_count_pairs(_pairs(ordinary.unionByName(_tiles(remainder, remainder, tile)))))
+    found = materialize(_count_pairs(_ascending_pairs(ordinary).union(_pairs(_tiles(remainder, remainder, tile)))))
 
     def shared_set_aside(own: str, other: str) -> DataFrame:
         candidates = join_on_id(found.drop("together"), set_aside.withColumnRenamed("item", own), own)
@@ -77,7 +77,7 @@ def partner_counts(baskets: DataFrame, tile: int = TILE) -> DataFrame:
     An item's largest basket contributes its size; only partners from outside that basket are listed.
     """
     ordinary, large = _by_size(baskets, tile)
-    once = _pairs(ordinary).where(F.col("item") < F.col("partner")).select("item", "partner").distinct()
+    once = _ascending_pairs(ordinary).select("item", "partner").distinct()
     partners = once.selectExpr("stack(2, item, partner, partner, item) AS (item, partner)")
     if large.isEmpty():
         return partners.groupBy("item").agg(F.count("*").alias("partners"))
@@ -93,9 +93,9 @@ def partner_counts(baskets: DataFrame, tile: int = TILE) -> DataFrame:
 
 
 def _by_size(baskets: DataFrame, tile: int) -> tuple[DataFrame, DataFrame]:
-    """The ordinary baskets, each as a single tile, and the large baskets."""
+    """The ordinary baskets and the large ones."""
     fits = F.array_size("items") <= tile
-    return baskets.where(fits).select("copies", "items", F.col("items").alias("partners")), baskets.where(~fits)
+    return baskets.where(fits), baskets.where(~fits)
 
 
 def _largest_baskets(members: DataFrame, count: int) -> DataFrame:
@@ -118,6 +118,11 @@ def _tiles(items: DataFrame, partners: DataFrame, tile: int) -> DataFrame:
     return tiles.repartition(tasks, "basket_id", F.get("items", 0), F.get("partners", 0)).drop("basket_id")
 
 
+def _ascending_pairs(baskets: DataFrame) -> DataFrame:
+    per_item = baskets.select("copies", "items", F.posexplode("items").alias("place", "item"))
+    return per_item.selectExpr("copies", "item", "explode(slice(items, place + 2, size(items))) AS partner")
+
+
 def _pairs(tiles: DataFrame) -> DataFrame:
     per_item = tiles.select("copies", "partners", F.explode("items").alias("item"))
     return per_item.select("copies", "item", F.explode("partners").alias("partner"))

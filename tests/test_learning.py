@@ -77,7 +77,7 @@ def test_recommendations_equal_scoring_every_product(spark):
     for user, products in owned.items():
         taste, led_to = Counter(category[product] for product in products), Counter()
         for own in (partners[product] for product in products):
-            led_to.update({other: n / own.total() for other, n in own.items() if n >= 3 and n / own.total() >= 0.01})
+            led_to |= Counter({other: n / own.total() for other, n in own.items() if n >= 3})
         per_buyer = {name: taste[name] / size + 5 / sizes.total() for name, size in sizes.items()}
         scores = {
             product: max(count * per_buyer[category[product]], led_to[product])
@@ -174,8 +174,16 @@ def test_the_forecast_follows_growth_and_the_week_without_seeing_the_backtest(sp
     assert list(disturbed.forecast_units[:28]) == pytest.approx(list(forecast.forecast_units[:28]))
 
 
-def test_a_short_history_is_forecast_by_its_mean(spark):
-    assert list(forecast_of(spark, [4, 8]).forecast_units) == [0.0] * 28 + [6.0] * 28
+@pytest.mark.parametrize("days", [35, 45])
+def test_steady_growth_beats_the_mean_after_a_short_history(spark, days):
+    sold = [1000 + 100 * day for day in range(days)]
+    backtest = forecast_of(spark, sold)[:28]
+    assert rmse(backtest.forecast_units - backtest.actual_units) <= 0.9 * rmse(np.mean(sold[:-28]) - sold[-28:])
+
+
+def test_two_days_of_history_give_nearly_their_mean(spark):
+    forecast = forecast_of(spark, [4, 8]).forecast_units
+    assert list(forecast[:28]) == [0.0] * 28 and 6 < forecast[28] < 6.2
 
 
 def test_the_backtest_beats_each_category_mean(spark, larger_sample_dir):
@@ -239,6 +247,12 @@ def test_the_end_of_a_long_text_counts_and_held_out_labels_do_not(spark):
     assert values(scored, "product_id", "predicted_category") == [(1, "tea"), (2, "pans"), (5, "tea"), (10, "pans")]
 
 
+def test_thousands_of_categories_are_each_learnt_from_their_rarest_word(spark):
+    products = [{"id": 5 * n + 1, "category": f"kind {n}", "title": f"a common product x{n}"} for n in range(9000)]
+    scored = text.product_category_model(frame(spark, "landing_products", products))
+    assert scored.where("category = predicted_category").count() == 9000
+
+
 def test_text_models_without_examples_or_words(spark):
     unseen_only = frame(spark, "landing_products", [{"id": 5, "category": "tea", "reviews": [{"comment": "fine"}]}])
     assert values(text.product_category_model(unseen_only), "predicted_category") == [(None,)]
@@ -265,6 +279,17 @@ def test_themes_are_what_sets_praise_and_complaints_apart(spark):
     ]
 
 
+def test_a_single_content_word_can_be_a_theme(spark):
+    # The comments are made up for the test.
+    comments = [("tea", 5, "Very satisfied!"), ("tea", 1, "Very disappointed!"), ("tea", 2, "It was broken.")] * 50
+    reviews = frame(spark, "category STRING, product_rating INT, comment STRING", comments)
+    assert values(themes.review_themes(reviews), "sentiment", "theme", "reviews") == [
+        ("complaint", "it was broken", 50),
+        ("complaint", "very disappointed", 50),
+        ("praise", "very satisfied", 50),
+    ]
+
+
 def test_a_theme_is_found_at_the_end_of_one_endless_clause(spark):
     # The rambling comments are made up for the test.
     comments = [("tea", 1, " ".join(f"{letter}{n}" for n in range(30_000)) + " lid leaks") for letter in "xy"]
