@@ -11,10 +11,13 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 MICROS_PER_SECOND = 1_000_000
 
-_YEAR_MONTH_DAY = r"^\s*\d{4}-\d\d?-\d\d?"
+_YEAR_MONTH_DAY = r"^\s*\d{4}-\d\d?-\d\d?(?:[T ]\d\d:\d\d[\d:.,Z+-]*)?\s*$"
 _COMPLETE_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)$"
-# Groups: day, hour and minute, seconds, zone.
-_INSTANT = r"^\s*(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\s*$"
+# With or without separators. Groups: year, dash, month, day, hour, minute, seconds, zone.
+_INSTANT = (
+    r"^\s*(\d{4})(-?)(\d\d)\2(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\s*$"
+)
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -34,13 +37,9 @@ def parse_instant(text: ColumnOrName) -> Column:
     def part(group: int, default: str) -> Column:
         return F.regexp_replace(F.regexp_extract(text, _INSTANT, group), "^$", default)
 
-    spelled_out = F.concat(
-        F.regexp_extract(text, _INSTANT, 1),
-        F.lit("T"),
-        part(2, "00:00"),
-        F.translate(part(3, ":00"), ",", "."),
-        part(4, "Z"),
-    )
+    day = F.regexp_replace(text, _INSTANT, "$1-$3-$4T")
+    time = F.concat_ws(":", part(5, "00"), part(6, "00"), F.translate(part(7, "00"), ",", "."))
+    spelled_out = F.concat(day, time, part(8, "Z"))
     complete = F.when(text.rlike(_COMPLETE_INSTANT), text).when(text.rlike(_INSTANT), spelled_out)
     return complete.try_cast("timestamp")
 

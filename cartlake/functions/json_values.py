@@ -1,13 +1,32 @@
 """Typed access to JSON texts and to the VARIANT values parsed from them."""
 
-import math
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType
 
 from cartlake.functions.columns import ColumnOrName
 
+# Options under which Spark's JSON reader takes standard JSON only, but of any size and depth.
+ANY_VALID_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+
+JSON_INTEGER = "-?(0|[1-9][0-9]*)"
+_JSON_NUMBER = rf"^{JSON_INTEGER}(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
+_NUMBER_TYPE = re.compile(r"\b(INT|BIGINT|DOUBLE)\b", re.IGNORECASE)
+
+
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether a text is exactly one JSON object. Its own hash, parsed right after it, proves that nothing follows."""
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(sealed, "ARRAY<STRUCT<_seal: BIGINT>>", ANY_VALID_JSON)
+    return F.coalesce(F.rlike(text, F.lit(r"^\s*\{")) & (F.get(parsed, 1)["_seal"] == seal), F.lit(False))
+
 
 def strict_integer(value: ColumnOrName) -> Column:
     """A VARIANT that is written as a 64-bit integer. Fractions, quoted numbers and booleans give null."""
@@ -16,7 +35,7 @@ def strict_integer(value: ColumnOrName) -> Column:
 
 def number_under(text: ColumnOrName, key: str) -> Column:
     """The number under a top-level key of a JSON object. Quoted numbers and booleans give null."""
-    return F.from_json(text, f"{key} DOUBLE", {"allowNonNumericNumbers": "false"})[key]
+    return F.from_json(text, f"{key} DOUBLE", ANY_VALID_JSON)[key]
 
 
 def on_one_line(text: ColumnOrName) -> Column:
@@ -25,32 +44,34 @@ def on_one_line(text: ColumnOrName) -> Column:
 
 
 def key_count(text: ColumnOrName) -> Column:
-    """The number of top-level keys in the text of a JSON object."""
-    return F.array_size(F.json_object_keys(text))
+    """The number of distinct top-level keys in the text of a JSON object; null beyond a thousand levels of nesting."""
+    return F.array_size(F.array_distinct(F.json_object_keys(text)))
 
 
-def finite_only(typed: ColumnOrName, schema: str) -> Column:
-    """Null the doubles, at any depth of a struct, that a cast has made from words such as "NaN" or "Infinity"."""
-    declared = DataType.fromDDL(schema)
-    # As a lambda argument the struct is evaluated once, however many fields refer to it.
-    return F.transform(F.array(typed), lambda value: _finite(value, declared))[0]
+def numbers_as_text(schema: str) -> str:
+    """The struct type of a schema, with text in place of its numbers."""
+    return f"STRUCT<{_NUMBER_TYPE.sub('STRING', schema)}>"
 
 
-def _finite(value: Column, declared: DataType) -> Column:
-    if isinstance(declared, DoubleType):
-        return F.when(F.abs(value) < math.inf, value)
-    if isinstance(declared, ArrayType):
-        return F.transform(value, lambda item: _finite(item, declared.elementType))
-    checked = value
-    for field in declared.fields:
-        if _holds_double(field.dataType):
-            checked = checked.withField(field.name, _finite(value[field.name], field.dataType))
-    return checked
+def with_numbers(struct: str, schema: str) -> Column:
+    """Give a column of the type `numbers_as_text(schema)` its numbers, at any depth.
 
+    Only what JSON's grammar calls a number is one, quoted or not. Any other value, a number too large for its
+    field, and a fraction in an integer field give null.
+    """
+    return F.expr(_typed(struct, DataType.fromDDL(schema)))
 
-def _holds_double(declared: DataType) -> bool:
-    if isinstance(declared, StructType):
-        return any(_holds_double(field.dataType) for field in declared.fields)
+
+def _typed(value: str, declared: DataType, depth: int = 0) -> str:
+    if not _NUMBER_TYPE.search(declared.simpleString()):
+        return value
+    is_number, double = f"{value} RLIKE r'{_JSON_NUMBER}'", f"try_cast({value} AS DOUBLE)"
+    if isinstance(declared, DoubleType):
+        return f"IF({is_number} AND abs({double}) < double('Infinity'), {double}, NULL)"
+    if isinstance(declared, IntegralType):
+        whole = f"try_cast(try_cast({value} AS DECIMAL(38, 0)) AS {declared.simpleString()})"
+        return f"IF({is_number} AND {double} % 1 = 0, {whole}, NULL)"
     if isinstance(declared, ArrayType):
-        return _holds_double(declared.elementType)
-    return isinstance(declared, DoubleType)
+        return f"transform({value}, item{depth} -> {_typed(f'item{depth}', declared.elementType, depth + 1)})"
+    fields = (f"'{field.name}', {_typed(f'{value}.{field.name}', field.dataType, depth)}" for field in declared)
+    return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"

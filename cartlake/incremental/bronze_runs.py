@@ -1,8 +1,9 @@
 """Bronze as a history of daily runs: loading new days, reprocessing old ones and reading the past."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import timedelta
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from cartlake.functions.dates import run_date_of, run_date_start
 from cartlake.operators.joins import join_on_groups
 from cartlake.operators.picking import latest_per_key
 from cartlake.plans import bronze
-from cartlake.session import run_together
+from cartlake.session import cached, run_together
 from cartlake.sources import files, tables
 from cartlake.sources.tables import RUN_DATE
 
@@ -35,6 +36,28 @@ def _arrived_between(feed: DataFrame, first: int, last: int) -> DataFrame:
     return feed.where((arrived >= run_date_start(first)) & (arrived < run_date_start(last) + timedelta(days=1)))
 
 
+def _outside_longest_streak(feed: DataFrame, run_dates: set[int]) -> DataFrame:
+    """Leave out the longest run of consecutive days among `run_dates`, so that their files are skipped."""
+    numbered = enumerate(sorted(map(run_date_start, run_dates)))
+    streaks = [[day for _, day in streak] for _, streak in groupby(numbered, lambda pair: pair[1] - timedelta(pair[0]))]
+    if not streaks:
+        return feed
+    longest, arrived = max(streaks, key=len), F.col("landed_at")
+    return feed.where((arrived < longest[0]) | (arrived >= longest[-1] + timedelta(days=1)))
+
+
+def _fan_out(
+    entity: str, feed: DataFrame, bronze_root: str, names: Iterable[str], write: Callable[[str, DataFrame], None]
+) -> None:
+    """Deduplicate and mask a feed once, and call `write` with each named table and its rows."""
+    spark = feed.sparkSession
+    delivery = ["fetch_seq", "landed_at"]
+    masked = bronze.masked_documents(entity, feed, tables.reviews_are_masked(spark, bronze_root), delivery)
+    with cached(_daily(masked)) as daily:
+        daily.count()
+        run_together(spark, *(partial(write, name, bronze.table_of_masked(name, daily, [RUN_DATE])) for name in names))
+
+
 def append_new_days(
     spark: SparkSession, feeds: Mapping[str, DataFrame], bronze_root: str, through: int
 ) -> dict[str, list[int]]:
@@ -43,23 +66,27 @@ def append_new_days(
     A day is loaded once, so `through` must be a day whose arrivals are complete. Tables keep their own
     progress: after a stop, the next run loads what each one still lacks.
     """
-    found = run_together(spark, *(partial(arrival_days, feed) for feed in feeds.values()))
-    closed = {entity: {day for day in days if day <= through} for entity, days in zip(feeds, found)}
-
-    def load(table: str) -> list[int]:
-        entity, flatten = bronze.TABLES[table]
-        folder = files.join(bronze_root, table)
-        days = sorted(closed[entity] - tables.stored_run_dates(spark, folder))
-        if days:
-            fresh = _arrived_between(feeds[entity], days[0], days[-1]).where(run_date_of("landed_at").isin(days))
-            tables.write_runs(flatten(_daily(fresh), [RUN_DATE]), folder)
+
+    def load(entity: str) -> dict[str, list[int]]:
+        folders = {table: files.join(bronze_root, table) for table in bronze.tables_of(entity)}
+        stored = {table: tables.stored_run_dates(spark, folder) for table, folder in folders.items()}
+        feed = _outside_longest_streak(feeds[entity], set.intersection(*stored.values()))
+        closed = {day for day in arrival_days(feed) if day <= through}
+        lacking = {table: sorted(closed - days) for table, days in stored.items()}
+
+        def write(table: str, rows: DataFrame) -> None:
+            tables.write_runs(rows.where(F.col(RUN_DATE).isin(lacking[table])), folders[table])
             # A day whose documents gave this table no rows is loaded too.
-            for day in set(days) - tables.stored_run_dates(spark, folder):
-                files.touch(spark, files.join(tables.run_folder(folder, day), tables.SUCCESS_MARKER))
-        return days
+            for day in set(lacking[table]) - tables.stored_run_dates(spark, folders[table]):
+                files.touch(spark, files.join(tables.run_folder(folders[table], day), tables.SUCCESS_MARKER))
+
+        if days := sorted(set().union(*lacking.values())):
+            fresh = _arrived_between(feed, days[0], days[-1]).where(run_date_of("landed_at").isin(days))
+            _fan_out(entity, fresh, bronze_root, filter(lacking.get, lacking), write)
+        return lacking
 
-    names = [table for table, (entity, _) in bronze.TABLES.items() if entity in feeds]
-    return dict(zip(names, run_together(spark, *(partial(load, table) for table in names))))
+    loaded = run_together(spark, *(partial(load, entity) for entity in feeds))
+    return {table: days for per_table in loaded for table, days in per_table.items()}
 
 
 def reprocess_runs(
@@ -75,19 +102,22 @@ def reprocess_runs(
     A run whose archived documents give a table no rows is emptied. A run that the archive does not hold at all
     is kept, since it could not be rebuilt, and so is every run outside the range.
     """
+    names = set(names)
 
-    def rebuild(table: str) -> None:
-        entity, flatten = bronze.TABLES[table]
-        folder = files.join(bronze_root, table)
+    def rebuild(entity: str) -> None:
         archived = _arrived_between(feeds[entity], first, last)
-        rows = flatten(_daily(archived), [RUN_DATE])
-        tables.write_runs(rows, folder)
-        stored = {day for day in tables.stored_run_dates(spark, folder) if first <= day <= last}
-        if not_rewritten := stored - arrival_days(flatten(archived, ["landed_at"])):
-            for day in not_rewritten & arrival_days(archived):
+        days = arrival_days(archived)
+
+        def write(table: str, rows: DataFrame) -> None:
+            folder = files.join(bronze_root, table)
+            tables.write_runs(rows, folder)
+            rewritten = {day for (day,) in rows.select(RUN_DATE).distinct().collect()}
+            for day in (days - rewritten) & tables.stored_run_dates(spark, folder):
                 tables.write_table(rows.drop(RUN_DATE).limit(0), tables.run_folder(folder, day), "overwrite")
 
-    run_together(spark, *(partial(rebuild, table) for table in names))
+        _fan_out(entity, archived, bronze_root, names.intersection(bronze.tables_of(entity)), write)
+
+    run_together(spark, *(partial(rebuild, entity) for entity in {bronze.TABLES[table].entity for table in names}))
 
 
 def store_cart_history(landed: DataFrame, landed_run_date: int, feed: DataFrame, bronze_root: str) -> None:

@@ -17,10 +17,13 @@ _SETTLED = "_SETTLED"
 def mask_stored_reviews(spark: SparkSession, bronze_root: str) -> list[int]:
     """Rewrite every run of `bronze_reviews` that still holds unmasked rows. Returns their run dates.
 
+    The table stays masked: every job that loads or reprocesses it afterwards hashes the addresses too.
+
     A run folder cannot be swapped atomically, so a complete masked copy is stored first and dropped
     only when all folders are in place. After a stop, run the job again before loading more reviews: it
     restores from that copy whatever the swap had removed.
     """
+    tables.require_masked_reviews(spark, bronze_root)
     table, copies = files.join(bronze_root, "bronze_reviews"), files.join(bronze_root, _COPIES)
     for name in files.names(spark, copies):
         _restore_lost_runs(spark, files.join(copies, name), table)

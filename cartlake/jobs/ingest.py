@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from cartlake import schemas
 from cartlake.plans import landing
 from cartlake.session import cached, run_together
-from cartlake.sources import files
+from cartlake.sources import files, scratch
 from cartlake.sources.keyed import KeyedTable
-from cartlake.sources.landing import read_lines, write_lines
+from cartlake.sources.landing import read_lines
 
 log = logging.getLogger(__name__)
 
+DOCUMENTS_PER_RANGE = 100_000
+
+_RANGE = "from_id"
+_LOWEST_ID = -(2**63)
 _DOCUMENTS = "entity STRING, id BIGINT, fetch_seq BIGINT, fetched_at TIMESTAMP, document STRING"
 _RECEIPTS = """
     fetch_seq BIGINT, entity STRING, fetched_at TIMESTAMP, status INT, outcome STRING, position INT, id BIGINT,
@@ -41,11 +45,15 @@ class LandingArea:
     `_documents` holds each document with the fetch that brought it, so a late older response never
     replaces a newer one. `_receipts` holds one row per response element. Taking a response twice
     changes neither.
+
+    An entity's folder is divided into ranges of ids, `from_id=N`. One in `documents_per_range` ids, chosen by its
+    hash, starts a range, so ranges split by themselves as they grow, however the ids are spaced.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, documents_per_range: int = DOCUMENTS_PER_RANGE):
         self.spark = spark
         self.root = root
+        self.documents_per_range = documents_per_range
         self.documents = KeyedTable(spark, files.join(root, "_documents"), _DOCUMENTS, ["entity", "id"])
         self.receipts = KeyedTable(spark, files.join(root, "_receipts"), _RECEIPTS, ["fetch_seq"])
 
@@ -53,20 +61,42 @@ class LandingArea:
         """Split responses, record what became of each, and store the documents that are newer."""
         if self.documents.last_commit() < 0:
             self._adopt_existing_folders()
-        with cached(landing.split_responses(responses)) as elements:
+        with scratch.scope(self.spark), cached(landing.split_responses(responses)) as elements:
             unusable = F.when(_is_rejection(), F.coalesce("document", F.lit("null"))).otherwise(F.col("failed_body"))
             receipts = elements.withColumn("unusable_text", unusable).drop("document", "failed_body").distinct()
             newer = self.documents.newer(landing.winning_documents(elements))
             run_together(self.spark, partial(self.receipts.replace, receipts), partial(self.documents.replace, newer))
 
     def publish(self) -> None:
-        """Rewrite the JSON folders from the stored documents. Publishing again repairs a stopped attempt."""
+        """Rewrite the ranges whose documents have changed since the last time. This repairs a stopped attempt."""
         if self.documents.last_commit() < 0:
             raise ValueError(f"{self.root} has taken no responses, and publishing would empty its folders")
         self._refuse_foreign_files()
-        current = self.documents.read()
-        writes = [partial(write_lines, current, self.root, entity, "overwrite") for entity in schemas.ENTITIES]
-        run_together(self.spark, *writes)
+        markers, commit = files.join(self.root, "_published"), self.documents.last_commit()
+        published = max(map(int, files.names(self.spark, markers)), default=-1)
+        changed, current = self.documents.keys_changed_after(published), self.documents.read()
+        starts_a_range = F.xxhash64("id") % self.documents_per_range == 0
+        new_starts = changed.where(starts_a_range).collect()
+
+        def publish_entity(entity: str) -> None:
+            folder, is_own = files.join(self.root, entity), F.col("entity") == entity
+            starts = {int(name.split("=")[1]) for name in files.names(self.spark, folder) if name.startswith(_RANGE)}
+            starts = sorted({_LOWEST_ID, *starts, *(row.id for row in new_starts if row.entity == entity)})
+            lines = current.where(is_own).withColumn(_RANGE, _range_start(F.col("id"), starts))
+            if published >= 0:
+                # A new range takes its documents from the range before it, which is thus rewritten too.
+                before = F.when(starts_a_range & (F.col("id") > _LOWEST_ID), F.col("id") - 1).otherwise(F.col("id"))
+                ids = changed.where(is_own).select(F.explode(F.array("id", before)).alias("id"))
+                touched = [start for (start,) in ids.select(_range_start(F.col("id"), starts)).distinct().collect()]
+                if not touched:
+                    return
+                last_id = next((start - 1 for start in starts if start > max(touched)), ~_LOWEST_ID)
+                lines = lines.where(F.col("id").between(min(touched), last_id) & F.col(_RANGE).isin(touched))
+            writer = lines.select("document", _RANGE).write.mode("overwrite").partitionBy(_RANGE)
+            writer.option("partitionOverwriteMode", "dynamic" if published >= 0 else "static").text(folder)
+
+        run_together(self.spark, *(partial(publish_entity, entity) for entity in schemas.ENTITIES))
+        files.touch(self.spark, files.join(markers, str(commit), "_DONE"))
 
     def failed_responses(self) -> DataFrame:
         """The responses that landed nothing, with the reason and the body."""
@@ -96,7 +126,7 @@ class LandingArea:
         """Publishing replaces whole folders, so they must hold nothing but the parts that Spark wrote."""
         for entity in schemas.ENTITIES:
             for name in files.names(self.spark, files.join(self.root, entity)):
-                if not name.startswith(("part-", "_", ".")):
+                if not name.startswith(("part-", f"{_RANGE}=", "_", ".")):
                     raise ValueError(f"{self.root} holds the foreign file {entity}/{name}; compact it into a new root")
 
     def _adopt_existing_folders(self) -> None:
@@ -113,6 +143,17 @@ class LandingArea:
         self.documents.overwrite(found.select("entity", "id", "document"))
 
 
+def _range_start(identifier: Column, starts: list[int]) -> Column:
+    """The greatest of the sorted `starts` that is not above the id, by binary search."""
+    table = F.from_json(F.lit(str(starts)), "ARRAY<BIGINT>")
+    steps = F.lit([2**power for power in reversed(range(len(starts).bit_length()))])
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(table, place + step) <= identifier, place + step).otherwise(place)
+
+    return F.get(table, F.aggregate(steps, F.lit(0), advance))
+
+
 def _is_failure() -> Column:
     return F.col("outcome") != "ok"
 

@@ -10,7 +10,7 @@ from cartlake.functions.json_values import on_one_line
 from cartlake.operators.picking import latest_per_key
 from cartlake.plans import landing
 from cartlake.session import run_together
-from cartlake.sources import files, tables
+from cartlake.sources import files, scratch, tables
 from cartlake.sources.landing import write_lines
 
 QUARANTINE = "_quarantine"
@@ -18,9 +18,14 @@ KEPT_FILES = "_kept_files"
 
 
 def read_with_quarantine(landing_files: DataFrame, quarantine_folder: str) -> DataFrame:
-    """Append the unreadable files to a quarantine table, and return `typed_files` for all files."""
-    tables.write_table(landing.unusable_files(landing.identify(landing_files, "body")), quarantine_folder, "append")
-    return landing.typed_files(landing_files)
+    """Append the unreadable files to a quarantine table, and return `typed_files` for all files.
+
+    Each file is parsed once, into a working table in which only the unreadable ones keep their `body`.
+    """
+    typed = landing.typed_files(landing_files)
+    stored = scratch.materialize(typed.withColumn("body", F.when(F.col("outcome") != "ok", F.col("body"))))
+    tables.write_table(landing.unusable_files(stored), quarantine_folder, "append")
+    return stored
 
 
 def compact(landing_files: DataFrame, target_root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable, Iterable
-from functools import partial
+from contextlib import ExitStack
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,15 +12,19 @@ from pyspark.sql import functions as F
 from cartlake import schemas
 from cartlake.jobs.journal import RunJournal
 from cartlake.plans import bronze, gold, silver
-from cartlake.session import run_together
+from cartlake.session import cached, run_together
 from cartlake.sources import files, tables
-from cartlake.sources.landing import read_documents
+from cartlake.sources.landing import UNREADABLE_IN, read_documents
 
 log = logging.getLogger(__name__)
 
 WriteMode = Literal["append", "overwrite"]
 
-_ONE_ROW_PER_DOCUMENT = ("bronze_cart_header", "bronze_products", "bronze_users")
+UNREADABLE = "_unreadable"
+
+
+class UnreadableLandingError(ValueError):
+    """A landing folder holds text that is not a JSON object, or is not in the layout that was named."""
 
 
 def landing_to_bronze(
@@ -31,24 +36,46 @@ def landing_to_bronze(
     mode: WriteMode = "append",
     multi_line: bool = False,
     mask_review_emails: bool = False,
+    skip_unreadable: bool = False,
     journal: RunJournal | None = None,
 ) -> dict[str, int]:
     """Flatten, type and mask the three landing folders into seven tables under one run date.
 
-    `mode` applies to this run date's folders only. Returns the number of documents read per entity,
-    counted during the writes.
+    Each folder is parsed once, and masked before it is cached for its tables. `mode` applies to this run date's
+    folders only. Once `mask_review_emails` has been set, it holds for all later runs. Returns the number of
+    documents per entity that was read.
+
+    Unreadable text raises UnreadableLandingError before any table is written. With `skip_unreadable` it stays
+    behind in landing instead, and `_unreadable` under the bronze root counts it per file.
     """
-    documents = {entity: read_documents(spark, landing_root, entity, multi_line) for entity in schemas.ENTITIES}
+    if mask_review_emails:
+        tables.require_masked_reviews(spark, bronze_root)
+    mask_reviews = tables.reviews_are_masked(spark, bronze_root)
+    finished = journal.finished() if journal else set()
+    entities = [entity for entity in schemas.ENTITIES if not finished.issuperset(bronze.tables_of(entity))]
+    parsed: dict[str, DataFrame] = {}
+
+    def parse(entity: str) -> tuple[int, str | None]:
+        documents = read_documents(spark, landing_root, entity, multi_line)
+        masked = bronze.masked_documents(entity, documents, mask_reviews, [UNREADABLE_IN])
+        parsed[entity] = caches.enter_context(cached(masked))
+        return parsed[entity].agg(F.count_if(F.isnull(UNREADABLE_IN)), F.min(UNREADABLE_IN)).first()
 
     def write(table: str) -> int:
-        entity, flatten = bronze.TABLES[table]
-        rows = flatten(documents[entity])
-        if mask_review_emails and table == "bronze_reviews":
-            rows = bronze.mask_review_emails(rows)
+        rows = bronze.table_of_masked(table, parsed[bronze.TABLES[table].entity].where(F.isnull(UNREADABLE_IN)))
         return _write_counted(rows, tables.run_folder(files.join(bronze_root, table), run_date), mode)
 
-    written = _write_tables(spark, bronze.TABLES, write, journal)
-    return {bronze.TABLES[table].entity: written[table] for table in _ONE_ROW_PER_DOCUMENT if table in written}
+    with ExitStack() as caches:
+        found = run_together(spark, *(partial(parse, entity) for entity in entities))
+        if example := next((file for _, file in found if file), None):
+            if not skip_unreadable:
+                raise UnreadableLandingError(f"{example} is not {'one JSON object' if multi_line else 'JSON Lines'}")
+            log.warning("skipping unreadable text, such as in %s", example)
+            places = reduce(DataFrame.union, (rows.select(UNREADABLE_IN) for rows in parsed.values())).toDF("file")
+            per_file = places.dropna().groupBy("file").agg(F.count("*").alias("texts"))
+            tables.write_table(per_file, tables.run_folder(files.join(bronze_root, UNREADABLE), run_date), mode)
+        _write_tables(spark, bronze.TABLES, write, journal)
+    return {entity: documents for entity, (documents, _) in zip(entities, found)}
 
 
 def bronze_to_silver(

@@ -1,25 +1,117 @@
-"""Strict parsing of JSON texts that may be cut off or may not be JSON at all."""
+"""Strict parsing of JSON texts that may be cut off or may not be JSON at all.
 
-from pyspark.sql import DataFrame
+Texts are parsed into VARIANT. That parser refuses some valid JSON: a repeated key, a string of 20 million
+characters, a thousand levels of nesting. Whatever it refuses therefore gets a second reading without those limits.
+"""
+
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.columns import ColumnOrName, as_column
+from cartlake.functions.json_values import ANY_VALID_JSON, is_json_object, strict_integer
 
+# What VARIANT may alter: a number with an exponent or over 38 digits, and half of a surrogate pair.
+_INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[\d.]++[eE]|[\d.]{39})"
+_LONE_SURROGATE = r"\\u[dD](?:[89abAB]..(?!\\u[dD][c-fC-F])|(?<!\\u[dD][89abAB]..\\u[dD])[c-fC-F])"
 
-def with_json_views(rows: DataFrame, text: ColumnOrName, **views: str) -> DataFrame:
-    """Parse a text once and add one column per view, which is the text cast to that struct or map type.
 
-    A view is null unless the text is exactly one JSON object. Within it, unknown keys are ignored and each
-    value is cast to its field, so a quoted number counts as that number. A failed cast nulls that field alone.
+def with_json_views(rows: DataFrame, text: ColumnOrName, **views: str) -> DataFrame:
+    """Parse a text and add one column per view, which is the text cast to that struct type.
 
-    Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed as
-    the first element of an array whose second element, the text's own hash, proves that nothing came
-    between them. An object that repeats a key is ambiguous and does not parse.
+    A view is null unless the text is exactly one JSON object. Within it, unknown keys are ignored, the last of
+    a repeated key counts, and a value that cannot be cast to its field nulls that field alone.
     """
     text = as_column(text)
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    columns = {name: F.when(is_whole, F.try_variant_get("_sealed", "$[0]", kind)) for name, kind in views.items()}
+    parsed = _with_variant(rows, text).withColumn("_refused", F.isnull("_parsed") & is_json_object(text))
+
+    def view(kind: str) -> Column:
+        second_reading = F.when(F.col("_refused"), F.from_json(text, kind, ANY_VALID_JSON))
+        return second_reading.otherwise(F.try_variant_get("_parsed", "$", kind))
+
+    return parsed.withColumns({name: view(kind) for name, kind in views.items()}).drop("_parsed", "_refused")
+
+
+def with_array_elements(rows: DataFrame, text: ColumnOrName, key: ColumnOrName) -> DataFrame:
+    """Add the `elements` of the array under a top-level key, each with its integer `id`, if any, and its `document`.
+
+    A document is the element's JSON on one line, with every value exactly as it was. `elements` is null if there is
+    no such array. `problem` is `malformed` unless the text is exactly one JSON object, `too_deep` if it nests beyond
+    Python's stack, which is thousands of levels, and otherwise null.
+    """
+    text, key = as_column(text), as_column(key)
+    parsed = _with_variant(rows, F.when(~(text.rlike(_INEXACT_NUMBER) | text.rlike(_LONE_SURROGATE)), text))
+    parsed = parsed.withColumn("_members", F.try_variant_get("_parsed", "$", "MAP<STRING, VARIANT>"))
+
+    def described(element: Column) -> Column:
+        identifier = strict_integer(F.try_variant_get(element, "$.id", "variant"))
+        return F.struct(identifier.alias("id"), F.to_json(element).alias("document"))
+
+    elements = F.transform(F.try_variant_get(F.try_element_at("_members", key), "$", "ARRAY<VARIANT>"), described)
+    reread = parsed.withColumn("_second", _verbatim_reader()(F.when(F.isnull("_members"), text), key))
+    problem = F.when(text.isNull(), "malformed").otherwise(F.col("_second.problem"))
+    found = {"elements": F.coalesce(elements, "_second.elements"), "problem": problem}
+    return reread.withColumns(found).drop("_parsed", "_members", "_second")
+
+
+def _with_variant(rows: DataFrame, text: Column) -> DataFrame:
+    """Add `_parsed`, which is null unless VARIANT takes the text as exactly one JSON value.
+
+    Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed as the first
+    element of an array whose second element, the text's own hash, proves that nothing came between them.
+    """
+    seal = F.xxhash64("_text")
+    sealed = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(","), seal.cast("string"), F.lit("]")))
+    whole = F.when(F.try_variant_get("_sealed", "$[1]", "bigint") == seal, F.variant_get("_sealed", "$[0]", "variant"))
     # Filters cannot be pushed through a generator, which keeps each of them from parsing the text again.
-    return rows.withColumn("_sealed", F.explode_outer(F.array(sealed))).withColumns(columns).drop("_sealed")
+    opened = rows.withColumn("_text", text).withColumn("_sealed", F.explode_outer(F.array(sealed)))
+    return opened.withColumn("_parsed", whole).drop("_text", "_sealed")
+
+
+def _verbatim_reader():
+    """Cuts elements out of the text itself. As a closure it is shipped whole, so executors need no import."""
+    element = pa.struct({"id": pa.int64(), "document": pa.string()})
+    result = pa.struct({"problem": pa.string(), "elements": pa.list_(element)})
+    between_values = re.compile(r"[\s,:]*")
+
+    def refuse(word: str) -> None:
+        raise ValueError(f"{word} is not JSON")
+
+    def as_id(digits: str) -> int | None:
+        return int(digits) if len(digits) <= 20 and -(2**63) <= int(digits) < 2**63 else None
+
+    def children(decoder: json.JSONDecoder, container: str) -> Iterator[tuple[object, str]]:
+        """Each key and value, or each element, with its text."""
+        end = 1
+        while container[start := between_values.match(container, end).end()] not in "]}":
+            value, end = decoder.raw_decode(container, start)
+            yield value, container[start:end]
+
+    def read(decoder: json.JSONDecoder, text: str, key: str) -> dict:
+        try:
+            page = decoder.decode(text)
+        except RecursionError:
+            return {"problem": "too_deep"}
+        except ValueError:
+            return {"problem": "malformed"}
+        if not isinstance(page, dict):
+            return {"problem": "malformed"}
+        if not isinstance(page.get(key), list):
+            return {}
+        members = children(decoder, text.strip())
+        array = {name: own for (name, _), (_, own) in zip(members, members)}[key]
+        ids = (value.get("id") if isinstance(value, dict) else None for value in page[key])
+        texts = (re.sub(r"[\r\n]\s*", "", own) for _, own in children(decoder, array))
+        return {"elements": [(own if type(own) is int else None, document) for own, document in zip(ids, texts)]}
+
+    @F.arrow_udf("problem STRING, elements ARRAY<STRUCT<id: BIGINT, document: STRING>>")
+    def read_refused_texts(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_int=as_id, parse_constant=refuse)
+        pairs = zip(texts.to_pylist(), keys.to_pylist())
+        return pa.array([{} if text is None else read(decoder, text, key) for text, key in pairs], result)
+
+    return read_refused_texts

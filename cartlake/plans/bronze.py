@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cartlake.functions.columns import ColumnOrName, array_text, element, to_int
 from cartlake.functions.dates import parse_date, parse_instant, run_date_of
 from cartlake.functions.masking import digest
-from cartlake.operators.flatten import explode_fields, project
+from cartlake.operators.flatten import as_declared, explode_fields, project
 from cartlake.operators.picking import distinct_fetches
-from cartlake.schemas import EMAIL_MASKED
+from cartlake.schemas import BRONZE, EMAIL_MASKED
 
 # The mappings in this module go from a bronze column to the source field that fills it.
 CART_KEYS = {"cart_id": "id", "user_id": "userId"}
@@ -198,3 +198,32 @@ TABLES = {
     "bronze_user_companies": BronzeTable("users", user_companies),
     "bronze_user_locations": BronzeTable("users", user_locations),
 }
+
+
+def tables_of(entity: str) -> list[str]:
+    return [table for table, source in TABLES.items() if source.entity == entity]
+
+
+def masked_documents(entity: str, documents: DataFrame, mask_reviews: bool, keep: Sequence[str] = ()) -> DataFrame:
+    """What an entity's tables need of its documents, with nothing in clear text that the tables hide.
+
+    This is the form to cache, so that one reading of the source serves all tables; see `table_of_masked`.
+    """
+    if entity == "users":
+        workplace = F.struct("company.address.city").alias("address")
+        company = F.struct("company.name", "company.title", workplace)
+        home = F.struct("address.city", "address.country", "address.coordinates")
+        return project(documents, user_fields() | {"id": "id", "company": company, "address": home}, keep)
+    if entity == "products" and mask_reviews:
+        hashed = F.transform("reviews", lambda review: review.withField("reviewerEmail", digest(review.reviewerEmail)))
+        return documents.withColumns({"reviews": hashed, EMAIL_MASKED: F.lit(True)})
+    return documents
+
+
+def table_of_masked(table: str, masked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A table's rows, from the `masked_documents` of its entity."""
+    if table == "bronze_users":
+        return as_declared(masked, BRONZE[table], keep)
+    rows = TABLES[table].flatten(masked, keep)
+    is_flagged = table == "bronze_reviews" and EMAIL_MASKED in masked.columns
+    return rows.withColumn(EMAIL_MASKED, F.lit(True)) if is_flagged else rows

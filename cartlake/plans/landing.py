@@ -7,29 +7,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake import schemas
-from cartlake.functions.json_values import finite_only, number_under, strict_integer
-from cartlake.operators.documents import with_json_views
+from cartlake.functions.json_values import JSON_INTEGER, number_under, numbers_as_text, strict_integer, with_numbers
+from cartlake.operators.documents import with_array_elements, with_json_views
 from cartlake.operators.picking import latest_per_key
 
 HTTP_OK = 200
-_ID_VIEW = "STRUCT<id: VARIANT>"
 
 # The figure of each entity that is shown beside a landed document for spot checks.
 CHECK_FIELDS = {"carts": "total", "products": "price", "users": "age"}
 
 
 def open_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's `outcome` and the `ids` of the elements in its array.
+    """Add each response's `outcome` and the `elements` of its array, each with an `id` and its `document` text.
 
-    `outcome` is the first that applies of `bad_status`, `bad_body` (not a complete JSON object),
-    `no_array` (none under the entity's key) and `ok`. `ids` is null unless it is ok, and holds a null for
-    each element that is not an object with an integer id.
+    `outcome` is the first that applies of `bad_status`, `bad_body` (not a complete JSON object), `too_deep` (nested
+    thousands of levels), `no_array` (none under the entity's key) and `ok`. `elements` is null unless it is ok.
+    The id is null for an element that is not an object with an integer id.
     """
-    served = F.col("status").eqNullSafe(HTTP_OK)
-    pages = with_json_views(responses, F.when(served, F.col("body")), page=f"MAP<STRING, ARRAY<{_ID_VIEW}>>")
-    ids = F.transform(F.try_element_at("page", "entity"), lambda element: strict_integer(element["id"]))
-    outcome = F.when(~served, "bad_status").when(F.isnull("page"), "bad_body").when(F.isnull("ids"), "no_array")
-    return pages.withColumn("ids", ids).withColumn("outcome", outcome.otherwise("ok")).drop("page")
+    served, problem = F.col("status").eqNullSafe(HTTP_OK), F.col("problem")
+    outcome = (
+        F.when(~served, "bad_status")
+        .when(problem == "malformed", "bad_body")
+        .when(problem.isNotNull(), problem)
+        .when(F.isnull("elements"), "no_array")
+        .otherwise("ok")
+    )
+    opened = with_array_elements(responses, F.when(served, F.col("body")), "entity")
+    return opened.withColumn("outcome", outcome).drop("problem")
 
 
 def split_responses(responses: DataFrame) -> DataFrame:
@@ -38,29 +42,10 @@ def split_responses(responses: DataFrame) -> DataFrame:
     `position` counts elements from 1 and is null where there are none. `document` is the element's JSON
     on one line, and `failed_body` the body of a response that is not ok.
     """
-    is_ok = F.col("outcome") == "ok"
-    response = ["fetch_seq", "entity", "fetched_at", "status", "outcome"]
-    opened = open_responses(responses).select(
-        *response,
-        F.when(~is_ok, F.col("body")).alias("failed_body"),
-        F.col("ids").alias("id"),
-        F.when(is_ok, _element_texts()).alias("document"),
-    )
-    elements = opened.select(*response, "failed_body", F.posexplode_outer(F.arrays_zip("id", "document")))
-    return elements.select(*response, (F.col("pos") + 1).alias("position"), "col.*", "failed_body")
-
-
-def _element_texts() -> Column:
-    """The JSON of each element under the entity's key, streamed from the body with fractions as doubles.
-
-    That is several times faster than printing the parsed elements. A key known in advance saves a pass.
-    """
-    any_array = F.try_element_at(F.from_json("body", "MAP<STRING, STRING>"), "entity")
-    known = [
-        F.when(F.col("entity") == entity, F.from_json("body", f"{entity} ARRAY<STRING>")[entity])
-        for entity in schemas.ENTITIES
-    ]
-    return F.coalesce(*known, F.from_json(any_array, "ARRAY<STRING>"))
+    response = ["fetch_seq", "entity", "fetched_at", "status", "outcome", "failed_body"]
+    opened = open_responses(responses).withColumn("failed_body", F.when(F.col("outcome") != "ok", F.col("body")))
+    elements = opened.select(*response, F.posexplode_outer("elements"))
+    return elements.select(*response, (F.col("pos") + 1).alias("position"), "col.*")
 
 
 def documents_of(elements: DataFrame) -> DataFrame:
@@ -79,27 +64,31 @@ def with_check_value(documents: DataFrame) -> DataFrame:
     return documents.withColumn("check_value", F.coalesce(*values))
 
 
-def identify(texts: DataFrame, text: str, **views: str) -> DataFrame:
-    """Add the `id` of texts that should each be one document, an `outcome` and any further JSON views.
-
-    `outcome` is `malformed`, `no_id` or `ok`.
-    """
-    parsed = with_json_views(texts, text, head=_ID_VIEW, **views).withColumn("id", strict_integer("head.id"))
-    outcome = F.when(F.isnull("head"), "malformed").when(F.isnull("id"), "no_id").otherwise("ok")
-    return parsed.withColumn("outcome", outcome).drop("head")
+def identify(texts: DataFrame, text: str) -> DataFrame:
+    """Add the `id` of texts that should each be one document, and an `outcome`: `malformed`, `no_id` or `ok`."""
+    parsed = with_json_views(texts, text, head="STRUCT<id: VARIANT>")
+    return _with_outcome(parsed.withColumn("id", strict_integer("head.id")))
 
 
 def typed_files(landing_files: DataFrame) -> DataFrame:
     """Every landing file with its `outcome` and `id`, and one struct column per entity.
 
-    The column named after a readable file's entity holds all fields of that entity's declared schema.
+    The column named after a readable file's entity holds all fields of that entity's declared schema. A number
+    in quotes counts as that number, also in the id.
     """
-    views = {entity: f"STRUCT<{schema}>" for entity, schema in schemas.DOCUMENTS.items()}
+    views = {entity: numbers_as_text(schema) for entity, schema in schemas.DOCUMENTS.items()}
+    parsed = with_json_views(landing_files, "body", head="STRUCT<id: VARIANT>", **views)
+    quoted = F.regexp_extract(F.to_json("head.id"), f'^"({JSON_INTEGER})"$', 1).try_cast("bigint")
     typed = {
-        entity: F.when(F.isnotnull("id") & (F.col("entity") == entity), finite_only(entity, schema))
+        entity: F.when(F.isnotnull("id") & (F.col("entity") == entity), with_numbers(entity, schema))
         for entity, schema in schemas.DOCUMENTS.items()
     }
-    return identify(landing_files, "body", **views).withColumns(typed)
+    return _with_outcome(parsed.withColumn("id", F.coalesce(strict_integer("head.id"), quoted))).withColumns(typed)
+
+
+def _with_outcome(parsed: DataFrame) -> DataFrame:
+    outcome = F.when(F.isnull("head"), "malformed").when(F.isnull("id"), "no_id").otherwise("ok")
+    return parsed.withColumn("outcome", outcome).drop("head")
 
 
 def unusable_files(identified: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def review_metrics(reviews: DataFrame) -> DataFrame:
 
 def products(master: DataFrame, reviews: DataFrame, how: JoinKind = "inner") -> DataFrame:
     """The product master with review metrics. An inner join drops the products without reviews."""
-    return join_on_id(master, review_metrics(reviews), "product_id", how).fillna({"review_count": 0})
+    return master.join(review_metrics(reviews), "product_id", how).fillna({"review_count": 0})
 
 
 def products_from_documents(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

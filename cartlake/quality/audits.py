@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import is_late, parse_date, parse_instant, run_date_of, seconds_between, utc_midnight
@@ -12,6 +12,7 @@ from cartlake.operators.joins import join_on_groups, join_on_id
 from cartlake.operators.picking import distinct_fetches
 from cartlake.plans import bronze, landing
 from cartlake.reports.measures import as_amounts, distinct_carts, gross_cents, net_cents, units
+from cartlake.session import shuffle_width
 from cartlake.sources.scratch import materialize
 
 FATES_OUTSIDE_FACT = ("no_user", "no_product_id", "unknown_product")
@@ -19,9 +20,8 @@ FATES_OUTSIDE_FACT = ("no_user", "no_product_id", "unknown_product")
 
 def ingest_response_audit(responses: DataFrame) -> DataFrame:
     """Per response, why it failed or how many of its elements were rejected, replaced or landed."""
-    opened = materialize(
-        distinct_fetches(landing.open_responses(responses).select("fetch_seq", "entity", "outcome", "ids"))
-    )
+    opened = landing.open_responses(responses).selectExpr("fetch_seq", "entity", "outcome", "elements.id AS ids")
+    opened = materialize(distinct_fetches(opened))
     usable = F.array_compact("ids")
     sizes = {"elements": F.array_size("ids"), "documents": F.array_size(usable)}
     received = opened.withColumns({name: F.zeroifnull(size).cast("bigint") for name, size in sizes.items()})
@@ -80,9 +80,12 @@ def pii_exposure_audit(bronze_users: DataFrame, reviews: DataFrame) -> DataFrame
     exposures = signed.groupBy(digest("reviewer_email").alias("email_address")).agg(
         F.count("*").alias("reviews"), F.countDistinct("product_id").alias("products")
     )
-    users = bronze_users.select("user_id", "email_address")
-    exposed = exposures.join(users.groupBy("email_address").agg(F.count("*").alias("accounts")), "email_address")
-    return join_on_groups(users, exposed, ["email_address"])
+    # An address that many accounts share is dealt into as many parts as there are partitions.
+    part = F.pmod(F.xxhash64("user_id"), shuffle_width(reviews.sparkSession)).alias("part")
+    users = bronze_users.select("user_id", "email_address", part)
+    parts = users.groupBy("email_address", "part").count()
+    parts = parts.withColumn("accounts", F.sum("count").over(Window.partitionBy("email_address"))).drop("count")
+    return join_on_groups(users, exposures.join(parts, "email_address"), ["email_address", "part"]).drop("part")
 
 
 def label_variants(catalogue: DataFrame) -> DataFrame:

@@ -1,16 +1,12 @@
 """Describing what a table or a set of raw files actually holds."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
 from cartlake.functions.columns import total
-from cartlake.plans.landing import identify
+from cartlake.functions.json_values import is_json_object
+from cartlake.operators.json_paths import NUMBER_KINDS, kind_and_path, with_json_paths
 
 # Values of different columns share these slots. Integers have their own, so 64-bit ids stay distinct.
 _VALUE_SLOTS = {"whole": "bigint", "fraction": "double", "text": "string"}
@@ -55,42 +51,19 @@ def _cell(index: int, name: str, kind: DataType) -> Column:
 def json_path_profile(landing_files: DataFrame) -> DataFrame:
     """Every path and JSON kind found in each entity's files, with when it first appeared.
 
-    Paths look like `products[].price`, and `mixed` marks those with more than one kind besides null. Depth
-    is unbounded, which no fixed plan of explodes can follow, so tasks walk their documents in Python and
-    hand back one row of counts per path and Arrow batch.
+    Paths look like `products[].price`, and `mixed` marks those with more than one kind besides null.
     """
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
-
-        def paths_in(body: str) -> Counter:
-            values = list(json.loads(body).items())
-            for path, value in values:
-                if type(value) is dict:
-                    values += [(f"{path}.{key}", child) for key, child in value.items()]
-                elif type(value) is list:
-                    values += [(f"{path}[]", child) for child in value]
-            return Counter([(path, kinds.get(type(value), "null")) for path, value in values])
-
-        for batch in batches:
-            seen = {}
-            for entity, modified, body in zip(*batch.to_pydict().values()):
-                for place, count in paths_in(body).items():
-                    occurrences, files, first = seen.get((entity, *place), (0, 0, modified))
-                    seen[entity, *place] = (occurrences + count, files + 1, min(first, modified))
-            if seen:
-                columns = zip(*(place + counts for place, counts in seen.items()))
-                names = ["entity", "path", "kind", "occurrences", "files", "first_seen"]
-                yield pa.record_batch([pa.array(column) for column in columns], names=names)
-
-    readable = identify(landing_files, "body").where(F.col("outcome") != "malformed")
-    tallies = readable.select("entity", F.unix_micros("modified_at"), "body").mapInArrow(
-        tally, "entity STRING, path STRING, kind STRING, occurrences BIGINT, files BIGINT, first_seen BIGINT"
-    )
-    profile = tallies.groupBy("entity", "path", "kind").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.sum("files").alias("files"),
-        F.timestamp_micros(F.min("first_seen")).alias("first_seen"),
+    readable = landing_files.where(is_json_object("body")).select("entity", "modified_at", "body")
+    as_numbers = F.transform("found", lambda entry: F.regexp_replace(entry, f"^({'|'.join(NUMBER_KINDS)})", "number"))
+    listed = with_json_paths(readable, "body").withColumn("found", as_numbers).withColumn("size", F.size("found"))
+    # A file's entries are followed by its distinct ones, so both counts are sums that tasks take before the shuffle.
+    both = F.posexplode_outer(F.concat("found", F.array_distinct("found"))).alias("place", "entry")
+    entries = listed.select("entity", "modified_at", "size", both).where(F.isnotnull("entry"))
+    counts = entries.groupBy("entity", "entry").agg(
+        F.count_if(F.col("place") < F.col("size")).alias("occurrences"),
+        F.count_if(F.col("place") >= F.col("size")).alias("files"),
+        F.min("modified_at").alias("first_seen"),
     )
+    profile = counts.select("entity", *reversed(kind_and_path("entry")), "occurrences", "files", "first_seen")
     kinds_of_path = F.count_if(F.col("kind") != "null").over(Window.partitionBy("entity", "path"))
     return profile.withColumn("mixed", kinds_of_path > 1)

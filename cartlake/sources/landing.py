@@ -1,12 +1,17 @@
-"""The landing area's files: one folder of raw JSON per entity."""
+"""The landing area's files: one folder of raw JSON per entity, which may have folders of its own."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import schemas
-from cartlake.functions.json_values import finite_only
+from cartlake.functions.json_values import ANY_VALID_JSON, numbers_as_text, with_numbers
+from cartlake.operators.documents import with_json_views
 from cartlake.sources import files
 
+UNREADABLE_IN = "unreadable_in"
+
 _UNFIT = "_unfit_text"
 
 
@@ -15,30 +20,22 @@ def read_documents(spark: SparkSession, root: str, entity: str, multi_line: bool
 
     Files are JSON Lines unless `multi_line` is set, in which case each holds one document in any layout.
     Spark's JSON reader takes the documents that fit the schema. Only the others, such as those with a
-    quoted number, pay for a second, lenient parse. Text that is not JSON gives a row without an id.
+    quoted number, pay for a second, lenient parse. Text that is not a JSON object gives a row whose
+    `unreadable_in`, otherwise null, names the file.
     """
     schema = schemas.DOCUMENTS[entity]
-    read = spark.read.schema(f"{schema}, {_UNFIT} STRING").json(
-        files.join(root, entity), multiLine=multi_line, columnNameOfCorruptRecord=_UNFIT, allowNonNumericNumbers=False
-    )
-    lenient = F.try_variant_get(F.try_parse_json(_UNFIT), "$", f"STRUCT<{schema}>")
-    repaired = F.when(F.isnotnull(_UNFIT), finite_only(lenient, schema))
-    # Any value fits a text field, so only the other fields have two readings.
-    columns = [
-        name if kind == "string" else f"IF({_UNFIT} IS NULL, {name}, _repaired.{name}) AS {name}"
-        for name, kind in read.drop(_UNFIT).dtypes
-    ]
-    return read.withColumn("_repaired", repaired).selectExpr(*columns)
-
-
-def infer_documents(spark: SparkSession, root: str, entity: str, multi_line: bool = False) -> DataFrame:
-    """Read an entity's folder with every field found in it, at the cost of an extra pass."""
-    return spark.read.json(files.join(root, entity), multiLine=multi_line)
+    reader = spark.read.schema(f"{schema}, {_UNFIT} STRING").options(**ANY_VALID_JSON, recursiveFileLookup=True)
+    read = reader.json(files.join(root, entity), multiLine=multi_line, columnNameOfCorruptRecord=_UNFIT)
+    located = read.withColumn("_file", F.col("_metadata.file_path"))
+    repaired = with_json_views(located, _UNFIT, _lenient=numbers_as_text(schema))
+    columns = [f"IF({_UNFIT} IS NULL, {name}, _lenient.{name}) AS {name}" for name in read.drop(_UNFIT).columns]
+    unreadable = f"IF({_UNFIT} IS NOT NULL AND _lenient IS NULL, _file, NULL) AS {UNREADABLE_IN}"
+    return repaired.withColumn("_lenient", with_numbers("_lenient", schema)).selectExpr(*columns, unreadable)
 
 
 def read_lines(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """An entity's JSON Lines as text: `entity`, `document`."""
-    lines = spark.read.text(files.join(root, entity))
+    lines = spark.read.text(files.join(root, entity), recursiveFileLookup=True)
     return lines.select(F.lit(entity).alias("entity"), F.col("value").alias("document"))
 
 
@@ -47,17 +44,25 @@ def write_lines(documents: DataFrame, root: str, entity: str, mode: str = "error
     documents.where(F.col("entity") == entity).select("document").write.mode(mode).text(files.join(root, entity))
 
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """A file-per-document area as raw text: `object_key`, `entity`, `modified_at`, `body`.
+def read_files(spark: SparkSession, root: str, json_lines: bool = False) -> DataFrame:
+    """A landing area as raw text: `object_key`, `entity`, `modified_at`, `body`.
 
-    Spark does not list files of zero bytes.
+    A body is a whole file or, with `json_lines`, a line that is not blank. Spark does not list files of zero bytes.
     """
-    present = set(files.names(spark, root))
-    folders = [files.join(root, entity) for entity in schemas.ENTITIES if entity in present]
-    object_key = F.substring_index("path", "/", -2)
-    return spark.read.load(folders, format="binaryFile").select(
-        object_key.alias("object_key"),
-        F.substring_index(object_key, "/", 1).alias("entity"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+    depth = files.qualified(spark, root).count("/")
+
+    def read(entity: str) -> DataFrame:
+        texts = spark.read.text(files.join(root, entity), wholetext=not json_lines, recursiveFileLookup=True)
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return texts.select(
+            F.split(path, "/", depth + 2)[depth + 1].alias("object_key"),
+            F.lit(entity).alias("entity"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+            F.col("value").alias("body"),
+        )
+
+    present = [entity for entity in files.names(spark, root) if entity in schemas.ENTITIES]
+    if not present:
+        raise FileNotFoundError(f"{root} has no folder of {', '.join(schemas.ENTITIES)}")
+    found = reduce(DataFrame.unionByName, map(read, present))
+    return found.where(F.col("body").rlike(r"\S")) if json_lines else found

@@ -8,6 +8,7 @@ from cartlake.sources import files
 
 RUN_DATE = "run_date"
 SUCCESS_MARKER = "_SUCCESS"
+_MASKED_MARKER = "_REVIEWS_ARE_MASKED"
 
 
 def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
@@ -70,3 +71,12 @@ def write_runs(rows: DataFrame, table_folder: str) -> None:
     """
     writer = _writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(RUN_DATE).parquet(table_folder)
+
+
+def require_masked_reviews(spark: SparkSession, bronze_root: str) -> None:
+    """Record that from now on every writer must hash the addresses on reviews."""
+    files.touch(spark, files.join(bronze_root, _MASKED_MARKER))
+
+
+def reviews_are_masked(spark: SparkSession, bronze_root: str) -> bool:
+    return files.exists(spark, files.join(bronze_root, _MASKED_MARKER))

@@ -43,13 +43,15 @@ def test_instants_are_read_as_iso_8601_in_utc(spark):
         "2025-05-01T01:00+02": utc(2025, 4, 30, 23),
         "\t2025-03-09T02:30:00 ": utc(2025, 3, 9, 2, 30),
         "2025-05-01": utc(2025, 5, 1),
+        "20250101T103000Z": utc(2025, 1, 1, 10, 30),
+        "2025-01-01T10Z": utc(2025, 1, 1, 10),
     } | dict.fromkeys(["2025-02-30T00:00:00Z", "2025-05-01T25:00:00", "2025", "10:30", "31/07/2025 14:02", "", None])
     assert evaluate(spark, "STRING", expected, dates.parse_instant("value")) == list(expected.values())
 
 
 def test_dates_may_be_unpadded(spark):
     expected = {"1990-3-7": date(1990, 3, 7), " 2000-02-29 ": date(2000, 2, 29)}
-    expected |= dict.fromkeys(["1900-2-29", "90-3-7", "19900-3-7", "1990-3", "17/03/1981", "", None])
+    expected |= dict.fromkeys(["1900-2-29", "90-3-7", "19900-3-7", "1990-3", "17/03/1981", "1996-5-30 junk", "", None])
     assert evaluate(spark, "STRING", expected, dates.parse_date("value")) == list(expected.values())
 
 
@@ -95,12 +97,23 @@ def test_an_id_must_be_written_as_an_integer(spark):
 
 def test_a_value_that_does_not_fit_nulls_only_its_field(spark):
     document = '{"a": "1.5", "b": "NaN", "items": [{"n": "two", "x": "Infinity"}, null, {"n": "2", "x": 1}], "z": 0}'
+    body = frame(spark, "body STRING", [(document,)])
     schema = "a DOUBLE, b DOUBLE, items ARRAY<STRUCT<n: INT, x: DOUBLE>>"
-    typed = with_json_views(frame(spark, "body STRING", [(document,)]), "body", typed=f"STRUCT<{schema}>")
-    checked = typed.select(json_values.finite_only("typed", schema).alias("typed")).select("typed.*")
+    typed = with_json_views(body, "body", typed=json_values.numbers_as_text(schema))
+    checked = typed.select(json_values.with_numbers("typed", schema).alias("typed")).select("typed.*")
     assert records(checked) == [{"a": 1.5, "b": None, "items": [{"n": None, "x": None}, None, {"n": 2, "x": 1.0}]}]
 
 
+def test_only_json_numbers_count_as_numbers_quoted_or_not(spark):
+    expected = {'"31.0"': (31, 31.0), "31.0": (31, 31.0), '"-2e2"': (-200, -200.0), "2.5": (None, 2.5)}
+    expected |= {'"9007199254740993"': (2**53 + 1, 2.0**53), "1e19": (None, 1e19)}
+    expected |= dict.fromkeys(['"12d"', '"5F"', "true", '"0x10"', '""', "[1]", "1e400"], (None, None))
+    bodies = frame(spark, "sent STRING, body STRING", [(own, f'{{"n": {own}, "x": {own}}}') for own in expected])
+    parsed = with_json_views(bodies, "body", texts=json_values.numbers_as_text("n BIGINT, x DOUBLE"))
+    typed = parsed.select("sent", json_values.with_numbers("texts", "n BIGINT, x DOUBLE"))
+    assert {sent: tuple(numbers) for sent, numbers in typed.collect()} == expected
+
+
 def test_words_and_their_pairs(spark):
     assert evaluate(spark, "STRING", ["Café isn't 5★", "!"], text.words("value")) == [["café", "isn't", "5"], []]
     pairs = evaluate(spark, "ARRAY<STRING>", [["a", "b", "c"], ["a"], []], text.adjacent_pairs("value"))

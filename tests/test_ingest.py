@@ -1,6 +1,7 @@
 """Landing API responses and compacting landing files. The broken bodies are made up for the tests."""
 
 import json
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -32,7 +33,7 @@ def saved_files(spark):
 
 
 def landed(root, entity):
-    lines = [line for file in Path(root, entity).glob("part-*") for line in file.read_text().splitlines()]
+    lines = [line for file in Path(root, entity).rglob("part-*") for line in file.read_text().splitlines()]
     return sorted(map(json.loads, lines), key=lambda document: document["id"])
 
 
@@ -97,7 +98,7 @@ def test_ingest_does_not_overwrite_files_that_it_cannot_take_over(spark, root, l
 
 def test_documents_of_an_unknown_entity_are_kept_but_get_no_folder(spark, root, land):
     land(response(1, "../coupons", [{"id": 4, "code": "X"}]))
-    assert values(LandingArea(spark, root).documents.read(), "id", "document") == [(4, '{"id":4,"code":"X"}')]
+    assert values(LandingArea(spark, root).documents.read(), "id", "document") == [(4, '{"code":"X","id":4}')]
     assert not list(Path(root).parent.rglob("coupons"))
 
 
@@ -114,3 +115,58 @@ def test_parts_with_a_repeated_id_are_not_taken_over(root, land):
     Path(root, "users/part-0.json").write_text('{"id": 1, "age": 1}\n{"id": 1, "age": 2}')
     with pytest.raises(ValueError, match="one document per id"):
         land(response(1, "users", [{"id": 9}]))
+
+
+def test_valid_json_of_any_shape_lands_whole_and_digit_for_digit(spark, root, land):
+    exact = ["12345678901234567.89", "1e400", "1.2345678901234567890123e5", "0." + "1" * 50, "9" * 2000, r'"\ud800"']
+    unusual = [*exact, '1, "a": 2', f'"{"x" * 21_000_000}"', "[" * 1500 + "]" * 1500]
+    documents = [f'{{"id": {number},\n "a": {value}}}' for number, value in enumerate(unusual)]
+    pages = [f'{{"users": [{own}, {{"id": {100 + number}}}, "[]"]}}' for number, own in enumerate(documents)]
+    broken = [page + tail for page in (pages[1], pages[6]) for tail in ("}", " x")]
+    broken += [pages[6][:-1], '{"users": [NaN]}']
+    bodies = [*pages, *broken, '{"users": [{"id": 99}], "users": 1}', '{"users": ' + "[" * 10**6 + "]" * 10**6 + "}"]
+    report = land(*(response(number, "users", body=body) for number, body in enumerate(bodies)))
+
+    assert (report.landed["users"], report.rejected_elements) == (2 * len(pages), len(pages))
+    area = LandingArea(spark, root)
+    for (_, stored), sent in zip(values(area.documents.read(), "id", "document"), documents):
+        assert json.loads(stored, parse_float=Decimal) == json.loads(sent, parse_float=Decimal)
+    outcomes = [outcome for _, outcome in values(area.failed_responses(), "fetch_seq", "outcome")]
+    assert outcomes == ["bad_body"] * len(broken) + ["no_array", "too_deep"]
+
+
+def test_files_with_repeated_keys_huge_strings_or_quoted_ids_are_read(spark, tmp_path):
+    bodies = [
+        '{"id": 1, "age": 1, "age": "31.0"}',
+        f'{{"id": 2, "username": "{"x" * 21_000_000}", "age": 32}}',
+        f'{{"id": "3", "deep": {"[" * 1500 + "]" * 1500}, "age": "12d"}}',
+        '{"id": "4x"}',
+        '{"id": 5, "id": 5} x',
+    ]
+    saved = frame(spark, "landing_files", [(str(number), "users", at(), body) for number, body in enumerate(bodies)])
+    typed = landing_files.read_with_quarantine(saved, str(tmp_path / "quarantine"))
+    assert [row[1:] for row in values(typed, "object_key", "outcome", "id", "users.age")] == [
+        ("ok", 1, 31),
+        ("ok", 2, 32),
+        ("ok", 3, None),
+        ("no_id", None, None),
+        ("malformed", None, None),
+    ]
+
+
+def test_publishing_rewrites_only_the_ranges_that_changed(spark, root):
+    area = LandingArea(spark, root, documents_per_range=20)
+
+    def rewritten_by(*responses):
+        before = file_states(root)
+        area.take(frame(spark, "api_responses", responses))
+        area.publish()
+        return {path.parent for path, _ in file_states(root).items() - before.items() if path.suffix == ".txt"}
+
+    users = [{"id": number} for number in range(-200, 200, 2)]
+    assert len(rewritten_by(response(1, "users", users), response(2, "carts", [{"id": 1}]))) > 5
+    (only,) = rewritten_by(response(3, "users", [{"id": 0, "age": 1}]))
+    assert only.parent.name == "users"
+    rewritten_by(response(4, "users", [{"id": number} for number in range(1, 100, 2)]))
+    assert [user["id"] for user in landed(root, "users")] == sorted([*range(-200, 200, 2), *range(1, 100, 2)])
+    assert {"id": 0, "age": 1} in landed(root, "users")

@@ -1,6 +1,9 @@
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
-from cartlake.quality import carts, checks, profiles
+from cartlake.quality import audits, carts, checks, profiles
 from tests.support import at, cart, frame, line, records, values
 
 
@@ -48,3 +51,21 @@ def test_json_paths_are_found_at_any_depth_and_under_any_key(spark):
         ("id", "number", 1, 1, at(days=1), False),
     ]
     assert (".".join(["deep"] * 40), "number", 1, 1, at(days=2), False) in found
+
+
+def test_strings_are_strings_whatever_they_hold(spark):
+    body = json.dumps({'k":': ["{", '"', "\\", "7", "true", "null", "", "x" * 21_000_000], "n": [1, 2.5, 10**50]})
+    found = profiles.json_path_profile(frame(spark, "landing_files", [("1", "carts", at(), body)]))
+    assert values(found.where("kind != 'array'"), "path", "kind", "occurrences", "files") == [
+        ('k":[]', "string", 8, 1),
+        ("n[]", "number", 3, 1),
+    ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_address_of_a_third_of_all_users_is_spread_over_tasks(spark):
+    # The addresses are made up for the test.
+    users = spark.range(3000).selectExpr("id AS user_id", "sha2(IF(id % 3 = 0, 'all', string(id)), 256) email_address")
+    reviews = frame(spark, "bronze_reviews", [{"product_id": 1, "reviewer_email": "all"}])
+    per_task = audits.pii_exposure_audit(users, reviews).groupBy("accounts", F.spark_partition_id()).count()
+    assert all(accounts == 1000 and rows < 500 for accounts, _, rows in per_task.collect())

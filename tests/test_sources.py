@@ -1,4 +1,5 @@
 import json
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from cartlake.session import default_settings, run_together
 from cartlake.sources import catalog, landing, scratch, tables
 from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.raw import arrival_batches
-from tests.support import at, cart, fetched, file_states, frame, line, values
+from tests.support import at, cart, fetched, file_states, final_plan, frame, line, values
 
 ROWS = "key STRING, fetch_seq BIGINT, note STRING"
 
@@ -80,6 +81,24 @@ def test_a_long_run_of_changes_is_compacted_by_itself(spark, table):
     assert values(table.read(), "key", "fetch_seq") == [(None, 1), ("a", None), ("a", None), ("b", 16)]
 
 
+def test_small_commits_on_a_large_table_are_folded_and_never_shuffle_it(spark, tmp_path):
+    columns = "key BIGINT, fetch_seq BIGINT"
+    large = KeyedTable(spark, str(tmp_path), columns, ["key"])
+    large.overwrite(spark.range(3_000_000).selectExpr("id AS key", "-abs(xxhash64(id)) AS fetch_seq"))
+    for version in range(1, 19):
+        large.replace(frame(spark, columns, [(version % 5, version)]), frame(spark, columns, [(10 + version, version)]))
+    live = sorted({Path(file).parent.name.lstrip("0") for file in large.read().inputFiles()})
+    assert live == ["-snapshot", "16-fold-of-8", "17-change", "18-change", "8-fold-of-8"]
+    assert values(large.read().where("key < 5 OR key BETWEEN 11 AND 28")) == list(enumerate([15, 16, 17, 18, 14]))
+
+    batch = frame(spark, columns, [(1, 16), (12, 1), (2_999_999, 1)])
+    assert values(large.read_keys(batch, as_of=10).where("key < 99")) == [(1, 6)]
+    assert values(large.newer(batch)) == [(2_999_999, 1)]
+    plan = final_plan(large.newer(batch))
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan) and "PushedFilters: [Or(" in plan
+    assert "Exchange" not in plan.split("LeftSemi")[1].split("FileScan")[0]
+
+
 def test_arrival_batches_hold_every_row_once_in_order(spark):
     feed = frame(spark, "cart_feed", [fetched(number, {"id": 1}, at(hours=number // 2)) for number in range(30)])
     batches = [values(batch, "fetch_seq") for batch in arrival_batches(feed)]
@@ -97,7 +116,6 @@ def test_both_landing_layouts_give_the_same_documents(spark, tmp_path):
     for layout in ("lines", "files"):
         read = landing.read_documents(spark, str(tmp_path / layout), "carts", multi_line=layout == "files")
         assert values(read, "id", "userId", "total", "products.price") == [(1, 7, 10.0, [10.0]), (2, 8, None, [2.5])]
-    assert "coupon" in landing.infer_documents(spark, str(tmp_path / "lines"), "carts").columns
     listed = values(landing.read_files(spark, str(tmp_path / "files")), "entity", "object_key")
     assert listed == [("carts", "carts/cart 1.json"), ("carts", "carts/cart 2.json")]
 
