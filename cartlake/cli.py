@@ -15,8 +15,10 @@ from cartlake import schemas
 from cartlake.functions.dates import run_date_start
 from cartlake.incremental import bronze_runs, review_masking, upserts
 from cartlake.incremental.backfill import LateProductBackfill
-from cartlake.jobs import ingest, landing_files, layers
+from cartlake.incremental.lakehouse import IncrementalLakehouse
+from cartlake.jobs import erasure, extract, inferred_load, ingest, landing_files, layers
 from cartlake.jobs.lakehouse import Lakehouse
+from cartlake.jobs.publishing import AuditedGold
 from cartlake.plans.shop import Shop
 from cartlake.quality.carts import separate_carts
 from cartlake.session import start_session
@@ -78,7 +80,7 @@ def _ingest(spark: SparkSession, options: Options) -> dict:
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
-    """Rewrite the landing JSON folders from the documents that a stream has stored."""
+    """Bring the landing JSON folders up to date with the documents that a stream has stored."""
     ingest.LandingArea(spark, options.landing).publish()
 
 
@@ -97,6 +99,7 @@ def _bronze(spark: SparkSession, options: Options) -> dict:
         mode=options.mode,
         multi_line=options.multi_line,
         mask_review_emails=options.mask_review_emails,
+        skip_unreadable=options.skip_unreadable,
     )
 
 
@@ -126,6 +129,41 @@ def _resume(spark: SparkSession, options: Options) -> None:
     lakehouse.register_gold(options.database)
 
 
+def _infer(spark: SparkSession, options: Options) -> dict:
+    """Load landing into typed tables whose schemas are inferred from all documents."""
+    return inferred_load.load_landing(spark, options.landing, options.tables, options.json_lines)
+
+
+def _catalog(spark: SparkSession, options: Options) -> None:
+    """Make all layer tables queryable by name, with their current runs and files."""
+    Lakehouse(spark, options.root).sync_catalog(options.database)
+
+
+def _promote(spark: SparkSession, options: Options) -> dict:
+    """Publish a candidate star schema as gold, unless it loses too many ids."""
+    candidate = {table: tables.read_table(spark, options.candidate, table) for table in schemas.GOLD}
+    decision = AuditedGold(spark, options.gold).offer(candidate, options.allowed_loss)
+    return {row.table_name: row.asDict() for row in decision.collect()}
+
+
+def _erase(spark: SparkSession, options: Options) -> dict:
+    """Erase the users of a Parquet table of `user_id` from every layer."""
+    return {"rewritten_folders": erasure.erase_users(options.root, spark.read.parquet(options.users))}
+
+
+def _export(spark: SparkSession, options: Options) -> None:
+    """Replace the flat CSV extract of all sales."""
+    extract.export_sales(options.gold, _read(spark, "cart_dates", options.cart_dates), options.extract)
+
+
+def _update(spark: SparkSession, options: Options) -> dict:
+    """Carry the feeds' new documents through an incremental lakehouse, which starts from the landed ones."""
+    lake = IncrementalLakehouse(spark, options.root)
+    if lake.tables["fact_orders"].last_commit() < 0:
+        lake.apply({entity: Shop(spark, options.data).landed(entity) for entity in schemas.ENTITIES})
+    return {"run": lake.apply(read_feeds(spark, options.data))}
+
+
 def _append(spark: SparkSession, options: Options) -> dict:
     """Load the feeds' days that bronze does not hold yet."""
     return bronze_runs.append_new_days(spark, read_feeds(spark, options.data), options.bronze, options.through)
@@ -229,6 +267,12 @@ def _parser() -> argparse.ArgumentParser:
     command("gold", _gold, "silver", "gold")
     refresh = command("refresh", _refresh, "responses", "root")
     resume = command("resume", _resume, "root")
+    infer = command("infer", _infer, "landing", "tables")
+    catalog = command("catalog", _catalog, "root")
+    promote = command("promote", _promote, "candidate", "gold")
+    command("erase", _erase, "users", "root")
+    command("export", _export, "gold", "cart_dates", "extract")
+    command("update", _update, "data", "root")
     append = command("append", _append, "data", "bronze")
     reprocess = command("reprocess", _reprocess, "data", "bronze")
     command("mask-reviews", _mask_reviews, "bronze")
@@ -250,14 +294,17 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--mode", choices=["append", "overwrite"], default="append")
     for each in (bronze, refresh, resume):
         each.add_argument("--mask-review-emails", action="store_true", help="also hash the addresses on reviews")
-    for each in (refresh, resume):
-        each.add_argument("--database", default="gold", help="where to register the gold tables")
+    for each in (refresh, resume, catalog):
+        each.add_argument("--database", default="gold", help="where to register the tables")
     for each in (report, query):
         each.add_argument("--output", help="write the whole result to this new Parquet folder")
         each.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     for each, flag in ((resume, "--run-date"), (append, "--through"), (reprocess, "--first"), (reprocess, "--last")):
         each.add_argument(flag, required=True, **day)
     bronze.add_argument("--multi-line", action="store_true", help="each file is one, possibly pretty-printed, document")
+    bronze.add_argument("--skip-unreadable", action="store_true", help="count unreadable text instead of stopping")
+    infer.add_argument("--json-lines", action="store_true", help="each line is a document, not each file")
+    promote.add_argument("--allowed-loss", type=float, default=0.1, help="the share of ids that a table may lose")
     silver.add_argument("--run-date", help="read this bronze run only", **day)
     silver.add_argument("--join", choices=["inner", "left"], default="inner", help="left keeps unmatched rows")
     stream.add_argument("--interval", help="keep running, such as '1 minute'; default: drain the inbox and stop")

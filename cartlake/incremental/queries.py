@@ -1,15 +1,41 @@
 """The incremental jobs run on a folder of raw tables, taking each feed in the order of its arrival."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake import schemas
 from cartlake.incremental import bronze_runs, history, upserts
 from cartlake.incremental.backfill import LateProductBackfill
+from cartlake.incremental.lakehouse import IncrementalLakehouse
 from cartlake.plans.shop import Shop
 from cartlake.quality.census import run_census
+from cartlake.reports.sales import revenue_by_category_and_country
 from cartlake.sources import files, scratch, tables
 from cartlake.sources.raw import arrival_batches, read_feeds
 
+RUN_CUT_OFFS = (datetime(2026, 1, 11, tzinfo=UTC), datetime(2026, 1, 21, tzinfo=UTC))
+
+
+def lakehouse_incremental(spark: SparkSession, data_dir: str, cut_offs: Sequence[datetime] = RUN_CUT_OFFS) -> DataFrame:
+    """Load the landed documents, then the feeds between cut-offs, and report revenue from gold after each run."""
+    shop, lake = Shop(spark, data_dir), IncrementalLakehouse(spark, scratch.new_folder(spark, "lakehouse"))
+    run_of_arrival = sum(((F.col("landed_at") >= cut_off).cast("int") for cut_off in cut_offs), F.lit(1))
+    deliveries = [{entity: shop.landed(entity) for entity in schemas.ENTITIES}]
+    for run_no in range(1, len(cut_offs) + 2):
+        feeds = read_feeds(spark, data_dir)
+        deliveries.append({entity: feed.where(run_of_arrival == run_no) for entity, feed in feeds.items()})
+
+    reports = []
+    for run_no, documents in enumerate(deliveries):
+        commit = lake.apply(documents)
+        gold = {name: lake.tables[name].read(as_of=commit) for name in schemas.GOLD}
+        reports.append(revenue_by_category_and_country(**gold).select(F.lit(run_no).alias("run_no"), "*"))
+    return reduce(DataFrame.union, reports).drop("units")
+
 
 def bronze_append_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds into bronze in two runs, the second taking only the later days, and count each folder."""
@@ -26,7 +52,7 @@ def bronze_snapshot_as_of(
     spark: SparkSession, data_dir: str, run_date: int = 20260115, landed_run_date: int = 20251231
 ) -> DataFrame:
     """Store the history of all carts and read it as it stood on `run_date`."""
-    shop, root = Shop(spark, data_dir, spread=True), scratch.new_folder(spark, "bronze")
+    shop, root = Shop(spark, data_dir), scratch.new_folder(spark, "bronze")
     bronze_runs.store_cart_history(shop.carts, landed_run_date, shop.raw("cart_feed"), root)
     return bronze_runs.carts_as_of(spark, root, run_date)
 
@@ -52,14 +78,14 @@ def dim_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after the whole feed."""
-    shop = Shop(spark, data_dir, spread=True)
+    shop = Shop(spark, data_dir)
     table = upserts.order_fact(spark, scratch.new_folder(spark, "orders"), shop.catalogue)
     return _caught_up(table, shop.carts, shop.raw("cart_feed")).read()
 
 
 def late_product_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the first load held back, with the product arrival that released it, if any."""
-    shop = Shop(spark, data_dir, spread=True)
+    shop = Shop(spark, data_dir)
     backfill = LateProductBackfill(spark, scratch.new_folder(spark, "backfill"))
     backfill.load(shop.carts, shop.catalogue)
     for batch in arrival_batches(shop.raw("product_feed")):

@@ -9,7 +9,9 @@ from cartlake.plans.sql import (
     fact_orders_of,
     latest_fetch,
     lines_of,
+    money,
     reviews_of,
+    to_double,
     utc,
 )
 
@@ -81,3 +83,20 @@ CART_PRICE_AS_OF = f"""
     FROM {lines_of(each_fetch("cart_feed"))} c
     ASOF LEFT JOIN prices f ON f.id = line.id AND f.fetched_at <= c.fetched_at
     LEFT JOIN landing_products l ON l.id = line.id"""
+
+
+def _current(landed: str, feed: str, before: str) -> str:
+    arrived = f"(FROM {feed} WHERE {utc('landed_at')} < TIMESTAMP '{before}' UNION ALL BY NAME FROM {landed})"
+    return latest_fetch(arrived)
+
+
+LAKEHOUSE_INCREMENTAL = " UNION ALL ".join(
+    f"""SELECT {run_no} AS run_no, p.category, u.address.country AS country, count(*) AS lines,
+               count(DISTINCT c.id) AS carts, count(*) FILTER (len(p.reviews) > 0) AS reviewed_lines,
+               {to_double(f"coalesce(sum({money('line.discountedTotal')}), 0)")} AS net
+        FROM {lines_of(_current("landing_carts", "cart_feed", before))} c
+        JOIN {_current("landing_products", "product_feed", before)} p ON p.id = line.id
+        LEFT JOIN {_current("landing_users", "user_feed", before)} u ON u.id = c.userId
+        WHERE c.userId IS NOT NULL GROUP BY p.category, u.address.country"""
+    for run_no, before in enumerate(["-infinity", "2026-01-11", "2026-01-21", "infinity"])
+)

@@ -1,5 +1,8 @@
 """A whole lakehouse under one root, and the run that fills it."""
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake import schemas
@@ -7,6 +10,7 @@ from cartlake.jobs import layers
 from cartlake.jobs.ingest import IngestReport, source_to_landing
 from cartlake.jobs.journal import RunJournal
 from cartlake.operators.joins import join_on_id
+from cartlake.session import run_together
 from cartlake.sources import catalog, files, tables
 
 
@@ -71,9 +75,22 @@ class Lakehouse:
             raise RuntimeError(f"run {run_date} stopped before its responses had landed; refresh with them again")
         self.build(run_date, journal)
 
+    def sync_catalog(self, database: str, names: Iterable[str] = tuple(schemas.TABLES)) -> None:
+        """Make tables queryable as `<database>.<table>`, with the runs and files that they have now.
+
+        Bronze is partitioned by `run_date`. Existing definitions are kept, and no data file is touched.
+        """
+
+        def sync(table: str) -> None:
+            folder, columns = files.join(self.folder(schemas.LAYER_OF[table]), table), schemas.TABLES[table]
+            keys = [tables.RUN_DATE] if table in schemas.BRONZE else []
+            declared = ", ".join([columns, *(f"{key} INT" for key in keys)])
+            catalog.sync_external_table(self.spark, database, table, folder, declared, keys)
+
+        catalog.create_database(self.spark, database)
+        run_together(self.spark, *(partial(sync, table) for table in names))
+
     def register_gold(self, database: str) -> None:
-        """Register the gold tables, or let those already registered see their new files."""
-        for table, columns in schemas.GOLD.items():
-            folder = files.join(self.folder("gold"), table)
-            if not catalog.register_external_table(self.spark, database, table, folder, columns):
-                self.spark.catalog.refreshTable(catalog.quoted(database, table))
+        """Register the gold tables, and bring up to date whichever other layer tables the database has."""
+        others = (name for name in schemas.TABLES if self.spark.catalog.tableExists(catalog.quoted(database, name)))
+        self.sync_catalog(database, {*schemas.GOLD, *others})

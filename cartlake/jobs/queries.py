@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake import schemas
 from cartlake.functions.json_values import key_count
-from cartlake.jobs import ingest, landing_files, models
+from cartlake.jobs import inferred_load, ingest, landing_files, models
 from cartlake.jobs.lakehouse import Lakehouse
 from cartlake.plans import bronze, landing
 from cartlake.reports.sales import revenue_by_category_and_country
@@ -16,14 +16,14 @@ from cartlake.sources.raw import read_raw
 
 RUN_SUMMARY = """
     SELECT run_date, count(*) AS row_count, count(DISTINCT cart_id) AS carts, count(DISTINCT user_id) AS users,
-           CAST(coalesce(sum(CAST(discountedTotal AS DECIMAL(18, 2))), 0) AS DOUBLE) AS net
+           CAST(coalesce(sum(CAST(discountedTotal AS DECIMAL(28, 2))), 0) AS DOUBLE) AS net
     FROM IDENTIFIER(:headers)
     GROUP BY run_date"""
 
 
 def _landed(spark: SparkSession, data_dir: str) -> ingest.LandingArea:
     root = scratch.new_folder(spark, "landing")
-    ingest.source_to_landing(read_raw(spark, data_dir, "api_responses", spread=True), root)
+    ingest.source_to_landing(read_raw(spark, data_dir, "api_responses"), root)
     return ingest.LandingArea(spark, root)
 
 
@@ -45,7 +45,7 @@ def landing_write_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_read_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every landing file with its entity's schema, and show a few of its fields at each depth."""
     typed = landing_files.read_with_quarantine(
-        read_raw(spark, data_dir, "landing_files", spread=True), scratch.new_folder(spark, "quarantine")
+        read_raw(spark, data_dir, "landing_files"), scratch.new_folder(spark, "quarantine")
     )
     return typed.selectExpr(
         "object_key",
@@ -62,16 +62,23 @@ def landing_read_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the landing files and list the document kept for each entity and id."""
-    saved = read_raw(spark, data_dir, "landing_files", spread=True)
+    saved = read_raw(spark, data_dir, "landing_files")
     kept = landing_files.compact(saved, scratch.new_folder(spark, "landing"))
     return kept.withColumn("key_count", key_count("document"))
 
 
+def landing_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing files without a declared schema, and describe every field that was stored."""
+    root = scratch.new_folder(spark, "inferred")
+    inferred_load.load_files(read_raw(spark, data_dir, "landing_files"), root)
+    return inferred_load.field_census(spark, root)
+
+
 def lakehouse_refresh(spark: SparkSession, data_dir: str, run_date: int = 20260131) -> DataFrame:
     """Run every layer from the saved responses, then report revenue from gold by table name."""
     database = catalog.scratch_database(spark, "gold")
     lakehouse = Lakehouse(spark, scratch.new_folder(spark, "lakehouse"))
-    lakehouse.refresh(read_raw(spark, data_dir, "api_responses", spread=True), run_date, database)
+    lakehouse.refresh(read_raw(spark, data_dir, "api_responses"), run_date, database)
     gold = {table: spark.table(catalog.quoted(database, table)) for table in schemas.GOLD}
     return revenue_by_category_and_country(**gold)
 

@@ -27,7 +27,9 @@ LANDING_READ_JSON = f"""
                AS nested_value,
            CASE WHEN entity <> 'users' THEN json_array_length({_by_entity("reviews", "id", "products")}) END::INT
                AS children
-    FROM (SELECT *, CASE WHEN id IS NOT NULL THEN document END AS readable FROM ({PARSED_FILES}))"""
+    FROM (SELECT * EXCLUDE (id), own_id AS id, CASE WHEN own_id IS NOT NULL THEN document END AS readable
+          FROM (SELECT *, try_cast(regexp_extract(document ->> 'id', '^-?(0|[1-9][0-9]*)$') AS BIGINT) AS own_id
+                FROM ({PARSED_FILES})))"""
 
 LANDING_COMPACTION = f"""
     SELECT entity, id, object_key, count(*) OVER (PARTITION BY entity, id) AS copies, document,
@@ -35,6 +37,26 @@ LANDING_COMPACTION = f"""
     FROM ({PARSED_FILES}) WHERE id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY entity, id ORDER BY modified_at DESC, object_key DESC) = 1"""
 
+LANDING_INFERRED_LOAD = rf"""
+    WITH nodes AS (
+        SELECT entity, documents, regexp_replace(node.fullkey[3:], '\[\d+\]', '[]', 'g') AS path, node.type AS kind,
+               CASE WHEN node.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN node.value::DOUBLE END AS number
+        FROM (SELECT entity, document, count(*) OVER (PARTITION BY entity) AS documents
+              FROM ({PARSED_FILES}) WHERE document IS NOT NULL), json_tree(document) node
+        WHERE node.fullkey <> '$' AND node.type <> 'NULL'),
+    fields AS (
+        SELECT entity, path, documents, count(*) AS value_count, min(number) AS lowest, max(number) AS highest,
+               CASE WHEN count(number) = count(*) THEN IF(bool_or(kind = 'DOUBLE'), 'double', 'integer')
+                    WHEN min(kind) = max(kind) AND min(kind) <> 'VARCHAR' THEN lower(min(kind))
+                    ELSE 'string' END AS data_type
+        FROM nodes GROUP BY entity, path, documents)
+    SELECT entity, path, data_type, documents, value_count, IF(data_type = 'string', NULL, lowest) AS min_value,
+           IF(data_type = 'string', NULL, highest) AS max_value
+    FROM fields leaf
+    WHERE data_type NOT IN ('object', 'array') AND NOT EXISTS (
+        FROM fields above WHERE above.entity = leaf.entity AND above.data_type = 'string'
+            AND (starts_with(leaf.path, above.path || '.') OR starts_with(leaf.path, above.path || '[]')))"""
+
 LAKEHOUSE_REFRESH = f"""
     WITH landed AS ({LANDED_DOCUMENTS}),
     lines AS (

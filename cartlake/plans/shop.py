@@ -10,21 +10,17 @@ from cartlake.sources.raw import read_raw
 
 
 class Shop:
-    """Answers questions straight from a folder of raw tables, reading only the fields that they need.
+    """Answers questions straight from a folder of raw tables, reading only the fields that they need."""
 
-    `spread` applies to the landed documents; see `read_raw`.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, spread: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.spread = spread
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, table)
 
     def landed(self, entity: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, f"landing_{entity}", self.spread)
+        return self.raw(f"landing_{entity}")
 
     @cached_property
     def carts(self) -> DataFrame:

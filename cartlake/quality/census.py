@@ -46,9 +46,11 @@ def table_census(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def run_census(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`row_count` and distinct `id_count` of every run that has rows, per table."""
+    """`row_count` and distinct `id_count` per table and run that has rows. A table without runs has a null one."""
     ids = (
-        rows.select(F.lit(name).alias("table_name"), RUN_DATE, F.col(_first_present(rows, ID_COLUMNS)).alias("id"))
+        rows.selectExpr(
+            f"int({_first_present(rows, (RUN_DATE,))}) AS {RUN_DATE}", f"{_first_present(rows, ID_COLUMNS)} AS id"
+        ).withColumn("table_name", F.lit(name))
         for name, rows in tables.items()
     )
     runs = reduce(DataFrame.unionByName, ids).groupBy("table_name", RUN_DATE)

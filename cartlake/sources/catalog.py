@@ -48,3 +48,14 @@ def register_external_table(
     if partition_keys:
         spark.catalog.recoverPartitions(name)
     return True
+
+
+def sync_external_table(
+    spark: SparkSession, database: str, table: str, folder: str, columns: str, partition_keys: Sequence[str] = ()
+) -> None:
+    """Register a folder or, if the name is taken, let that table see the partitions and files that it has now."""
+    if not register_external_table(spark, database, table, folder, columns, partition_keys):
+        name = quoted(database, table)
+        if partition_keys:
+            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)

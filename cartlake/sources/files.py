@@ -38,11 +38,17 @@ def size(spark: SparkSession, folder: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
-def single_file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file, or 0 for a folder, which is not listed."""
-    store, location = _locate(spark, path)
-    status = store.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
+def folders_with_files(spark: SparkSession, root: str) -> list[str]:
+    """The folders at or below `root` that directly hold a file which Spark would read."""
+    store, location = _locate(spark, root)
+    found, pending = [], [location] if store.exists(location) else []
+    while pending:
+        folder = pending.pop()
+        entries = [(status.getPath(), status.isDirectory()) for status in store.listStatus(folder)]
+        pending += [path for path, is_folder in entries if is_folder]
+        if any(not (is_folder or path.getName().startswith(("_", "."))) for path, is_folder in entries):
+            found.append(folder.toString())
+    return sorted(found)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -7,6 +7,7 @@ import pytest
 from cartlake import schemas
 from cartlake.incremental import bronze_runs, sql, upserts
 from cartlake.incremental.backfill import LateProductBackfill
+from cartlake.incremental.lakehouse import IncrementalLakehouse
 from cartlake.incremental.review_masking import mask_stored_reviews
 from cartlake.plans.shop import Shop
 from cartlake.sources import tables
@@ -113,6 +114,17 @@ def test_stored_reviews_are_masked_exactly_once(spark, tmp_path):
     assert not any(b"example.test" in file.read_bytes() for file in file_states(root))
 
 
+def test_reviews_stay_masked_when_runs_are_reprocessed_or_appended(spark, tmp_path):
+    root, product = str(tmp_path), {"id": 1, "reviews": [{"reviewerEmail": "ann@example.test"}]}
+    feeds = {"products": frame(spark, "product_feed", [fetched(day, product, at(days=day)) for day in range(2)])}
+    bronze_runs.append_new_days(spark, feeds, root, 20260101)
+    mask_stored_reviews(spark, root)
+    bronze_runs.reprocess_runs(spark, feeds, root, 20260101, 20260101, ["bronze_reviews"])
+    bronze_runs.append_new_days(spark, feeds, root, 20260102)
+    assert stored_emails(spark, root) == {(day, sha256("ann@example.test")) for day in (20260101, 20260102)}
+    assert mask_stored_reviews(spark, root) == []
+
+
 def test_masking_recovers_a_run_that_a_stopped_swap_had_emptied(spark, tmp_path, monkeypatch):
     root = str(tmp_path)
     store_reviews(spark, root, (20260101, "ann@example.test"), (20260102, "bo@example.test"))
@@ -160,3 +172,22 @@ def test_held_lines_reach_the_fact_once_despite_a_stop(spark, tmp_path, monkeypa
         backfill.release(batch)
     assert values(backfill.fact.read(), "line_no", "category") == [(1, "known"), (2, "first"), (3, "first")]
     assert values(backfill.held.read(), "line_no", "released_at") == [(2, at(days=1)), (3, at(days=1)), (4, None)]
+
+
+def test_an_incremental_run_restates_only_affected_sales_survives_a_stop_and_repeats(spark, tmp_path, monkeypatch):
+    lake = IncrementalLakehouse(spark, str(tmp_path))
+    carts = [cart(1, 7, line(1), line(1)), cart(2, 7, line(2)), cart(3, 7, line(3))]
+    products = [{"id": 1, "category": "tea"}, {"id": 2, "category": "pans"}]
+    lake.apply({"carts": frame(spark, "landing_carts", carts), "products": frame(spark, "landing_products", products)})
+
+    moved, repriced, arrived = {"id": 1, "category": "coffee"}, products[1] | {"price": 1.0}, {"id": 3}
+    news = {"products": frame(spark, "product_feed", map(fetched, (1, 2, 3), (moved, repriced, arrived)))}
+    fact = lake.tables["fact_orders"]
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(fact, "replace", stop)
+        lake.apply(news)
+    assert lake.apply(news) == 1
+    assert values(fact.read(), "cart_id", "category") == [(1, "coffee"), (1, "coffee"), (2, "pans"), (3, None)]
+    assert values(fact.changed_keys(1).distinct()) == [(1,), (3,)]
+    finished = file_states(tmp_path)
+    assert lake.apply(news) == 1 and file_states(tmp_path) == finished

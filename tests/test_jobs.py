@@ -53,6 +53,30 @@ def test_appending_jobs_keep_history_and_gold_is_replaced(spark, lakehouse):
     assert row_counts(lakehouse, schemas.GOLD) == {"dim_users": 9, "dim_products": 3, "fact_orders": 18}
 
 
+def test_text_that_is_not_json_never_becomes_a_bronze_row(spark, lakehouse):
+    landing, bronze = map(lakehouse.folder, ("landing", "bronze"))
+    Path(landing, "carts/pretty.json").write_text('{\n  "id": 1,\n  "userId": 7\n}')
+    with pytest.raises(layers.UnreadableLandingError, match="pretty.json"):
+        layers.landing_to_bronze(spark, landing, bronze, 20260101)
+    assert not Path(bronze).exists()
+    assert layers.landing_to_bronze(spark, landing, bronze, 20260101, skip_unreadable=True)["carts"] == 1
+    assert values(lakehouse.table("bronze_cart_header"), "cart_id") == [(100,)]
+    assert values(spark.read.parquet(f"{bronze}/{layers.UNREADABLE}/run_date=20260101"), "texts") == [(4,)]
+
+
+def test_runs_after_registration_are_visible_by_name(spark, lakehouse):
+    database = catalog.scratch_database(spark, "lake")
+    lakehouse.build(20260101)
+    lakehouse.sync_catalog(database)
+    assert values(spark.table(f"{database}.bronze_users"), "run_date") == [(20260101,)]
+    lakehouse.refresh(frame(spark, "api_responses", [response(4, "carts", [cart(100, 7)])]), 20260102, database)
+    assert values(spark.table(f"{database}.bronze_users"), "run_date") == [(20260101,), (20260102,)]
+    assert spark.table(f"{database}.silver_orders").isEmpty()
+    before = file_states(lakehouse.root)
+    lakehouse.sync_catalog(database)
+    assert file_states(lakehouse.root) == before
+
+
 def test_a_refresh_can_be_repeated_and_gold_follows_by_name(spark, tmp_path):
     lakehouse, database = Lakehouse(spark, str(tmp_path)), catalog.scratch_database(spark, "gold")
     for _ in range(2):
