@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cartlake.llm import queries, sql
+from cartlake.llm import cli, queries, sql
 from cartlake.llm.near_duplicates import Similarity
 from cartlake.llm.steps import store
 from cartlake.session import run_together
@@ -69,6 +69,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert values(corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir), "doc_id", "decoded_sha256") == digests
 
 
+def test_the_command_line_offers_every_query_and_stores_its_result(spark, sample_dir, tmp_path):
+    cli.main(arguments=["benchmark_leaks", sample_dir, str(tmp_path / "leaks")])
+    assert len(cli.QUERIES) == 10 and pq.read_table(tmp_path / "leaks").num_rows > 0
+
+
 def test_task_code_runs_where_this_package_cannot_be_imported(tmp_path):
     script = """
 import pickle, sys, pyarrow
