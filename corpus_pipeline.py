@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.byte_bpe import encode_documents
+from cartlake.llm.cli import main
 from cartlake.llm.decontamination import drop_contaminated
 from cartlake.llm.near_duplicates import drop_near_duplicates
 from cartlake.llm.quality import KEEP_FROM
@@ -74,3 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return stored_result(spark, through_all_stages)
+
+
+if __name__ == "__main__":
+    main({"pipeline": run})
