@@ -2,14 +2,16 @@
 
 1. Every text gets a BagMinHash signature. Texts with equal bags are represented by one of them from here on.
 2. Texts that agree on a whole band of the signature share a bucket.
-3. Each text is compared with its buckets' lowest document, which settles a group of copies in linear work.
-4. Buckets that still hold several classes are searched in tiles for likely pairs across classes, a few per text
-   at first and more in each round, until none is left untried.
+3. Each text is compared with its buckets' most typical member, which settles a group of copies in linear work.
+4. Buckets that still hold several classes are cut into tiles of bounded size. Signatures tell which members could
+   join two classes, and only their texts are fetched and compared. A tile returns one link per merge, not its pairs.
 
 Every link is confirmed on the two whole bags. No bucket is capped, and none has to fit into one task.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.arrays import Batches, as_binary, list_offsets, matrix_rows, mix, raw_bytes, slices
+from cartlake.llm.arrays import Batches, as_binary, cuts, list_offsets, matrix_rows, mix, ranges, raw_bytes, slices
 from cartlake.llm.bag_minhash import signatures
 from cartlake.llm.steps import store, stored_result, texts_of
 from cartlake.llm.words import bags, least_agreement, shingles, split_words
@@ -27,6 +29,9 @@ from cartlake.operators.joins import join_on_groups, join_on_id
 
 # How often the comparison of two signatures may hide a pair that is exactly at the threshold.
 _SCREENING_MISS = 1e-7
+# In a tile a text counts as at least so many shingles, which bounds the tile's number of texts.
+_LEAST_LOAD = 256
+_SHINGLES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,7 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 32
     band_slots: int = 5
-    tile_rows: int = 1024
+    tile_shingles: int = 2**18
 
     @property
     def slots(self) -> int:
@@ -75,34 +80,24 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     originals = store(signed.groupBy("bag").agg(F.min("doc_id").alias("node"), *same_for_copies))
 
     placed = originals.select("node", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    members = store(join_on_id(placed, shared.drop("size"), "bucket"))
-    nodes = members.select("node").distinct()
+    members = store(join_on_id(placed, placed.groupBy("bucket").count().where("count > 1"), "bucket"))
+    nodes = store(members.groupBy("node").agg(F.sum("count").alias("neighbours")))
     candidates = store(texts.toDF("node", "text").join(nodes, "node", "left_semi"))
 
-    others = members.where("node != pivot")
-    tried = store(_compared(others.selectExpr("node AS a", "pivot AS b").distinct(), candidates, similarity))
-    classes = _components(nodes, tried)
-    partners, unfinished = 4, True
-    while unfinished:
-        likely = store(_likely_pairs(_tiles(others, classes, originals, similarity), similarity, partners))
-        untried = store(likely.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
-        if not untried.isEmpty():
-            compared = store(_compared(untried, candidates, similarity))
-            tried = tried.union(compared)
-            if not compared.where("linked").isEmpty():
-                classes = _components(nodes, tried)
-        partners, unfinished = partners * 8, not likely.where("has_more").isEmpty()
+    most_typical = F.min(F.struct(F.negative("neighbours"), "node"))["node"].alias("pivot")
+    pivots = members.join(nodes, "node").groupBy("bucket").agg(most_typical)
+    others = store(join_on_id(members, pivots, "bucket").where("node != pivot"))
+    links = store(_confirmed(others.selectExpr("node AS a", "pivot AS b").distinct(), candidates, similarity))
+
+    tiles = _tiles(others, store(originals.join(_rough_classes(nodes, links), "node")), similarity)
+    more_links = store(_links_in_tiles(store(_screened(tiles, similarity)), candidates, similarity))
+    classes = connected_components(nodes.select("node"), links.union(more_links))
 
     by_bag = originals.join(classes, "node", "left").select("bag", F.coalesce("component", "node").alias("class_id"))
     labelled = join_on_groups(signed.select("doc_id", "bag"), by_bag, ["bag"])
     return labelled.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 
 
-def _components(nodes: DataFrame, tried: DataFrame) -> DataFrame:
-    return store(connected_components(nodes, tried.where("linked")).select("node", "component"))
-
-
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per text: a 128-bit digest of its `bag`, the bag's `weight`, its `buckets`, and a `sketch` of a byte a slot."""
 
@@ -125,8 +120,8 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sign, "doc_id BIGINT, bag BINARY, weight BIGINT, buckets ARRAY<BIGINT>, sketch BINARY")
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs `a`, `b`, and whether the multiset overlap of their texts makes them `linked`."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs `a`, `b` whose texts' multiset overlap reaches the threshold."""
 
     def each_bag(column: pa.Array) -> zip:
         elements, counts, offsets = similarity.bags_of(column)
@@ -139,68 +134,127 @@ def _compared(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
                 _, here, there = np.intersect1d(ours, theirs, assume_unique=True, return_indices=True)
                 overlap = np.minimum(our_counts[here], their_counts[there]).sum()
                 union = our_counts.sum() + their_counts.sum() - overlap
-                linked.append(union == 0 or overlap / union >= similarity.threshold)
-            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "linked": np.array(linked)})
+                linked.append(overlap / max(union, 1) >= similarity.threshold)
+            yield batch.select(["a", "b"]).filter(np.array(linked))
 
     # `b` may be the pivot of a huge group. It is joined last, when its rows are wide enough for Spark to split them.
     with_texts = join_on_id(join_on_id(pairs, texts.toDF("a", "text_a"), "a"), texts.toDF("b", "text_b"), "b")
-    return with_texts.mapInArrow(compare, "a BIGINT, b BIGINT, linked BOOLEAN")
+    return with_texts.mapInArrow(compare, "a BIGINT, b BIGINT")
+
+
+def _rough_classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `node` with the lowest that it reaches in three links as its `label`. Equal labels are surely one class."""
+    steps = nodes.selectExpr("node", "node AS other").union(links).union(links.select("b", "a"))
+    labels = steps.groupBy("node").agg(F.min("other").alias("label"))
+    for _ in range(2):
+        reached = join_on_id(steps, labels.toDF("other", "label"), "other")
+        labels = reached.groupBy("node").agg(F.min("label").alias("label"))
+    return labels
 
 
-def _tiles(members: DataFrame, classes: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Lists of about `tile_rows` `probes` and `targets`, such that any two of a bucket in different classes meet.
+def _tiles(members: DataFrame, labelled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `tile` with its `members`, such that any two of a bucket with different labels meet as probe and target.
 
-    Only members outside the bucket's largest class probe, so a group of copies is never paired with itself.
+    Only members without the bucket's commonest label probe, so a group of copies is never paired with itself.
     """
-    labelled = members.join(classes, "node")
-    sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    unsettled = sizes.groupBy("bucket").agg(
-        F.max(F.struct("size", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("size") - F.max("size")) / similarity.tile_rows).alias("rows"),
-        F.ceil(F.sum("size") / similarity.tile_rows).alias("columns"),
+    load = F.least(F.greatest("weight", F.lit(_LEAST_LOAD)), F.lit(similarity.tile_shingles))
+    by_label = members.join(labelled, "node").groupBy("bucket", "label").agg(F.sum(load).alias("load"))
+    unsettled = by_label.groupBy("bucket").agg(
+        F.max(F.struct("load", "label"))["label"].alias("commonest"),
+        F.ceil((F.sum("load") - F.max("load")) / similarity.tile_shingles).alias("rows"),
+        F.ceil(F.sum("load") / similarity.tile_shingles).alias("columns"),
     )
-    searched = join_on_id(labelled, unsettled.where("rows > 0"), "bucket")
-    searched = store(searched.join(originals.select("node", "weight", "sketch"), "node"))
+    searched = store(join_on_id(members, unsettled.where("rows > 0"), "bucket").join(labelled, "node"))
 
-    def spread(rows: DataFrame, role: str, own: str, every: str) -> DataFrame:
+    def spread(rows: DataFrame, is_probe: bool, own: str, every: str) -> DataFrame:
         return rows.select(
             "bucket",
             F.pmod(F.xxhash64("node"), own).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every),
-            F.struct("node", "component", "weight", "sketch").alias(role),
+            F.struct("node", "label", F.lit(is_probe).alias("is_probe"), "weight", "buckets", "sketch").alias("member"),
         )
 
-    probes = spread(searched.where("component != largest"), "probe", "rows", "columns")
-    both = probes.unionByName(spread(searched, "target", "columns", "rows"), allowMissingColumns=True)
-    tiles = both.groupBy("bucket", "rows", "columns")
-    return tiles.agg(F.collect_list("probe").alias("probes"), F.collect_list("target").alias("targets"))
+    probes = spread(searched.where("label != commonest"), True, "rows", "columns")
+    both = probes.unionByName(spread(searched, False, "columns", "rows"))
+    tiles = both.groupBy(F.struct("bucket", "rows", "columns").alias("tile"))
+    return tiles.agg(F.collect_list("member").alias("members"))
 
 
-def _likely_pairs(tiles: DataFrame, similarity: Similarity, partners: int) -> DataFrame:
-    """Each probe's `partners` likeliest targets of other classes, and whether it `has_more` that could match."""
-    needed = least_agreement(similarity.slots, similarity.threshold, _SCREENING_MISS)
+def _screened(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `tile`, `node`, `label` and `is_probe` of the members whose signature allows a link to another label.
 
-    def unpacked(lists: pa.ListArray) -> list[np.ndarray]:
-        *numbers, sketches = lists.flatten().flatten()
-        return [*(column.to_numpy() for column in numbers), raw_bytes(sketches)[0].reshape(-1, similarity.slots)]
+    A pair is considered only in the first bucket that it shares.
+    """
+    needed = least_agreement(similarity.slots, similarity.threshold, _SCREENING_MISS)
 
-    def propose(batches: Batches) -> Batches:
+    def screen(batches: Batches) -> Batches:
+        for batch in batches:
+            members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
+            labels, is_probe, weights = (np.asarray(members[name]) for name in ("label", "is_probe", "weight"))
+            buckets = members["buckets"].flatten().to_numpy().reshape(-1, similarity.bands)
+            sketches = raw_bytes(members["sketch"])[0].reshape(-1, similarity.slots)
+            involved = np.zeros(len(members), bool)
+            for tile, (start, end) in zip(batch["tile"].to_pylist(), pairwise(list_offsets(batch["members"]))):
+                earlier = buckets[:, : np.argmax(buckets[start] == tile["bucket"])]
+                targets = start + np.flatnonzero(~is_probe[start:end])
+                for probe in start + np.flatnonzero(is_probe[start:end]):
+                    at_best = np.minimum(weights[targets] / weights[probe], weights[probe] / weights[targets])
+                    left = targets[(labels[targets] != labels[probe]) & (at_best >= similarity.threshold)]
+                    left = left[(earlier[left] != earlier[probe]).all(axis=1)]
+                    left = left[(sketches[left] == sketches[probe]).sum(axis=1, dtype=np.int16) >= needed]
+                    involved[left], involved[probe] = True, len(left) > 0
+            tile_of = batch["tile"].take(pc.list_parent_indices(batch["members"]))
+            yield members.select(["node", "label", "is_probe"]).append_column("tile", tile_of).filter(involved)
+
+    tile_type = tiles.schema["tile"].dataType.simpleString()
+    return tiles.mapInArrow(screen, f"node BIGINT, label BIGINT, is_probe BOOLEAN, tile {tile_type}")
+
+
+def _links_in_tiles(screened: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links `a`, `b` between labels, enough to join all that a pair of texts in one tile joins."""
+
+    def link(batches: Batches) -> Batches:
         for batch in batches:
-            nodes, components, weights, sketches = unpacked(batch["targets"])
-            offsets, tile_numbers = list_offsets(batch["targets"]), pc.list_parent_indices(batch["probes"]).to_numpy()
-            pairs = []
-            for tile, node, component, weight, sketch in zip(tile_numbers, *unpacked(batch["probes"])):
-                tile = slice(offsets[tile], offsets[tile + 1])
-                agreement = np.count_nonzero(sketches[tile] == sketch, axis=1)
-                at_best = np.minimum(weights[tile], weight) / np.maximum(weights[tile], weight)
-                possible = (agreement >= needed) & (at_best >= similarity.threshold) & (components[tile] != component)
-                found = nodes[tile][possible]
-                for other in found[np.lexsort((found, -agreement[possible]))][:partners]:
-                    pairs.append({"a": max(node, other), "b": min(node, other), "has_more": len(found) > partners})
-                if len(pairs) >= 2**16:
-                    yield pa.RecordBatch.from_pylist(pairs)
-                    pairs = []
-            if pairs:
-                yield pa.RecordBatch.from_pylist(pairs)
-
-    return tiles.select("probes", "targets").mapInArrow(propose, "a BIGINT, b BIGINT, has_more BOOLEAN")
+            for first, last in cuts(batch["size"].to_numpy(), 2**21):
+                tiles = batch["members"][first:last]
+                labels, is_probe, own_texts = tiles.flatten().flatten()
+                labels, is_probe = np.array(labels), np.asarray(is_probe)
+                elements, counts, offsets = similarity.bags_of(own_texts)
+                # Numbering the repeats of a shingle turns bags into sets with the same overlaps.
+                sets = np.repeat(elements, counts) + ranges(0, counts).view(np.uint64)
+                offsets = np.concatenate([[0], np.cumsum(counts)])[offsets]
+                found = []
+                for start, end in pairwise(list_offsets(tiles)):
+                    probes, sizes = np.flatnonzero(is_probe[start:end]), np.diff(offsets[start : end + 1])
+                    overlaps = _overlaps(sets[offsets[start] : offsets[end]], sizes, probes)
+                    linked = overlaps / np.maximum(sizes[probes, None] + sizes - overlaps, 1) >= similarity.threshold
+                    found += _merges(labels[start:end], probes, linked)
+                yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+    once = screened.groupBy("node", "tile", "label").agg(F.max("is_probe").alias("is_probe"))
+    members = F.collect_list(F.struct("label", "is_probe", "text")).alias("members")
+    size = F.sum(F.octet_length("text")).alias("size")
+    tiles = once.join(texts, "node").repartition("tile").groupBy("tile").agg(members, size)
+    return tiles.mapInArrow(link, "a BIGINT, b BIGINT").distinct()
+
+
+def _overlaps(elements: np.ndarray, sizes: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """How many elements each probe shares with each set, as a product of incidence matrices."""
+    order = np.argsort(elements)
+    same = np.diff(elements[order]) == 0
+    follows, is_shared = np.append(False, same), np.append(False, same) | np.append(same, False)
+    rows, columns = np.repeat(np.arange(len(sizes)), sizes)[order[is_shared]], np.cumsum(~follows[is_shared])
+    overlaps = np.zeros((len(probes), len(sizes)))
+    for start, end in cuts(~follows[is_shared], _SHINGLES_AT_ONCE):
+        holds = np.zeros((len(sizes), columns[end - 1] - columns[start] + 1), np.float32)
+        holds[rows[start:end], columns[start:end] - columns[start]] = 1
+        overlaps += holds[probes] @ holds.T
+    return overlaps
+
+
+def _merges(labels: np.ndarray, probes: np.ndarray, linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of labels that span the links. `labels` is updated as they merge."""
+    for probe, partners in zip(probes, linked):
+        for other in set(labels[partners].tolist()) - {labels[probe]}:
+            yield labels[probe], other
+            labels[labels == other] = labels[probe]

@@ -52,13 +52,18 @@ def test_crowded_buckets_lose_no_link(spark):
     # All of these share most buckets. Only the twins, whose own words are nearly equal, are similar enough.
     texts = [common + prose(number // 2, 16) + [str(number)] for number in range(60)]
     texts += [common + prose(f"alone {number}", 16) for number in range(20)]
+    # A cloud of variants, of which only some pairs are close enough.
+    for number in range(150):
+        texts.append(prose("cloud", 100))
+        for place in chance.sample(range(100), chance.choice([2, 2, 3])):
+            texts[-1][place] = f"edit{number}"
     drifting = prose("chain", 400)
     texts += [drifting[start : start + 100] for start in range(0, 300, 10)]
     texts += [["la"] * 50, ["la"] * 58, ["la"] * 300] + [prose("copy", 30)] * 60
     # Similarities of exactly 0.8, and just below.
     texts += [prose("edge", 12), prose("edge", 14), prose("below", 83), prose("below", 104)]
     texts = dict(zip(chance.sample(range(-100, 2**62), len(texts)), map(" ".join, texts)))
-    found = duplicate_classes(documents(spark, texts.items()), Similarity(tile_rows=16))
+    found = duplicate_classes(documents(spark, texts.items()), Similarity(tile_shingles=4096))
     assert dict(values(found)) == brute_force.duplicate_classes(texts)
 
 
