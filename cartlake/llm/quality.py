@@ -41,13 +41,13 @@ STATISTICS = (
 
 @dataclass(frozen=True)
 class Training:
-    """Each round, every task takes `steps` steps on its share of the sample, and their machines are averaged."""
+    """In each epoch, every task takes `steps` steps on its share of the sample, and their machines are averaged."""
 
     max_rows: int = MAX_TRAINING_ROWS
     hashed_features: int = 2**16
     rank: int = 8
     tasks: int = 6
-    rounds: int = 3
+    epochs: int = 3
     steps: int = 120
     batch_rows: int = 32
     rate: float = 0.1
@@ -102,8 +102,8 @@ def train_quality_model(
 
         machine = FactorisationMachine.untrained(training.hashed_features + len(STATISTICS) + 1, training.rank)
         model = QualityModel(machine, training.hashed_features, *_mean_and_spread(examples))
-        for number in range(training.rounds):
-            model.machine = _train_round(examples, model, training, number)
+        for number in range(training.epochs):
+            model.machine = _train_epoch(examples, model, training, number)
     return model
 
 
@@ -188,7 +188,7 @@ def _mean_and_spread(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return mean, np.maximum(spread, 0.02)
 
 
-def _train_round(examples: DataFrame, model: QualityModel, training: Training, number: int) -> FactorisationMachine:
+def _train_epoch(examples: DataFrame, model: QualityModel, training: Training, number: int) -> FactorisationMachine:
     shared = share(examples.sparkSession, model)
 
     def train(group: pa.Table) -> pa.Table:

@@ -196,7 +196,7 @@ def _range_entries(spark: SparkSession, folder: str, range_bytes: int) -> DataFr
     possible_entries = candidates.select("file", "exit").union(reached).distinct().toDF("file", "offset")
     jumps = candidates.join(possible_entries, ["file", "offset"], "left_semi").select("file", "offset", "exit").dropna()
 
-    # After n rounds, the first 2**n entries of each chain are reached and a jump spans 2**n of them.
+    # After n passes, the first 2**n entries of each chain are reached and a jump spans 2**n of them.
     longest = archives.agg(F.max("length")).first()[0] or 1
     for _ in range(((longest - 1) // range_bytes).bit_length()):
         jumps = store(jumps)

@@ -28,7 +28,7 @@ def test_words_and_metadata_interact_as_no_linear_model_can(spark):
     rows = [(number, ["alpha", "omega"][number % 2], [None, "forum"][number // 2 % 2]) for number in range(200)]
     docs, metadata = documents(spark, rows, "doc_id BIGINT, text STRING, source STRING"), [F.col("source")]
     labels = [(number, int(number % 4 in (1, 2))) for number in range(200)]
-    model = train_quality_model(docs, frame(spark, LABELS, labels), metadata, Training(max_rows=100, rounds=1))
+    model = train_quality_model(docs, frame(spark, LABELS, labels), metadata, Training(max_rows=100, epochs=1))
     assert values(docs.select("doc_id", F.round(quality_score(docs, model, metadata)))) == labels
 
 
@@ -50,7 +50,7 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_dir):
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 1), (1, 0), (9, 1), (3, None), (4, 7), (None, 1), (99, 0)]])
 def test_every_odd_row_gets_a_probability(spark, labels):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (1, ""), (None, "")])
-    model = train_quality_model(docs, frame(spark, LABELS, labels), training=Training(rounds=1, steps=5))
+    model = train_quality_model(docs, frame(spark, LABELS, labels), training=Training(epochs=1, steps=5))
     scored = values(docs.select("text", quality_score(docs, model)))
     assert len(scored) == len(ODD_TEXTS) + 2 and len({score for text, score in scored if not text}) == 1
     assert all(0 <= score <= 1 if labels else score == 0.5 for _, score in scored)
