@@ -15,6 +15,7 @@ ANY_VALID_JSON = {
     **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 JSON_INTEGER = "-?(0|[1-9][0-9]*)"
 _JSON_NUMBER = rf"^{JSON_INTEGER}(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 _NUMBER_TYPE = re.compile(r"\b(INT|BIGINT|DOUBLE)\b", re.IGNORECASE)

@@ -4,20 +4,18 @@ Texts are parsed into VARIANT. That parser refuses some valid JSON: a repeated k
 characters, a thousand levels of nesting. Whatever it refuses therefore gets a second reading without those limits.
 """
 
-import json
-import re
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.columns import ColumnOrName, as_column
-from cartlake.functions.json_values import ANY_VALID_JSON, is_json_object, strict_integer
+from cartlake.functions.json_values import ANY_VALID_JSON, JSON_STRING, is_json_object, on_one_line, strict_integer
 
 # What VARIANT may alter: a number with an exponent or over 38 digits, and half of a surrogate pair.
 _INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[\d.]++[eE]|[\d.]{39})"
 _LONE_SURROGATE = r"\\u[dD](?:[89abAB]..(?!\\u[dD][c-fC-F])|(?<!\\u[dD][89abAB]..\\u[dD])[c-fC-F])"
+_UP_TO_PUNCTUATION = rf'(?:[^"\[\]{{}},]++|{JSON_STRING})*+[\[\]{{}},]'
 
 
 def with_json_views(rows: DataFrame, text: ColumnOrName, **views: str) -> DataFrame:
@@ -40,22 +38,21 @@ def with_array_elements(rows: DataFrame, text: ColumnOrName, key: ColumnOrName)
     """Add the `elements` of the array under a top-level key, each with its integer `id`, if any, and its `document`.
 
     A document is the element's JSON on one line, with every value exactly as it was. `elements` is null if there is
-    no such array. `problem` is `malformed` unless the text is exactly one JSON object, `too_deep` if it nests beyond
-    Python's stack, which is thousands of levels, and otherwise null.
+    no such array, and `is_object` tells whether the text is exactly one JSON object.
     """
     text, key = as_column(text), as_column(key)
     parsed = _with_variant(rows, F.when(~(text.rlike(_INEXACT_NUMBER) | text.rlike(_LONE_SURROGATE)), text))
     parsed = parsed.withColumn("_members", F.try_variant_get("_parsed", "$", "MAP<STRING, VARIANT>"))
+    parsed = parsed.withColumn("_refused", F.isnull("_members") & is_json_object(text))
 
     def described(element: Column) -> Column:
         identifier = strict_integer(F.try_variant_get(element, "$.id", "variant"))
         return F.struct(identifier.alias("id"), F.to_json(element).alias("document"))
 
-    elements = F.transform(F.try_variant_get(F.try_element_at("_members", key), "$", "ARRAY<VARIANT>"), described)
-    reread = parsed.withColumn("_second", _verbatim_reader()(F.when(F.isnull("_members"), text), key))
-    problem = F.when(text.isNull(), "malformed").otherwise(F.col("_second.problem"))
-    found = {"elements": F.coalesce(elements, "_second.elements"), "problem": problem}
-    return reread.withColumns(found).drop("_parsed", "_members", "_second")
+    printed = F.transform(F.try_variant_get(F.try_element_at("_members", key), "$", "ARRAY<VARIANT>"), described)
+    elements = F.when(F.col("_refused"), _verbatim_elements(text, key)).otherwise(printed)
+    found = {"elements": elements, "is_object": F.isnotnull("_members") | F.col("_refused")}
+    return parsed.withColumns(found).drop("_parsed", "_members", "_refused")
 
 
 def _with_variant(rows: DataFrame, text: Column) -> DataFrame:
@@ -72,46 +69,45 @@ def _with_variant(rows: DataFrame, text: Column) -> DataFrame:
     return opened.withColumn("_parsed", whole).drop("_text", "_sealed")
 
 
-def _verbatim_reader():
-    """Cuts elements out of the text itself. As a closure it is shipped whole, so executors need no import."""
-    element = pa.struct({"id": pa.int64(), "document": pa.string()})
-    result = pa.struct({"problem": pa.string(), "elements": pa.list_(element)})
-    between_values = re.compile(r"[\s,:]*")
-
-    def refuse(word: str) -> None:
-        raise ValueError(f"{word} is not JSON")
-
-    def as_id(digits: str) -> int | None:
-        return int(digits) if len(digits) <= 20 and -(2**63) <= int(digits) < 2**63 else None
-
-    def children(decoder: json.JSONDecoder, container: str) -> Iterator[tuple[object, str]]:
-        """Each key and value, or each element, with its text."""
-        end = 1
-        while container[start := between_values.match(container, end).end()] not in "]}":
-            value, end = decoder.raw_decode(container, start)
-            yield value, container[start:end]
-
-    def read(decoder: json.JSONDecoder, text: str, key: str) -> dict:
-        try:
-            page = decoder.decode(text)
-        except RecursionError:
-            return {"problem": "too_deep"}
-        except ValueError:
-            return {"problem": "malformed"}
-        if not isinstance(page, dict):
-            return {"problem": "malformed"}
-        if not isinstance(page.get(key), list):
-            return {}
-        members = children(decoder, text.strip())
-        array = {name: own for (name, _), (_, own) in zip(members, members)}[key]
-        ids = (value.get("id") if isinstance(value, dict) else None for value in page[key])
-        texts = (re.sub(r"[\r\n]\s*", "", own) for _, own in children(decoder, array))
-        return {"elements": [(own if type(own) is int else None, document) for own, document in zip(ids, texts)]}
-
-    @F.arrow_udf("problem STRING, elements ARRAY<STRUCT<id: BIGINT, document: STRING>>")
-    def read_refused_texts(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=as_id, parse_constant=refuse)
-        pairs = zip(texts.to_pylist(), keys.to_pylist())
-        return pa.array([{} if text is None else read(decoder, text, key) for text, key in pairs], result)
-
-    return read_refused_texts
+def _verbatim_elements(text: Column, key: Column) -> Column:
+    """The elements under a key of a valid JSON object, cut out of the text itself."""
+
+    def has_key(member: Column) -> Column:
+        name = F.concat(F.lit("["), F.regexp_extract(member, JSON_STRING, 0), F.lit("]"))
+        return F.get(F.from_json(name, "ARRAY<STRING>"), 0) == key
+
+    def described(element: Column) -> Column:
+        identifier = F.when(element.startswith("{"), F.from_json(element, "id BIGINT", ANY_VALID_JSON)["id"])
+        return F.struct(identifier.alias("id"), on_one_line(element).alias("document"))
+
+    last_member = F.try_element_at(F.filter(_children(text), has_key), F.lit(-1))
+    array = F.regexp_extract(last_member, rf"(?s)^{JSON_STRING}\s*:\s*(\[.*)", 1)
+    return _with_value(array, lambda own: F.when(own != "", F.transform(_children(own), described)))
+
+
+def _children(container: Column) -> Column:
+    """The text of a valid JSON array or object, split at its own commas."""
+
+    def step(state: Column, token: Column) -> Column:
+        """`ends` lists the tokens that end with one of the container's own brackets or commas."""
+        mark, place = F.right(token, F.lit(1)), state["place"] + 1
+        depth = state["depth"] + F.when(mark.isin("[", "{"), 1).when(mark == ",", 0).otherwise(-1)
+        ends = F.when(F.greatest(depth, state["depth"]) == 1, F.array_append(state["ends"], place))
+        return F.struct(depth.alias("depth"), place.alias("place"), ends.otherwise(state["ends"]).alias("ends"))
+
+    def split(tokens: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            child = F.regexp_replace(F.array_join(F.slice(tokens, start + 1, end - start), ""), r".\z", "")
+            return F.btrim(child, F.lit(" \t\r\n"))
+
+        nothing = F.expr("named_struct('depth', 0, 'place', 0, 'ends', CAST(array() AS ARRAY<INT>))")
+        ends = F.aggregate(tokens, nothing, step)["ends"]
+        return _with_value(ends, lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), between))
+
+    children = _with_value(F.regexp_extract_all(container, F.lit(_UP_TO_PUNCTUATION), 0), split)
+    return F.filter(children, lambda child: child != "")
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As a lambda argument a value is evaluated once, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]

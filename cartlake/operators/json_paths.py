@@ -5,16 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.json_values import ANY_VALID_JSON
+from cartlake.functions.json_values import ANY_VALID_JSON, JSON_STRING
 from cartlake.sources.scratch import materialize_measured
 
 # Integers of up to 64 bits, integers of up to 38 digits, and all other numbers.
 NUMBER_KINDS = ("integer", "long_integer", "fraction")
 
 _LEVELS_PER_PASS = 5
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # The group is all that comes before the next string that is not a key.
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{JSON_STRING}(?=\s*+:))*+){JSON_STRING}'
 
 
 def with_json_paths(rows: DataFrame, text: str, spell: Callable[[Column], Column] = lambda key: key) -> DataFrame:

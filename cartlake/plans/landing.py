@@ -20,20 +20,14 @@ CHECK_FIELDS = {"carts": "total", "products": "price", "users": "age"}
 def open_responses(responses: DataFrame) -> DataFrame:
     """Add each response's `outcome` and the `elements` of its array, each with an `id` and its `document` text.
 
-    `outcome` is the first that applies of `bad_status`, `bad_body` (not a complete JSON object), `too_deep` (nested
-    thousands of levels), `no_array` (none under the entity's key) and `ok`. `elements` is null unless it is ok.
-    The id is null for an element that is not an object with an integer id.
+    `outcome` is the first that applies of `bad_status`, `bad_body` (not a complete JSON object),
+    `no_array` (none under the entity's key) and `ok`. `elements` is null unless it is ok. The id is null for
+    an element that is not an object with an integer id.
     """
-    served, problem = F.col("status").eqNullSafe(HTTP_OK), F.col("problem")
-    outcome = (
-        F.when(~served, "bad_status")
-        .when(problem == "malformed", "bad_body")
-        .when(problem.isNotNull(), problem)
-        .when(F.isnull("elements"), "no_array")
-        .otherwise("ok")
-    )
+    served = F.col("status").eqNullSafe(HTTP_OK)
+    failure = F.when(~served, "bad_status").when(~F.col("is_object"), "bad_body").when(F.isnull("elements"), "no_array")
     opened = with_array_elements(responses, F.when(served, F.col("body")), "entity")
-    return opened.withColumn("outcome", outcome).drop("problem")
+    return opened.withColumn("outcome", failure.otherwise("ok")).drop("is_object")
 
 
 def split_responses(responses: DataFrame) -> DataFrame:

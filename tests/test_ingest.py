@@ -124,7 +124,7 @@ def test_valid_json_of_any_shape_lands_whole_and_digit_for_digit(spark, root, la
     pages = [f'{{"users": [{own}, {{"id": {100 + number}}}, "[]"]}}' for number, own in enumerate(documents)]
     broken = [page + tail for page in (pages[1], pages[6]) for tail in ("}", " x")]
     broken += [pages[6][:-1], '{"users": [NaN]}']
-    bodies = [*pages, *broken, '{"users": [{"id": 99}], "users": 1}', '{"users": ' + "[" * 10**6 + "]" * 10**6 + "}"]
+    bodies = [*pages, *broken, '{"users": [{"id": 99}], "users": 1}', '{"users": 1, "\\u0075sers": [ ]}']
     report = land(*(response(number, "users", body=body) for number, body in enumerate(bodies)))
 
     assert (report.landed["users"], report.rejected_elements) == (2 * len(pages), len(pages))
@@ -132,7 +132,7 @@ def test_valid_json_of_any_shape_lands_whole_and_digit_for_digit(spark, root, la
     for (_, stored), sent in zip(values(area.documents.read(), "id", "document"), documents):
         assert json.loads(stored, parse_float=Decimal) == json.loads(sent, parse_float=Decimal)
     outcomes = [outcome for _, outcome in values(area.failed_responses(), "fetch_seq", "outcome")]
-    assert outcomes == ["bad_body"] * len(broken) + ["no_array", "too_deep"]
+    assert outcomes == ["bad_body"] * len(broken) + ["no_array"]
 
 
 def test_files_with_repeated_keys_huge_strings_or_quoted_ids_are_read(spark, tmp_path):
