@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.learning import customers, demand, recommendations, text, themes
+from cartlake.operators.joins import join_on_id
 from cartlake.plans.shop import Shop
 
 
@@ -46,3 +47,10 @@ def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring themes of praise and complaint in each category's comments."""
     return themes.review_themes(Shop(spark, data_dir).reviews)
+
+
+def category_review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the longer reviews from the review form praise and blame in each category, and in no other as much."""
+    shop = Shop(spark, data_dir)
+    reviews = join_on_id(shop.raw("product_reviews"), shop.catalogue, "product_id")
+    return themes.review_themes(reviews.withColumnRenamed("rating", "product_rating"), distinctive=True)

@@ -13,7 +13,7 @@ from cartlake.sources.scratch import materialize
 # A buyer's own purchases are blended with this many imaginary ones that follow the whole shop's taste.
 PRIOR_PURCHASES = 5
 # One product leads to another if they share this many baskets.
-RULE_BASKETS = 3
+RULE_BASKETS = 5
 
 # A chart lists products by number of buyers: there is one per category and one for the whole shop.
 _CHART = ["whole_shop", "category"]

@@ -9,10 +9,10 @@ from cartlake.operators.picking import top_per_group
 from cartlake.reports.reviews import HIGH_RATING, LOW_RATING, RATING_SCALE
 from cartlake.sources.scratch import materialize
 
-# English function words that say nothing about a product. Negations are not among them.
+# English function words and intensifiers that say nothing about a product. Negations are not among them.
 FILLER_WORDS = (
-    "a an and are as at be been but by for from had has have i in is it its my of on or so that the this to very "
-    "was were with"
+    "a an and are as at be been but by for from had has have i in is it its just my of on or quite rather really "
+    "seems so that the this to very was were with"
 ).split()
 
 # How many neighbouring content words may form a theme's key.
@@ -21,16 +21,17 @@ KEY_LENGTHS = (1, 2, 3)
 _SIDE = ["category", "sentiment"]
 
 
-def review_themes(reviews: DataFrame, count: int = 5, minimum_reviews: int = 2) -> DataFrame:
+def review_themes(reviews: DataFrame, count: int = 5, minimum_reviews: int = 2, distinctive: bool = False) -> DataFrame:
     """Per category, the remarks that most set its praise (rated 4 or 5) and its complaints (1 or 2) apart.
 
-    Clauses of any length belong together if they share `key_words`: one to three neighbouring content words, such
-    as "disappointed" or "delivery poor". Their commonest wording is the `theme`. `reviews` counts the reviews on its
-    side that mention it, `share` relates them to all reviews there, and `avg_rating` is their mean.
+    Clauses of any length belong together if they share `key_words`: one to three neighbouring content words in any
+    order, such as "disappointed" or "delivery poor". Their commonest wording is the `theme`. `reviews` counts the
+    reviews on its side that mention it, `share` relates them to all reviews there, and `avg_rating` is their mean.
 
     `strength` is the log-likelihood ratio between the two sides (Dunning, 1993), which is high only for what is both
     frequent and one-sided. For the ranking it is discounted steeply by how little of its clauses a key covers, so
-    that a whole remark beats its fragments.
+    that a whole remark beats its fragments. With `distinctive`, a side is compared with the same side of all other
+    categories instead, which brings out what is particular to a category and leaves out common verdicts.
     """
     lowest, highest = RATING_SCALE
     rating = F.col("product_rating")
@@ -41,12 +42,11 @@ def review_themes(reviews: DataFrame, count: int = 5, minimum_reviews: int = 2)
         .agg(F.count("*").alias("reviews"), F.sum(rating).alias("points"))
     )
 
-    # Both windows have two rows to a group, one per side.
+    # Both windows have one row per side or per category.
+    common = "sentiment" if distinctive else "category"
     sides = comments.groupBy(*_SIDE).agg(F.sum("reviews").alias("on_side"))
-    sides = sides.withColumn("on_both_sides", F.sum("on_side").over(Window.partitionBy("category")))
-    mentions = _mentions(comments).withColumn(
-        "mentions", F.sum("reviews").over(Window.partitionBy("category", "key_words"))
-    )
+    sides = sides.withColumn("on_both_sides", F.sum("on_side").over(Window.partitionBy(common)))
+    mentions = _mentions(comments).withColumn("mentions", F.sum("reviews").over(Window.partitionBy(common, "key")))
     own, on_side, overall, on_both_sides = map(F.col, ("reviews", "on_side", "mentions", "on_both_sides"))
     strength = 2 * (
         _log_likelihood(own, on_side)
@@ -59,7 +59,7 @@ def review_themes(reviews: DataFrame, count: int = 5, minimum_reviews: int = 2)
         .where((own >= minimum_reviews) & (F.col("share") >= overall / on_both_sides))
     )
     order = [F.desc(F.col("strength") * F.col("coverage") ** 4), F.desc("reviews"), F.desc("coverage"), "key_words"]
-    distinct = top_per_group(scored, [*_SIDE, "usual_clause"], order, 1)
+    distinct = top_per_group(scored, [*_SIDE, "clause"], order, 1)
     return top_per_group(distinct, _SIDE, order, count).select(
         *_SIDE, "rank", "theme", "key_words", "reviews", "share", "avg_rating", "strength"
     )
@@ -76,8 +76,10 @@ def _mentions(comments: DataFrame) -> DataFrame:
 
     def keys_of(length: int) -> Column:
         def key(_: Column, place: Column) -> Column:
+            own = F.slice("content", place + 1, length)
             return F.struct(
-                F.array_join(F.slice("content", place + 1, length), " ").alias("key_words"),
+                F.array_join(F.sort_array(own), " ").alias("key"),
+                F.array_join(own, " ").alias("key_words"),
                 F.trim(F.array_join(F.slice("phrases", place + 1, length), "")).alias("theme"),
                 F.ceil(1e6 * length / F.size("content")).alias("covered"),
             )
@@ -85,20 +87,20 @@ def _mentions(comments: DataFrame) -> DataFrame:
         return F.transform(F.slice("content", length, F.size("content")), key)
 
     spaced = F.transform(clauses("comment"), lambda clause: F.concat(F.array_join(words(clause), " "), F.lit(" ")))
-    mention, comment = [*_SIDE, "key_words"], ["comment_key", "reviews", "points"]
+    mention, comment = [*_SIDE, "key"], ["comment_key", "reviews", "points"]
     # A comment that repeats itself mentions a key once. Its digest stands in for its text in the shuffle.
     per_comment = (
         comments.withColumn("comment_key", F.unhex(F.md5("comment")))
         .select(*_SIDE, *comment, F.inline(F.transform(F.array_distinct(spaced), described)))
         .select(*_SIDE, *comment, "clause", F.inline(F.concat(*map(keys_of, KEY_LENGTHS))))
         .groupBy(*mention, *comment)
-        .agg(F.max(F.struct("covered", "theme", "clause")).alias("use"))
+        .agg(F.max(F.struct("covered", "theme", "key_words", "clause")).alias("use"))
         .withColumn("millionths", F.col("use.covered") * F.col("reviews"))
     )
     sums = [F.sum(name).alias(name) for name in ("reviews", "points", "millionths")]
-    commonest = F.max_by("use", F.struct("reviews", "use")).alias("use")
+    commonest = F.max_by("use", F.struct("millionths", "use")).alias("use")
     totals = per_comment.groupBy(*mention, "use").agg(*sums).groupBy(*mention).agg(commonest, *sums)
-    return totals.selectExpr("*", "use.theme", "use.clause AS usual_clause", "millionths / 1e6 / reviews AS coverage")
+    return totals.selectExpr("*", "use.*", "millionths / 1e6 / reviews AS coverage")
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:

@@ -51,6 +51,7 @@ RAW = {
     "cart_dates": "cart_id BIGINT, order_date TIMESTAMP",
     "api_responses": "fetch_seq BIGINT, entity STRING, fetched_at TIMESTAMP, status INT, body STRING",
     "landing_files": "object_key STRING, entity STRING, modified_at TIMESTAMP, body STRING",
+    "product_reviews": "review_id BIGINT, product_id BIGINT, rating BIGINT, comment STRING",
 }
 
 BRONZE = {

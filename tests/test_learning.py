@@ -77,7 +77,7 @@ def test_recommendations_equal_scoring_every_product(spark):
     for user, products in owned.items():
         taste, led_to = Counter(category[product] for product in products), Counter()
         for own in (partners[product] for product in products):
-            led_to |= Counter({other: n / own.total() for other, n in own.items() if n >= 3})
+            led_to |= Counter({other: n / own.total() for other, n in own.items() if n >= recommendations.RULE_BASKETS})
         per_buyer = {name: taste[name] / size + 5 / sizes.total() for name, size in sizes.items()}
         scores = {
             product: max(count * per_buyer[category[product]], led_to[product])
@@ -92,6 +92,14 @@ def test_recommendations_equal_scoring_every_product(spark):
     assert values(recommendations.recommend(lines, 4), "user_id", "rank", "product_id", "score") == expected
 
 
+def test_a_best_seller_with_many_partners_keeps_its_rules(spark):
+    # Each partner is under 1% of what is bought beside product 0, and they are in a category of their own.
+    sales = [(n, n, product, kind) for n in range(600) for product, kind in ((0, "a"), (1 + n % 120, "b"))]
+    sales += [(n, n, 1000 + n % 1000, "c") for n in range(1000, 8000)] + [(9999, -1, 0, "a")]
+    lines = frame(spark, "cart_id BIGINT, user_id BIGINT, product_id BIGINT, category STRING", sales)
+    assert values(recommendations.recommend(lines, 1).where("user_id = -1"), "product_id", "score") == [(1, 5 / 600)]
+
+
 def test_every_buyer_is_in_a_segment_numbered_by_spend(spark, data_dir):
     segmented = queries.customer_segments(spark, data_dir)
     totals = f"""
@@ -290,6 +298,15 @@ def test_a_single_content_word_can_be_a_theme(spark):
     ]
 
 
+def test_distinctive_themes_leave_out_what_all_categories_share(spark):
+    # The comments are made up for the test.
+    comments = [("tea", 1, "Awful buy! The tin is dented")] * 4 + [("tea", 1, "Awful buy! Really dented tin")] * 2
+    comments += [("pans", 2, "Awful buy! Loose handle")] * 3 + [("tea", 1, "Awful buy!"), ("pans", 1, "Awful buy!")] * 9
+    reviews = frame(spark, "category STRING, product_rating INT, comment STRING", comments)
+    found = values(themes.review_themes(reviews, count=1, distinctive=True), "category", "theme", "reviews")
+    assert found == [("pans", "loose handle", 3), ("tea", "the tin is dented", 6)]
+
+
 def test_a_theme_is_found_at_the_end_of_one_endless_clause(spark):
     # The rambling comments are made up for the test.
     comments = [("tea", 1, " ".join(f"{letter}{n}" for n in range(30_000)) + " lid leaks") for letter in "xy"]
