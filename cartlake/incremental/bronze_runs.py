@@ -14,8 +14,8 @@ from cartlake.functions.dates import run_date_of, run_date_start
 from cartlake.operators.joins import join_on_groups
 from cartlake.operators.picking import latest_per_key
 from cartlake.plans import bronze
-from cartlake.session import cached, run_together
-from cartlake.sources import files, tables
+from cartlake.session import run_together
+from cartlake.sources import files, scratch, tables
 from cartlake.sources.tables import RUN_DATE
 
 _CART_TABLES = ("bronze_cart_header", "bronze_cart_items")
@@ -53,8 +53,8 @@ def _fan_out(
     spark = feed.sparkSession
     delivery = ["fetch_seq", "landed_at"]
     masked = bronze.masked_documents(entity, feed, tables.reviews_are_masked(spark, bronze_root), delivery)
-    with cached(_daily(masked)) as daily:
-        daily.count()
+    with scratch.scope(spark):
+        daily = scratch.materialize(_daily(masked))
         run_together(spark, *(partial(write, name, bronze.table_of_masked(name, daily, [RUN_DATE])) for name in names))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartlake import schemas
 from cartlake.operators.picking import latest_documents
 from cartlake.plans import bronze, gold, silver
-from cartlake.session import cached, run_together
+from cartlake.session import run_together
 from cartlake.sources import files, scratch, tables
 from cartlake.sources.keyed import KeyedTable, rows_with_keys
 
@@ -60,19 +60,19 @@ class IncrementalLakehouse:
             delivered = documents.get(entity, nothing).unionByName(nothing, allowMissingColumns=True)
             delivered = delivered.withColumn("fetch_seq", F.coalesce("fetch_seq", F.lit(_LANDED)))
             masked = bronze.masked_documents(entity, delivered, mask_reviews, ["fetch_seq"])
-            return self._versions.newer(latest_documents(masked).withColumn("entity", F.lit(entity)))
+            latest = latest_documents(masked).withColumn("entity", F.lit(entity))
+            return scratch.materialize(self._versions.newer(latest))
 
         def write(table: str) -> None:
             rows = bronze.table_of_masked(table, changed[bronze.TABLES[table].entity])
             tables.write_table(rows, self._bronze_folder(table, run), "overwrite")
 
-        carts, products, users = run_together(self.spark, *(partial(newer, entity) for entity in schemas.ENTITIES))
-        changed = {"carts": carts, "products": products, "users": users}
-        with cached(carts), cached(products), cached(users):
-            versions = reduce(DataFrame.union, (rows.select("id", "entity", "fetch_seq") for rows in changed.values()))
-            if versions.count():
-                run_together(self.spark, *(partial(write, table) for table in bronze.TABLES))
-                self._versions.replace(versions, commit=run)
+        found = run_together(self.spark, *(partial(newer, entity) for entity in schemas.ENTITIES))
+        changed = dict(zip(schemas.ENTITIES, found))
+        versions = reduce(DataFrame.union, (rows.select("id", "entity", "fetch_seq") for rows in found))
+        if versions.count():
+            run_together(self.spark, *(partial(write, table) for table in bronze.TABLES))
+            self._versions.replace(versions, commit=run)
 
     def _propagate(self, run: int) -> None:
         """Bring silver and gold up to a run's bronze. Every step is a numbered commit, so none happens twice."""

@@ -5,6 +5,7 @@ import json
 import re
 from collections.abc import Callable
 from functools import partial, reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -65,6 +66,9 @@ def erase_users(lake_root: str, user_ids: DataFrame) -> list[str]:
             folder.write(folder.read(spark, folder.copy), folder.path)
 
     folders = _folders(spark, root, below=root)
+    paths = {folder.path for folder in folders}
+    if nested := [path for path in paths if paths.intersection(accumulate(path.split("/")[:-1], "{}/{}".format))]:
+        raise ValueError(f"{min(nested)} lies inside another folder of data; compact them before erasing")
     contents = dict(zip(folders, _in_parallel(spark, folders, lambda folder: folder.read(spark, folder.path))))
     ids = scratch.materialize(user_ids.select(F.col("user_id").cast("bigint").alias("_key")).dropna().distinct())
     addresses = scratch.materialize(_addresses(spark, contents, ids))
@@ -81,9 +85,10 @@ def erase_users(lake_root: str, user_ids: DataFrame) -> list[str]:
         contents[folder] = folder.read(spark, folder.path)
         return True
 
+    only_users = [folder for folder in folders if folder.entity == "users" or _is_user_table(contents[folder])]
+    any_entity = [folder for folder in folders if not folder.entity and "document" in contents[folder].columns]
     changed = set()
-    for keep_users in (True, False):
-        due = [folder for folder in folders if _kinds_held(folder, contents[folder])[keep_users]]
+    for due, keep_users in ((list(contents.keys() - only_users), True), (only_users + any_entity, False)):
         done = _in_parallel(spark, due, partial(rewrite, keep_users=keep_users))
         changed.update(folder.path for folder, rewritten in zip(due, done) if rewritten)
     return sorted(changed)
@@ -107,12 +112,6 @@ def _is_user_table(rows: DataFrame) -> bool:
     return "user_id" in rows.columns and "cart_id" not in rows.columns
 
 
-def _kinds_held(folder: _Folder, rows: DataFrame) -> tuple[bool, bool]:
-    """Whether a folder may hold users, and whether it may hold anything else."""
-    only_users = folder.entity == "users" or _is_user_table(rows)
-    return only_users or (not folder.entity and "document" in rows.columns), not only_users
-
-
 def _field(name: str) -> Column:
     return F.from_json("document", _PERSONAL, ANY_VALID_JSON)[name]
 
@@ -163,7 +162,7 @@ def _erased(rows: DataFrame, ids: DataFrame, addresses: DataFrame, keep_users: b
         address = F.when(is_masked, F.col("reviewer_email")).otherwise(digest("reviewer_email"))
         signature = {name: F.when(~changed, F.col(name)) for name in ("reviewer_name", "reviewer_email")}
         return _flag(rows, "_changed", address, addresses).withColumns(signature)
-    for text in {"unusable_text", "body"}.intersection(columns):
+    if text := next((name for name in ("unusable_text", "body") if name in columns), None):
         rows = _with_listed(rows, "_ids", text, F.transform(F.regexp_extract_all(text, F.lit(_ANY_ID)), _as_id), ids)
         mentioned = F.transform(F.regexp_extract_all(text, F.lit(_ANY_ADDRESS)), digest)
         rows = _with_listed(rows, "_addresses", text, mentioned, addresses)

@@ -92,7 +92,8 @@ class LandingArea:
                     return
                 last_id = next((start - 1 for start in starts if start > max(touched)), ~_LOWEST_ID)
                 lines = lines.where(F.col("id").between(min(touched), last_id) & F.col(_RANGE).isin(touched))
-            writer = lines.select("document", _RANGE).write.mode("overwrite").partitionBy(_RANGE)
+            by_range = lines.select("document", _RANGE).hint("rebalance", _RANGE)
+            writer = by_range.write.mode("overwrite").partitionBy(_RANGE)
             writer.option("partitionOverwriteMode", "dynamic" if published >= 0 else "static").text(folder)
 
         run_together(self.spark, *(partial(publish_entity, entity) for entity in schemas.ENTITIES))

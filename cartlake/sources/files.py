@@ -1,6 +1,6 @@
 """Folder listings and markers through Hadoop, so they work on every store that Spark can read."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(root: str, *names: str) -> str:
@@ -51,6 +51,15 @@ def folders_with_files(spark: SparkSession, root: str) -> list[str]:
     return sorted(found)
 
 
+def listed_by(scan: DataFrame) -> DataFrame:
+    """Each `file_path` that Spark has listed for a scan. They stay in the JVM, which holds them already."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark)
+    return listed.selectExpr("replace(value, ':///', ':/') AS file_path")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
     store, location = _locate(spark, path)

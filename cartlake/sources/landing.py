@@ -47,19 +47,21 @@ def write_lines(documents: DataFrame, root: str, entity: str, mode: str = "error
 def read_files(spark: SparkSession, root: str, json_lines: bool = False) -> DataFrame:
     """A landing area as raw text: `object_key`, `entity`, `modified_at`, `body`.
 
-    A body is a whole file or, with `json_lines`, a line that is not blank. Spark does not list files of zero bytes.
+    A body is a whole file, also an empty one, or with `json_lines` a line that is not blank.
     """
     depth = files.qualified(spark, root).count("/")
 
     def read(entity: str) -> DataFrame:
-        texts = spark.read.text(files.join(root, entity), wholetext=not json_lines, recursiveFileLookup=True)
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return texts.select(
-            F.split(path, "/", depth + 2)[depth + 1].alias("object_key"),
-            F.lit(entity).alias("entity"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("value").alias("body"),
-        )
+        scan = spark.read.text(files.join(root, entity), wholetext=not json_lines, recursiveFileLookup=True)
+        texts = scan.selectExpr("_metadata.file_path", "_metadata.file_modification_time modified_at", "value body")
+        if not json_lines:
+            # Spark lists files of zero bytes, but gives them no row.
+            filled = spark.read.load(files.join(root, entity), "binaryFile", recursiveFileLookup=True)
+            empty = files.listed_by(scan).subtract(filled.select("_metadata.file_path"))
+            texts = texts.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+        path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+        object_key = F.split(path, "/", depth + 2)[depth + 1]
+        return texts.select(object_key.alias("object_key"), F.lit(entity).alias("entity"), "modified_at", "body")
 
     present = [entity for entity in files.names(spark, root) if entity in schemas.ENTITIES]
     if not present:

@@ -4,6 +4,8 @@ Intermediate results are written there as Parquet. That cuts lineage in a way th
 of any executor, and it gives the optimizer real sizes to choose joins by.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,14 +24,19 @@ _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may do without the setting."""
+    """The folder that every executor can reach.
+
+    Only a single-machine session may do without the setting. It gets a folder that lasts until the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartlake-"))
+    own_folder = tempfile.mkdtemp(prefix="cartlake-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

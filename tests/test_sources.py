@@ -116,8 +116,9 @@ def test_both_landing_layouts_give_the_same_documents(spark, tmp_path):
     for layout in ("lines", "files"):
         read = landing.read_documents(spark, str(tmp_path / layout), "carts", multi_line=layout == "files")
         assert values(read, "id", "userId", "total", "products.price") == [(1, 7, 10.0, [10.0]), (2, 8, None, [2.5])]
+    (tmp_path / "files/carts/empty.json").touch()
     listed = values(landing.read_files(spark, str(tmp_path / "files")), "entity", "object_key")
-    assert listed == [("carts", "carts/cart 1.json"), ("carts", "carts/cart 2.json")]
+    assert listed == [("carts", "carts/cart 1.json"), ("carts", "carts/cart 2.json"), ("carts", "carts/empty.json")]
 
 
 def test_an_external_table_shows_all_runs_and_is_registered_once(spark, tmp_path):
