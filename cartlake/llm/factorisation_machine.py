@@ -1,6 +1,5 @@
 """A second-order factorisation machine (Rendle, 2010) for two classes, on sparse rows."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -38,12 +37,6 @@ class FactorisationMachine:
         parameters[0] = 0
         return cls(parameters, np.full_like(parameters, 0.01))
 
-    @classmethod
-    def average(cls, machines: Sequence["FactorisationMachine"], weights: Sequence[int]) -> "FactorisationMachine":
-        shares = [(machine, weight / sum(weights)) for machine, weight in zip(machines, weights)]
-        parameters = sum(machine.parameters * share for machine, share in shares)
-        return cls(parameters, sum(machine.effort * share for machine, share in shares))
-
     def logits(self, rows: SparseRows) -> np.ndarray:
         return self._forward(rows)[0]
 

@@ -5,14 +5,12 @@ in time linear in its length. Its size is fixed by the hash space, so it is broa
 """
 
 import copy
-import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -189,7 +187,9 @@ def _mean_and_spread(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _train_epoch(examples: DataFrame, model: QualityModel, training: Training, number: int) -> FactorisationMachine:
+    """The tasks' machines are averaged feature by feature in a shuffle, so only one machine is ever collected."""
     shared = share(examples.sparkSession, model)
+    state = [f"{kind}_{row}" for kind in ("parameter", "effort") for row in range(training.rank + 1)]
 
     def train(group: pa.Table) -> pa.Table:
         described = group.sort_by("doc_id").combine_chunks().to_batches()[0]
@@ -198,12 +198,15 @@ def _train_epoch(examples: DataFrame, model: QualityModel, training: Training, n
         for _ in range(training.steps):
             batch = chance.choice(len(labels), min(len(labels), training.batch_rows), replace=False)
             machine.learn(rows.take(batch), labels[batch], training.rate, training.decay)
-        return pa.table({"task": group["task"][:1], "rows": [len(labels)], "machine": [cloudpickle.dumps(machine)]})
+        feature = np.arange(machine.effort.shape[1])
+        return pa.table([feature, *machine.parameters, *machine.effort], ["feature", *state])
 
     dealt = examples.withColumn("task", F.pmod(F.xxhash64("doc_id"), training.tasks).cast("int"))
     groups = dealt.repartitionById(training.tasks, "task").groupBy("task")
-    trained = sorted(groups.applyInArrow(train, "task INT, rows BIGINT, machine BINARY").collect())
+    by_task = groups.applyInArrow(train, ", ".join(["feature BIGINT", *(f"{name} FLOAT" for name in state)]))
+    averaged = by_task.groupBy("feature").agg(*(F.avg(name).cast("float").alias(name) for name in state)).toArrow()
     shared.destroy()
-    if not trained:
+    if not averaged.num_rows:
         return FactorisationMachine(np.zeros_like(model.machine.parameters), model.machine.effort)
-    return FactorisationMachine.average([pickle.loads(row.machine) for row in trained], [row.rows for row in trained])
+    by_feature = np.stack([averaged[name].to_numpy() for name in state]).take(np.argsort(averaged["feature"]), axis=1)
+    return FactorisationMachine(*np.split(by_feature, 2))
