@@ -112,18 +112,20 @@ class ByteBpe(TextEncoder):
         return as_binary(data, offsets[list_offsets(ids)])
 
 
-def encode_documents(docs: DataFrame, encoder: TextEncoder) -> DataFrame:
+def encode_documents(docs: DataFrame, encoder: ByteBpe, with_decoded: bool = False) -> DataFrame:
     """`doc_id` and the token `ids` of each whole text, without a shuffle.
 
     Every row gives one row, also if it is repeated or has no id. A null or empty text has no ids.
+    `with_decoded` adds what `decode_documents` would, in the same pass.
     """
     shared = share(docs.sparkSession, encoder)
 
     def encode(batches: Batches) -> Batches:
         for batch in slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": shared.value.encode(batch["text"])})
+            tokens = pa.record_batch({"doc_id": batch["doc_id"], "ids": shared.value.encode(batch["text"])})
+            yield tokens.append_column("decoded", shared.value.decode(tokens["ids"])) if with_decoded else tokens
 
-    return texts_of(docs).mapInArrow(encode, "doc_id BIGINT, ids ARRAY<INT>")
+    return texts_of(docs).mapInArrow(encode, "doc_id BIGINT, ids ARRAY<INT>" + ", decoded BINARY" * with_decoded)
 
 
 def decode_documents(tokens: DataFrame, encoder: ByteBpe) -> DataFrame:

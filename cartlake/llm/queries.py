@@ -44,9 +44,9 @@ def byte_encoder() -> byte_bpe.ByteBpe:
     return byte_bpe.ByteBpe(byte_bpe.read_ranks(vocabulary_file(BYTE_RANKS)))
 
 
-def round_trip_digests(tokens: DataFrame, encoder: byte_bpe.ByteBpe, *more: str) -> DataFrame:
-    """`doc_id`, `n_tokens`, the SHA-256 of the `ids` as text and of what they decode to, and `more` columns."""
-    return byte_bpe.decode_documents(tokens, encoder).select(
+def round_trip_digests(docs: DataFrame, *more: str) -> DataFrame:
+    """`doc_id`, `n_tokens`, the SHA-256 of the BPE ids as text and of what they decode to, and `more` columns."""
+    return byte_bpe.encode_documents(docs, byte_encoder(), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -71,8 +71,7 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and return digests of both."""
-    encoder = byte_encoder()
-    return round_trip_digests(byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), encoder), encoder)
+    return round_trip_digests(read_table(spark, data_dir, "documents"))
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
