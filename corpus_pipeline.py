@@ -8,12 +8,11 @@ long texts, repeated rows or an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm.byte_bpe import encode_documents
 from cartlake.llm.cli import main
 from cartlake.llm.decontamination import drop_contaminated
 from cartlake.llm.near_duplicates import drop_near_duplicates
 from cartlake.llm.quality import KEEP_FROM
-from cartlake.llm.queries import byte_encoder, learned_quality, read_table, round_trip_digests
+from cartlake.llm.queries import learned_quality, read_table, round_trip_digests
 from cartlake.llm.repeated_spans import find_repeated_spans, remove_spans
 from cartlake.llm.steps import store, stored_result
 
@@ -52,8 +51,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no ids.
     """
-    encoder = byte_encoder()
-    return round_trip_digests(encode_documents(docs, encoder), encoder, "ids")
+    return round_trip_digests(docs, "ids")
 
 
 STAGES = [
