@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import Batches, owners_of, ranges, slices
 from cartlake.llm.words import shingles, split_words
+from cartlake.session import shuffle_width
 
 SEGMENT_WINDOWS = 128
 
@@ -50,15 +51,15 @@ def segment_links(texts: DataFrame, window_words: int) -> DataFrame:
             used, starts = np.unique(bucket[order], return_index=True)
             yield pa.record_batch(
                 {
-                    "bucket": used.astype(np.int64),
+                    "bucket": used.astype(np.int32),
                     "fingerprints": [part.tobytes() for part in np.split(fingerprints[order], starts[1:])],
                     "places": [compress(part.tobytes()) for part in np.hsplit(places.take(order, 1), starts[1:])],
                     "links": [part.tobytes() for part in np.array_split(links, len(used), axis=1)],
                 }
             )
 
-    parcels = texts.mapInArrow(deal, "bucket BIGINT, fingerprints BINARY, places BINARY, links BINARY")
-    by_bucket = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    parcels = texts.mapInArrow(deal, "bucket INT, fingerprints BINARY, places BINARY, links BINARY")
+    by_bucket = parcels.repartitionById(shuffle_width(texts.sparkSession), "bucket").sortWithinPartitions("bucket")
     return by_bucket.mapInArrow(_link_buckets, ", ".join(f"{name} BIGINT" for name in _LINK_COLUMNS)).distinct()
 
 
