@@ -7,7 +7,6 @@ joins. Only then are payloads read, each range by one task.
 """
 
 import base64
-import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Iterator
