@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import schemas
+from cartlake.operators.picking import distinct_fetches
 from cartlake.plans import landing
 from cartlake.session import cached, run_together
 from cartlake.sources import files, scratch
@@ -61,9 +62,9 @@ class LandingArea:
         """Split responses, record what became of each, and store the documents that are newer."""
         if self.documents.last_commit() < 0:
             self._adopt_existing_folders()
-        with scratch.scope(self.spark), cached(landing.split_responses(responses)) as elements:
+        with scratch.scope(self.spark), cached(landing.split_responses(distinct_fetches(responses))) as elements:
             unusable = F.when(_is_rejection(), F.coalesce("document", F.lit("null"))).otherwise(F.col("failed_body"))
-            receipts = elements.withColumn("unusable_text", unusable).drop("document", "failed_body").distinct()
+            receipts = elements.withColumn("unusable_text", unusable).drop("document", "failed_body")
             newer = self.documents.newer(landing.winning_documents(elements))
             run_together(self.spark, partial(self.receipts.replace, receipts), partial(self.documents.replace, newer))
 
