@@ -13,10 +13,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from cartlake.llm.arrays import Batches, as_binary, cuts, joined, list_offsets, offsets_of, raw_bytes, slices
 from cartlake.llm.steps import share, texts_of
@@ -79,7 +80,12 @@ class ByteBpe(TextEncoder):
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__(len(ranks), by_word=pattern == SPLIT_PATTERN)
         self.model = sentencepiece_model(ranks)
-        self._pattern = regex.compile(pattern)
+        self._pattern = pattern
+
+    @cached_property
+    def _splitter(self) -> Split:
+        """Keeps each match. This engine agrees with tiktoken's on which characters are letters and digits."""
+        return Split(Regex(self._pattern), "removed", invert=True)
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -100,7 +106,7 @@ class ByteBpe(TextEncoder):
         return pa.array([piece.translate(_BYTE_OF).encode("latin-1") for piece in self._pieces])
 
     def tokenize(self, texts: list[str]) -> pa.ListArray:
-        matches = [[match[0] for match in self._pattern.finditer(text)] for text in texts]
+        matches = [[match for match, _ in self._splitter.pre_tokenize_str(text)] for text in texts]
         spelled = [_spelled(match.encode()) for found in matches for match in found]
         merged = self._processor.encode(spelled, num_threads=1) if spelled else []
         ids = pa.array(map(self._unreachable.get, spelled, merged), pa.list_(pa.int32()))

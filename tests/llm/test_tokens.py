@@ -56,6 +56,13 @@ def test_word_by_word_encoding_equals_the_libraries(byte_encoder, byte_library,
     assert byte_encoder.decode(byte_encoder.encode(column)).to_pylist() == [text.encode() for text in texts]
 
 
+def test_letters_and_digits_are_those_of_the_library_in_every_plane(byte_encoder, byte_library):
+    # Regular expression engines differ in their version of Unicode. Only a symbol takes the apostrophe with it.
+    codes = [*range(0x80, 0xD800, 7), *range(0xE000, 0x40000, 7), *range(0x40000, 0x110000, 997)]
+    texts = [f"{chr(code)}'s 1{chr(code)}" for code in codes]
+    assert byte_encoder.encode(pa.array(texts)).to_pylist() == list(map(byte_library.encode_ordinary, texts))
+
+
 def test_a_full_cache_changes_no_id(word_encoder, word_library, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 200)
     for text in ODD_TEXTS[1:8] * 2:
