@@ -11,7 +11,6 @@ from cartlake.llm import byte_bpe, language, licences, quality, token_store, vec
 from cartlake.llm.decontamination import find_leaks
 from cartlake.llm.near_duplicates import duplicate_classes
 from cartlake.llm.repeated_spans import find_repeated_spans, remove_spans, words_of
-from cartlake.llm.steps import store
 from cartlake.llm.tokenizing import JsonTokenizer, vocabulary_file
 from cartlake.sources import files, scratch
 
@@ -95,7 +94,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", F.transform("embedding", in_sixty_fourths).alias("embedding"))
-    return vector_search.search_index(store(vector_search.build_index(vectors)), vectors.where("vec_id % 20 = 0"), k=20)
+    folder = scratch.new_folder(spark, "vectors")
+    vector_search.write_index(vectors, folder)
+    return vector_search.search_index(folder, vectors.where("vec_id % 20 = 0"), k=20)
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

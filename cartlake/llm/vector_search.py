@@ -1,12 +1,19 @@
 """Exact top-k search by inner product, with vector-approximation files (Weber, Schek and Blott, 1998).
 
-The index is a table of pages. A page divides each dimension's range into cells, and holds every vector twice: as a
-few bits per dimension that name its cell, and exactly. A search scans the cells, whose corners bound each score.
-It then reads exact vectors from the best bound downwards, and stops when no bound reaches the k-th score. A
-score is a negated distance, so this is the order of the distances' lower bounds.
+An index is a folder:
+
+- `approximations/`: Parquet with a row per page of vectors. A page divides each dimension's range into cells, and
+  holds a few bits per vector and dimension that name its cell.
+- `*.vectors`: the exact vectors, page after page, as rows of equal width in the narrowest type that keeps them.
+
+A search scans only the approximations, whose cells' corners bound each score. It then reads exact vectors from the
+best bound downwards, and stops when no bound reaches the k-th score. A score is a negated distance, so this is the
+order of the distances' lower bounds.
 """
 
+import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from cartlake.llm.arrays import Batches, cuts, list_offsets, matrix_rows, owners_of, ranges
+from cartlake.llm.binary_files import claim_folder, open_file, publishing
 from cartlake.llm.steps import blocks_of, broadcast_in_turn
 from cartlake.operators.picking import top_per_group
+from cartlake.sources import files
 
 CELL_BITS = 5
 PAGE_COMPONENTS = 2**19
@@ -25,56 +34,69 @@ QUERY_BLOCK_BYTES = 2**25
 
 _BOUNDS_AT_ONCE = 2**20
 _COMPONENTS_AT_ONCE = 2**21
+# Wanted vectors that lie at most this far apart are fetched in one read.
+_GAP_BYTES = 2**12
 # Bounds are widened by this share of the largest possible score, which is far above any rounding error.
 _ROUNDING_MARGIN = 1e-10
 
 
-def build_index(vectors: DataFrame, bits: int = CELL_BITS, page_components: int = PAGE_COMPONENTS) -> DataFrame:
-    """The pages for `vec_id` and `embedding`, built without a shuffle. Store them like any other table.
+def write_index(vectors: DataFrame, folder: str, bits: int = CELL_BITS, page_components: int = PAGE_COMPONENTS) -> None:
+    """Index `vec_id` and `embedding` in a new folder, without a shuffle.
 
     Integer vectors are scored in 64-bit integers and others in doubles. Rows without an id, null vectors, and
     vectors with a null or non-finite component take no part. A shorter vector counts as padded with zeros.
+    No rows give an index in which nothing is found.
     """
     if not 1 <= bits <= 8:
         raise ValueError("a cell takes 1 to 8 bits")
+    folder = claim_folder(vectors.sparkSession, folder)
     usable, number = _usable(vectors)
 
-    def paginate(batches: Batches) -> Batches:
-        for batch in batches:
-            lengths = np.diff(list_offsets(batch["embedding"]))
-            for length in np.unique(lengths):
-                alike = batch.filter(lengths == length)
-                for start, end in cuts(np.full(len(alike), length + 1), page_components):
-                    yield _page(alike[start:end], bits)
-
-    grid = "bits INT, origin ARRAY<DOUBLE>, step ARRAY<DOUBLE>"
-    return usable.mapInArrow(paginate, f"ids ARRAY<BIGINT>, {grid}, cells BINARY, exact ARRAY<{number}>")
-
-
-def search_index(index: DataFrame, queries: DataFrame, k: int, block_bytes: int = QUERY_BLOCK_BYTES) -> DataFrame:
+    def write_file(batches: Batches) -> Batches:
+        pages = _pages(batches, page_components)
+        if (first := next(pages, None)) is None:
+            return
+        # A repeated task may see its rows in another order, so it must not replace the file of an earlier attempt.
+        name, offset = f"{uuid.uuid4().hex}.vectors", 0
+        with publishing(f"{folder}/{name}") as output:
+            for page in chain([first], pages):
+                exact = _matrix(page["embedding"], max(len(page["embedding"][0]), 1))
+                stored = _narrowed(exact)
+                place = {"file": [name], "offset": [offset], "stored_as": [stored.dtype.str]}
+                yield pa.record_batch(place | _approximation(page["vec_id"], exact, bits))
+                offset += output.write(stored.tobytes())
+
+    grid = f"bits INT, origin ARRAY<{number}>, step ARRAY<DOUBLE>"
+    layout = f"file STRING, offset BIGINT, stored_as STRING, ids ARRAY<BIGINT>, {grid}, cells BINARY"
+    usable.mapInArrow(write_file, layout).write.parquet(f"{folder}/approximations")
+
+
+def search_index(folder: str, queries: DataFrame, k: int, block_bytes: int = QUERY_BLOCK_BYTES) -> DataFrame:
     """Each query's `k` highest scores, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
 
-    `queries` has the columns and rules of `build_index`. A query never finds its own id, and ties go to the lower
+    `queries` has the columns and rules of `write_index`. A query never finds its own id, and ties go to the lower
     id. A repeated vector takes as many ranks as it has rows, and queries that share an id are one query, with the
-    greatest of their vectors. Queries are broadcast in blocks of `block_bytes`, each of which scans the index.
+    greatest of their vectors. Queries are broadcast in blocks of `block_bytes`, each a scan of the approximations.
     """
+    spark = queries.sparkSession
+    folder = files.qualified(spark, folder)
+    pages = spark.read.parquet(f"{folder}/approximations")
     usable, number = _usable(queries)
-    is_whole = number == "BIGINT" and isinstance(index.schema["exact"].dataType.elementType, IntegralType)
+    is_whole = number == "BIGINT" and isinstance(pages.schema["origin"].dataType.elementType, IntegralType)
     distinct = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
     def search(block: Broadcast) -> DataFrame:
         def scan(batches: Batches) -> Batches:
             best = BestSoFar(block.value, k, np.int64 if is_whole else np.float64)
-            for batch in batches:
-                for page in batch.to_struct_array():
-                    best.visit(page)
+            for page in chain.from_iterable(batch.to_struct_array() for batch in batches):
+                with open_file(f"{folder}/{page['file'].as_py()}") as file:
+                    best.visit(page, file)
             yield best.as_batch()
 
-        return index.mapInArrow(scan, f"query_id BIGINT, vec_id BIGINT, score {'BIGINT' if is_whole else 'DOUBLE'}")
+        return pages.mapInArrow(scan, f"query_id BIGINT, vec_id BIGINT, score {'BIGINT' if is_whole else 'DOUBLE'}")
 
     blocks = blocks_of(distinct, "vec_id", 8 * F.size("embedding") + 16 * k, block_bytes)
-    by_task = broadcast_in_turn(index.sparkSession, blocks, search)
-    ranked = top_per_group(by_task, ["query_id"], [F.desc("score"), "vec_id"], k)
+    ranked = top_per_group(broadcast_in_turn(spark, blocks, search), ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -92,22 +114,55 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _page(rows: pa.RecordBatch, bits: int) -> pa.RecordBatch:
-    exact = _matrix(rows["embedding"], max(len(rows["embedding"][0]), 1))
-    origin = exact.min(axis=0).astype(np.float64)
+def _pages(batches: Batches, components: int) -> Batches:
+    """Regroup rows into batches of about `components` numbers, whose vectors are equally long."""
+    for batch in batches:
+        lengths = np.diff(list_offsets(batch["embedding"]))
+        for length in np.unique(lengths):
+            alike = batch.filter(lengths == length)
+            for start, end in cuts(np.full(len(alike), length + 1), components):
+                yield alike[start:end]
+
+
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    """The same numbers in the narrowest little-endian type that keeps them all."""
+    types = ("<i1", "<i2", "<i4", "<i8") if matrix.dtype.kind == "i" else ("<f4", "<f8")
+    with np.errstate(over="ignore"):
+        return next(narrow for narrow in map(matrix.astype, types) if np.array_equal(narrow, matrix))
+
+
+def _approximation(ids: pa.Array, exact: np.ndarray, bits: int) -> dict[str, pa.Array]:
+    lowest = exact.min(axis=0)
+    origin = lowest.astype(np.float64)
     step = (exact.max(axis=0) - origin) / 2**bits
     cells = np.minimum((exact - origin) / np.where(step > 0, step, 1), 2**bits - 1).astype(np.uint8)
     cell_bits = np.unpackbits(cells[..., None], axis=-1, count=bits, bitorder="little")
-    return pa.record_batch(
-        {
-            "ids": matrix_rows(rows["vec_id"].to_numpy()[None]),
-            "bits": pa.array([bits], pa.int32()),
-            "origin": matrix_rows(origin[None]),
-            "step": matrix_rows(step[None]),
-            "cells": [np.packbits(cell_bits).tobytes()],
-            "exact": matrix_rows(exact.reshape(1, -1)),
-        }
-    )
+    return {
+        "ids": matrix_rows(ids.to_numpy()[None]),
+        "bits": pa.array([bits], pa.int32()),
+        "origin": matrix_rows(lowest[None]),
+        "step": matrix_rows(step[None]),
+        "cells": pa.array([np.packbits(cell_bits).tobytes()]),
+    }
+
+
+class _ExactVectors:
+    """One page's `rows`, which are zero until they have been fetched from their file."""
+
+    def __init__(self, page: pa.StructScalar, file: pa.NativeFile):
+        self._file, self._offset = file, page["offset"].as_py()
+        self.rows = np.zeros((len(page["ids"]), len(page["origin"])), page["stored_as"].as_py())
+        self._is_fetched = np.zeros(len(self.rows), bool)
+
+    def fetch(self, places: np.ndarray) -> None:
+        missing, width = np.unique(places[~self._is_fetched[places]]), self.rows[0].nbytes
+        if not len(missing):
+            return
+        for run in np.split(missing, 1 + np.flatnonzero((np.diff(missing) - 1) * width > _GAP_BYTES)):
+            start, end = int(run[0]), int(run[-1]) + 1
+            data = self._file.read_at((end - start) * width, self._offset + start * width)
+            self.rows[start:end] = np.frombuffer(data, self.rows.dtype).reshape(self.rows[start:end].shape)
+            self._is_fetched[start:end] = True
 
 
 class BestSoFar:
@@ -121,11 +176,12 @@ class BestSoFar:
         self._ids = np.zeros((len(queries), k), np.int64)
         self.vectors_read = 0
 
-    def visit(self, page: pa.StructScalar) -> None:
-        ids, origin, step, exact = (page[name].values.to_numpy() for name in ("ids", "origin", "step", "exact"))
-        exact, bits = exact.reshape(len(ids), -1), page["bits"].as_py()
-        cell_bits = np.unpackbits(np.frombuffer(page["cells"].as_buffer(), np.uint8), count=exact.size * bits)
-        cells = np.packbits(cell_bits.reshape(*exact.shape, bits), axis=-1, bitorder="little")[..., 0]
+    def visit(self, page: pa.StructScalar, file: pa.NativeFile) -> None:
+        """Search one page of approximations, whose exact vectors lie in `file`."""
+        ids, origin, step = (page[name].values.to_numpy() for name in ("ids", "origin", "step"))
+        origin, bits, exact = origin.astype(np.float64), page["bits"].as_py(), _ExactVectors(page, file)
+        cell_bits = np.unpackbits(np.frombuffer(page["cells"].as_buffer(), np.uint8), count=exact.rows.size * bits)
+        cells = np.packbits(cell_bits.reshape(*exact.rows.shape, bits), axis=-1, bitorder="little")[..., 0]
         centres = origin + (cells + 0.5) * step
         radius = step / 2 + _ROUNDING_MARGIN * (np.abs(origin) + step * 2**bits)
 
@@ -136,7 +192,8 @@ class BestSoFar:
             estimates = vectors.astype(np.float64) @ centres.T
             estimates[self._query_ids[queries, None] == ids] = -np.inf
             for rows, places, is_real in self._in_bound_order(queries, estimates, np.abs(vectors) @ radius):
-                scores = np.einsum("qd,qvd->qv", vectors[rows], exact[places])
+                exact.fetch(places[is_real])
+                scores = np.einsum("qd,qvd->qv", vectors[rows], exact.rows[places])
                 self._keep_best(queries[rows], np.where(is_real, scores, self._nothing), ids[places])
                 self.vectors_read += is_real.sum()
 

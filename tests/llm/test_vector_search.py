@@ -1,9 +1,12 @@
 import math
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from cartlake.llm.vector_search import BestSoFar, build_index, search_index
+from cartlake.llm.vector_search import BestSoFar, search_index, write_index
 from tests.llm import brute_force
 from tests.llm.corpus import documents
 from tests.support import arrow_table, values
@@ -12,29 +15,40 @@ WHOLE, REAL = (f"vec_id BIGINT, embedding ARRAY<{number}>" for number in ("BIGIN
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("bits", "largest"), [(1, 2), (5, 2**29)])
-def test_results_equal_scoring_everything_despite_ties_and_copies(spark, bits, largest):
+@pytest.mark.parametrize(("bits", "largest"), [(1, 2), (8, 130), (5, 2**29)])
+def test_results_equal_scoring_everything_despite_ties_and_copies(spark, tmp_path, bits, largest):
     chance = np.random.default_rng(bits)
     matrix = chance.integers(-largest, largest, (400, 6))
     matrix[::3] = matrix[0]
     rows = list(zip(chance.permutation(400).tolist(), matrix.tolist()))
-    index = build_index(documents(spark, rows, WHOLE), bits, page_components=300)
-    found = search_index(index, documents(spark, rows[:40], WHOLE), k=7, block_bytes=3000)
+    write_index(documents(spark, rows, WHOLE), str(tmp_path), bits, page_components=300)
+    found = search_index(str(tmp_path), documents(spark, rows[:40], WHOLE), k=7, block_bytes=3000)
     assert values(found) == brute_force.top_scores(rows, rows[:40], 7)
 
 
-def test_odd_vectors(spark):
+def test_odd_vectors(spark, tmp_path):
     usable = [(1, [1.0, 0.5]), (2, [2.0]), (2, [2.0]), (3, []), (4, [0.25] * 5000), (5, [-1e100, 0.0])]
     unusable = [(None, [9.0]), (6, None), (7, [1.0, None]), (8, [math.nan]), (9, [math.inf, 1.0])]
     vectors = documents(spark, usable + unusable, REAL)
     expected = brute_force.top_scores(usable, dict(usable).items(), 20)
-    assert values(search_index(build_index(vectors), vectors, k=20)) == expected
-
-
-def test_bounds_spare_reading_most_exact_vectors(spark):
-    rows = list(enumerate(np.random.default_rng(0).normal(size=(6000, 32)).tolist()))
-    best = BestSoFar(arrow_table(REAL, rows[:20]), k=10, number=np.float64)
-    for page in build_index(documents(spark, rows, REAL)).toArrow().to_struct_array():
-        best.visit(page)
-    assert best.as_batch()["vec_id"].to_pylist() == [row[2] for row in brute_force.top_scores(rows, rows[:20], 10)]
-    assert best.vectors_read < 0.05 * 20 * len(rows)
+    folder = str(tmp_path / "an index")
+    write_index(vectors, folder)
+    assert values(search_index(folder, vectors, k=20)) == expected
+    with pytest.raises(FileExistsError):
+        write_index(vectors, folder)
+
+
+@pytest.mark.parametrize("queries", [1, 20])
+def test_bounds_spare_reading_most_exact_vectors(spark, tmp_path, queries):
+    matrix = np.random.default_rng(0).normal(size=(6000, 32))
+    rows = list(enumerate(matrix.tolist()))
+    write_index(documents(spark, rows, REAL), str(tmp_path))
+    best, bytes_read = BestSoFar(arrow_table(REAL, rows[:queries]), k=10, number=np.float64), 0
+    for page in pq.read_table(tmp_path / "approximations").to_struct_array():
+        with pa.OSFile(str(tmp_path / page["file"].as_py())) as file:
+            watched = Mock(wraps=file)
+            best.visit(page, watched)
+        bytes_read += sum(call.args[0] for call in watched.read_at.call_args_list)
+    assert best.as_batch()["vec_id"].to_pylist() == [row[2] for row in brute_force.top_scores(rows, rows[:queries], 10)]
+    assert best.vectors_read < 0.05 * queries * len(rows)
+    assert 0 < bytes_read < 0.05 * queries * matrix.nbytes
