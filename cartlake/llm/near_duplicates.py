@@ -3,7 +3,9 @@
 1. Every text gets a BagMinHash signature. Texts with equal bags are represented by one of them from here on.
 2. Texts that agree on a whole band of the signature share a bucket.
 3. Each text is compared with its buckets' most typical member, which settles a group of copies in linear work.
-4. Buckets that still hold several classes are cut into tiles of bounded size. Signatures tell which members could
+4. Where many classes still crowd a bucket, as pages on one template do, counting shingles rules out the members
+   that have too much text of their own to match any other.
+5. Buckets that still hold several classes are cut into tiles of bounded size. Signatures tell which members could
    join two classes, and only their texts are fetched and compared. A tile returns one link per merge, not its pairs.
 
 Every link is confirmed on the two whole bags. No bucket is capped, and none has to fit into one task.
@@ -20,10 +22,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.arrays import Batches, as_binary, cuts, list_offsets, matrix_rows, mix, ranges, raw_bytes, slices
+from cartlake.llm.arrays import Batches, as_binary, cuts, list_offsets, matrix_rows, mix, owners_of, raw_bytes, slices
 from cartlake.llm.bag_minhash import signatures
 from cartlake.llm.steps import store, stored_result, texts_of
-from cartlake.llm.words import bags, least_agreement, shingles, split_words
+from cartlake.llm.words import as_sets, bags, least_agreement, shingles, split_words
 from cartlake.operators.components import connected_components
 from cartlake.operators.joins import join_on_groups, join_on_id
 
@@ -32,6 +34,8 @@ _SCREENING_MISS = 1e-7
 # In a tile a text counts as at least so many shingles, which bounds the tile's number of texts.
 _LEAST_LOAD = 256
 _SHINGLES_AT_ONCE = 2048
+# A fraction of a shingle, so that rounding never rules out a pair that is exactly at the threshold.
+_ROUNDING_MARGIN = 1e-3
 
 
 @dataclass(frozen=True)
@@ -89,8 +93,12 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     others = store(join_on_id(members, pivots, "bucket").where("node != pivot"))
     links = store(_confirmed(others.selectExpr("node AS a", "pivot AS b").distinct(), candidates, similarity))
 
-    tiles = _tiles(others, store(originals.join(_rough_classes(nodes, links), "node")), similarity)
-    more_links = store(_links_in_tiles(store(_screened(tiles, similarity)), candidates, similarity))
+    described = store(originals.join(_rough_classes(nodes, links), "node"))
+    searched = _unsettled(others.select("bucket", "node"), described, similarity)
+    if not (crowded := searched.where("rows > 1")).isEmpty():
+        thinned = _unsettled(_within_reach(crowded, candidates, similarity), described, similarity)
+        searched = searched.where("rows = 1").unionByName(thinned)
+    more_links = store(_links_in_tiles(store(_screened(_tiles(searched), similarity)), candidates, similarity))
     classes = connected_components(nodes.select("node"), links.union(more_links))
 
     by_bag = originals.join(classes, "node", "left").select("bag", F.coalesce("component", "node").alias("class_id"))
@@ -152,11 +160,8 @@ def _rough_classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
-def _tiles(members: DataFrame, labelled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `tile` with its `members`, such that any two of a bucket with different labels meet as probe and target.
-
-    Only members without the bucket's commonest label probe, so a group of copies is never paired with itself.
-    """
+def _unsettled(members: DataFrame, labelled: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of buckets with several labels, with the `commonest` and the `rows` and `columns` of tiles needed."""
     load = F.least(F.greatest("weight", F.lit(_LEAST_LOAD)), F.lit(similarity.tile_shingles))
     by_label = members.join(labelled, "node").groupBy("bucket", "label").agg(F.sum(load).alias("load"))
     unsettled = by_label.groupBy("bucket").agg(
@@ -164,7 +169,47 @@ def _tiles(members: DataFrame, labelled: DataFrame, similarity: Similarity) -> D
         F.ceil((F.sum("load") - F.max("load")) / similarity.tile_shingles).alias("rows"),
         F.ceil(F.sum("load") / similarity.tile_shingles).alias("columns"),
     )
-    searched = store(join_on_id(members, unsettled.where("rows > 0"), "bucket").join(labelled, "node"))
+    return store(join_on_id(members, unsettled.where("rows > 0"), "bucket").join(labelled, "node"))
+
+
+def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `bucket` and `node` of the members that may match one of another label. None that does is left out.
+
+    A text's shingles are either `shared` with some other label or its `own`. The similarity of x and y is at most
+    shared(x) / (weight(x) + own(y)), so x has a `slack`: the most shingles of its own that a partner may have.
+    """
+
+    def spell_out(batches: Batches) -> Batches:
+        for batch in slices(batches):
+            elements, offsets = as_sets(*similarity.bags_of(batch["text"]))
+            holders = batch.select(["node", "label"]).take(owners_of(offsets))
+            yield holders.append_column("element", pa.array(elements.view(np.int64)))
+
+    own_texts = store(texts.join(members.select("node", "label").distinct(), "node").distinct())
+    held = own_texts.mapInArrow(spell_out, "node BIGINT, label BIGINT, element BIGINT")
+    by_element = held.groupBy("element").agg((F.min("label") != F.max("label")).alias("is_shared"))
+    shared = join_on_id(held, store(by_element.where("is_shared")), "element", "left_semi")
+    bounded = store(
+        members.join(shared.groupBy("node").agg(F.count("*").alias("shared")), "node").select(
+            "bucket",
+            "node",
+            (F.col("label") != F.col("commonest")).alias("is_probe"),
+            F.greatest(F.col("weight") - F.col("shared"), F.lit(0)).alias("own"),
+            (F.col("shared") / similarity.threshold - F.col("weight") + _ROUNDING_MARGIN).alias("slack"),
+        )
+    )
+    extremes = bounded.groupBy("bucket").agg(
+        F.min("own").alias("least_own"), F.max(F.when(F.col("is_probe"), F.col("slack"))).alias("most_slack")
+    )
+    kept = join_on_id(bounded, extremes, "bucket").where("least_own <= slack AND (is_probe OR own <= most_slack)")
+    return kept.select("bucket", "node").distinct()
+
+
+def _tiles(searched: DataFrame) -> DataFrame:
+    """Each `tile` with its `members`, such that any two of a bucket with different labels meet as probe and target.
+
+    Only members without the bucket's commonest label probe, so a group of copies is never paired with itself.
+    """
 
     def spread(rows: DataFrame, is_probe: bool, own: str, every: str) -> DataFrame:
         return rows.select(
@@ -219,10 +264,7 @@ def _links_in_tiles(screened: DataFrame, texts: DataFrame, similarity: Similarit
                 tiles = batch["members"][first:last]
                 labels, is_probe, own_texts = tiles.flatten().flatten()
                 labels, is_probe = np.array(labels), np.asarray(is_probe)
-                elements, counts, offsets = similarity.bags_of(own_texts)
-                # Numbering the repeats of a shingle turns bags into sets with the same overlaps.
-                sets = np.repeat(elements, counts) + ranges(0, counts).view(np.uint64)
-                offsets = np.concatenate([[0], np.cumsum(counts)])[offsets]
+                sets, offsets = as_sets(*similarity.bags_of(own_texts))
                 found = []
                 for start, end in pairwise(list_offsets(tiles)):
                     probes, sizes = np.flatnonzero(is_probe[start:end]), np.diff(offsets[start : end + 1])

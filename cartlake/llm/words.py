@@ -70,6 +70,11 @@ def bags(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return values[firsts[:-1]], np.diff(firsts), np.searchsorted(firsts, offsets)
 
 
+def as_sets(elements: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the repeats in `bags`, which turns them into sets with the same overlaps, and return their offsets too."""
+    return np.repeat(elements, counts) + ranges(0, counts).view(np.uint64), offsets_of(counts)[offsets]
+
+
 def least_agreement(hashes: int, chance: float, miss: float) -> int:
     """How many of `hashes` agree, except with probability `miss`, when each does with `chance`."""
     masses = (math.comb(hashes, count) * chance**count * (1 - chance) ** (hashes - count) for count in range(hashes))

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from cartlake.llm import queries
+from cartlake.llm import near_duplicates, queries
 from cartlake.llm.arrays import mix, offsets_of
 from cartlake.llm.bag_minhash import signatures
 from cartlake.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
@@ -67,6 +67,38 @@ def test_crowded_buckets_lose_no_link(spark):
     assert dict(values(found)) == brute_force.duplicate_classes(texts)
 
 
+def test_pages_on_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    template = prose("template", 100)
+    texts = [template + prose(number, 20) for number in range(400)]
+    texts += [page + ["again"] for page in texts[:3]]
+    texts, tiled, tiles = dict(enumerate(map(" ".join, texts))), [], near_duplicates._tiles
+
+    def watched(searched):
+        tiled.append(searched.count())
+        return tiles(searched)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", watched)
+    found = duplicate_classes(documents(spark, texts.items()), Similarity(tile_shingles=4096))
+    assert dict(values(found)) == {number: number % 400 for number in texts}
+    assert tiled == [0]
+
+
+def test_thinning_a_crowd_loses_no_link_even_at_the_threshold(spark):
+    chance, template = random.Random(2), prose("template", 104)
+    # The bare template has 100 shingles, so 25 more words give exactly 0.8 with it.
+    texts = [template] + [template + prose(f"page {number}", 18 + number % 12) for number in range(48)]
+    texts += [template[cut:] + prose(f"cut {cut}", chance.randrange(15)) for cut in range(0, 40, 2)]
+    texts += [template + ["la"] * length for length in (40, 75, 200)]
+    for number in range(12):
+        page = template + prose(f"twins {number}", 75 + number % 2)
+        texts += [page[:144], page]
+    texts = dict(zip(chance.sample(range(2**40), len(texts)), map(" ".join, texts)))
+    rows = [*texts.items(), *list(texts.items())[::7]]
+    # With room for one text, any bucket in which two members probe counts as crowded.
+    found = duplicate_classes(documents(spark, rows), Similarity(tile_shingles=256))
+    assert dict(values(found)) == brute_force.duplicate_classes(texts)
+
+
 def test_one_row_of_each_class_stays_whatever_the_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (6, "two other words")]
     rows += [(7, LONG_TEXT), (7, LONG_TEXT), (8, LONG_TEXT + " more"), (9, LONG_TEXT[: len(LONG_TEXT) // 2])]
