@@ -6,8 +6,14 @@ one segment of a lower document that holds it too.
 
 Any lower document will do. Each slice of the input therefore links its own repeats first and shuffles only the
 lowest holder of a fingerprint, so a passage that a third of all documents share makes no hot key.
+
+Fingerprints travel in parcels, one per slice and bucket. Buckets have a fixed size, so a large corpus has more of
+them than a slice has windows. They are then reached in several shuffles of limited fan-out, which keeps parcels full.
 """
 
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -24,10 +30,13 @@ from cartlake.session import shuffle_width
 SEGMENT_WINDOWS = 128
 
 _LINK_COLUMNS = ["doc_id", "segment", "source_id", "source_segment"]
+_PARCEL = "bucket INT, fingerprints BINARY, places BINARY, links BINARY"
 _SLICE_BYTES = 2**22
 _TEXT_BYTES_PER_BUCKET = 2**22
 # Several buckets to a partition keep the partitions even.
 _MIN_BUCKETS = 512
+# One shuffle serves 32 GiB of text, and two serve 256 TiB.
+_FAN_OUT = 2**13
 _WINDOWS_IN_MEMORY = 2**20
 
 
@@ -36,37 +45,63 @@ def segment_links(texts: DataFrame, window_words: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, _MIN_BUCKETS)
 
-    def deal(batches: Batches) -> Batches:
-        """One parcel per slice and bucket, about nine bytes a window. The slice's own links ride along."""
-        compress = zstandard.ZstdCompressor(level=1).compress
+    def deal(among: int, batches: Batches) -> Batches:
         for batch in slices(batches, limit=_SLICE_BYTES):
             fingerprints, offsets = shingles(split_words(batch["text"]), window_words)
-            if not len(fingerprints):
-                continue
-            doc_ids = batch["doc_id"].to_numpy()[owners_of(offsets)]
-            places = np.stack([doc_ids, ranges(0, np.diff(offsets)) // SEGMENT_WINDOWS])
-            links, fingerprints, places = _link_repeats(fingerprints, places)
-            bucket = (fingerprints % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            used, starts = np.unique(bucket[order], return_index=True)
-            yield pa.record_batch(
-                {
-                    "bucket": used.astype(np.int32),
-                    "fingerprints": [part.tobytes() for part in np.split(fingerprints[order], starts[1:])],
-                    "places": [compress(part.tobytes()) for part in np.hsplit(places.take(order, 1), starts[1:])],
-                    "links": [part.tobytes() for part in np.array_split(links, len(used), axis=1)],
-                }
-            )
-
-    parcels = texts.mapInArrow(deal, "bucket INT, fingerprints BINARY, places BINARY, links BINARY")
+            if len(fingerprints):
+                doc_ids = batch["doc_id"].to_numpy()[owners_of(offsets)]
+                places = np.stack([doc_ids, ranges(0, np.diff(offsets)) // SEGMENT_WINDOWS])
+                yield _parcels(fingerprints, places, [], among)
+
+    dealt = min(buckets, _FAN_OUT)
+    parcels = texts.mapInArrow(partial(deal, dealt), _PARCEL)
+    while dealt < buckets:
+        dealt *= min(math.ceil(buckets / dealt), _FAN_OUT)
+        gathered = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        parcels = gathered.mapInArrow(partial(_deal_again, dealt), _PARCEL)
     by_bucket = parcels.repartitionById(shuffle_width(texts.sparkSession), "bucket").sortWithinPartitions("bucket")
     return by_bucket.mapInArrow(_link_buckets, ", ".join(f"{name} BIGINT" for name in _LINK_COLUMNS)).distinct()
 
 
+def _parcels(fingerprints: np.ndarray, places: np.ndarray, links: Sequence[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """Link the repeats among some windows, and pack the others by bucket at about nine bytes each. Links ride along."""
+    found, fingerprints, places = _link_repeats(fingerprints, places)
+    bucket = (fingerprints % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    used, starts = np.unique(bucket[order], return_index=True)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.record_batch(
+        {
+            "bucket": used.astype(np.int32),
+            "fingerprints": [part.tobytes() for part in np.split(fingerprints[order], starts[1:])],
+            "places": [compress(part.tobytes()) for part in np.hsplit(places.take(order, 1), starts[1:])],
+            "links": [part.tobytes() for part in np.array_split(np.hstack([found, *links]), len(used), axis=1)],
+        }
+    )
+
+
+def _opened(parcels: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each parcel's bucket, fingerprints, places and links."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for parcel in parcels.to_pylist():
+        yield (
+            parcel["bucket"],
+            np.frombuffer(parcel["fingerprints"], np.uint64),
+            np.frombuffer(decompress(parcel["places"]), np.int64).reshape(2, -1),
+            np.frombuffer(parcel["links"], np.int64).reshape(4, -1),
+        )
+
+
+def _deal_again(buckets: int, batches: Batches) -> Batches:
+    """Repack sorted parcels into a multiple of their number of buckets, so that each bucket splits into few."""
+    for batch in slices(batches, "fingerprints", 8 * _WINDOWS_IN_MEMORY):
+        _, fingerprints, places, links = zip(*_opened(batch))
+        yield _parcels(np.concatenate(fingerprints), np.hstack(places), links, buckets)
+
+
 def _link_buckets(batches: Batches) -> Batches:
     """Link the parcels of one bucket after another, holding little more than a bucket's distinct fingerprints."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    rows = chain.from_iterable(batch.to_pylist() for batch in slices(batches, "fingerprints"))
+    rows = chain.from_iterable(map(_opened, slices(batches, "fingerprints")))
 
     def settle(fingerprints: list, places: list, links: list) -> pa.RecordBatch:
         found, *unlinked = _link_repeats(np.concatenate(fingerprints), np.hstack(places))
@@ -74,12 +109,11 @@ def _link_buckets(batches: Batches) -> Batches:
         fingerprints[:], places[:], links[:] = unlinked[:1], unlinked[1:], []
         return settled
 
-    for _, parcels in groupby(rows, itemgetter("bucket")):
+    for _, parcels in groupby(rows, itemgetter(0)):
         fingerprints, places, links, added = [], [], [], 0
-        for parcel in parcels:
-            fingerprints.append(np.frombuffer(parcel["fingerprints"], np.uint64))
-            places.append(np.frombuffer(decompress(parcel["places"]), np.int64).reshape(2, -1))
-            links.append(np.frombuffer(parcel["links"], np.int64).reshape(4, -1))
+        for _, *contents in parcels:
+            for held, content in zip((fingerprints, places, links), contents):
+                held.append(content)
             added += len(fingerprints[-1])
             if added > _WINDOWS_IN_MEMORY:
                 yield settle(fingerprints, places, links)

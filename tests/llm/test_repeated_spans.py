@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cartlake.llm import segment_routing
 from cartlake.llm.repeated_spans import find_repeated_spans, remove_spans
 from cartlake.llm.suffix_automaton import SuffixAutomaton
 from cartlake.llm.words import split_words
@@ -70,3 +71,13 @@ def test_layout_other_columns_and_rows_without_an_id_are_left_alone(spark):
         (5, "", 6),
         (6, None, 0),
     ]
+
+
+def test_routing_in_several_shuffles_finds_the_same_spans(spark, monkeypatch):
+    chance, passages = random.Random(3), [prose(f"passage {number}", 13 + 9 * number) for number in range(30)]
+    texts = [prose(number, 150) + chance.choice(passages) + prose(f"end {number}", 20) for number in range(90)]
+    rows = list(enumerate(map(" ".join, texts)))
+    docs = documents(spark, rows)
+    monkeypatch.setattr(segment_routing, "_FAN_OUT", 9)
+    shortened = values(remove_spans(docs, find_repeated_spans(docs)), "doc_id", "text")
+    assert [(doc_id, brute_force.words(text)) for doc_id, text in shortened] == brute_force.kept_words(rows, 13)
