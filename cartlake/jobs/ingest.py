@@ -63,6 +63,8 @@ class LandingArea:
         if self.documents.last_commit() < 0:
             self._adopt_existing_folders()
         with scratch.scope(self.spark), cached(landing.split_responses(distinct_fetches(responses))) as elements:
+            # Two writers that both found the cache empty would each parse every body.
+            elements.count()
             unusable = F.when(_is_rejection(), F.coalesce("document", F.lit("null"))).otherwise(F.col("failed_body"))
             receipts = elements.withColumn("unusable_text", unusable).drop("document", "failed_body")
             newer = self.documents.newer(landing.winning_documents(elements))
