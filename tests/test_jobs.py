@@ -1,6 +1,7 @@
 """The layer jobs, whole runs and SQL models. The people are made up for the tests."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -53,6 +54,23 @@ def test_appending_jobs_keep_history_and_gold_is_replaced(spark, lakehouse):
     assert row_counts(lakehouse, schemas.GOLD) == {"dim_users": 9, "dim_products": 3, "fact_orders": 18}
 
 
+def test_seven_bronze_tables_come_from_one_scan_per_entity(spark, lakehouse, monkeypatch):
+    landing, bronze = map(lakehouse.folder, ("landing", "bronze"))
+    read, write_tables = Mock(wraps=layers.read_documents), layers._write_tables
+
+    def write_once_landing_is_blank(*arguments):
+        for entity in schemas.ENTITIES:
+            (part,) = Path(landing, entity).rglob("part-*")
+            part.write_text("")
+        return write_tables(*arguments)
+
+    monkeypatch.setattr(layers, "read_documents", read)
+    monkeypatch.setattr(layers, "_write_tables", write_once_landing_is_blank)
+    layers.landing_to_bronze(spark, landing, bronze, 20260101)
+    assert read.call_count == 3
+    assert row_counts(lakehouse, schemas.BRONZE) == {name: ROWS_AFTER_ONE_RUN[name] for name in schemas.BRONZE}
+
+
 def test_text_that_is_not_json_never_becomes_a_bronze_row(spark, lakehouse):
     landing, bronze = map(lakehouse.folder, ("landing", "bronze"))
     Path(landing, "carts/pretty.json").write_text('{\n  "id": 1,\n  "userId": 7\n}')

@@ -99,6 +99,17 @@ def test_small_commits_on_a_large_table_are_folded_and_never_shuffle_it(spark, t
     assert "Exchange" not in plan.split("LeftSemi")[1].split("FileScan")[0]
 
 
+def test_a_hundred_small_commits_leave_ten_live_folders(spark, tmp_path):
+    large = KeyedTable(spark, str(tmp_path), "key BIGINT, fetch_seq BIGINT", ["key"])
+    large.overwrite(spark.range(100_000).selectExpr("id AS key", "-abs(xxhash64(id)) AS fetch_seq"))
+    for version in range(1, 101):
+        large.replace(spark.range(version, version + 1, 1, 1).selectExpr("id % 70 AS key", "id AS fetch_seq"))
+    live = {Path(file).parent.name.lstrip("0") for file in large.read().inputFiles()}
+    assert len(live) == 10 and "64-fold-of-64" in live
+    assert values(large.read().where("fetch_seq > 0")) == sorted((version % 70, version) for version in range(31, 101))
+    assert large.read().count() == 100_000
+
+
 def test_arrival_batches_hold_every_row_once_in_order(spark):
     feed = frame(spark, "cart_feed", [fetched(number, {"id": 1}, at(hours=number // 2)) for number in range(30)])
     batches = [values(batch, "fetch_seq") for batch in arrival_batches(feed)]
