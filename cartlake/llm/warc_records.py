@@ -61,14 +61,17 @@ class ArchiveRange:
         return self._file.read_at(size, offset)
 
     def _inflate(self, offset: int) -> tuple[bytes, int]:
-        member, parts = zlib.decompressobj(_GZIP_FRAMING), []
+        """A gzip member's content and end. One that does not begin as a record, such as a download, is left early."""
+        member, content = zlib.decompressobj(_GZIP_FRAMING), bytearray()
         try:
             while not member.eof and (data := self._read(offset, 2**13)):
-                parts.append(member.decompress(data))
+                content += member.decompress(data)
                 offset += len(data)
+                if not PLAIN_MAGIC.startswith(content[: len(PLAIN_MAGIC)]):
+                    return b"", offset
         except zlib.error:
             return b"", offset
-        return b"".join(parts) if member.eof else b"", offset - len(member.unused_data)
+        return bytes(content) if member.eof else b"", offset - len(member.unused_data)
 
 
 def _parse(read, offset: int, with_block: bool) -> tuple[Record, int] | None:

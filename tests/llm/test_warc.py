@@ -2,11 +2,13 @@
 
 import gzip
 import hashlib
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from cartlake.llm import warc
-from cartlake.llm.warc_records import format_record
+from cartlake.llm.warc_records import ArchiveRange, format_record
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import values
 
@@ -59,3 +61,16 @@ def test_only_records_on_the_chain_are_read_and_a_break_is_reported(spark, tmp_p
     found = warc.read_records(spark, str(tmp_path), range_bytes)
     named = found.selectExpr("substring_index(file, '/', -1)", "offset", "record_type", "payload")
     assert values(named) == [*expected, ("e", 0, warc.DAMAGED, b"")]
+
+
+def test_a_gzip_download_inside_a_payload_is_rejected_without_inflating_all_of_it():
+    download_bytes = 2**27
+    archive = record("download", gzip.compress(bytes(download_bytes), compresslevel=1), compress=True)
+    tracemalloc.start()
+    try:
+        candidates = list(ArchiveRange(pa.BufferReader(archive), 0, len(archive)).candidates())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert candidates == [(0, len(archive))]
+    assert peak < download_bytes / 8
