@@ -46,9 +46,9 @@ def review_rating_model(products: DataFrame) -> DataFrame:
 def product_category_model(products: DataFrame) -> DataFrame:
     """The category that each product's title, description and tags suggest, beside the one that it has.
 
-    Each distinct word votes for the category that it says most about. The model is a table with a row per word, and
-    is applied by a join, so its cost does not grow with the number of categories. A product without a telling
-    word gets the commonest category.
+    Each distinct word votes for every category that it makes likelier, and the highest total wins. The model is a
+    table with a row per vote, and is applied by a join, so a word costs as many rows as it has votes. A product
+    without a telling word gets the commonest category.
     """
     described = products.select(
         F.col("id").alias("product_id"),
@@ -68,7 +68,7 @@ def product_category_model(products: DataFrame) -> DataFrame:
 
 
 def _votes(examples: DataFrame) -> DataFrame:
-    """Per `term`, the `category` that adds most to its information about all categories, and that amount as `vote`."""
+    """Per `term`, each `category` that it makes likelier, and as `vote` what that adds to the term's information."""
     uses = examples.select("category", F.explode("terms").alias("term")).groupBy("term", "category").count()
     uses, measured = materialize_measured(uses, overall=F.sum("count"))
     terms, categories = (uses.groupBy(name).agg(F.sum("count").alias(f"of_{name}")) for name in ("term", "category"))
@@ -77,4 +77,4 @@ def _votes(examples: DataFrame) -> DataFrame:
     given_term = (F.col("count") + PRIOR_PRODUCTS * usual) / (F.col("of_term") + PRIOR_PRODUCTS)
     # Whole millionths add up to the same tally in any order.
     votes = uses.select("term", "category", F.floor(1e6 * given_term * F.log(given_term / usual)).alias("vote"))
-    return top_per_group(votes.where("vote > 0"), ["term"], [F.desc("vote"), "category"], 1).drop("rank")
+    return votes.where("vote > 0")

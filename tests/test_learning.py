@@ -261,6 +261,17 @@ def test_thousands_of_categories_are_each_learnt_from_their_rarest_word(spark):
     assert scored.where("category = predicted_category").count() == 9000
 
 
+def test_a_category_that_is_first_for_no_word_wins_by_all_its_words_together(spark):
+    # Four categories share all their words, and "sets" comes second for each of them.
+    shared = ["tea", "cup", "pot"]
+    filed = [(category, word) for category in shared for word in shared for _ in range(20 if word == category else 1)]
+    filed += [("sets", "tea cup pot")] * 15 + [("garden", "spade")] * 200
+    products = [{"id": 5 * n + 1, "category": category, "title": title} for n, (category, title) in enumerate(filed)]
+    products += [{"id": 5 * n, "title": title} for n, title in enumerate([*shared, "tea cup pot"])]
+    scored = text.product_category_model(frame(spark, "landing_products", products)).where("held_out")
+    assert values(scored, "product_id", "predicted_category") == [(0, "tea"), (5, "cup"), (10, "pot"), (15, "sets")]
+
+
 def test_text_models_without_examples_or_words(spark):
     unseen_only = frame(spark, "landing_products", [{"id": 5, "category": "tea", "reviews": [{"comment": "fine"}]}])
     assert values(text.product_category_model(unseen_only), "predicted_category") == [(None,)]
