@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm import licence_notices
@@ -27,6 +27,11 @@ LINE_BREAK = "\n"
 # Words that say nothing alone or beside each other.
 FUNCTION_WORDS = "a an and are as at be by for from in is it of on or that the this to was with".split()
 
+_FIRST_WORD = r"([\p{L}\p{N}]+)"
+_LAST_WORD = r"(?<![\p{L}\p{N}])([\p{L}\p{N}]++)[^\p{L}\p{N}]*+$"
+_SENTENCE_START = r"^[^\p{L}\p{N}]*+\p{Lu}\P{Ll}*+\p{Ll}"
+_SENTENCE_END = r"[.!?][^\p{L}\p{N}.!?]*+$"
+
 
 @dataclass(frozen=True)
 class LicenceModel:
@@ -73,14 +78,19 @@ def find_notices(
 
     Returns `doc_id`, `paragraph` (from 0), `family`, its `probability`, `template_match` (the largest share of one
     of that family's templates' word pairs that the paragraph holds), and `confirmed`, whether that is at least
-    `min_match`. `paragraph_break` is a regular expression; for hard-wrapped text, pass one for a blank line.
+    `min_match`. `paragraph_break` is a regular expression.
+
+    Where it is the line break, a passage that is wrapped over any number of lines is also read as one paragraph,
+    numbered by its first line. It is reported if it holds more of a notice than its lines do alone.
     """
     spark = docs.sparkSession
-    paragraph = ["doc_id", "version", "paragraph"]
+    passage = ["doc_id", "version", "passage"]
+    paragraph = [*passage, "paragraph", "unwrapped"]
     weights = _literal_rows(spark, zip(model.vocabulary, model.weights.tolist()), "ngram STRING, weights ARRAY<DOUBLE>")
-    present = _ngrams(_paragraphs(docs, paragraph_break), paragraph).join(F.broadcast(weights), "ngram", "left_semi")
-    # An n-gram counts once. One shuffle by paragraph serves both that and the sums.
-    once = present.repartition(*paragraph).distinct().join(F.broadcast(weights), "ngram")
+    readings = _readings(docs, model, paragraph_break)
+    present = _ngrams(readings, paragraph).join(F.broadcast(weights), "ngram", "left_semi")
+    # An n-gram counts once. One shuffle by passage serves that, the sums and the choice between its readings.
+    once = present.repartition(*passage).distinct().join(F.broadcast(weights), "ngram")
     logits = (F.sum(F.col("weights")[column]) + bias for column, bias in enumerate(model.bias.tolist()))
     scored = once.groupBy(*paragraph).agg(F.array(*logits).alias("logits"), F.collect_list("ngram").alias("ngrams"))
 
@@ -92,13 +102,20 @@ def find_notices(
     )
     by_family = [(name, [pairs for family, pairs in model.templates if family == name]) for name in model.families[1:]]
     templates = _literal_rows(spark, by_family, "family STRING, templates ARRAY<ARRAY<STRING>>")
-    shares = F.transform("templates", lambda own: F.try_divide(F.size(F.array_intersect(own, "ngrams")), F.size(own)))
-    compared = predicted.join(F.broadcast(templates), "family").select(
+
+    def match(template: Column) -> Column:
+        pairs = F.array_intersect(template, "ngrams")
+        return F.struct(F.try_divide(F.size(pairs), F.size(template)).alias("share"), pairs.alias("pairs"))
+
+    relevant = predicted.where((F.col("family") != UNKNOWN) | F.col("unwrapped"))
+    best_match = F.array_max(F.transform("templates", match))
+    matched = relevant.join(F.broadcast(templates), "family", "left").withColumn("match", best_match)
+    compared = _fullest_readings(matched, passage, min_match).select(
         "doc_id",
         "paragraph",
         "family",
         F.round("chance", 6).alias("probability"),
-        F.zeroifnull(F.array_max(shares)).alias("template_match"),
+        F.zeroifnull("match.share").alias("template_match"),
     )
     return compared.withColumn("confirmed", F.col("template_match") >= min_match)
 
@@ -135,13 +152,73 @@ def _paragraphs(docs: DataFrame, paragraph_break: str) -> DataFrame:
     return texts.select("doc_id", "version", F.posexplode(F.split("text", paragraph_break)).alias("paragraph", "text"))
 
 
+def _readings(docs: DataFrame, model: LicenceModel, paragraph_break: str) -> DataFrame:
+    """The `text` of each `paragraph`, and `unwrapped`, that of each `passage` of several lines."""
+    if paragraph_break != LINE_BREAK:
+        paragraphs = _paragraphs(docs, paragraph_break)
+        return paragraphs.withColumns({"passage": F.col("paragraph"), "unwrapped": F.lit(False)})
+    template_pairs = sorted({pair for _, pairs in model.templates for pair in pairs})
+
+    def end_of_passage(line: Column, number: Column) -> Column:
+        return F.when(_is_wrap(line, F.get("lines", number + 1), template_pairs), None).otherwise(number + 1)
+
+    def passage_up_to(end: Column, number: Column) -> Column:
+        start = F.zeroifnull(F.get("ends", number - 1))
+        return F.struct(start.alias("passage"), F.slice("lines", start + 1, end - start).alias("lines"))
+
+    keys = ["doc_id", "version"]
+    lines = F.split("text", LINE_BREAK).alias("lines")
+    texts = texts_of(docs).select("doc_id", F.xxhash64("text").alias("version"), lines)
+    divided = texts.withColumn("ends", F.array_compact(F.transform("lines", end_of_passage)))
+    passages = divided.select(*keys, F.inline_outer(F.transform("ends", passage_up_to)))
+    whole = F.when(F.size("lines") > 1, F.array_join("lines", " "))
+    readings = passages.select(*keys, "passage", F.posexplode(F.concat(F.array(whole), "lines")).alias("place", "text"))
+    return readings.where(F.isnotnull("text")).withColumns(
+        {"paragraph": F.col("passage") + F.greatest(F.col("place") - 1, F.lit(0)), "unwrapped": F.col("place") == 0}
+    )
+
+
+def _is_wrap(line: Column, following: Column, template_pairs: list[str]) -> Column:
+    """Whether a sentence, or a word pair of a template, goes on from `line` to the `following` one."""
+    last, first = F.regexp_extract(_folded(line), _LAST_WORD, 1), F.regexp_extract(_folded(following), _FIRST_WORD, 1)
+    goes_on = ~line.rlike(_SENTENCE_END) & (~following.rlike(_SENTENCE_START) | last.isin(FUNCTION_WORDS))
+    have_words = line.rlike(_FIRST_WORD) & following.rlike(_FIRST_WORD)
+    return have_words & (goes_on | F.concat(last, F.lit(" "), first).isin(template_pairs))
+
+
+def _fullest_readings(matched: DataFrame, passage: Sequence[str], min_match: float) -> DataFrame:
+    """The readings that name a family, less passages that add nothing to a line, and lines that are fragments.
+
+    A fragment can look like another family, as the last words of "GNU Affero General Public License, version 3" do.
+    It holds part of a template, while its passage fits those words into a fuller one, or is of another class and
+    no confirmed notice.
+    """
+    share, unwrapped, is_unknown = F.zeroifnull("match.share"), F.col("unwrapped"), F.col("family") == UNKNOWN
+    whole = F.when(unwrapped, F.struct("family", share.alias("share"), "match.pairs"))
+    rivals = matched.withColumns(
+        {
+            "best_line": F.max(F.when(~unwrapped, share)).over(Window.partitionBy(*passage, "family")),
+            "whole": F.max(whole).over(Window.partitionBy(*passage)),
+        }
+    )
+    fits_better = (F.col("whole.share") > share) & F.arrays_overlap("whole.pairs", "match.pairs")
+    is_lookalike = (F.col("whole.family") != F.col("family")) & (F.col("whole.share") < min_match)
+    is_fragment = (share < 1) & (fits_better | is_lookalike)
+    is_redundant = F.when(unwrapped, F.col("best_line") >= share).otherwise(is_fragment)
+    return rivals.where(~(is_unknown | is_redundant).eqNullSafe(True))
+
+
+def _folded(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+
+
 def _ngrams(paragraphs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`keys` and each `ngram` of `text`, with repeats."""
 
     def is_telling(word: str) -> Column:
         return ~F.col(word).isin("", *FUNCTION_WORDS)
 
-    words = F.split(F.replace(F.lower("text"), F.lit("licence"), F.lit("license")), r"[^\p{L}\p{N}]+")
+    words = F.split(_folded(F.col("text")), r"[^\p{L}\p{N}]+")
     neighbours = F.inline_outer(F.arrays_zip("words", F.slice("words", 2, F.size("words")))).alias("word", "next")
     pairs = paragraphs.select(*keys, words.alias("words")).select(*keys, neighbours)
     is_pair = (is_telling("word") | is_telling("next")) & (F.col("word") != "") & (F.col("next") != "")

@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 import pytest
 
@@ -36,6 +37,33 @@ def test_unseen_notices_are_named_and_lookalikes_are_not(spark, model):
     assert dict(zip(UNSEEN, (licence for _, licence in values(found, "doc_id", "licence")))) == UNSEEN
 
 
+def test_a_notice_is_named_alike_however_it_is_wrapped(spark, model):
+    notices = UNSEEN | {
+        "Released under the MIT License": "MIT",
+        "under the terms of the GNU General Public License": "GPL",
+        "Licensed under the GNU Affero General Public License, version 3.": "AGPL",
+    }
+    wrapped = {
+        line_break.join(textwrap.wrap(notice, width, break_long_words=False)): [] if family == "unknown" else [family]
+        for notice, family in notices.items()
+        for width in range(1, len(notice))
+        for line_break in ("\n", "\r\n * ")
+    }
+    found = scan_licences(documents(spark, enumerate(wrapped)), model)
+    assert dict(zip(wrapped, (families for _, families in values(found, "doc_id", "families")))) == wrapped
+
+
+def test_wrapped_notices_are_kept_apart_from_their_neighbours(spark, model):
+    texts = {
+        "SPDX-License-Identifier: Apache-2.0\nReleased under the MIT\nLicense": ["Apache", "MIT"],
+        "All rights\nreserved.\nParts are under the GNU General\nPublic\nLicense.": ["GPL", "proprietary"],
+        "Apache License\nMIT License": ["Apache", "MIT"],
+        "She studied at MIT\n\nLicense plates are blue.": [],
+    }
+    found = scan_licences(documents(spark, enumerate(texts)), model)
+    assert values(found, "doc_id", "families") == list(enumerate(texts.values()))
+
+
 def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
     docs = documents(spark, [(1, "first line\nPermission is hereby granted")])
     assert values(find_notices(docs, model), "paragraph", "family", "confirmed") == [(1, "MIT", False)]
