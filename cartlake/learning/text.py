@@ -18,6 +18,8 @@ from cartlake.sources.scratch import materialize, materialize_measured
 HASHED_TERMS = 2**18
 # A term's own products are blended with this many imaginary ones that are filed like all the others.
 PRIOR_PRODUCTS = 3
+# Products are dealt over as many tasks as it takes for each to add up about this many votes.
+VOTES_PER_TASK = 2_000_000
 
 
 def review_rating_model(products: DataFrame) -> DataFrame:
@@ -47,8 +49,7 @@ def product_category_model(products: DataFrame) -> DataFrame:
     """The category that each product's title, description and tags suggest, beside the one that it has.
 
     Each distinct word votes for every category that it makes likelier, and the highest total wins. The model is a
-    table with a row per vote, and is applied by a join, so a word costs as many rows as it has votes. A product
-    without a telling word gets the commonest category.
+    table with a row per word, and is applied by a join. A product without a telling word gets the commonest category.
     """
     described = products.select(
         F.col("id").alias("product_id"),
@@ -60,13 +61,29 @@ def product_category_model(products: DataFrame) -> DataFrame:
     examples = described.where(~F.col("held_out") & F.isnotnull("category"))
     commonest = examples.groupBy("category").count().orderBy(F.desc("count"), "category").first()
 
-    terms = described.select("product_id", F.explode("terms").alias("term"))
-    tallies = join_on_groups(terms, _votes(examples), ["term"]).groupBy("product_id", F.col("category").alias("choice"))
-    winners = top_per_group(tallies.agg(F.sum("vote").alias("votes")), ["product_id"], [F.desc("votes"), "choice"], 1)
+    winners = top_per_group(_tallies(described, _votes(examples)), ["product_id"], [F.desc("votes"), "choice"], 1)
     predicted = F.coalesce("choice", F.lit(commonest and commonest.category)).alias("predicted_category")
     return described.join(winners, "product_id", "left").select("product_id", "category", "held_out", predicted)
 
 
+def _tallies(described: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per product and `choice` of category, the sum of its words' `votes`. Both are null for words without a vote."""
+
+    def words_of(products: DataFrame) -> DataFrame:
+        return products.select("product_id", F.explode("terms").alias("term"))
+
+    ballots = materialize(votes.groupBy("term").agg(F.collect_list(F.struct("category", "vote")).alias("ballot")))
+    used = join_on_groups(words_of(described).groupBy("term").count(), ballots, ["term"], "left")
+    (cast,) = used.agg(F.sum(F.col("count") * F.coalesce(F.array_size("ballot"), F.lit(1)))).first()
+    tasks = max(described.sparkSession.sparkContext.defaultParallelism, (cast or 0) // VOTES_PER_TASK + 1)
+
+    # Spark takes the exploded words to be as small as their compressed arrays; an inner join would broadcast them.
+    voters = join_on_groups(words_of(described.repartition(tasks, "product_id")), ballots, ["term"], "left")
+    # If the ballots are broadcast, the words are still dealt by product, and Spark leaves this second shuffle out.
+    opened = voters.repartition(tasks, "product_id").select("product_id", F.inline_outer("ballot"))
+    return opened.groupBy("product_id", F.col("category").alias("choice")).agg(F.sum("vote").alias("votes"))
+
+
 def _votes(examples: DataFrame) -> DataFrame:
     """Per `term`, each `category` that it makes likelier, and as `vote` what that adds to the term's information."""
     uses = examples.select("category", F.explode("terms").alias("term")).groupBy("term", "category").count()

@@ -1,6 +1,7 @@
 """Models beat plain baselines on rows that they have not seen, and cope with awkward and empty tables."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ from cartlake.plans.shop import Shop
 from cartlake.plans.sql import GOLD_FACT_ORDERS, reviews_of
 from cartlake.reports.sql import DATED_SALES, NET, SALES, UNITS
 from tests import brute_force
-from tests.support import assert_matches_sql, at, frame, records, run_sql, values
+from tests.support import assert_matches_sql, at, final_plan, frame, records, run_sql, settings, values
 
 
 def as_pandas(rows):
@@ -272,6 +273,22 @@ def test_a_category_that_is_first_for_no_word_wins_by_all_its_words_together(spa
     assert values(scored, "product_id", "predicted_category") == [(0, "tea"), (5, "cup"), (10, "pot"), (15, "sets")]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_more_votes_are_added_up_by_more_tasks_and_words_are_never_broadcast(spark, monkeypatch, broadcast_limit):
+    def tasks_for(count):
+        products = [{"id": 5 * n + 1, "category": f"kind {n % 2}", "title": f"word{n % 2}"} for n in range(count)]
+        scored = text.product_category_model(frame(spark, "landing_products", products))
+        assert all(row.category == row.predicted_category for row in scored.collect())
+        plan = final_plan(scored)
+        assert re.search(r"Join \[coalesce\(term.*LeftOuter", plan)
+        return int(re.search(r"hashpartitioning\(product_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    monkeypatch.setattr(text, "VOTES_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert [tasks_for(10 * cores), tasks_for(30 * cores)] == [cores + 1, 3 * cores + 1]
+
+
 def test_text_models_without_examples_or_words(spark):
     unseen_only = frame(spark, "landing_products", [{"id": 5, "category": "tea", "reviews": [{"comment": "fine"}]}])
     assert values(text.product_category_model(unseen_only), "predicted_category") == [(None,)]
