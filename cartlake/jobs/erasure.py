@@ -18,11 +18,13 @@ from cartlake.operators.joins import join_on_groups
 from cartlake.schemas import EMAIL_MASKED, ENTITIES
 from cartlake.session import run_together
 from cartlake.sources import files, scratch, tables
+from cartlake.sources.landing import GZIPPED
 
 ANONYMOUS = -1
 
 _LAYERS = ("landing", "bronze", "silver", "gold")
 _COPIES = "_erasing"
+_WAS_GZIPPED = "_WAS_GZIPPED"
 _FOLDERS_AT_ONCE = 16
 _PERSONAL = "id STRING, userId STRING, email STRING, reviews ARRAY<STRING>"
 # In text that cannot be parsed: an id, or an e-mail address.
@@ -34,6 +36,7 @@ class _Folder(NamedTuple):
 
     path: str
     copy: str
+    layer: str
     entity: str | None
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
@@ -41,11 +44,19 @@ class _Folder(NamedTuple):
             return spark.read.text(path).select(F.col("value").alias("document"), F.lit(self.entity).alias("entity"))
         return spark.read.option("mergeSchema", True).parquet(path)
 
-    def write(self, rows: DataFrame, path: str) -> None:
+    def write(self, rows: DataFrame, path: str, dense: bool) -> None:
         if self.entity:
-            rows.select("document").write.mode("overwrite").text(path)
+            rows.select("document").write.mode("overwrite").options(**GZIPPED if dense else {}).text(path)
         else:
-            tables.write_table(rows, path, "overwrite")
+            tables.write_table(rows, path, "overwrite", tables.ZSTD if dense else tables.SNAPPY)
+
+    def put_copy_in_place(self, spark: SparkSession) -> None:
+        """Plain JSON Lines stay plain. The copy remembers gzipped ones, since a stop may leave the folder empty."""
+        was_gzipped = files.join(self.copy, _WAS_GZIPPED)
+        if self.entity and any(name.endswith(".gz") for name in files.names(spark, self.path)):
+            files.touch(spark, was_gzipped)
+        dense = files.exists(spark, was_gzipped) if self.entity else self.layer != "bronze"
+        self.write(self.read(spark, self.copy), self.path, dense)
 
 
 def erase_users(lake_root: str, user_ids: DataFrame) -> list[str]:
@@ -63,7 +74,7 @@ def erase_users(lake_root: str, user_ids: DataFrame) -> list[str]:
     copies = _folders(spark, root, below=files.join(root, _COPIES))
     for folder in copies:
         if tables.is_complete(spark, folder.copy):
-            folder.write(folder.read(spark, folder.copy), folder.path)
+            folder.put_copy_in_place(spark)
 
     folders = _folders(spark, root, below=root)
     paths = {folder.path for folder in folders}
@@ -77,8 +88,8 @@ def erase_users(lake_root: str, user_ids: DataFrame) -> list[str]:
         erased = _erased(contents[folder], ids, addresses, keep_users)
         if folder not in copies and erased.where("_gone OR _changed").isEmpty():
             return False
-        folder.write(erased.where("NOT _gone").select(*contents[folder].columns), folder.copy)
-        folder.write(folder.read(spark, folder.copy), folder.path)
+        folder.write(erased.where("NOT _gone").select(*contents[folder].columns), folder.copy, dense=True)
+        folder.put_copy_in_place(spark)
         # Without its marker, a half-deleted copy is never put in place.
         files.remove(spark, files.join(folder.copy, tables.SUCCESS_MARKER))
         files.remove(spark, folder.copy)
@@ -98,7 +109,7 @@ def _folders(spark: SparkSession, root: str, below: str) -> list[_Folder]:
     def described(path: str) -> _Folder:
         layer, name, *_ = steps = [*path.removeprefix(f"{below}/").split("/"), ""]
         entity = name if layer == "landing" and name in ENTITIES else None
-        return _Folder(files.join(root, *steps[:-1]), files.join(root, _COPIES, *steps[:-1]), entity)
+        return _Folder(files.join(root, *steps[:-1]), files.join(root, _COPIES, *steps[:-1]), layer, entity)
 
     return [described(path) for layer in _LAYERS for path in files.folders_with_files(spark, files.join(below, layer))]
 
@@ -142,7 +153,9 @@ def _with_listed(rows: DataFrame, name: str, text: str, values: Column, listed:
     """Add those of the `values` in a text that are among the keys of `listed`, or null if there are none."""
     hashed = rows.withColumn("_text", F.unhex(F.md5(text)))
     found = join_on_groups(hashed.select("_text", F.explode(values).alias("_key")), listed, ["_key"], "left_semi")
-    return join_on_groups(hashed, found.groupBy("_text").agg(F.collect_set("_key").alias(name)), ["_text"], "left")
+    # Stored, the matches have a known size, and if they are few the texts are not shuffled to meet them.
+    matches = scratch.materialize(found.groupBy("_text").agg(F.collect_set("_key").alias(name)), tables.ZSTD)
+    return join_on_groups(hashed, matches, ["_text"], "left")
 
 
 def _erased(rows: DataFrame, ids: DataFrame, addresses: DataFrame, keep_users: bool) -> DataFrame:
@@ -176,13 +189,15 @@ def _erased_documents(rows: DataFrame, ids: DataFrame, addresses: DataFrame, kee
     is_line = is_json_object("document") | ~F.col("document").rlike(r"\S")
     person = F.when(is_user, _field("id")).when(is_cart, _field("userId"))
     refusal = F.raise_error("landing holds text that is not JSON Lines; compact it before erasing")
-    rows = _flag(rows, "_theirs", F.when(is_line, _as_id(person)).otherwise(refusal), ids)
 
     def author(review: Column) -> Column:
         return digest(F.from_json(review, "reviewerEmail STRING", ANY_VALID_JSON)["reviewerEmail"])
 
-    authors = F.transform(F.when(is_product, _field("reviews")), author)
-    rows = _with_listed(rows, "_authors", "document", authors, addresses)
+    authors = F.transform(_field("reviews"), author)
+    # Only products have reviews, so carts and users stay out of the shuffle that finds the authors.
+    products = _with_listed(rows.where(is_product), "_authors", "document", authors, addresses)
+    rows = products.unionByName(rows.where(~is_product.eqNullSafe(True)), allowMissingColumns=True)
+    rows = _flag(rows, "_theirs", F.when(is_line, _as_id(person)).otherwise(refusal), ids)
     changed = (F.col("_theirs") & is_cart) | F.isnotnull("_authors")
     edited = _document_editor()(F.when(changed, F.col("document")), "_authors")
     gone = F.col("_theirs") & is_user & F.lit(not keep_users)

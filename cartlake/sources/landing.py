@@ -12,6 +12,9 @@ from cartlake.sources import files
 
 UNREADABLE_IN = "unreadable_in"
 
+# Writer options for compressed JSON Lines. A gzip file is read by one task, so each holds a limited number of lines.
+GZIPPED = {"compression": "gzip", "maxRecordsPerFile": "25000"}
+
 _UNFIT = "_unfit_text"
 
 

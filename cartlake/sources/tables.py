@@ -1,4 +1,4 @@
-"""Layer tables: Snappy Parquet folders, with bronze split into one `run_date=YYYYMMDD` folder per run."""
+"""Layer tables: Parquet folders, with bronze split into one `run_date=YYYYMMDD` folder per run."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -10,11 +10,14 @@ RUN_DATE = "run_date"
 SUCCESS_MARKER = "_SUCCESS"
 _MASKED_MARKER = "_REVIEWS_ARE_MASKED"
 
+# Bronze is always Snappy. Zstandard also packs digests and numbers, which Snappy leaves at nearly their full size.
+SNAPPY, ZSTD = "snappy", "zstd"
 
-def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+
+def _writer(rows: DataFrame, mode: str, codec: str = SNAPPY) -> DataFrameWriter:
     return (
         rows.write.mode(mode)
-        .option("compression", "snappy")
+        .option("compression", codec)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
 
@@ -29,8 +32,8 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, files.join(folder, SUCCESS_MARKER))
 
 
-def write_table(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    _writer(rows, mode).parquet(folder)
+def write_table(rows: DataFrame, folder: str, mode: str = "errorifexists", codec: str = SNAPPY) -> None:
+    _writer(rows, mode, codec).parquet(folder)
 
 
 def read_table(spark: SparkSession, root: str, table: str, run_date: int | None = None) -> DataFrame:

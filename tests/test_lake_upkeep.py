@@ -1,6 +1,7 @@
 """Loading without a schema, audited publishing, erasure and the extract. All people are made up for the tests."""
 
 import csv
+import gzip
 import json
 from itertools import product
 from pathlib import Path
@@ -9,13 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartlake import cli, schemas
-from cartlake.jobs import extract, inferred_load
+from cartlake.jobs import erasure, extract, inferred_load
 from cartlake.jobs.erasure import erase_users
 from cartlake.jobs.ingest import LandingArea, source_to_landing
 from cartlake.jobs.lakehouse import Lakehouse
 from cartlake.jobs.publishing import AuditedGold
 from cartlake.sources import tables
-from tests.support import at, cart, file_states, frame, line, response, values
+from tests.support import at, cart, file_states, final_plan, frame, line, response, values
 
 
 def stop_after_emptying(monkeypatch, folder):
@@ -121,6 +122,34 @@ def test_erasure_leaves_no_trace_keeps_the_totals_and_survives_a_stop(spark, tmp
     assert json.loads(stored[100]) == cart(100, -1, line(1)) and stored.keys() == {1, 8, 100, 101}
 
 
+@pytest.mark.parametrize(("suffix", "opened"), [(".txt", open), (".gz", gzip.open)])
+def test_erased_carts_are_copied_gzipped_unshuffled_and_keep_their_form(spark, tmp_path, monkeypatch, suffix, opened):
+    landed = tmp_path / "landing/carts"
+    landed.mkdir(parents=True)
+    with opened(landed / f"part-0{suffix}", "wt") as lines:
+        lines.write('{"id":1,"userId":7}\n{"id":2,"userId":8}\n')
+    write, plans = erasure._Folder.write, []
+
+    def copy_and_die(folder, rows, path, *form, **named):
+        if path == folder.path:
+            rows.select("document").limit(0).write.mode("overwrite").text(path)
+            raise InterruptedError
+        plans.append(final_plan(rows))
+        write(folder, rows, path, *form, **named)
+
+    gone = frame(spark, "user_id BIGINT", [(7,)])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(erasure._Folder, "write", copy_and_die)
+        erase_users(str(tmp_path), gone)
+    assert {part.suffix for part in tmp_path.glob("_erasing/landing/carts/part-*")} == {".gz"}
+    assert "Exchange hashpartitioning" not in plans[0]
+
+    erase_users(str(tmp_path), gone)
+    (part,) = landed.glob("part-*")
+    with opened(part, "rt") as lines:
+        assert (part.suffix, lines.read()) == (suffix, '{"id":1,"userId":-1}\n{"id":2,"userId":8}\n')
+
+
 def test_every_value_survives_the_extract_which_any_csv_reader_can_read(spark, tmp_path):
     titles = [None, "", "null", *map("".join, product(['"', ",", "\\", "\n", "\r", " ", "\0", "#", "李"], repeat=3))]
     sales = [{"cart_id": number, "title": title, "line_total": 0.1 * number} for number, title in enumerate(titles)]
