@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import schemas
-from cartlake.operators.picking import latest_documents
+from cartlake.operators.picking import latest_documents, top_per_group
 from cartlake.plans import bronze, gold, silver
 from cartlake.session import run_together
 from cartlake.sources import files, scratch, tables
@@ -48,11 +48,11 @@ class IncrementalLakehouse:
         """
         with scratch.scope(self.spark):
             self._propagate(self._versions.last_commit())
-            self._store_bronze(documents, self._versions.last_commit() + 1)
+            self._store_news(documents, self._versions.last_commit() + 1)
             self._propagate(run := self._versions.last_commit())
         return run
 
-    def _store_bronze(self, documents: Mapping[str, DataFrame], run: int) -> None:
+    def _store_news(self, documents: Mapping[str, DataFrame], run: int) -> None:
         mask_reviews = tables.reviews_are_masked(self.spark, self._bronze_root)
 
         def newer(entity: str) -> DataFrame:
@@ -60,8 +60,7 @@ class IncrementalLakehouse:
             delivered = documents.get(entity, nothing).unionByName(nothing, allowMissingColumns=True)
             delivered = delivered.withColumn("fetch_seq", F.coalesce("fetch_seq", F.lit(_LANDED)))
             masked = bronze.masked_documents(entity, delivered, mask_reviews, ["fetch_seq"])
-            latest = latest_documents(masked).withColumn("entity", F.lit(entity))
-            return scratch.materialize(self._versions.newer(latest))
+            return self._news_among(scratch.materialize(masked.withColumn("entity", F.lit(entity)), tables.ZSTD))
 
         def write(table: str) -> None:
             rows = bronze.table_of_masked(table, changed[bronze.TABLES[table].entity])
@@ -73,6 +72,27 @@ class IncrementalLakehouse:
         if versions.count():
             run_together(self.spark, *(partial(write, table) for table in bronze.TABLES))
             self._versions.replace(versions, commit=run)
+            self._store_lines(changed["carts"], run)
+
+    def _store_lines(self, carts: DataFrame, run: int) -> None:
+        """Store lines while they are still with their carts. Only after a stop must bronze be joined to get them."""
+        unclassified = dict.fromkeys(["category", "brand"], F.lit(None))
+        lines = silver.order_lines(carts.where(F.isnotnull("id"))).withColumns(unclassified)
+        self._lines.replace(silver.as_orders(lines), carts.select(F.col("id").alias("cart_id")), run)
+
+    def _news_among(self, delivered: DataFrame) -> DataFrame:
+        """Each id's latest document in a working table, if it is newer than any before.
+
+        That is decided on ids and versions alone. The documents are shuffled once, or not at all if all are new.
+        """
+        versions = latest_documents(delivered.select("id", "entity", "fetch_seq"))
+        # As a struct, a null id equals itself, and ranking and joining share one partitioning.
+        own_id = F.struct("id").alias("_id")
+        accepted = scratch.materialize(self._versions.newer(versions).select(own_id))
+        if accepted.count() == delivered.count():
+            return delivered
+        latest = top_per_group(delivered.select("*", own_id), ["_id"], [F.desc("fetch_seq")], 1)
+        return scratch.materialize(latest.join(accepted, "_id").select(*delivered.columns), tables.ZSTD)
 
     def _propagate(self, run: int) -> None:
         """Bring silver and gold up to a run's bronze. Every step is a numbered commit, so none happens twice."""
@@ -107,9 +127,11 @@ class IncrementalLakehouse:
             partial(self._catalogue.read_keys, classified, as_of=run - 1),
         )
         holding = rows_with_keys(self._lines.read(as_of=run - 1), classified.subtract(before).select("product_id"))
-        carts = scratch.materialize(holding.select("cart_id").union(edited).distinct())
-        lines = scratch.materialize(self._lines.read_keys(carts).drop("category", "brand"))
-        return silver.as_orders(silver.classify_lines(lines, self._catalogue.read_keys(lines))), carts
+        unedited = scratch.materialize(holding.select("cart_id").distinct().join(edited, "cart_id", "left_anti"))
+        # The lines of edited carts have just been written, so only those of the others are looked up.
+        earlier = scratch.materialize(self._lines.read_keys(unedited, as_of=run - 1), tables.ZSTD)
+        lines = self._lines.read_change(run).unionByName(earlier).drop("category", "brand")
+        return silver.as_orders(silver.classify_lines(lines, self._catalogue.read_keys(lines))), edited.union(unedited)
 
     def _bronze_folder(self, table: str, run: int) -> str:
         return files.join(self._bronze_root, table, f"run_no={run}")

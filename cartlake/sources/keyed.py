@@ -122,7 +122,7 @@ class KeyedTable:
     def _merge(self, folders: Sequence[_Folder], kind: str) -> None:
         """Rows keep the number of the commit that wrote them."""
         by_range = self._resolve(folders).repartitionByRange(*self.key).sortWithinPartitions(*self.key)
-        tables.write_table(by_range, self._folder(folders[-1].commit, kind).path, "overwrite")
+        tables.write_table(by_range, self._folder(folders[-1].commit, kind).path, "overwrite", tables.ZSTD)
 
     def _open_commit(self, commit: int | None, kind: str) -> _Folder | None:
         last = self.last_commit()
@@ -175,7 +175,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, folder: _Folder) -> None:
         stored = rows.withColumn("_commit", F.lit(folder.commit)).to(self._scan([]).schema)
-        tables.write_table(stored.sortWithinPartitions(*self.key), folder.path, "overwrite")
+        tables.write_table(stored.sortWithinPartitions(*self.key), folder.path, "overwrite", tables.ZSTD)
 
 
 def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from cartlake.incremental.backfill import LateProductBackfill
 from cartlake.incremental.lakehouse import IncrementalLakehouse
 from cartlake.incremental.review_masking import mask_stored_reviews
 from cartlake.plans.shop import Shop
-from cartlake.sources import tables
+from cartlake.sources import scratch, tables
 from cartlake.sources.raw import arrival_batches
-from tests.support import assert_matches_sql, at, cart, fetched, file_states, frame, line, values
+from tests.support import assert_matches_sql, at, cart, fetched, file_states, final_plan, frame, line, values
 
 REVIEW_RUNS = f"{schemas.BRONZE['bronze_reviews']}, run_date INT"
 
@@ -191,3 +191,42 @@ def test_an_incremental_run_restates_only_affected_sales_survives_a_stop_and_rep
     assert values(fact.changed_keys(1).distinct()) == [(1,), (3,)]
     finished = file_states(tmp_path)
     assert lake.apply(news) == 1 and file_states(tmp_path) == finished
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_new_carts_are_not_shuffled_whole_and_only_unedited_ones_are_looked_up(spark, tmp_path, monkeypatch):
+    materialize, shuffles, looked_up = scratch.materialize, [], []
+
+    def watched(rows, *codec):
+        if "products" in rows.columns:
+            shuffles.append(final_plan(rows).count("Exchange hashpartitioning"))
+        if "line_total" in rows.columns:
+            looked_up.extend(values(rows, "cart_id"))
+        return materialize(rows, *codec)
+
+    monkeypatch.setattr(scratch, "materialize", watched)
+    lake = IncrementalLakehouse(spark, str(tmp_path))
+    carts = frame(spark, "landing_carts", [cart(1, 7, line(1)), cart(2, 7, line(1))])
+    lake.apply({"carts": carts, "products": frame(spark, "landing_products", [{"id": 1, "category": "tea"}])})
+    assert (shuffles, looked_up) == ([0], [])
+
+    edits = [fetched(version, cart(own, 7, line(1, version))) for own, version in [(2, 3), (2, 3), (2, 2), (None, 4)]]
+    moved = frame(spark, "product_feed", [fetched(1, {"id": 1, "category": "coffee"})])
+    lake.apply({"carts": frame(spark, "cart_feed", edits), "products": moved})
+    assert looked_up == [(1,)]
+    fact = lake.tables["fact_orders"].read()
+    assert values(fact, "cart_id", "quantity", "category") == [(1, 1, "coffee"), (2, 3, "coffee")]
+    assert values(spark.read.parquet(f"{tmp_path}/bronze/bronze_cart_header/run_no=1"), "cart_id") == [(None,), (2,)]
+
+
+def test_a_run_that_stops_right_after_bronze_is_finished_from_bronze_with_the_same_lines(spark, tmp_path, monkeypatch):
+    carts = [cart(1, 7, line(1), line(1), line(1, 2**40)), cart(2, None, line(1)), cart(None, 7, line(1)), cart(3, 7)]
+    documents = {"carts": frame(spark, "landing_carts", carts), "products": frame(spark, "landing_products", [(1,)])}
+    undisturbed, stopped = (IncrementalLakehouse(spark, str(tmp_path / name)) for name in ("undisturbed", "stopped"))
+    undisturbed.apply(documents)
+    monkeypatch.setattr(stopped, "_store_lines", stop)
+    with pytest.raises(InterruptedError):
+        stopped.apply(documents)
+    assert stopped.apply({}) == 0
+    expected = values(undisturbed.tables["fact_orders"].read())
+    assert len(expected) == 3 and values(stopped.tables["fact_orders"].read()) == expected
