@@ -63,7 +63,7 @@ def landing_to_bronze(
 
     def write(table: str) -> int:
         rows = bronze.table_of_masked(table, parsed[bronze.TABLES[table].entity].where(F.isnull(UNREADABLE_IN)))
-        return _write_counted(rows, tables.run_folder(files.join(bronze_root, table), run_date), mode)
+        return _write_counted(rows, tables.run_folder(files.join(bronze_root, table), run_date), mode, tables.SNAPPY)
 
     with ExitStack() as caches:
         found = run_together(spark, *(partial(parse, entity) for entity in entities))
@@ -98,7 +98,7 @@ def bronze_to_silver(
     def write(table: str) -> int:
         inputs, combine = silver.TABLES[table]
         rows = combine(*(tables.read_table(spark, bronze_root, name, run_date) for name in inputs), how)
-        return _write_counted(rows, files.join(silver_root, table), mode)
+        return _write_counted(rows, files.join(silver_root, table), mode, tables.ZSTD)
 
     return _write_tables(spark, silver.TABLES, write, journal)
 
@@ -111,14 +111,14 @@ def silver_to_gold(
     def write(table: str) -> int:
         source, shape = gold.TABLES[table]
         rows = shape(tables.read_table(spark, silver_root, source))
-        return _write_counted(rows, files.join(gold_root, table), "overwrite")
+        return _write_counted(rows, files.join(gold_root, table), "overwrite", tables.ZSTD)
 
     return _write_tables(spark, gold.TABLES, write, journal)
 
 
-def _write_counted(rows: DataFrame, folder: str, mode: WriteMode) -> int:
+def _write_counted(rows: DataFrame, folder: str, mode: WriteMode, codec: str) -> int:
     observation = Observation()
-    tables.write_table(rows.observe(observation, F.count(F.lit(1)).alias("rows")), folder, mode)
+    tables.write_table(rows.observe(observation, F.count(F.lit(1)).alias("rows")), folder, mode, codec)
     count = observation.get["rows"]
     log.info("wrote %d rows to %s", count, folder)
     return count

@@ -54,6 +54,13 @@ def test_appending_jobs_keep_history_and_gold_is_replaced(spark, lakehouse):
     assert row_counts(lakehouse, schemas.GOLD) == {"dim_users": 9, "dim_products": 3, "fact_orders": 18}
 
 
+def test_bronze_is_snappy_and_the_layers_after_it_are_stored_more_densely(lakehouse):
+    lakehouse.build(20260101)
+    for layer, codec in {"bronze": "SNAPPY", "silver": "ZSTD", "gold": "ZSTD"}.items():
+        parts = map(pq.read_metadata, Path(lakehouse.folder(layer)).rglob("*.parquet"))
+        assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {codec}
+
+
 def test_seven_bronze_tables_come_from_one_scan_per_entity(spark, lakehouse, monkeypatch):
     landing, bronze = map(lakehouse.folder, ("landing", "bronze"))
     read, write_tables = Mock(wraps=layers.read_documents), layers._write_tables

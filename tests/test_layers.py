@@ -1,12 +1,15 @@
 """The rules of bronze, silver and gold on hand-made documents. The people and secrets are made up for the tests."""
 
+import hashlib
+
 import pytest
 from pyspark.sql.types import StructType
 
 from cartlake import schemas
 from cartlake.plans import bronze, gold, silver
 from cartlake.plans.shop import Shop
-from tests.support import cart, frame, line, records, values
+from cartlake.sources import scratch
+from tests.support import cart, final_plan, frame, line, records, values
 
 
 @pytest.fixture
@@ -69,6 +72,17 @@ def test_products_need_a_review_by_default_but_not_a_rating(products):
     assert values(silver.products(*inputs, how="left"), *metrics) == [(10, 3.5, 2), (11, None, 0), (12, None, 0)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_digests_are_shuffled_as_bytes_and_any_text_comes_back_unchanged(spark):
+    hashed = hashlib.sha256(b"secret").hexdigest()
+    texts = [hashed, hashed.upper(), f"{hashed}\n", hashed[:32], "0" * 64, "\0" * 32, "李", "", None]
+    users = frame(spark, "bronze_users", [{"user_id": number, "ssn": text} for number, text in enumerate(texts)])
+    places = (frame(spark, table, [(0,)]) for table in ("bronze_user_companies", "bronze_user_locations"))
+    profiles = silver.user_profiles(scratch.materialize(users), *places, how="left")
+    assert values(profiles, "user_id", "ssn") == list(enumerate(texts))
+    assert "unhex(email_address" in final_plan(profiles).split("Exchange")[1]
+
+
 def test_a_full_name_needs_both_names(spark):
     names = [(1, "Ann", "Lee"), (2, "Ann", None), (3, "", "Lee")]
     profiles = silver.user_profiles_from_documents(frame(spark, "landing_users", names))
