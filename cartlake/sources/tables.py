@@ -32,7 +32,9 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, files.join(folder, SUCCESS_MARKER))
 
 
-def write_table(rows: DataFrame, folder: str, mode: str = "errorifexists", codec: str = SNAPPY) -> None:
+def write_table(rows: DataFrame, folder: str, mode: str = "errorifexists", codec: str | None = None) -> None:
+    """Without a `codec`, the versioned rows of keyed tables are stored with Zstandard and all others with Snappy."""
+    codec = codec or (ZSTD if "_commit" in rows.columns else SNAPPY)
     _writer(rows, mode, codec).parquet(folder)
 
 
