@@ -145,6 +145,7 @@ def test_erased_carts_are_copied_gzipped_unshuffled_and_keep_their_form(spark, t
     assert "Exchange hashpartitioning" not in plans[0]
 
     erase_users(str(tmp_path), gone)
+    assert not list(tmp_path.glob("_erasing/**/part-*"))
     (part,) = landed.glob("part-*")
     with opened(part, "rt") as lines:
         assert (part.suffix, lines.read()) == (suffix, '{"id":1,"userId":-1}\n{"id":2,"userId":8}\n')
