@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from cartlake import schemas
 from cartlake.jobs.journal import RunJournal
 from cartlake.plans import bronze, gold, silver
-from cartlake.session import cached, run_together
-from cartlake.sources import files, tables
+from cartlake.session import cached, default_settings, run_together
+from cartlake.sources import buckets, files, tables
 from cartlake.sources.landing import UNREADABLE_IN, read_documents
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,8 @@ def landing_to_bronze(
 
     Each folder is parsed once, and masked before it is cached for its tables. `mode` applies to this run date's
     folders only. Once `mask_review_emails` has been set, it holds for all later runs. Returns the number of
-    documents per entity that was read.
+    documents per entity that was read. With `mode="overwrite"` the run is stored in `buckets`, which spares the silver
+    job most of its shuffles.
 
     Unreadable text raises UnreadableLandingError before any table is written. With `skip_unreadable` it stays
     behind in landing instead, and `_unreadable` under the bronze root counts it per file.
@@ -54,16 +55,22 @@ def landing_to_bronze(
     finished = journal.finished() if journal else set()
     entities = [entity for entity in schemas.ENTITIES if not finished.issuperset(bronze.tables_of(entity))]
     parsed: dict[str, DataFrame] = {}
+    layouts: dict[str, buckets.Layout | None] = {}
 
     def parse(entity: str) -> tuple[int, str | None]:
         documents = read_documents(spark, landing_root, entity, multi_line)
         masked = bronze.masked_documents(entity, documents, mask_reviews, [UNREADABLE_IN])
-        parsed[entity] = caches.enter_context(cached(masked))
+        parsed[entity] = caches.enter_context(cached(buckets.numbered(masked)))
+        layouts[entity] = buckets.layout_of(parsed[entity]) if mode == "overwrite" else None
         return parsed[entity].agg(F.count_if(F.isnull(UNREADABLE_IN)), F.min(UNREADABLE_IN)).first()
 
     def write(table: str) -> int:
-        rows = bronze.table_of_masked(table, parsed[bronze.TABLES[table].entity].where(F.isnull(UNREADABLE_IN)))
-        return _write_counted(rows, tables.run_folder(files.join(bronze_root, table), run_date), mode, tables.SNAPPY)
+        entity, folder = bronze.TABLES[table].entity, tables.run_folder(files.join(bronze_root, table), run_date)
+        keep, store = [], partial(tables.write_table, mode=mode, codec=tables.SNAPPY)
+        if layout := layouts[entity]:
+            keep, store = [schemas.BUCKET], partial(buckets.write, layout=layout)
+        rows = bronze.table_of_masked(table, parsed[entity].where(F.isnull(UNREADABLE_IN)), keep)
+        return _write_counted(rows, folder, store)
 
     with ExitStack() as caches:
         found = run_together(spark, *(partial(parse, entity) for entity in entities))
@@ -97,10 +104,12 @@ def bronze_to_silver(
 
     def write(table: str) -> int:
         inputs, combine = silver.TABLES[table]
-        rows = combine(*(tables.read_table(spark, bronze_root, name, run_date) for name in inputs), how)
-        return _write_counted(rows, files.join(silver_root, table), mode, tables.ZSTD)
+        rows = combine(*buckets.read_together(spark, bronze_root, inputs, run_date), how)
+        store = partial(tables.write_table, mode=mode, codec=tables.ZSTD)
+        return _write_counted(rows, files.join(silver_root, table), store)
 
-    return _write_tables(spark, silver.TABLES, write, journal)
+    with default_settings(spark, buckets.JOIN_SETTINGS):
+        return _write_tables(spark, silver.TABLES, write, journal)
 
 
 def silver_to_gold(
@@ -111,14 +120,15 @@ def silver_to_gold(
     def write(table: str) -> int:
         source, shape = gold.TABLES[table]
         rows = shape(tables.read_table(spark, silver_root, source))
-        return _write_counted(rows, files.join(gold_root, table), "overwrite", tables.ZSTD)
+        store = partial(tables.write_table, mode="overwrite", codec=tables.ZSTD)
+        return _write_counted(rows, files.join(gold_root, table), store)
 
     return _write_tables(spark, gold.TABLES, write, journal)
 
 
-def _write_counted(rows: DataFrame, folder: str, mode: WriteMode, codec: str) -> int:
+def _write_counted(rows: DataFrame, folder: str, store: Callable[[DataFrame, str], None]) -> int:
     observation = Observation()
-    tables.write_table(rows.observe(observation, F.count(F.lit(1)).alias("rows")), folder, mode, codec)
+    store(rows.observe(observation, F.count(F.lit(1)).alias("rows")), folder)
     count = observation.get["rows"]
     log.info("wrote %d rows to %s", count, folder)
     return count

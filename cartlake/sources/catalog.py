@@ -13,14 +13,14 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _location_clause(spark: SparkSession, folder: str) -> str:
+def location_clause(spark: SparkSession, folder: str) -> str:
     escaped = files.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
     return f"LOCATION '{escaped}'"
 
 
 def create_database(spark: SparkSession, database: str, folder: str | None = None) -> None:
     """Create a database unless it exists; its managed tables go to `folder` or else to the warehouse."""
-    location = _location_clause(spark, folder) if folder else ""
+    location = location_clause(spark, folder) if folder else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {location}")
 
 
@@ -43,7 +43,7 @@ def register_external_table(
     if spark.catalog.tableExists(name):
         return False
     partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_keys))})" if partition_keys else ""
-    location = _location_clause(spark, folder)
+    location = location_clause(spark, folder)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} {location}")
     if partition_keys:
         spark.catalog.recoverPartitions(name)

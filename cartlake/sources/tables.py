@@ -14,7 +14,7 @@ _MASKED_MARKER = "_REVIEWS_ARE_MASKED"
 SNAPPY, ZSTD = "snappy", "zstd"
 
 
-def _writer(rows: DataFrame, mode: str, codec: str = SNAPPY) -> DataFrameWriter:
+def table_writer(rows: DataFrame, mode: str, codec: str = SNAPPY) -> DataFrameWriter:
     return (
         rows.write.mode(mode)
         .option("compression", codec)
@@ -35,7 +35,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def write_table(rows: DataFrame, folder: str, mode: str = "errorifexists", codec: str | None = None) -> None:
     """Without a `codec`, the versioned rows of keyed tables are stored with Zstandard and all others with Snappy."""
     codec = codec or (ZSTD if "_commit" in rows.columns else SNAPPY)
-    _writer(rows, mode, codec).parquet(folder)
+    table_writer(rows, mode, codec).parquet(folder)
 
 
 def read_table(spark: SparkSession, root: str, table: str, run_date: int | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def write_runs(rows: DataFrame, table_folder: str) -> None:
     Each folder is staged and then moved into place whole. Every task writes a file per run that it holds,
     so pass rows of mixed runs through `grouped_by_run` first.
     """
-    writer = _writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = table_writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(RUN_DATE).parquet(table_folder)
 
 
