@@ -1,16 +1,18 @@
 """Silver from bucketed bronze: the same rows with fewer shuffles. The people and carts are made up for the tests."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 
 from cartlake import schemas
+from cartlake.incremental.review_masking import mask_stored_reviews
 from cartlake.jobs import layers
 from cartlake.jobs.journal import RunJournal
 from cartlake.jobs.lakehouse import Lakehouse
 from cartlake.plans import silver
-from cartlake.sources import tables
+from cartlake.sources import buckets, tables
 from tests.support import cart, line, settings, values
 
 RUN = 20260101
@@ -75,6 +77,23 @@ def test_silver_shuffles_only_where_lines_meet_the_catalogue(spark, lakehouse, m
     assert spark.catalog.listTables("default") == registered
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_cart_lines_stay_in_their_bucket_when_the_catalogue_cannot_be_broadcast(spark, lakehouse, capsys, how):
+    load_bronze(lakehouse)
+    inputs = buckets.read_together(spark, lakehouse.folder("bronze"), silver.TABLES["silver_orders"].inputs, RUN)
+    with settings(spark, buckets.JOIN_SETTINGS):
+        silver.orders(*inputs, how).explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out))
+    line_columns = lakehouse.table("bronze_cart_items").columns
+    assert [name for name in line_columns if re.search(rf"\b{name}#", shuffled)] == ["product_id"]
+
+
+def test_reviews_rewritten_by_another_job_still_meet_their_products(spark, lakehouse):
+    load_bronze(lakehouse)
+    assert mask_stored_reviews(spark, lakehouse.folder("bronze")) == [RUN]
+    assert checked_silver(lakehouse) == SILVER_ROWS
+
+
 def test_left_joins_keep_the_rows_without_a_partner(lakehouse):
     load_bronze(lakehouse)
     assert checked_silver(lakehouse, "left") == {"silver_user_profiles": 12, "silver_products": 6, "silver_orders": 9}
